@@ -1,0 +1,84 @@
+"""Small metadata operations on any file system that Spark can reach.
+
+Rows always travel through Spark's readers and writers. This module only handles markers,
+manifests and folder names.
+"""
+
+import json
+import re
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+# The characters that Spark percent-escapes in the name of a partition folder.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(parent: str, column: str, value: object) -> str:
+    """The folder in which Spark keeps the rows of ``parent`` whose ``column`` is ``value``."""
+    escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+    return f"{parent}/{column}={escaped or _EMPTY_PARTITION_VALUE}"
+
+
+class Location:
+    """A file or folder, reached through the Hadoop configuration of a Spark session."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._handle)
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._handle))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._handle)
+
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path that must not exist yet."""
+        target = Location(self._spark, path)
+        if target.exists():
+            raise FileExistsError(path)
+        if not self._fs.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {path}")
+
+    def read_json(self) -> Any:
+        stream = self._fs.open(self._handle)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Create this file so that a reader sees either all of it or no file at all."""
+        draft = Location(self._spark, f"{self._handle.getParent().toString()}/_{uuid4().hex}")
+        stream = self._fs.create(draft._handle, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        draft.move_to(self.path)
+
+
+class OwnFolder(Location):
+    """A folder under a new random name: the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._handle)

@@ -1,0 +1,75 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is read more than once is written there as Parquet. Unlike a cached result it
+outlives any executor, is read column by column, and has a size that a join can check.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from textlens.sources.filesystem import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="textlens-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for results that were given no place of their own."""
+    return OwnFolder(spark, shared_folder(spark), purpose).path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and return it as read back from shared storage.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    spark = df.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "intermediate")
+    scope = _scoped_tables.get()
+    try:
+        df.write.parquet(folder.path)
+    finally:
+        if scope is None:
+            folder.remove_at_exit()
+        else:
+            scope.append(folder)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """The size statistic that Spark's planner goes by; no job is run.
+
+    For a stored table it is the size of the files. It does not shrink with the rows that a filter
+    or an aggregation removes, and it multiplies through a join, so it errs on the large side.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized inside this block, or decorated function, when it ends."""
+    tables: list[OwnFolder] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.remove()
