@@ -3,33 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAIR = r"\A[^ \t]++ [^ \t][^\t]*+\t"
+_YEAR = r"[0-9]{4}\t"
+_FIELD_END = r"(?:\t|\z)"
 
-def piece(text: Column, separator: str, number: int) -> Column:
-    """Piece ``number`` of ``text``, from 1, or its last piece if it has fewer.
 
-    This works on the bytes, where ``split`` would decode the text and build every piece.
-    """
-    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
+def piece(text: Column, separator: str, index: int) -> Column:
+    """The piece of ``text`` at ``index``, counting empty ones too; null if there are fewer."""
+    return F.get(F.split(text, separator), index)
 
 
-def is_word_pair(ngram: Column) -> Column:
-    """Whether the first two space-separated pieces exist and are not empty."""
-    return (F.instr(ngram, " ") > 1) & (piece(ngram, " ", 2) != "")
-
-
-def has_year_and_count(line: Column) -> Column:
-    """Whether the second field is four ASCII digits, and the third ASCII digits within 64 bits."""
-    well_formed = line.rlike(r"\A[^\t]*\t[0-9]{4}\t[0-9]+(?:\t|\z)")
-    return well_formed & piece(line, "\t", 3).try_cast("bigint").isNotNull()
+def is_valid_record(line: Column) -> Column:
+    """Whether a line has two words, a year of four ASCII digits and a count that fits 64 bits."""
+    # Up to 18 digits always fit, so nearly every line is settled by a single match.
+    surely = line.rlike(_PAIR + _YEAR + "[0-9]{1,18}+" + _FIELD_END)
+    long_count = line.rlike(_PAIR + _YEAR + "[0-9]++" + _FIELD_END)
+    return surely | (long_count & piece(line, "\t", 2).try_cast("bigint").isNotNull())
 
 
 def reject_reason(line: Column) -> Column:
-    """The first thing that is wrong with a record, or null if it is valid."""
+    """The first thing that is wrong with a line that is not a valid record."""
     return (
-        F.when(line.isNull() | ~line.rlike(r"\t[^\t]*\t"), "too_few_fields")
-        .when(~is_word_pair(piece(line, "\t", 1)), "bad_pair")
-        .when(~piece(line, "\t", 2).rlike(r"\A[0-9]{4}\z"), "bad_year")
-        .when(~has_year_and_count(line), "bad_count")
+        F.when(~line.rlike(r"\t[^\t]*\t"), "too_few_fields")
+        .when(~line.rlike(_PAIR), "bad_pair")
+        .when(~line.rlike(_PAIR + _YEAR), "bad_year")
+        .otherwise("bad_count")
     )
 
 

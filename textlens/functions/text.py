@@ -4,18 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
-LETTER = r"[\p{L}\p{M}]"
-TOKEN = f"{LETTER}+"
 SENTENCE_GAP = f"(?<=[.!?])[{WHITE_SPACE}]+"
 
+# The ASCII ranges add nothing but speed: they spare most characters the Unicode lookups.
+LETTER = r"[a-zA-Z\p{L}\p{M}]"
+TOKEN = f"{LETTER}+"
+
+_BLANK, _INK = f"[{WHITE_SPACE}]", f"[^{WHITE_SPACE}]"
+_FIRST_SENTENCE = rf"(?s)(?={_INK}).*?(?:[.!?](?={_BLANK})|{_INK}(?={_BLANK}*+\z))"
+
 
 def is_readable(text: Column) -> Column:
     """Whether the text holds more than white space; null for a null text."""
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    return text.rlike(_INK)
 
 
 def sentences(text: Column) -> Column:
-    """The trimmed sentences of a readable text, cut where white space follows ``.``, ``!`` or ``?``.
+    """The trimmed sentences of a readable text, cut where white space follows one of ``.!?``.
 
     Abbreviations are not recognised, so ``Dr. X`` is cut while ``3.5`` is not.
     """
@@ -24,7 +29,7 @@ def sentences(text: Column) -> Column:
 
 def first_sentence(text: Column) -> Column:
     """The first of ``sentences``, found without cutting up the rest."""
-    return F.split(F.btrim(text, F.lit(WHITE_SPACE)), SENTENCE_GAP, 2)[0]
+    return F.regexp_extract(text, _FIRST_SENTENCE, 0)
 
 
 def tokens(text: Column) -> Column:
@@ -37,7 +42,7 @@ def lower_tokens(text: Column) -> Column:
 
     The text is cut first, because the lower case of a Greek sigma depends on what surrounds it.
     """
-    return F.array_remove(F.split(F.lower(F.array_join(tokens(text), " ")), " "), "")
+    return F.transform(tokens(text), lambda token: F.lower(token))
 
 
 def preceding(words: Column) -> Column:

@@ -1,7 +1,7 @@
 """Counts of word pairs, of words by position, and of whole decades.
 
-Everything is counted within groups, by default a corpus and decade. Any other columns will do
-as ``by``: a language, a star rating, a window of years.
+Everything is counted within groups, by default a corpus and decade. Any other columns without
+nulls will do as ``by``: a language, a star rating, a window of years.
 """
 
 from collections.abc import Sequence

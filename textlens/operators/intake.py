@@ -64,16 +64,21 @@ def validate_reviews(exploded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects.drop("product", "link", "rating", "review_text")
 
 
-def review_counts(exploded: DataFrame, with_total: bool = False) -> DataFrame:
-    """Each file's lines, valid reviews and rejects; the total, if wanted, has a null ``file_id``."""
-    levels = [["file_id"], []] if with_total else [["file_id"]]
-    return exploded.groupingSets(levels, "file_id").agg(
+def review_counts(exploded: DataFrame) -> DataFrame:
+    """Each file's ``line_count``, its ``expected`` valid reviews and its ``rejects``."""
+    return exploded.groupBy("file_id").agg(
         F.count_if(F.coalesce("review_pos", F.lit(0)) == 0).alias("line_count"),
         F.count_if(_is_valid()).alias("expected"),
         F.count("reason").alias("rejects"),
     )
 
 
+def with_overall_row(counts: DataFrame) -> DataFrame:
+    """Add a row with a null ``file_id`` that holds the sums of all other columns."""
+    sums = counts.agg(*(F.sum(name).alias(name) for name in counts.drop("file_id").columns))
+    return counts.unionByName(sums.fillna(0), allowMissingColumns=True)
+
+
 def _is_valid() -> Column:
     return F.col("review_pos").isNotNull() & F.col("reason").isNull()
 

@@ -29,14 +29,14 @@ def measured(df: DataFrame) -> DataFrame:
 class HotKeys:
     """The salting of a join's heaviest keys, worked out once for any number of joins.
 
-    ``key_rows`` has the key columns and ``count``, the number of rows with that key.
+    ``keys`` has a row per key, whose column ``key_rows`` tells how many rows have that key.
     """
 
-    def __init__(self, key_rows: DataFrame, on: Sequence[str]):
-        spark = key_rows.sparkSession
-        slices = F.ceil(F.col("count") / ROWS_PER_KEY.of(spark)).cast("int")
+    def __init__(self, keys: DataFrame, on: Sequence[str], key_rows: str):
+        spark = keys.sparkSession
+        slices = F.ceil(F.col(key_rows) / ROWS_PER_KEY.of(spark)).cast("int")
         heaviest = (
-            key_rows.select(*on, slices.alias("_slices"))
+            keys.select(*on, slices.alias("_slices"))
             .where(F.col("_slices") > 1)
             .orderBy(F.desc("_slices"))
             .limit(MAX_HOT_KEYS)
@@ -48,23 +48,28 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        return cls(rows.groupBy(*on).count(), on)
+        return cls(rows.groupBy(*on).count(), on, "count")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. A retried task gives it the same one."""
         if self._slices is None:
             return rows
-        salt = F.coalesce(F.pmod(F.hash(*rows.columns), F.col("_slices")), F.lit(0))
-        return _join(rows, self._slices, self._on, "left").select(*rows.columns, salt.alias("_salt"))
+        salt = F.pmod(F.hash(*rows.columns), F.col("_slices"))
+        return self._with_slices(rows).select(*rows.columns, salt.alias("_salt"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         if self._slices is None:
             return table
-        salts = F.sequence(F.lit(0), F.coalesce(F.col("_slices") - 1, F.lit(0)))
-        return _join(table, self._slices, self._on, "left").select(
-            *table.columns, F.explode(salts).alias("_salt")
-        )
+        salts = F.sequence(F.lit(0), F.col("_slices") - 1)
+        return self._with_slices(table).select(*table.columns, F.explode(salts).alias("_salt"))
+
+    def _with_slices(self, df: DataFrame) -> DataFrame:
+        # The null key matches nothing, but an outer join still sends all its rows to one task.
+        aliases = {key: f"_hot_{key}" for key in self._on}
+        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        joined = df.join(self._slices.withColumnsRenamed(aliases), same_key, "left")
+        return joined.fillna(1, ["_slices"])
 
 
 def skew_join(
@@ -77,18 +82,20 @@ def skew_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and null keys match each other.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and ``on`` goes from coarse to fine.
     ``key_rows`` may name a column of ``table`` that tells how many of ``rows`` have each key. It
     saves a pass over ``rows`` to count them, and is left out of the result.
     """
     values = table.drop(key_rows) if key_rows else table
+    # A sort compares a prefix of its first key before anything else, so the finest goes first.
+    keys = list(reversed(on))
     if is_small(values):
-        return _join(rows, F.broadcast(values), on, how)
-    if key_rows:
-        hot = HotKeys(table.select(*on, F.col(key_rows).alias("count")), on)
+        joined = rows.join(F.broadcast(values), keys, how)
     else:
-        hot = HotKeys.of(rows, on)
-    return _join(hot.scatter(rows), hot.replicate(values), hot.join_keys, how).drop("_salt")
+        hot = HotKeys(table, keys, key_rows) if key_rows else HotKeys.of(rows, keys)
+        joined = hot.scatter(rows).join(hot.replicate(values), hot.join_keys, how)
+    added = [] if how in ("semi", "anti") else [name for name in values.columns if name not in on]
+    return joined.select(*rows.columns, *added)
 
 
 def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -96,9 +103,3 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
     in_range = rows.where(F.col(column).between(lowest, highest))
     return skew_join(in_range, wanted.select(column), [column], "semi")
-
-
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_right_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -3,31 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.ngrams import (
-    has_year_and_count,
-    is_word_pair,
-    piece,
-    reject_reason,
-    year_to_decade,
-)
+from textlens.functions.ngrams import is_valid_record, piece, reject_reason, year_to_decade
 
 
 def parse_ngram_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``raw_line`` by ``ngram, pub_year, occurrences``, skipping bad years and counts."""
+    """Replace each valid ``raw_line`` by ``ngram, pub_year, occurrences``, and skip the others."""
     line = F.col("raw_line")
     fields = {
-        "ngram": piece(line, "\t", 1),
-        "pub_year": piece(line, "\t", 2).try_cast("int"),
-        "occurrences": piece(line, "\t", 3).try_cast("bigint"),
+        "ngram": piece(line, "\t", 0),
+        "pub_year": piece(line, "\t", 1).try_cast("int"),
+        "occurrences": piece(line, "\t", 2).try_cast("bigint"),
     }
-    return lines.where(has_year_and_count(line)).withColumns(fields).drop("raw_line")
+    return lines.where(is_valid_record(line)).withColumns(fields).drop("raw_line")
 
 
 def split_bigram(ngrams: DataFrame) -> DataFrame:
-    """Replace ``ngram`` by its first two words, skipping rows that lack one of them."""
-    ngram = F.col("ngram")
-    words = {"w1": piece(ngram, " ", 1), "w2": piece(ngram, " ", 2)}
-    return ngrams.where(is_word_pair(ngram)).withColumns(words).drop("ngram")
+    """Replace the ``ngram`` of parsed lines by its first two words."""
+    words = {"w1": piece(F.col("ngram"), " ", 0), "w2": piece(F.col("ngram"), " ", 1)}
+    return ngrams.withColumns(words).drop("ngram")
 
 
 def valid_ngrams(lines: DataFrame) -> DataFrame:
@@ -37,8 +30,8 @@ def valid_ngrams(lines: DataFrame) -> DataFrame:
 
 def rejected_ngrams(lines: DataFrame) -> DataFrame:
     """The lines that ``valid_ngrams`` skips, each with its ``reason``."""
-    judged = lines.withColumn("reason", reject_reason(F.col("raw_line")))
-    return judged.where(F.col("reason").isNotNull())
+    line = F.col("raw_line")
+    return lines.where(~is_valid_record(line)).withColumn("reason", reject_reason(line))
 
 
 def usable_ngrams(archive: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from textlens.operators.counting import PAIR, bigram_counts
 from textlens.operators.joins import skew_join
 from textlens.operators.network import undirected_links
 from textlens.operators.scoring import score_pairs
+from textlens.operators.selection import Thresholds, collocations_from_counts
 from textlens.operators.stop_words import remove_stop_bigrams
 from textlens.operators.text import adjacent_pairs, sentence_words
 from textlens.sources.scratch import materialize
@@ -17,13 +18,19 @@ from textlens.sources.scratch import materialize
 _SENTENCE = ("task_id", "sent_pos")
 
 
-def document_pair_counts(
-    documents: DataFrame, stop_words: Sequence[str], by: Sequence[str]
+def collocations_by_language(
+    documents: DataFrame, stop_words: Sequence[str], thresholds: Thresholds
 ) -> DataFrame:
-    """Count consecutive tokens of each ``text``, case kept and whatever lies between them."""
-    pairs = adjacent_pairs(documents, tokens(F.col("text")))
+    """The collocations of each ``lang``, among consecutive tokens of ``text`` with their case.
+
+    Documents without a language form a group of their own.
+    """
+    by = ["has_lang", "lang"]
+    grouped = documents.withColumn("has_lang", F.col("lang").isNotNull()).fillna("", ["lang"])
+    pairs = adjacent_pairs(grouped, tokens(F.col("text")))
     stopped = F.col("w1").isin(*stop_words) | F.col("w2").isin(*stop_words)
-    return bigram_counts(pairs.where(~stopped), by)
+    chosen = collocations_from_counts(bigram_counts(pairs.where(~stopped), by), thresholds, by)
+    return chosen.withColumn("lang", F.when(F.col("has_lang"), F.col("lang"))).drop("has_lang")
 
 
 def review_pair_counts(reviews: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -60,18 +67,35 @@ def grow_phrases(
 
     Each pass can double the length of a phrase.
     """
-    units = sentence_words(tasks).select(*_SENTENCE, F.posexplode("words").alias("pos", "w1"))
+    words = sentence_words(tasks).select(*_SENTENCE, F.posexplode_outer("words").alias("pos", "w1"))
+    # Stop words never join anything; the gaps that they leave in ``pos`` keep their neighbours apart.
+    units = skew_join(words.dropna(), stop_words.toDF("w1"), ["w1"], "anti")
+    units = units.withColumn("width", F.lit(1))
     for _ in range(passes):
-        pairs = materialize(units.withColumn("w2", F.lead("w1").over(_in_sentence())))
-        counted = remove_stop_bigrams(pairs.where(F.col("w2").isNotNull()), stop_words)
-        counted = counted.withColumns({"corpus": F.lit("reviews"), "occurrences": F.lit(1)})
-        scored = score_pairs(bigram_counts(counted, ["corpus"]), ["corpus"])
+        pairs = materialize(_with_next_unit(units))
+        counts = (
+            pairs.where(F.col("w2").isNotNull())
+            .groupBy(F.lit("reviews").alias("corpus"), *PAIR)
+            .agg(F.count("*").alias("c12"))
+        )
+        scored = score_pairs(remove_stop_bigrams(counts, stop_words), ["corpus"])
         binding = scored.where((F.col("c12") >= min_count) & (F.col("npmi") >= min_npmi))
         units = _join_units(pairs, materialize(binding.select(*PAIR, F.lit(True).alias("binds"))))
     return (
-        units.where(F.col("w1").contains(" "))
-        .groupBy(F.col("w1").alias("phrase"))
-        .agg(F.size(F.split("phrase", " ")).alias("token_count"), F.count("*").alias("occurrences"))
+        units.where(F.col("width") > 1)
+        .groupBy(F.col("w1").alias("phrase"), F.col("width").alias("token_count"))
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
+def _with_next_unit(units: DataFrame) -> DataFrame:
+    """Add ``w2``, the unit that follows directly, and drop lone words that can join nothing."""
+    touches_next = F.lead("pos").over(_in_sentence()) == F.col("pos") + F.col("width")
+    return (
+        units.withColumn("w2", F.when(touches_next, F.lead("w1").over(_in_sentence())))
+        .withColumn("follows", F.lag("w2").over(_in_sentence()).isNotNull())
+        .where(F.col("w2").isNotNull() | F.col("follows") | (F.col("width") > 1))
+        .drop("follows")
     )
 
 
@@ -80,18 +104,15 @@ def _join_units(pairs: DataFrame, binding: DataFrame) -> DataFrame:
 
     Along a chain of binding pairs that is every other one, counted from where the chain starts.
     """
-    binds, pos = F.col("binds").isNotNull(), F.col("pos")
+    number = F.row_number().over(_in_sentence())
     starts_chain = F.lag("binds").over(_in_sentence()).isNull()
+    unit = F.when(F.col("binds"), F.concat_ws(" ", *PAIR)).otherwise(F.col("w1"))
     return (
         skew_join(pairs, binding, PAIR, "left")
-        .withColumn("start", F.when(starts_chain, pos))
-        .withColumn("offset", pos - F.max("start").over(_in_sentence()))
+        .withColumns({"number": number, "start": F.when(starts_chain, number)})
+        .withColumn("offset", F.col("number") - F.max("start").over(_in_sentence()))
         .where(F.col("offset").bitwiseAND(1) == 0)
-        .select(
-            *_SENTENCE,
-            F.row_number().over(_in_sentence()).alias("pos"),
-            F.when(binds, F.concat_ws(" ", *PAIR)).otherwise(F.col("w1")).alias("w1"),
-        )
+        .select(*_SENTENCE, "pos", unit.alias("w1"), F.size(F.split(unit, " ")).alias("width"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Ranking within groups that may be far too large for one task."""
+"""Ranking within groups that may be far too large for one task. Group keys are never null."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,9 @@ def top_n(
     """
 
     def first_rows(rows: DataFrame, *group: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        # Leading with a hash lets the sort tell groups apart by a prefix instead of by their keys.
+        keys = [F.xxhash64(*group), *group] if group else []
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
     if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

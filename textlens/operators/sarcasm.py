@@ -24,7 +24,7 @@ def sarcasm_counts() -> list[Column]:
 
 
 def with_sarcasm_rate(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("sarcasm_rate", F.col("sarcastic") / F.col("reviews"))
+    return counts.withColumn("sarcasm_rate", F.try_divide("sarcastic", "reviews"))
 
 
 def rating_sentiment_matrix(results: DataFrame) -> DataFrame:
@@ -43,19 +43,18 @@ def sarcasm_by_client(results: DataFrame, submissions: DataFrame) -> DataFrame:
     """Sarcasm rates per file, per client and overall; files of unknown senders form one client."""
     answers = with_verdict(distinct_answers(results, "file_id", "rating", "sentiment"))
     senders = submissions.groupBy("file_id").agg(F.max("client_id").alias("client_id"))
-    level = F.when(F.grouping("file_id") == 0, "file").when(F.grouping("client_id") == 0, "client")
+    files = answers.groupBy("file_id").agg(*sarcasm_counts())
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("reviews", "sarcastic")]
+    level = F.when(F.grouping("file_id") == 0, "file").otherwise("client")
     levels = (
-        answers.groupBy("file_id")
-        .agg(*sarcasm_counts())
-        .join(senders, "file_id", "left")
-        .rollup("client_id", "file_id")
-        .agg(
-            level.otherwise("all").alias("rollup_level"),
-            F.sum("reviews").alias("reviews"),
-            F.sum("sarcastic").alias("sarcastic"),
-        )
+        files.join(senders, "file_id", "left")
+        .groupingSets([["client_id", "file_id"], ["client_id"]], "client_id", "file_id")
+        .agg(level.alias("rollup_level"), *sums)
+        .select("rollup_level", "client_id", "file_id", "reviews", "sarcastic")
     )
-    return with_sarcasm_rate(levels.select("rollup_level", *levels.drop("rollup_level").columns))
+    # Unlike a rollup's last level, a plain aggregate has its row even if there are no answers.
+    everything = files.agg(F.lit("all").alias("rollup_level"), *sums)
+    return with_sarcasm_rate(levels.unionByName(everything, allowMissingColumns=True))
 
 
 def sarcasm_by_product(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -79,7 +78,8 @@ def cue_phrases(
         .select("task_id", "is_sarcastic")
     )
     total, flagged = verdicts.agg(*sarcasm_counts()).first()
-    texts = tasks.select("task_id", "review_text").join(verdicts, "task_id")
+    # Shuffled as whole texts, a task's pairs need no shuffle of their own to be made distinct.
+    texts = tasks.select("task_id", "review_text").repartition("task_id").join(verdicts, "task_id")
     counts = (
         adjacent_pairs(sentence_words(texts), F.col("words"))
         .select("task_id", "is_sarcastic", *PAIR)

@@ -45,7 +45,7 @@ SELECT file_id, line_id, review_pos, reason FROM ({sql.JUDGED_REVIEWS}) WHERE re
 def review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews to expect from each submitted file, and from all of them together."""
     exploded = intake.explode_reviews(Inputs(spark, data_dir).texts("review_lines"))
-    return intake.review_counts(exploded, with_total=True)
+    return intake.with_overall_row(intake.review_counts(exploded))
 
 
 REVIEW_COUNTS_SQL = f"""

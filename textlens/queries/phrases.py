@@ -7,13 +7,13 @@ from textlens.functions.sentiment import is_star_rating
 from textlens.operators.counting import PAIR
 from textlens.operators.network import spread_polarity
 from textlens.operators.phrases import (
+    collocations_by_language,
     conjunction_links,
-    document_pair_counts,
     grow_phrases,
     review_pair_counts,
 )
 from textlens.operators.scoring import score_pairs
-from textlens.operators.selection import Thresholds, best_frequent_pairs, collocations_from_counts
+from textlens.operators.selection import Thresholds, best_frequent_pairs
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
 
@@ -24,8 +24,8 @@ DOCUMENT_STOP_WORDS = tuple("the of and to a in is that it for de la der die und
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collocations of each language, found directly in the text of the documents."""
     documents = Inputs(spark, data_dir).texts("documents")
-    counts = document_pair_counts(documents, DOCUMENT_STOP_WORDS, ["lang"])
-    chosen = collocations_from_counts(counts, Thresholds(min_npmi=0.95, min_rel=0.000035), ["lang"])
+    thresholds = Thresholds(min_npmi=0.95, min_rel=0.000035)
+    chosen = collocations_by_language(documents, DOCUMENT_STOP_WORDS, thresholds)
     return chosen.select("lang", *PAIR, "c12", "npmi", "rel_npmi", "score_rank")
 
 

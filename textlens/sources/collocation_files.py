@@ -71,12 +71,12 @@ def read_collocations(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
         )
     )
-    key = piece(F.col("value"), "\t", 1)
+    key = piece(F.col("value"), "\t", 0)
     order = ["file_name", "file_block_start", "position"]
     return number_rows(stored, ["corpus"], order, "line_no").select(
         "corpus",
         "line_no",
-        piece(key, " ", 1).cast("int").alias("decade"),
-        piece(key, " ", 2).cast("double").alias("npmi"),
+        piece(key, " ", 0).cast("int").alias("decade"),
+        piece(key, " ", 1).cast("double").alias("npmi"),
         F.substr(F.col("value"), F.length(key) + 2).alias("pair"),
     )

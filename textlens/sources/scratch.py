@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from textlens.sources.filesystem import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
+    if df in _materialized:
+        return df
     spark = df.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
     scope = _scoped_tables.get()
@@ -50,7 +54,9 @@ def materialize(df: DataFrame) -> DataFrame:
             folder.remove_at_exit()
         else:
             scope.append(folder)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    stored = spark.read.schema(df.schema).parquet(folder.path)
+    _materialized.add(stored)
+    return stored
 
 
 def size_in_bytes(df: DataFrame) -> int:

@@ -26,7 +26,8 @@ _UNESCAPES = {escape: character for character, escape in reversed(_ESCAPES.items
 
 def writer_count(stored: DataFrame) -> int:
     """How many tasks should write out as much data as this stored table holds."""
-    return max(_MIN_WRITERS, size_in_bytes(stored) // _BYTES_PER_WRITER)
+    most = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_WRITERS, min(most, size_in_bytes(stored) // _BYTES_PER_WRITER))
 
 
 def replacing_writer(df: DataFrame) -> DataFrameWriter:
