@@ -24,8 +24,8 @@ def explode_reviews(lines: DataFrame) -> DataFrame:
         F.col("elements").isNull(), "missing_reviews"
     )
     elements = (
-        lines.withColumn("values", _with_end_mark(F.col("raw_line")))
-        .withColumn("parsed", _sole_value(F.col("values"), F.col("raw_line")))
+        lines.withColumn("wrapped", _parse_wrapped(F.col("raw_line")))
+        .withColumn("parsed", _sole_object(F.col("wrapped"), F.col("raw_line")))
         .withColumn("elements", F.col("parsed.reviews").try_cast("array<variant>"))
         .select(
             *kept,
@@ -83,18 +83,21 @@ def _is_valid() -> Column:
     return F.col("review_pos").isNotNull() & F.col("reason").isNull()
 
 
-def _with_end_mark(line: Column) -> Column:
+def _parse_wrapped(line: Column) -> Column:
     """Parse the line as the first of two array elements, the second holding the line's hash.
 
-    On its own the parser would stop after one value and accept anything that follows it.
+    On its own the parser would stop after one value and accept anything that follows it. It also
+    carries on after an error within a field, which shows only in the ``corrupt`` column.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"title":'), _end_mark(line), F.lit("}]"))
-    return F.from_json(wrapped, f"array<{PRODUCT_SCHEMA}>", _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(',{"title":'), _end_mark(line), F.lit("}]}"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"}
+    return F.from_json(wrapped, f"values array<{PRODUCT_SCHEMA}>, corrupt string", options)
 
 
-def _sole_value(values: Column, line: Column) -> Column:
-    ends_there = F.get(values, 1)["title"].try_cast("string") == _end_mark(line)
-    return F.when(ends_there, F.get(values, 0))
+def _sole_object(wrapped: Column, line: Column) -> Column:
+    """The line's product if the line is exactly one flawless JSON object, otherwise null."""
+    ends_there = F.get(wrapped["values"], 1)["title"].try_cast("string") == _end_mark(line)
+    return F.when(ends_there & wrapped["corrupt"].isNull(), F.get(wrapped["values"], 0))
 
 
 def _end_mark(line: Column) -> Column:

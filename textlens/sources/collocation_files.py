@@ -9,7 +9,12 @@ from textlens.operators.counting import DECADE
 from textlens.operators.ranking import number_rows
 from textlens.operators.selection import sort_collocations
 from textlens.sources.filesystem import partition_folder
-from textlens.sources.stored import ParquetTable, TextTable, replacing_writer
+from textlens.sources.stored import (
+    ParquetTable,
+    TextTable,
+    read_partitioned_lines,
+    replacing_writer,
+)
 
 _DECADE = "corpus string, decade int"
 _PAIR = f"{_DECADE}, w1 string, w2 string"
@@ -60,16 +65,12 @@ def write_collocations(collocations: DataFrame, folder: str, corpus: str | None
 
 def read_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Read reports as ``corpus, line_no, decade, npmi, pair``, numbered as the lines are stored."""
-    stored = (
-        spark.read.schema("value string, corpus string")
-        .text(f"{folder}/{REPORT}", lineSep="\n")
-        .select(
-            or_empty(F.col("corpus")).alias("corpus"),
-            "value",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-        )
+    stored = read_partitioned_lines(spark, f"{folder}/{REPORT}", ["corpus string"]).select(
+        or_empty(F.col("corpus")).alias("corpus"),
+        "value",
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("file_block_start"),
+        F.monotonically_increasing_id().alias("position"),
     )
     key = piece(F.col("value"), "\t", 0)
     order = ["file_name", "file_block_start", "position"]

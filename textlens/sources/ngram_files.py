@@ -86,4 +86,5 @@ def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """Watch for text files of records in ``inbox/delivery_no=<number>/corpus=<language>/``."""
     layout = "value string, delivery_no int, corpus string"
     lines = spark.readStream.schema(layout).options(**WATCH_OPTIONS).text(inbox, lineSep="\n")
-    return lines.withColumnRenamed("value", "raw_line")
+    # A folder name cannot tell an empty string from a null.
+    return lines.withColumnRenamed("value", "raw_line").fillna("", ["corpus"])

@@ -5,6 +5,7 @@ again replaces that table and leaves everything else in the output folder alone.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -41,6 +42,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+def read_partitioned_lines(spark: SparkSession, path: str, partitions: Sequence[str]) -> DataFrame:
+    """Read text as ``value`` and the partition columns, each given as ``"name type"``."""
+    schema = ", ".join(["value string", *partitions])
+    folder = Location(spark, path)
+    # Spark knows partition columns only by their folders, of which an empty table has none.
+    if folder.exists() and not folder.children():
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).text(path, lineSep="\n")
+
+
 @dataclass(frozen=True)
 class StoredTable(ABC):
     name: str
@@ -99,10 +110,10 @@ class TextTable(StoredTable):
 
     def _load(self, spark: SparkSession, path: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
-        layout = [StructField("value", StringType()), *(declared[c] for c in self.partition_by)]
+        partitions = [f"{c} {declared[c].dataType.simpleString()}" for c in self.partition_by]
         pieces = F.split("value", "[ \t]")
         fields = [_decode(pieces[at], field) for at, field in enumerate(self._line_fields())]
-        return spark.read.schema(StructType(layout)).text(path).select(*self.partition_by, *fields)
+        return read_partitioned_lines(spark, path, partitions).select(*self.partition_by, *fields)
 
     def _line_fields(self) -> list[StructField]:
         return [f for f in StructType.fromDDL(self.schema) if f.name not in self.partition_by]
