@@ -3,8 +3,6 @@
 import json
 import random
 
-import pytest
-
 from tests.awkward import LINKS, START
 from tests.examples import CLEAN_FILE, DIRTY_FILE, product_line
 from tests.support import (

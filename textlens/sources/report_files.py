@@ -96,7 +96,7 @@ def _page_lines(html: Column) -> Column:
     """The lines of a page, equally many for every full page whatever its values hold.
 
     A line of the body ends after a tag. Any other line break is within a value, and is written
-    as a character reference, which means the same to a browser.
+    as a numeric entity, which means the same to a browser.
     """
     body = F.substr(html, F.lit(len(PAGE_HEADER) + 1))
     guarded = replace_each(body, {"\r": "&#13;", "\n": "&#10;", ">&#10;": ">\n"})
