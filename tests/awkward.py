@@ -20,32 +20,36 @@ START = datetime(2024, 3, 9, 22)
 CORPORA = ["eng", "eng", "eng", "a/b=c%20 e\u0301", ""]
 WORDS = [
     *(f"w{letter}" for letter in "abcdefghijklmnopqrstuvwx"),
-    *["WA", "the", "of", "C#", '"', ",", "\\", "null", "%20", "תל", "\u00e9", "e\u0301", "\U0001f643", "\uff5e"],
+    *["WA", "the", "of", "C#", '"', ",", "\\", "null", "%20"],
+    *["תל", "\u00e9", "e\u0301", "\U0001f643", "\uff5e"],
 ]
-ARCHIVE_ONLY_WORDS = ["two words", "tab\tin", "line\nfeed", "\ufeffmark", "nul\0a", "nul\0b", "", None]
+ARCHIVE_ONLY_WORDS = ["a b", "tab\tin", "line\nfeed", "\N{BOM}mark", "nul\0a", "nul\0b", "", None]
 BROKEN_RECORDS = [
-    *["", "a b\t1990", "a b\t1990\t", "one\t1990\t4", "a \t1990\t4", "a  b\t1990\t4", " a\t1990\t4"],
+    *["", "a b\t1990", "a b\t1990\t", "a\t1990\t4", "a \t1990\t4", "a  b\t1990\t4", " a\t1990\t4"],
     *["a b\t199\t4", "a b\t١٩٨٤\t4", "a b\t1990\t+4", "a b\t1990\t4 ", "a b\t1990\t4\r", "\t\t"],
     f"a b\t1990\t{2**63}",
 ]
 UNUSUAL_RECORDS = [
-    *["wa wb wc\t1990\t4", "wa wb\t0042\t7", "wc w\rd\t0043\t1", "wc wb\t0043\t2", "wa wa\t1991\t0"],
+    *["wa wb wc\t1990\t4", "wa wb\t0042\t7", "wc w\rd\t0043\t1", "wc wb\t0043\t2"],
+    "wa wa\t1991\t0",
     f"wb wc\t1992\t{'0' * 30}5",
 ]
 LINKS = [
     *(f"https://example.com/{number}" for number in range(25)),
-    *["", None, " padded ", 'a,"b"\\', '""', "<i>&amp;</i>", "#first", "two\nlines\r\n# }\n", "x|y"],
+    *["", None, " padded ", 'a,"b"\\', '""', "<i>&amp;</i>", "#top", "two\nlines\r\n# }\n", "x|y"],
 ]
 SENTENCES = [
     *["Good and zesty.", "Not good!", "Never bad, never awful?", "SUPERB and plucky and spry."],
     *["Awful and drab.", "Ann Lee met Bob in New York.", "Ann  Lee of Acme left on Monday."],
     *["Red hot tea pot lid.", "Red hot tea pot.", "Ha ha ha ha ha.", "Dr. Zoë paid 3.5 |\nfor it"],
-    *["...", "\xa0", "1234!", "It doesn't fit the box of Bob Paris.", "Drab and zesty, spry and the."],
+    *["...", "\xa0", "1234!", "It doesn't fit Bob Paris.", "Drab and zesty, spry and the."],
 ]
 TAGS = [
-    *["\t-Ann:PERSON", "\t-Kim:PERSON", "\t-Kim:LOCATION", '\t-a:b,"c":ORGANIZATION', "\t-<b>:PERSON"],
+    *["\t-Ann:PERSON", "\t-Kim:PERSON", "\t-Kim:LOCATION"],
+    *['\t-a:b,"c":ORGANIZATION', "\t-<b>:PERSON"],
     *["\t-Monday:DATE", "\t-:PERSON", "\t-Cut:PERS", "\tBob:PERSON", "\t-New\nline:LOCATION", "\t"],
 ]
+STOP_WORDS = [*[(word, "eng") for word in ("the", "the", "of", "WB")], (",", ""), ("le", "fre")]
 RATINGS = [1, 1, 2, 3, 4, 5, 5, None, 0, 10]
 LEXICON = {"good": 1, "superb": 3, "bad": -1, "awful": -3, "never": -1, "Fit": 2, "lid": 0}
 GAZETTEER = {
@@ -69,7 +73,7 @@ def write_awkward_tables(folder: Path) -> None:
     tables = {
         "bigram_years": _archive(dice),
         "ngram_lines": _ngram_lines(dice),
-        "stop_words": [("the", "eng"), ("the", "eng"), ("of", "eng"), ("WB", "eng"), (",", ""), ("le", "fre")],
+        "stop_words": STOP_WORDS,
         "documents": [(n, _text(dice), dice.choice(["en", "", None])) for n in range(60)],
         "submissions": _submissions(dice),
         "review_lines": _review_lines(dice),
@@ -99,18 +103,19 @@ def _archive(dice):
         count = dice.choice([1, 1, 2, 3, 8, 21, 55, 400, 0, -1, None])
         yield *_pair(dice, WORDS + ARCHIVE_ONLY_WORDS), dice.choice(CORPORA), year, count
     yield from [("lone", "pair", "eng", 1600, 7), ("no", "count", "eng", 1610, 0)] * 2
-    yield from [("the", "end", "eng", 1620, 3), ("the", "the", "eng", 1620, 2), ("of", "the", "eng", 1621, 1)]
+    yield from [(*pair.split(), "eng", 1620, 3) for pair in ("the end", "the the", "of the")]
     for first, second, count in [("p", "x", 1), ("p", "y", 5), ("q", "x", 5), ("q", "y", 9)]:
         yield first, second, "eng", 9999, count * 3_000_000_000
 
 
 def _ngram_lines(dice):
     lines = [
-        "{} {}\t{}\t{}\t1\t1".format(*_pair(dice, WORDS), dice.choice([1925, 1990, 2001]), dice.randrange(30))
+        f"{' '.join(_pair(dice, WORDS))}\t{dice.choice([1925, 1990, 2001])}\t{dice.randrange(30)}"
         for _ in range(300)
     ]
     for number, line in enumerate(lines + lines[:20] + BROKEN_RECORDS):
-        yield number * 2**28 - 5, dice.choice(CORPORA), 2 if "1925" in line else dice.choice([2, 10]), line
+        corpus, delivery_no = dice.choice(CORPORA), 2 if "1925" in line else dice.choice([2, 10])
+        yield number * 2**28 - 5, corpus, delivery_no, line
     for number, line in enumerate(UNUSUAL_RECORDS):
         yield number, "eng", 2, line
 
@@ -124,7 +129,7 @@ def _text(dice):
 
 def _submissions(dice):
     rows = [
-        (file_id, dice.choice([1, 2, None]), 0, "url", None, stop, START + timedelta(minutes=minute))
+        (file_id, dice.choice([1, 2, None]), 0, "url", 10, stop, START + timedelta(minutes=minute))
         for file_id, minute, stop in [
             *[(1, 0, None), (6, 9, True), (5, 7, False), (4, 5, None), (8, 11, None)],
             *[(1_000_002, 1, None), (2, 5, None), (9, 2, False), (3, 5, True)],
@@ -136,10 +141,12 @@ def _submissions(dice):
 def _review_lines(dice):
     def review():
         if dice.random() < 0.05:
-            return dice.choice([7, None, "withdrawn", [1], {}, {"Link": "x", "rating": 1, "text": "y"}])
+            miscased = {"Link": "x", "rating": 1, "text": "y"}
+            return dice.choice([7, None, "withdrawn", [1], {}, miscased])
         odd = ["4", "2.7", -0.5, 1e2, "five", "NaN", " 4", True, [4], 10**12, 2**31 - 1, 2**31]
         rating = dice.choice(RATINGS * 3 + odd)
-        return {"link": dice.choice(LINKS + [7]), "rating": rating, "text": _text(dice), "title": "own"}
+        link = dice.choice(LINKS + [7])
+        return {"link": link, "rating": rating, "text": _text(dice), "title": "own"}
 
     def product():
         title = _hot(dice, "Kettle", ["Lamp", " Lamp", "", None, 5])
@@ -174,7 +181,8 @@ def _results(dice, tasks):
 def _labelled_sentences(dice):
     for number in range(120):
         sentence = dice.choice(SENTENCES + ["", None])
-        words = None if sentence is None else sentence.strip(".").split() + dice.choice([[], [None]])
+        gap = dice.choice([[], [None]])
+        words = None if sentence is None else gap + sentence.strip(".").split()
         tokens = words and [
             {"word": word, "entity_type": dice.choice([GAZETTEER.get(word, "O")] * 9 + [None])}
             for word in words

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import GAZETTEER, LEXICON, write_awkward_tables
 from tests.support import LARGE_DATA_PLANS, settings
-from textlens.plans.reviews import Annotator
+from textlens.models.annotator import Annotator
 from textlens.session import build_session
 
 

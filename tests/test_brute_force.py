@@ -31,7 +31,8 @@ def strong_pairs(data_dir):
 
 
 def review_sentences(data_dir):
-    return plain_words(text for (text,) in sql_rows(data_dir, "SELECT review_text FROM review_tasks"))
+    texts = sql_rows(data_dir, "SELECT review_text FROM review_tasks")
+    return plain_words(text for (text,) in texts)
 
 
 def english_stop_words(data_dir):
@@ -74,7 +75,8 @@ def plain_polarities(links, weights, iterations=5):
 
 def plain_phrases(sentences, stop_words, min_count=5, min_npmi=0.7):
     for _ in range(3):
-        counts = Counter(p for units in sentences for p in pairwise(units) if stop_words.isdisjoint(p))
+        pairs = (pair for units in sentences for pair in pairwise(units))
+        counts = Counter(filter(stop_words.isdisjoint, pairs))
         scores = plain_scores(counts)
         binding = {p for p, score in scores.items() if score >= min_npmi and counts[p] >= min_count}
         for units in sentences:
@@ -94,7 +96,8 @@ def test_collocation_families(spark, data_dir):
 
 def test_families_of_a_long_chain_and_a_hub(frame, either_plan):
     names = [f"w{number}" for number in random.Random(3).sample(range(1000), 80)]
-    links = [*pairwise(names), *(("hub", f"s{n}") for n in range(60)), ("a", "b"), ("b", "a"), ("x", "x")]
+    spokes = [("hub", f"s{number}") for number in range(60)]
+    links = [*pairwise(names), *spokes, ("a", "b"), ("b", "a"), ("x", "x")]
     pairs = [("eng", 1990, *link, 0.6) for link in links] + [("eng", 2000, "a", "hub", 0.6)]
     assert_same_rows(rows_of(word_families(frame(pairs, PAIRS))), plain_families(pairs))
 
@@ -155,12 +158,16 @@ def test_entity_names(spark, data_dir):
         runs, end = [], 0
         for token in regex.finditer(r"[\p{L}\p{M}]+", text or ""):
             if token[0] in types:
-                joins = runs and text[end : token.start()] == " " and types[runs[-1][0]] == types[token[0]]
+                adjacent = runs and text[end : token.start()] == " "
+                joins = adjacent and types[runs[-1][0]] == types[token[0]]
                 runs.append((*runs.pop(), token[0]) if joins else (token[0],))
                 end = token.end()
         for run in runs:
             holders[run].append(task_id)
-    expected = [(" ".join(r), types[r[0]], len(r), len(ids), len(set(ids))) for r, ids in holders.items()]
+    expected = [
+        (" ".join(run), types[run[0]], len(run), len(tasks), len(set(tasks)))
+        for run, tasks in holders.items()
+    ]
     assert_same_rows(rows_of(entities.entity_names(spark, data_dir)), expected)
 
 
@@ -181,11 +188,12 @@ def test_the_similarity_filter_misses_no_match(frame, large_data_plans, min_cosi
         f"w{number:02}": {f"p{int(dice.paretovariate(0.5))}": dice.random() for _ in range(6)}
         for number in range(70)
     }
-    rows = [("eng", 1990, word, *entry) for word, profile in profiles.items() for entry in profile.items()]
+    rows = [("eng", 1990, word, *entry) for word in profiles for entry in profiles[word].items()]
     expected = []
     for (one, a), (other, b) in combinations(profiles.items(), 2):
         shared = a.keys() & b.keys()
-        cosine = sum(a[p] * b[p] for p in shared) / math.hypot(*a.values()) / math.hypot(*b.values())
+        lengths = math.hypot(*a.values()) * math.hypot(*b.values())
+        cosine = sum(a[partner] * b[partner] for partner in shared) / lengths
         if cosine >= min_cosine and min(len(a), len(b)) >= 3:
             expected.append(("eng", one, other, len(shared), cosine))
     assert expected

@@ -46,5 +46,6 @@ def test_review_commands(spark, tmp_path, command):
 
 def test_a_ready_made_query_by_name(spark, data_root, tmp_path):
     assert {"decade_collocations", "review_reports"} <= available_queries().keys()
-    main(["query", "ngram_rejects", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path)])
-    assert len(pq.read_table(tmp_path / "result")) == len(pq.read_table(tmp_path / "rejected_ngrams")) > 0
+    main(["query", "ngram_rejects", "--data", f"{data_root}/sf0.001", "--output", str(tmp_path)])
+    returned, stored = (pq.read_table(tmp_path / name) for name in ("result", "rejected_ngrams"))
+    assert len(returned) == len(stored) > 0

@@ -6,12 +6,12 @@ import pytest
 
 from tests.examples import RECORDS
 from tests.support import assert_same_rows, crash_at, data_files, lines_of, rows_of, write_lines
+from textlens.filesystem import Location
 from textlens.operators.counting import count_lines
 from textlens.operators.selection import Thresholds
 from textlens.plans.collocations import run_collocation_job, select_from_saved_scores
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.plans.staged import STAGES, StagedCollocationJob
-from textlens.sources.filesystem import Location
 from textlens.sources.ngram_files import read_corpora, write_corpora
 from textlens.sources.stop_lists import built_in_stop_words
 
@@ -27,12 +27,18 @@ def corpus(tmp_path):
 @pytest.mark.parametrize("file_format", ["text", "sequencefile"])
 def test_records_survive_a_trip_through_files(spark, frame, tmp_path, file_format):
     lines = ["a much longer line than the next\t1990\t4", "תל אביב\t1990\t4", "", ' "|,\\\r ']
-    rows = [(key, name, line) for name in ("heb", "a/b*") for key, line in zip((1, 2**40, -1, 0), lines)]
+    keyed = list(zip((1, 2**40, -1, 0), lines))
+    rows = [(key, name, line) for name in ("heb", "a/b*") for key, line in keyed]
     table = frame(rows, "record_id bigint, corpus string, raw_line string").coalesce(1)
     inputs = write_corpora(table, str(tmp_path), file_format)
     assert_same_rows(rows_of(read_corpora(spark, inputs, file_format)), [row[1:] for row in rows])
 
 
+def test_a_record_with_a_line_feed_is_not_exported_as_text(records, tmp_path):
+    with pytest.raises(Exception, match="holds a line feed"):
+        write_corpora(records(["a\nb c\t1990\t4"]), str(tmp_path), "text")
+
+
 def test_sequence_files_have_long_keys_and_text_values(frame, tmp_path):
     table = frame([(1, "eng", "a b")], "record_id bigint, corpus string, raw_line string")
     write_corpora(table, str(tmp_path), "sequencefile")
@@ -56,11 +62,11 @@ def test_a_rerun_replaces_the_report_of_its_own_language_only(spark, corpus, sto
 
 def test_saved_scores_alone_give_a_new_selection(spark, corpus, stop_words, tmp_path):
     options = {"file_format": "text", "stop_words": stop_words, "keep_scores": True}
-    run_collocation_job(spark, {"eng": corpus}, str(tmp_path / "first"), Thresholds(2, 2), **options)
+    run_collocation_job(spark, {"eng": corpus}, f"{tmp_path}/first", Thresholds(2, 2), **options)
     assert "hong kong 1990\t1.0" in lines_of(tmp_path / "first/score_lines/corpus=eng")
     sums = dict(line.split("\t") for line in lines_of(tmp_path / "first/sum_lines/corpus=eng"))
     expected = {"2000": 1.021027, "1990": 1.783449, "1970": -0.051315}
-    assert {decade: float(text) for decade, text in sums.items()} == pytest.approx(expected, abs=1e-6)
+    assert {decade: round(float(text), 6) for decade, text in sums.items()} == expected
 
     select_from_saved_scores(spark, str(tmp_path / "first"), str(tmp_path / "second"), STRICT)
     assert lines_of(tmp_path / "second/collocations/corpus=eng") == REPORT
@@ -97,10 +103,12 @@ def test_the_staged_job_redoes_only_what_is_missing_or_stale(spark, corpus, stop
 
 def test_a_delivery_counts_once_despite_a_crash_and_a_repeat(spark, records, stop_words, tmp_path):
     def deliver(number, *lines):
-        CountStore(spark, str(tmp_path)).add_delivery(count_lines(records(lines), stop_words), number)
+        counts = count_lines(records(lines), stop_words)
+        CountStore(spark, str(tmp_path)).add_delivery(counts, number)
 
     def stored():
-        return sorted(rows_of(CountStore(spark, str(tmp_path)).read(), "w1", "c12", "last_delivery"))
+        counts = CountStore(spark, str(tmp_path)).read()
+        return sorted(rows_of(counts, "w1", "c12", "last_delivery"))
 
     deliver(2, "a b\t1990\t1", "c d\t1920\t0")
     with crash_at(Location, "create_json"):
@@ -111,14 +119,17 @@ def test_a_delivery_counts_once_despite_a_crash_and_a_repeat(spark, records, sto
     assert stored() == [("a", 11, 2), ("c", 0, 2)]
 
 
-def test_a_refresh_rewrites_only_touched_decades_even_to_nothing(spark, records, stop_words, tmp_path):
+def test_a_refresh_rewrites_only_touched_decades_even_to_nothing(
+    spark, records, stop_words, tmp_path
+):
     store = CollocationStore(spark, str(tmp_path), STRICT)
     store.refresh(count_lines(records(RECORDS), stop_words), "first")
     assert sorted(rows_of(store.read(), "w2")) == [("wine",), ("york",)]
     untouched = [path for path in store.read().inputFiles() if "eng-1990" in path]
 
     # These bring every pair of the 2000s to a count of 10, so that no word prefers any other.
-    top_up = {"red wine": 2, "red car": 8, "fast wine": 10, "fast car": 4, "The wine": 10, "The car": 6}
+    top_up = {"red wine": 2, "fast wine": 10, "The wine": 10}
+    top_up |= {"red car": 8, "fast car": 4, "The car": 6}
     flood = count_lines(records([f"{pair}\t2001\t{n}" for pair, n in top_up.items()]), stop_words)
     with crash_at(store.table, "replace"):
         store.refresh(flood, "second")

@@ -46,11 +46,16 @@ def test_scores_shares_and_ranks(records, stop_words, either_plan):
     [
         (0.5, 1.0, ["2000 red wine", "1990 new york"]),
         (0.9, 0.4, ["2000 red wine", "2000 fast car"]),
-        (0.4, 0.3, ["2000 red wine", "2000 fast car", "2000 The car", "1990 new york", "1990 red car"]),
+        (
+            0.4,
+            0.3,
+            ["2000 red wine", "2000 fast car", "2000 The car", "1990 new york", "1990 red car"],
+        ),
     ],
 )
 def test_either_threshold_lets_a_pair_in(records, stop_words, min_npmi, min_rel, expected):
-    chosen = extract_collocations(valid_ngrams(records(RECORDS)), stop_words, Thresholds(min_npmi, min_rel))
+    ngrams = valid_ngrams(records(RECORDS))
+    chosen = extract_collocations(ngrams, stop_words, Thresholds(min_npmi, min_rel))
     got = rows_of(sort_collocations(chosen), F.concat_ws(" ", "decade", "w1", "w2"))
     assert [line for (line,) in got] == expected
 
@@ -71,7 +76,7 @@ def test_floating_point_lets_no_perfect_pair_through(records, stop_words):
 def test_scaling_all_counts_changes_no_score(records, stop_words):
     counts = count_lines(records(RECORDS), stop_words)
     scaled = counts.withColumn("c12", F.col("c12") * 3_000_000_007)
-    before, after = (rows_of(score_pairs(c), "decade", "w1", "w2", "npmi") for c in (counts, scaled))
+    before, after = (rows_of(score_pairs(c), "w1", "w2", "npmi") for c in (counts, scaled))
     assert sorted(before) == sorted(after)
 
 

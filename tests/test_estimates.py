@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import rows_of, sql_rows
 from textlens.operators.estimates import vocabulary_sizes
@@ -18,25 +17,32 @@ def test_vocabulary_sizes(spark, data_dir):
     GROUP BY corpus, ROLLUP (decade)
     """
     exact = {row[:2]: row[2:] for row in sql_rows(data_dir, truth)}
-    estimated = {row[:2]: row[2:] for row in rows_of(counts.approx_vocabulary_sizes(spark, data_dir))}
+    result = counts.approx_vocabulary_sizes(spark, data_dir)
+    estimated = {row[:2]: row[2:] for row in rows_of(result)}
     assert estimated.keys() == exact.keys()
     for key, (records, *sizes) in exact.items():
         assert estimated[key][0] == records
         assert estimated[key][1:] == pytest.approx(sizes, rel=0.05, abs=2)
 
 
-def test_vocabulary_sizes_far_beyond_the_size_of_a_sketch(spark):
-    words = [(F.col("id") + shift).cast("string").alias(w) for shift, w in ((0, "w1"), (200_000, "w2"))]
-    ngrams = spark.range(400_000).select(F.lit("eng").alias("corpus"), F.lit(0).alias("decade"), *words)
-    for sizes in rows_of(vocabulary_sizes(ngrams.union(ngrams)), "distinct_pairs", "distinct_words"):
-        assert sizes == pytest.approx((400_000, 600_000), rel=0.05)
+def test_large_vocabularies_get_the_same_estimate_however_rows_repeat(spark):
+    words = ["string(id) AS w1", "string(id + 200000) AS w2"]
+    ngrams = spark.range(400_000).selectExpr("'eng' AS corpus", "1990 AS decade", *words)
+    once, repeated = (
+        rows_of(vocabulary_sizes(rows), "distinct_pairs", "distinct_words")
+        for rows in (ngrams.coalesce(1), ngrams.union(ngrams).repartition(7))
+    )
+    assert once == repeated == [pytest.approx((400_000, 600_000), rel=0.05)] * 2
 
 
 def test_score_quantiles(spark, data_dir):
-    truth = f"SELECT corpus, decade, list(npmi ORDER BY npmi) FROM ({sql.ARCHIVE_SCORES}) GROUP BY ALL"
+    truth = f"""
+    SELECT corpus, decade, list(npmi ORDER BY npmi) FROM ({sql.ARCHIVE_SCORES}) GROUP BY ALL
+    """
     exact = {row[:2]: row[2] for row in sql_rows(data_dir, truth)}
     found = defaultdict(list)
-    for corpus, decade, pct, size, score in sorted(rows_of(scores.approx_npmi_quantiles(spark, data_dir))):
+    quantiles = rows_of(scores.approx_npmi_quantiles(spark, data_dir))
+    for corpus, decade, pct, size, score in sorted(quantiles):
         ordered = exact[corpus, decade]
         below, up_to = bisect_left(ordered, score - 2e-9), bisect_right(ordered, score + 2e-9)
         assert size == len(ordered) and below < up_to

@@ -59,17 +59,21 @@ def test_likelihood_ratio_keeps_its_precision_for_huge_totals(frame):
 
 def test_year_to_decade(frame):
     years = frame([(1999,), (2000,), (42,), (None,)], "year int")
-    assert rows_of(years, ngrams.year_to_decade(F.col("year"))) == [(1990,), (2000,), (40,), (None,)]
+    decades = rows_of(years, ngrams.year_to_decade(F.col("year")))
+    assert decades == [(1990,), (2000,), (40,), (None,)]
 
 
 @few_tables
-@given(tables_of("a", "Bc", "ΟΣ", "İ", "é", "3", "'", ".", "!", "?", " ", "\n", "\r", "\t", "\xa0"))
+@given(tables_of("a", "Bc", "ΟΣ", "İ", "e\N{COMBINING ACUTE ACCENT}", *"3'.!? \n\r\t\xa0"))
 def test_sentences_and_tokens_match_plain_python(frame, texts):
     texts = [value for value in texts if plain_sentences(value)] + ["Dr. X paid 3.5 end.Next\nline"]
     column = F.col("text")
     got = rows_of(
         frame([(value,) for value in texts], "text string"),
-        *(cut(column) for cut in (text.sentences, text.first_sentence, text.tokens, text.lower_tokens)),
+        text.sentences(column),
+        text.first_sentence(column),
+        text.tokens(column),
+        text.lower_tokens(column),
     )
     for value, row in zip(texts, got, strict=True):
         sentences, tokens = plain_sentences(value), plain_tokens(value)
@@ -141,5 +145,6 @@ def test_times_mean_utc_in_any_session_zone(spark):
     # This time of day does not exist in New York, where the clocks jumped over it.
     moment = F.expr("timestamp_ntz '2024-03-10 02:30:00.000007'")
     with support.settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        got = rows_of(spark.range(1), times.microseconds(moment), F.unix_seconds(times.hour_start(moment)))
+        hour = F.unix_seconds(times.hour_start(moment))
+        got = rows_of(spark.range(1), times.microseconds(moment), hour)
     assert got == [(1_710_037_800_000_007, 1_710_036_000)]

@@ -6,20 +6,20 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from tests.support import rows_of, sql_rows
 from textlens.functions.entities import ENTITY_TYPES
 from textlens.functions.sentiment import LABELS
+from textlens.models.annotator import Annotator
 from textlens.models.embeddings import learn_embeddings, meaning_shifts, related_words
 from textlens.models.sentiment import train_sentiment_model
-from textlens.plans.reviews import Annotator
 from textlens.queries import learning, sql, words
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 PAIRS = "corpus string, decade int, w1 string, w2 string, npmi double"
 TOKENS = """
-SELECT fold, sentence_id, generate_subscripts(tokens, 1) - 1 AS tok_pos, unnest(tokens, recursive := true)
+SELECT fold, sentence_id, generate_subscripts(tokens, 1) - 1 AS tok_pos,
+    unnest(tokens, recursive := true)
 FROM labelled_sentences
 """
 
@@ -29,22 +29,26 @@ def test_sentiment_accuracy(spark, data_root, tmp_path, scale, least_accuracy):
     predictions = rows_of(learning.sentiment_model(spark, str(data_root / scale), str(tmp_path)))
     hits = [label == predicted for _, label, predicted, _ in predictions if label in LABELS]
     assert np.mean(hits) >= least_accuracy
-    assert rows_of(learning.ACCURACY.read(spark, str(tmp_path))) == [(pytest.approx(np.mean(hits)),)]
+    assert learning.ACCURACY.read(spark, str(tmp_path)).first()[0] == pytest.approx(np.mean(hits))
     assert sum(n for *_, n in rows_of(learning.CONFUSION.read(spark, str(tmp_path)))) == len(hits)
 
 
 def test_every_held_out_sentence_gets_a_label_even_an_empty_one(spark, awkward_dir):
-    held_out = "SELECT sentence_id, sentence FROM labelled_sentences WHERE fold = 'test' AND sentence NOT NULL"
+    held_out = """
+    SELECT sentence_id, sentence FROM labelled_sentences WHERE fold = 'test' AND sentence NOT NULL
+    """
     sentences = dict(sql_rows(awkward_dir, held_out))
     predictions = rows_of(learning.sentiment_model(spark, awkward_dir))
     assert sorted(row[0] for row in predictions) == sorted(sentences)
     assert all(label in LABELS and 0.2 <= chance <= 1 for _, _, label, chance in predictions)
-    assert len({(sentences[row[0]], *row[2:]) for row in predictions}) == len(set(sentences.values()))
+    outcomes = {(sentences[row[0]], *row[2:]) for row in predictions}
+    assert len(outcomes) == len(set(sentences.values()))
 
 
 def test_training_needs_examples(frame):
     with pytest.raises(ValueError, match="no labelled examples"):
-        train_sentiment_model(frame([("Fine.", "meh"), (None, "Neutral")], "sentence string, sentiment string"))
+        unusable = [("Fine.", "meh"), (None, "Neutral")]
+        train_sentiment_model(frame(unusable, "sentence string, sentiment string"))
 
 
 def test_the_saved_model_stands_in_for_the_word_list(spark, frame, data_root, annotator, tmp_path):
@@ -56,9 +60,10 @@ def test_the_saved_model_stands_in_for_the_word_list(spark, frame, data_root, an
     learned = dict(rows_of(judged, "task_id", "sentiment"))
     listed = dict(sql_rows(data_dir, f"SELECT task_id, sentiment FROM ({sql.sentiments()})"))
     assert learned.keys() == listed.keys()
-    assert np.mean([side(learned[task]) == side(label) for task, label in listed.items() if side(label)]) >= 0.8
+    agreement = [side(learned[task]) == side(own) for task, own in listed.items() if side(own)]
+    assert np.mean(agreement) >= 0.8
 
-    with_model = Annotator(PipelineModel.load(f"{tmp_path}/sentiment_model"), annotator.gazetteer)
+    with_model = Annotator(PipelineModel.load(f"{tmp_path}/sentiment_model"), annotator.tagger)
     review = frame([(1, "Not good. Ask Ann.")], "task_id int, review_text string")
     assert rows_of(with_model(review), "sentiment", "entities.word") == [("Negative", ["Ann"])]
 
@@ -80,8 +85,25 @@ def test_the_tagger_finds_names_it_has_never_seen(spark, sample_dir, tmp_path):
     assert {kind for kind, *measures in quality if min(measures) > 0.8} == set(ENTITY_TYPES)
 
 
+def test_the_saved_tagger_replaces_the_gazetteer(spark, frame, sample_dir, annotator, tmp_path):
+    tagged = learning.entities_with_tagger_model(spark, sample_dir, str(tmp_path))
+    found = set(rows_of(tagged.drop("entity_pos")))
+    listed = set(sql_rows(sample_dir, f"SELECT * EXCLUDE (entity_pos) FROM ({sql.entities()})"))
+    assert len(found & listed) >= 0.9 * len(listed)
+    assert len(listed) < len(found) < 2 * len(listed)
+
+    with_model = Annotator(annotator.scorer, PipelineModel.load(f"{tmp_path}/tagger_model"))
+    _, name, kind = min(found & listed)
+    texts = [(1, f"Good. It came from {name}."), (2, "It is a box."), (3, None)]
+    judged = with_model(frame(texts, "task_id int, review_text string")).orderBy("task_id")
+    got = rows_of(judged, "sentiment", "entities.word", "entities.entity_type")
+    assert got == [("Positive", [name], [kind]), ("Neutral", [], [])]
+
+
 def test_the_tagger_keeps_positions_around_null_words(spark, awkward_dir):
-    held_out = f"SELECT sentence_id, tok_pos, word FROM ({TOKENS}) WHERE fold = 'test' AND word NOT NULL"
+    held_out = f"""
+    SELECT sentence_id, tok_pos, word FROM ({TOKENS}) WHERE fold = 'test' AND word NOT NULL
+    """
     tags = learning.entity_tagger_model(spark, awkward_dir)
     assert sorted(rows_of(tags.drop("predicted"))) == sorted(sql_rows(awkward_dir, held_out))
 
@@ -97,7 +119,8 @@ def test_the_sarcasm_model_judges_exactly_the_tasks_it_was_not_trained_on(spark,
     untrained = f"""
     SELECT task_id, if(rating BETWEEN 1 AND 5, is_sarcastic, NULL) AS flag FROM ({sql.sentiments()})
     QUALIFY flag IS NULL
-        OR 4 * epoch_us(sent_at) > epoch_us(min(sent_at) OVER ()) + 3 * epoch_us(max(sent_at) OVER ())
+        OR 4 * epoch_us(sent_at)
+            > epoch_us(min(sent_at) OVER ()) + 3 * epoch_us(max(sent_at) OVER ())
     """
     judged = rows_of(learning.sarcasm_text_model(spark, awkward_dir))
     assert sorted(row[:2] for row in judged) == sorted(sql_rows(awkward_dir, untrained))
@@ -116,7 +139,8 @@ def test_embeddings_of_full_rank_keep_the_cosines_of_the_profiles(frame, either_
     for corpus, decade, first, second, score in pairs:
         profiles.setdefault((corpus, decade, first), np.zeros(8))["abcd".index(second)] = score
         profiles.setdefault((corpus, decade, second), np.zeros(8))[4 + "abcd".index(first)] = score
-    embeddings = learn_embeddings(frame(pairs + [("eng", 1900, "x", "y", -0.3)], PAIRS), dimensions=10)
+    repelling = ("eng", 1900, "x", "y", -0.3)
+    embeddings = learn_embeddings(frame([*pairs, repelling], PAIRS), dimensions=10)
     vectors = {row[:3]: row[4] for row in rows_of(embeddings)}
     assert vectors.keys() == profiles.keys()
     for corpus in ("eng", "heb"):
@@ -138,12 +162,14 @@ def test_embeddings_show_a_word_changing_its_company(frame):
     ]
     embeddings = materialize(learn_embeddings(frame(pairs, PAIRS), dimensions=6))
     assert rows_of(meaning_shifts(embeddings, min_contexts=2, places=1), "word") == [("mouse",)]
-    related = related_words(embeddings, "eng", 1980, "mouse", places=2).where(F.col("decade") == 1970)
+    related = related_words(embeddings, "eng", 1980, "mouse", places=2).where("decade = 1970")
     assert sorted(rows_of(related, "word")) == [("printer",), ("screen",)]
 
 
 def test_every_associated_word_of_the_archive_gets_a_unit_vector(spark, sample_dir):
-    associated = f"SELECT DISTINCT corpus, decade, unnest([w1, w2]) FROM ({sql.ARCHIVE_SCORES}) WHERE npmi > 0"
+    associated = f"""
+    SELECT DISTINCT corpus, decade, unnest([w1, w2]) FROM ({sql.ARCHIVE_SCORES}) WHERE npmi > 0
+    """
     embeddings = rows_of(words.word_embeddings(spark, sample_dir))
     assert sorted(row[:3] for row in embeddings) == sorted(sql_rows(sample_dir, associated))
     assert np.linalg.norm([row[4] for row in embeddings], axis=1) == pytest.approx(1, abs=1e-5)

@@ -26,13 +26,14 @@ def test_review_analysis_reads_and_tokenizes_once_in_the_jvm(spark, sample_dir,
 
 
 def test_each_line_of_json_is_parsed_once(spark, sample_dir, capsys):
-    assert plan_of(sarcasm.product_sarcasm_profile(spark, sample_dir), capsys).count("from_json(") == 1
+    profile = sarcasm.product_sarcasm_profile(spark, sample_dir)
+    assert plan_of(profile, capsys).count("from_json(") == 1
     with_total = intake.review_counts(spark, sample_dir)
     with_total.collect()
     assert "ReusedExchange" in plan_of(with_total, capsys)
 
 
-def test_counting_pushes_its_filters_down_and_combines_before_one_shuffle(spark, sample_dir, capsys):
+def test_counting_pushes_filters_down_and_combines_before_one_shuffle(spark, sample_dir, capsys):
     plan = plan_of(Inputs(spark, sample_dir).archive_counts(), capsys)
     assert "PushedFilters: [IsNotNull(w1)" in plan and "page_count" not in plan
     assert "partial_sum" in plan and len(shuffles_after_the_scan(plan)) == 1
@@ -43,7 +44,7 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, capsys):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
 
 
-def test_large_word_tables_are_salted_instead_of_broadcast(spark, awkward_dir, large_data_plans, capsys):
+def test_large_word_tables_are_salted_not_broadcast(spark, awkward_dir, large_data_plans, capsys):
     plan = plan_of(scores.collocation_significance(spark, awkward_dir), capsys)
     keys = shuffles_after_the_scan(plan)
     by_first_word = [key for key in keys if key.startswith("w1")]

@@ -14,12 +14,12 @@ from tests.support import (
     text_of,
     write_lines,
 )
-from textlens.operators.annotation import analyze_reviews
+from textlens.filesystem import Location
+from textlens.operators.annotation import analyze_reviews, extract_entities
 from textlens.operators.intake import explode_reviews
 from textlens.plans import reviews as review_job
 from textlens.plans.collector import EXPECTED, VerdictStore, requeue_lost_tasks, run_intake
 from textlens.plans.reviews import read_ledger, run_review_job
-from textlens.sources.filesystem import Location
 from textlens.sources.report_files import (
     read_quarantine,
     read_review_summary,
@@ -38,7 +38,8 @@ def ledger_by_name(spark, output) -> dict:
 def test_only_one_standard_json_object_is_a_line(frame):
     # Deliberately corrupted lines.
     malformed = [
-        *["", "null", "7", '[{"reviews":[]}]', "{'reviews':[]}", '{"reviews":[],}', '{"reviews":[NaN]}'],
+        *["", "null", "7", '[{"reviews":[]}]'],
+        *["{'reviews':[]}", '{"reviews":[],}', '{"reviews":[NaN]}'],
         *['{"reviews":[]} x', '{"reviews":[]},{}', '{"reviews":[]},{"title":1}] x', '{"a":01}'],
     ]
     without_reviews = ['{"Reviews":[]}', '{"reviews":null}', '{"reviews":"[1]"}', '{"reviews":{}}']
@@ -47,7 +48,7 @@ def test_only_one_standard_json_object_is_a_line(frame):
         **dict.fromkeys(without_reviews, "missing_reviews"),
         ' {"reviews": []}\r': None,
     }
-    exploded = explode_reviews(frame([(line, line) for line in reasons], "line string, raw_line string"))
+    exploded = explode_reviews(frame(zip(reasons, reasons), "line string, raw_line string"))
     assert dict(rows_of(exploded, "line", "reason")) == reasons
 
 
@@ -70,7 +71,7 @@ def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(frame):
         at = dice.randrange(len(whole) + 1)
         debris = dice.choice([*'{}[]",:\\\'0.-+eE/ \t\f\0x', "", "NaN", "/**/"])
         lines.add(whole[:at] + debris + whole[at + dice.randrange(3) :])
-    exploded = explode_reviews(frame([(line, line) for line in lines], "line string, raw_line string"))
+    exploded = explode_reviews(frame(zip(lines, lines), "line string, raw_line string"))
     malformed = {line for (line,) in rows_of(exploded.where("reason = 'malformed_json'"), "line")}
     assert malformed == {line for line in lines if not is_object(line)}
 
@@ -86,7 +87,7 @@ def test_ratings_are_json_numbers_truncated_to_32_bits(frame):
     assert dict(rows_of(exploded, "given", "rating")) == ratings
 
 
-def test_sentiment_comes_from_the_first_sentence_and_entities_from_all(frame, annotator, either_plan):
+def test_the_first_sentence_gives_the_sentiment_and_all_the_entities(frame, annotator, either_plan):
     texts = {
         "Not good. Superb!": (-1, "[]"),
         "never BAD, no no bad": (1, "[]"),
@@ -97,16 +98,28 @@ def test_sentiment_comes_from_the_first_sentence_and_entities_from_all(frame, an
     }
     rows = [(number, None, text) for number, text in enumerate([*texts, None, " \n"])]
     reviews = frame(rows, "task_id int, rating int, review_text string")
-    analysed = analyze_reviews(reviews, annotator.scorer, annotator.gazetteer)
+    analysed = analyze_reviews(reviews, annotator.scorer, annotator.tagger)
     assert rows_of(analysed.orderBy("task_id"), "score", "entity_list") == list(texts.values())
 
 
+def test_entities_alone_pass_the_other_columns_through(frame, annotator):
+    rows = [("r1", 7, "Acme, Acme"), ("r2", None, "12")]
+    reviews = frame(rows, "id string, x int, review_text string")
+    found = extract_entities(reviews, annotator.tagger, key=["id"]).orderBy("id")
+    assert found.columns == ["id", "x", "entities"]
+    assert rows_of(found, "x", "entities.entity_type") == [(7, ["ORGANIZATION"] * 2), (None, [])]
+
+
 def test_each_file_gets_its_summary_report_and_quarantine(spark, annotator, tmp_path):
-    files = [write_lines(tmp_path / "clean.jsonl", CLEAN_FILE), write_lines(tmp_path / "dirty.jsonl", DIRTY_FILE)]
+    files = [
+        write_lines(tmp_path / "clean.jsonl", CLEAN_FILE),
+        write_lines(tmp_path / "dirty.jsonl", DIRTY_FILE),
+    ]
     run_review_job(spark, files, str(tmp_path / "out"), annotator)
     ledger = ledger_by_name(spark, tmp_path / "out")
 
-    assert {name: row[1:5] for name, row in ledger.items()} == {"clean": (3, 2, 5, 0), "dirty": (2, 0, 0, 4)}
+    counts = {name: row[1:5] for name, row in ledger.items()}
+    assert counts == {"clean": (3, 2, 5, 0), "dirty": (2, 0, 0, 4)}
     assert len(data_files(ledger["clean"].location)) == 1
     assert lines_of(ledger["clean"].location) == [
         'https://example.com/1,darkred,"[Bob, Paris]",Sarcasm is detected',
@@ -116,7 +129,7 @@ def test_each_file_gets_its_summary_report_and_quarantine(spark, annotator, tmp_
     [page] = data_files(tmp_path / f"out/html/file_id={ledger['dirty'].file_id}")
     assert page.suffix == ".htm"
     assert '<a href="https://example.com/4?a=1,2&amp;b=&lt;3&gt;">' in page.read_text()
-    rejects = dict(rows_of(read_quarantine(spark, str(tmp_path / "out")), "reason", "offending_text"))
+    rejects = dict(rows_of(read_quarantine(spark, f"{tmp_path}/out"), "reason", "offending_text"))
     assert set(rejects) == {"missing_field", "blank_text", "missing_reviews", "malformed_json"}
     assert rejects["malformed_json"] == DIRTY_FILE[-1] and "No rating." in rejects["missing_field"]
 
@@ -192,7 +205,8 @@ def test_line_breaks_in_links_do_not_shift_page_boundaries(frame, tmp_path):
 
 def test_intake_records_what_to_expect_from_each_file(spark, frame, tmp_path):
     lines = [(1, line) for line in CLEAN_FILE] + [(2, line) for line in DIRTY_FILE] + [(3, "")]
-    run_intake(frame([(n, *line) for n, line in enumerate(lines)], SCHEMAS["review_lines"]), str(tmp_path))
+    numbered = [(line_id, *line) for line_id, line in enumerate(lines)]
+    run_intake(frame(numbered, SCHEMAS["review_lines"]), str(tmp_path))
     assert dict(rows_of(EXPECTED.read(spark, str(tmp_path)))) == {1: 3, 2: 2, 3: 0}
 
 
@@ -200,22 +214,24 @@ def test_lost_tasks_are_queued_once_with_their_text(frame, tmp_path):
     tasks = [(n, 1, link, 5, f"Text {n}.", START) for n, link in enumerate([None, "", "a", "b"])]
     results = frame([(1, 1, "", 5, "Neutral", None, START)] * 2, SCHEMAS["review_results"])
     for known in (tasks[:3], tasks, tasks):
-        queued = requeue_lost_tasks(frame(known, SCHEMAS["review_tasks"]), results, f"{tmp_path}/retry")
+        sent = frame(known, SCHEMAS["review_tasks"])
+        queued = requeue_lost_tasks(sent, results, f"{tmp_path}/retry")
         assert sorted(rows_of(queued)) == known[1:]
 
 
 def test_an_older_answer_or_a_failed_load_changes_no_verdict(spark, frame, tmp_path):
-    def load(result_id, hour, name):
+    def load(result_id, hour):
         row = (result_id, 1, "link", 5, "Negative", None, START.replace(hour=hour))
-        VerdictStore(spark, str(tmp_path)).load(frame([row], SCHEMAS["review_results"]), name)
+        VerdictStore(spark, str(tmp_path)).load(frame([row], SCHEMAS["review_results"]))
 
     def winner():
         return rows_of(VerdictStore(spark, str(tmp_path)).read(), "result_id", "is_sarcastic")
 
-    load(1, 12, "first")
-    load(2, 11, "older")
+    load(1, 12)
+    load(2, 11)
     with crash_at(Location, "create_json"):
-        load(3, 12, "same time")
+        load(3, 12)
     assert winner() == [(1, True)]
-    load(3, 12, "same time")
+    for result_id in (3, 3, 1):
+        load(result_id, 12)
     assert winner() == [(3, True)]

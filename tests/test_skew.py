@@ -21,7 +21,7 @@ def skewed(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_equals_a_plain_join(frame, skewed, either_plan, how):
-    table = frame([("hot", 1), ("hot", 2), ("k1", 3), ("unused", 4), (None, 5)], "key string, x int")
+    table = frame([("hot", 1), ("hot", 2), ("k1", 3), ("idle", 4), (None, 5)], "key string, x int")
     joined, plain = skew_join(skewed, table, ["key"], how), skewed.join(table, "key", how)
     assert joined.columns == plain.columns
     assert_same_rows(rows_of(joined), rows_of(plain))
@@ -44,7 +44,8 @@ def test_a_computed_table_is_small_only_once_it_is_measured(spark):
 
 
 def test_rows_with_ids(spark, frame):
-    assert sorted(rows_of(rows_with_ids(spark.range(9), frame([(2,), (5,)], "id bigint"), "id"))) == [(2,), (5,)]
+    wanted = frame([(2,), (5,)], "id bigint")
+    assert sorted(rows_of(rows_with_ids(spark.range(9), wanted, "id"))) == [(2,), (5,)]
     assert rows_with_ids(spark.range(9), frame([], "id bigint"), "id").isEmpty()
 
 
@@ -55,7 +56,8 @@ def test_number_rows_counts_through_many_ranges(spark, skewed, either_plan):
     by_key = {}
     for key, value in sorted(rows_of(rows)):
         by_key.setdefault(key, []).append(value)
-    assert_same_rows(got, [(k, v, n) for k, values in by_key.items() for n, v in enumerate(values, 1)])
+    expected = [(key, value, n) for key in by_key for n, value in enumerate(by_key[key], 1)]
+    assert_same_rows(got, expected)
 
 
 @pytest.mark.parametrize("places", [3, 1200])

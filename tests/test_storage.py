@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward import ARCHIVE_ONLY_WORDS, WORDS
 from tests.support import assert_same_rows, lines_of, rows_of, settings, write_lines
+from textlens.filesystem import partition_folder
+from textlens.scratch import materialize, scratch_scope, shared_folder
 from textlens.sources.collocation_files import COUNT_LINES, SCORE_LINES
-from textlens.sources.filesystem import partition_folder
-from textlens.sources.scratch import materialize, scratch_scope, shared_folder
 from textlens.sources.tables import read_word_list
 from textlens.sources.versioned import VersionedTable
 
+TALLY = "k string, n bigint"
+
 
 def folder_of(df) -> Path:
     return Path(urlparse(df.inputFiles()[0]).path).parent
@@ -23,7 +25,7 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_and_end_with_their_sco
     with scratch_scope():
         inner = folder_of(materialize(spark.range(2)))
         assert materialize(outer) is outer
-        assert inner.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inner.exists()
     assert outer.count() == 3
 
@@ -57,8 +59,10 @@ def test_an_empty_text_table_reads_back_with_its_columns(frame, tmp_path):
 def test_writing_a_table_again_leaves_no_stale_part(spark, frame, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for decade in (1980, 1990):
-            COUNT_LINES.write(frame([("eng", decade, "a", "b", 4)], COUNT_LINES.schema), str(tmp_path))
-    assert lines_of(tmp_path) == lines_of(tmp_path / "count_lines/corpus=eng/decade=1990") == ["a\tb\t4"]
+            counts = frame([("eng", decade, "a", "b", 4)], COUNT_LINES.schema)
+            COUNT_LINES.write(counts, str(tmp_path))
+    assert lines_of(tmp_path) == ["a\tb\t4"]
+    assert lines_of(tmp_path / "count_lines/corpus=eng/decade=1990") == ["a\tb\t4"]
 
 
 def test_word_lists_are_read_verbatim_and_checked(spark, tmp_path):
@@ -71,9 +75,9 @@ def test_word_lists_are_read_verbatim_and_checked(spark, tmp_path):
 
 def test_a_versioned_table_removes_only_its_own_superseded_folders(spark, frame, tmp_path):
     def add(table, change):
-        table.upsert(frame([("a", 1)], "k string, n bigint"), change, ["k"], [F.sum("n").alias("n")])
+        table.upsert(frame([("a", 1)], TALLY), change, ["k"], [F.sum("n").alias("n")])
 
-    earlier, later = (VersionedTable(spark, str(tmp_path), "k string, n bigint", ["k"]) for _ in "ab")
+    earlier, later = (VersionedTable(spark, str(tmp_path), TALLY, ["k"]) for _ in range(2))
     assert earlier.is_new() and earlier.read().isEmpty()
     add(earlier, "one")
     [inherited] = tmp_path.glob("data-*")

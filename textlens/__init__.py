@@ -1,3 +1 @@
 """Collocation extraction and product-review analysis on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -11,15 +11,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens import queries
+from textlens.models.annotator import Annotator
 from textlens.operators.selection import TOP_SCORES, Thresholds
 from textlens.plans.collocations import run_collocation_job, select_from_saved_scores
-from textlens.plans.reviews import Annotator, run_review_job
+from textlens.plans.reviews import run_review_job
 from textlens.plans.staged import StagedCollocationJob
+from textlens.scratch import scratch_scope
 from textlens.session import build_session
 from textlens.sources.ngram_files import READERS
-from textlens.sources.scratch import scratch_scope
 from textlens.sources.stop_lists import built_in_stop_words
-from textlens.sources.tables import read_word_list
+from textlens.sources.tables import SCHEMAS, read_word_list
 from textlens.streaming.reviews import ReportService
 
 
@@ -79,10 +80,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _annotator(spark: SparkSession, args: argparse.Namespace) -> Annotator:
-    gazetteer = read_word_list(spark, args.gazetteer, "word string, entity_type string")
-    if args.model:
-        return Annotator(PipelineModel.load(args.model), gazetteer)
-    return Annotator(read_word_list(spark, args.lexicon, "word string, weight int"), gazetteer)
+    def load(model: str | None, word_list: str | None, table: str) -> DataFrame | PipelineModel:
+        if model:
+            return PipelineModel.load(model)
+        return read_word_list(spark, word_list, SCHEMAS[table])
+
+    return Annotator(
+        load(args.sentiment_model, args.lexicon, "sentiment_lexicon"),
+        load(args.tagger_model, args.gazetteer, "gazetteer"),
+    )
 
 
 def _number(text: str) -> float:
@@ -121,10 +127,12 @@ def _parser() -> argparse.ArgumentParser:
 
     reviews, watch = command("reviews", _reviews), command("watch-reviews", _watch_reviews)
     for each in (reviews, watch):
-        each.add_argument("--gazetteer", required=True, help="lines of word<TAB>entity type")
         scorer = each.add_mutually_exclusive_group(required=True)
         scorer.add_argument("--lexicon", help="lines of word<TAB>weight")
-        scorer.add_argument("--model", help="folder of a saved sentiment model")
+        scorer.add_argument("--sentiment-model", help="folder of a saved sentiment model")
+        tagger = each.add_mutually_exclusive_group(required=True)
+        tagger.add_argument("--gazetteer", help="lines of word<TAB>entity type")
+        tagger.add_argument("--tagger-model", help="folder of a saved entity tagger")
     reviews.add_argument("files", nargs="+", help="JSON Lines files, or folders of them")
     watch.add_argument("inbox", help="folder into which review files are moved")
     watch.add_argument("--every", help="keep running at an interval such as '1 minute'")

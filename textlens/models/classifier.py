@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.sources.scratch import materialize, scratch_scope
+from textlens.scratch import materialize, scratch_scope
 
 # The most frequent terms that get a weight. This bounds the model, which every task holds.
 _VOCABULARY_SIZE = 1 << 18
@@ -35,7 +35,8 @@ class TermClassifier:
         describe = SQLTransformer(statement=self.terms_sql)
         # The metadata keeps every class in the model, also one that no example has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.labels)}}
-        index = (F.array_position(F.lit(list(self.labels)), label) - 1).alias("label", metadata=classes)
+        position = F.array_position(F.lit(list(self.labels)), label)
+        index = (position - 1).alias("label", metadata=classes)
         known = examples.where(label.isin(*self.labels))
         training = materialize(describe.transform(known).select("terms", index))
         size = training.count()
@@ -53,11 +54,13 @@ class TermClassifier:
         """Add the ``predicted`` label and the ``chances`` of all labels, in their order."""
         predicted = F.get(F.lit(list(self.labels)), F.col("prediction").cast("int"))
         return model.transform(rows).select(
-            *rows.columns, predicted.alias("predicted"), vector_to_array("probability").alias("chances")
+            *rows.columns,
+            predicted.alias("predicted"),
+            vector_to_array("probability").alias("chances"),
         )
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model under a new path and return the saved copy, so that what is judged is what ships."""
+    """Save a model under a new path and load it again, so that what is judged is what ships."""
     model.save(path)
     return PipelineModel.load(path)

@@ -9,7 +9,7 @@ from textlens.functions.text import SENTENCE_GAP, TOKEN
 from textlens.functions.times import microseconds
 from textlens.models.classifier import TermClassifier
 from textlens.operators.annotation import score_sentiment, with_verdict
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 # Words of the first sentence, which sets the tone, are different terms from those that follow it.
 _TERMS = f"""

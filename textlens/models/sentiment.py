@@ -51,7 +51,7 @@ def accuracy(confusion: DataFrame) -> DataFrame:
 
 
 def learn_polarities(sentences: DataFrame, lexicon: DataFrame, min_sentences: int = 3) -> DataFrame:
-    """Each word's smoothed log ratio of positive to negative sentences, beside its listed weight."""
+    """Each word's smoothed log ratio of positive to negative sentences, and its listed weight."""
     positive, negative = is_positive(F.col("sentiment")), is_negative(F.col("sentiment"))
     sides = [F.count_if(positive).alias("in_positive"), F.count_if(negative).alias("in_negative")]
     opinions = sentences.where(F.col("sentence").isNotNull() & (positive | negative))

@@ -1,58 +1,73 @@
 """An entity tagger that knows names by their form and their neighbours, not by a list."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.entities import ENTITY_TYPES
-from textlens.functions.markup import or_empty
+from textlens.functions.text import SENTENCE_GAP, preceding, tokens
 from textlens.models.classifier import TermClassifier
+from textlens.operators.annotation import TASK
+from textlens.operators.text import readable
 
 NO_ENTITY = "O"
 
+# A sentence gap, except after a title or an initial such as "Dr.", which tells that a name follows.
+_CONTEXT_GAP = r"(?<!\b\p{Lu}\p{Ll}?\.)" + SENTENCE_GAP
+
+# An ending counts together with the word's case, so it marks a name at the start of a sentence too.
 _TERMS = """
-SELECT *, array(
+SELECT * EXCEPT (shape), array(
     'word:' || lower(word),
-    'case:' || if(word = lower(word), 'lower', if(word = upper(word), 'upper', 'mixed'))
-        || if(previous = '', ' first', ''),
-    'ends:' || lower(right(word, 2)),
+    shape,
+    shape || lower(right(word, 2)),
+    shape || lower(right(word, 3)),
+    shape || lower(right(word, 4)),
     'ends:' || lower(right(word, 3)),
-    'ends:' || lower(right(word, 4)),
     'after:' || lower(previous),
     'after:-' || lower(right(previous, 3)),
     'before:' || lower(following),
-    'before:-' || lower(right(following, 3))
+    'before:-' || lower(right(following, 2))
 ) AS terms
-FROM __THIS__
+FROM (
+    SELECT *, if(word = lower(word), 'lower:', if(word = upper(word), 'upper:', 'mixed:')) AS shape
+    FROM __THIS__
+)
 """
 _CLASSIFIER = TermClassifier(_TERMS, (NO_ENTITY, *ENTITY_TYPES), penalty=0.3)
 
 
-def token_rows(sentences: DataFrame) -> DataFrame:
-    """One row per non-null word of ``tokens``, with its neighbours and, if known, its ``tag``."""
-    entity_type, position = F.col("token.entity_type"), F.col("tok_pos")
-    tag = F.when(entity_type.isin(*ENTITY_TYPES), entity_type).when(entity_type.isNotNull(), NO_ENTITY)
-    return (
-        sentences.select("sentence_id", "tokens", F.posexplode("tokens").alias("tok_pos", "token"))
-        .where(F.col("token.word").isNotNull())
-        .select(
-            "sentence_id",
-            "tok_pos",
-            "token.word",
-            or_empty(F.get("tokens", position - 1)["word"]).alias("previous"),
-            or_empty(F.get("tokens", position + 1)["word"]).alias("following"),
-            tag.alias("tag"),
-        )
-    )
-
-
 def train_tagger(sentences: DataFrame) -> PipelineModel:
-    return _CLASSIFIER.fit(token_rows(sentences), F.col("tag"))
+    """Fit a tagger to the ``tokens`` of sentences, skipping those without a word or a type."""
+    return _CLASSIFIER.fit(_labelled_words(sentences), F.col("tag"))
 
 
 def predict_tags(model: PipelineModel, sentences: DataFrame) -> DataFrame:
-    """``token_rows`` with the ``predicted`` tag of each."""
-    return _CLASSIFIER.predict(model, token_rows(sentences)).drop("previous", "following", "chances")
+    """Each non-null word of ``tokens``, with its true ``tag`` if known, and the ``predicted``."""
+    tagged = _CLASSIFIER.predict(model, _labelled_words(sentences))
+    return tagged.select("sentence_id", "tok_pos", "word", "tag", "predicted")
+
+
+def find_entities(reviews: DataFrame, model: PipelineModel, key: Sequence[str] = TASK) -> DataFrame:
+    """``key`` and ``entities``, in text order, for the reviews in which the model finds any."""
+    pieces = F.posexplode(F.split("review_text", _CONTEXT_GAP)).alias("sent_pos", "sentence")
+    sentences = reviews.select(*key, pieces)
+    words = _in_context(sentences, tokens(F.col("sentence"))).drop("sentence")
+    entity = F.struct("sent_pos", "tok_pos", "word", F.col("predicted").alias("entity_type"))
+    return (
+        _CLASSIFIER.predict(model, words)
+        .where(F.col("predicted") != NO_ENTITY)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(entity)).alias("entities"))
+    )
+
+
+def tag_reviews(reviews: DataFrame, model: PipelineModel, key: Sequence[str] = TASK) -> DataFrame:
+    """Add the ``entities`` in the whole text of each readable review."""
+    tagged = readable(reviews).join(find_entities(reviews, model, key), list(key), "left")
+    return tagged.withColumn("entities", F.coalesce("entities", F.array()))
 
 
 def tagging_quality(predictions: DataFrame) -> DataFrame:
@@ -68,3 +83,26 @@ def tagging_quality(predictions: DataFrame) -> DataFrame:
             F.try_divide(hits, F.count_if(is_true)).alias("recall"),
         )
     )
+
+
+def _in_context(sentences: DataFrame, words: Column, *tracks: Column) -> DataFrame:
+    """A row per ``word``, with ``tok_pos``, its neighbours and its entry in each of ``tracks``."""
+    own = F.col("words")
+    following = F.slice(own, 2, F.size(own))
+    zipped = F.arrays_zip(
+        own.alias("word"), preceding(own).alias("previous"), following.alias("following"), *tracks
+    )
+    return (
+        sentences.withColumn("words", words)
+        .select(*sentences.columns, F.posexplode(zipped).alias("tok_pos", "token"))
+        .select(*sentences.columns, "tok_pos", "token.*")
+        .fillna("", ["previous", "following"])
+    )
+
+
+def _labelled_words(sentences: DataFrame) -> DataFrame:
+    kind = F.col("entity_type")
+    tag = F.when(kind.isin(*ENTITY_TYPES), kind).when(kind.isNotNull(), NO_ENTITY).alias("tag")
+    types = F.col("tokens.entity_type").alias("entity_type")
+    words = _in_context(sentences, F.col("tokens.word"), types).where(F.col("word").isNotNull())
+    return words.select("sentence_id", "tok_pos", "word", "previous", "following", tag)

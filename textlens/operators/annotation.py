@@ -68,7 +68,8 @@ def annotate(
 
     aggregates = {"review": F.first("review", ignorenulls=True), **results}
     folded = rows.where(relevant).groupBy(*key).agg(*(c.alias(n) for n, c in aggregates.items()))
-    return folded.select(*(c if c in key else F.col("review")[c].alias(c) for c in carried), *results)
+    own = [name if name in key else F.col("review")[name].alias(name) for name in carried]
+    return folded.select(*own, *results)
 
 
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str] = TASK) -> DataFrame:
@@ -87,7 +88,8 @@ def with_verdict(reviews: DataFrame) -> DataFrame:
     """Add the ``color``, ``is_sarcastic`` and ``sarcasm`` text that rating and sentiment imply."""
     flag = is_sarcastic(F.col("rating"), F.col("sentiment"))
     color = sentiment_color(F.col("sentiment"))
-    return reviews.withColumns({"color": color, "is_sarcastic": flag, "sarcasm": sarcasm_label(flag)})
+    verdict = {"color": color, "is_sarcastic": flag, "sarcasm": sarcasm_label(flag)}
+    return reviews.withColumns(verdict)
 
 
 def with_summary(annotated: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def answer_entities(results: DataFrame, *columns: str) -> DataFrame:
 def summarize_answers(results: DataFrame) -> DataFrame:
     """One summary row per answer; a missing link reads as empty."""
     answers = distinct_answers(results, "file_id", "link", "rating", "sentiment", "entity_tags")
-    unpacked = {"link": or_empty(F.col("link")), "entities": parse_entity_tags(F.col("entity_tags"))}
+    entities = parse_entity_tags(F.col("entity_tags"))
+    unpacked = {"link": or_empty(F.col("link")), "entities": entities}
     return with_summary(answers.withColumns(unpacked)).select(
         "result_id", "file_id", "link", "color", "entity_list", "is_sarcastic", "sarcasm"
     )

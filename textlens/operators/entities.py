@@ -11,7 +11,7 @@ from textlens.operators.annotation import entity_tokens, tag_entities
 from textlens.operators.joins import measured, skew_join
 from textlens.operators.ranking import top_n
 from textlens.operators.text import readable
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 # A review's names are paired in tiles of this many by this many, each of which can go to any task.
 _TILE = 128

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from textlens.operators.counting import DECADE, PAIR
 from textlens.operators.joins import measured, skew_join
 
-# HyperLogLog with 2^14 registers has a standard error of 0.8% and is nearly exact for small sets.
+# A theta sketch of 2^14 hashes is exact up to that many values, and within 0.8% (one standard
+# error) beyond. Unlike Spark's HLL sketch, it gives the same estimate in whatever order rows come.
 _SKETCH_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
@@ -23,12 +24,12 @@ def vocabulary_sizes(ngrams: DataFrame) -> DataFrame:
     sketches = ngrams.groupBy(*DECADE).agg(
         F.count("*").alias("records"),
         _sketch(F.xxhash64(*PAIR)).alias("pairs"),
-        F.hll_union(_sketch(F.xxhash64("w1")), _sketch(F.xxhash64("w2"))).alias("words"),
+        F.theta_union(*(_sketch(F.xxhash64(word)) for word in PAIR), _SKETCH_BITS).alias("words"),
     )
     return sketches.groupingSets([list(DECADE), ["corpus"]], *DECADE).agg(
         F.sum("records").alias("records"),
-        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs"),
-        F.hll_sketch_estimate(F.hll_union_agg("words")).alias("distinct_words"),
+        F.theta_sketch_estimate(F.theta_union_agg("pairs", _SKETCH_BITS)).alias("distinct_pairs"),
+        F.theta_sketch_estimate(F.theta_union_agg("words", _SKETCH_BITS)).alias("distinct_words"),
     )
 
 
@@ -78,10 +79,10 @@ def entity_reach(mentions: DataFrame) -> DataFrame:
     link = F.when(F.col("link") != "", F.xxhash64("link"))
     return mentions.groupBy("entity_type", "word").agg(
         F.count("*").alias("mentions"),
-        F.hll_sketch_estimate(_sketch(link)).alias("distinct_links"),
-        F.hll_sketch_estimate(_sketch(F.col("file_id"))).alias("distinct_files"),
+        F.theta_sketch_estimate(_sketch(link)).alias("distinct_links"),
+        F.theta_sketch_estimate(_sketch(F.col("file_id"))).alias("distinct_files"),
     )
 
 
 def _sketch(value: Column) -> Column:
-    return F.hll_sketch_agg(value, _SKETCH_BITS)
+    return F.theta_sketch_agg(value, _SKETCH_BITS)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from textlens.operators.counting import DECADE, PAIR
 from textlens.operators.joins import measured, skew_join
 from textlens.operators.network import both_directions
+from textlens.scratch import materialize
 from textlens.settings import ROWS_PER_KEY
-from textlens.sources.scratch import materialize
 
 
 def word_families(pairs: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
@@ -47,13 +47,15 @@ def _label_components(links: DataFrame, by: Sequence[str], depth: int) -> DataFr
         .agg(leader.alias("leader"), F.count("*").alias("degree"))
     )
     for end in PAIR:
-        led = skew_join(links, leaders.withColumnRenamed("word", end), [*by, end], key_rows="degree")
+        leader_of_end = leaders.withColumnRenamed("word", end)
+        led = skew_join(links, leader_of_end, [*by, end], key_rows="degree")
         links = led.drop(end).withColumnRenamed("leader", end)
     contracted = links.where(F.col("w1") != F.col("w2")).select(
         *by, F.least(*PAIR).alias("w1"), F.greatest(*PAIR).alias("w2")
     )
     labels = _label_components(contracted.distinct(), by, depth + 1)
-    followers = skew_join(leaders, labels.withColumnRenamed("word", "leader"), [*by, "leader"], "left")
+    label_of_leader = labels.withColumnRenamed("word", "leader")
+    followers = skew_join(leaders, label_of_leader, [*by, "leader"], "left")
     # A leader that has no links left has gathered its whole component.
     return materialize(followers.select(*by, "word", F.coalesce("label", "leader").alias("label")))
 

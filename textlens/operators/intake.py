@@ -49,7 +49,8 @@ def explode_reviews(lines: DataFrame) -> DataFrame:
         .when(incomplete, "missing_field")
         .when(~is_readable(F.col("review_text")), "blank_text")
     )
-    offending_text = F.when(F.col("reason").isNotNull(), F.coalesce("bad_line", F.to_json("element")))
+    source_text = F.coalesce("bad_line", F.to_json("element"))
+    offending_text = F.when(F.col("reason").isNotNull(), source_text)
     return fields.withColumn("reason", reason).select(
         *kept,
         *("product", "review_pos", "link", "rating", "review_text", "reason"),
@@ -89,7 +90,8 @@ def _parse_wrapped(line: Column) -> Column:
     On its own the parser would stop after one value and accept anything that follows it. It also
     carries on after an error within a field, which shows only in the ``corrupt`` column.
     """
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit(',{"title":'), _end_mark(line), F.lit("}]}"))
+    mark = F.concat(F.lit('{"title":'), _end_mark(line), F.lit("}"))
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(","), mark, F.lit("]}"))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"}
     return F.from_json(wrapped, f"values array<{PRODUCT_SCHEMA}>, corrupt string", options)
 

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlens.scratch import materialize, size_in_bytes
 from textlens.settings import BROADCAST_BYTES, ROWS_PER_KEY
-from textlens.sources.scratch import materialize, size_in_bytes
 
 # A key that is not among this many heaviest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000

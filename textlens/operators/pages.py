@@ -20,7 +20,8 @@ def html_reports(
     The pages lie in order across the partitions of the result, ready to be written.
     """
     page = ["file_id", "page_no"]
-    numbered = number_rows(summaries.select("file_id", *SUMMARY_FIELDS), ["file_id"], SUMMARY_FIELDS)
+    rows = summaries.select("file_id", *SUMMARY_FIELDS)
+    numbered = number_rows(rows, ["file_id"], SUMMARY_FIELDS)
     block = review_html(*map(F.col, SUMMARY_FIELDS)).alias("block")
     blocks = F.sort_array(F.collect_list(F.struct("row_no", block)))["block"]
     return (

@@ -13,7 +13,7 @@ from textlens.operators.scoring import score_pairs
 from textlens.operators.selection import Thresholds, collocations_from_counts
 from textlens.operators.stop_words import remove_stop_bigrams
 from textlens.operators.text import adjacent_pairs, sentence_words
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 _SENTENCE = ("task_id", "sent_pos")
 
@@ -68,7 +68,7 @@ def grow_phrases(
     Each pass can double the length of a phrase.
     """
     words = sentence_words(tasks).select(*_SENTENCE, F.posexplode_outer("words").alias("pos", "w1"))
-    # Stop words never join anything; the gaps that they leave in ``pos`` keep their neighbours apart.
+    # Stop words never join anything; the gaps they leave in ``pos`` keep their neighbours apart.
     units = skew_join(words.dropna(), stop_words.toDF("w1"), ["w1"], "anti")
     units = units.withColumn("width", F.lit(1))
     for _ in range(passes):

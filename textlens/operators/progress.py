@@ -10,7 +10,7 @@ from textlens.functions.times import microseconds
 from textlens.operators.answers import distinct_answers
 from textlens.operators.joins import measured, skew_join
 from textlens.operators.ranking import number_rows
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 # An answer is in time from a little before its task, as clocks disagree, until the deadline.
 CLOCK_TOLERANCE = timedelta(minutes=1)
@@ -27,7 +27,8 @@ def expected_counts(tasks: DataFrame) -> DataFrame:
 
 def processed_counts(results: DataFrame) -> DataFrame:
     """``processed``: the number of distinct answers for each file."""
-    return distinct_answers(results, "file_id").groupBy("file_id").agg(F.count("*").alias("processed"))
+    answers = distinct_answers(results, "file_id")
+    return answers.groupBy("file_id").agg(F.count("*").alias("processed"))
 
 
 def with_progress(counts: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def file_turnaround(submissions: DataFrame, tasks: DataFrame, results: DataFrame
     expected = measured(expected_counts(tasks))
     answers = distinct_answers(results, "file_id", "sent_at")
     answers = number_rows(answers, ["file_id"], ["sent_at", "result_id"], "answer_no")
-    first = answers.where(F.col("answer_no") == 1).select("file_id", F.col("sent_at").alias("first"))
+    first = answers.where("answer_no = 1").select("file_id", F.col("sent_at").alias("first"))
     last = answers.select(
         "file_id", F.col("answer_no").alias("expected"), F.col("sent_at").alias("last")
     ).join(expected, ["file_id", "expected"], "semi")
@@ -124,9 +125,10 @@ def unanswered_in_time(
         )
     )
     opens = microseconds(F.col("sent_at")) - tolerance // _MICROSECOND
+    slotted = tasks.withColumn("slot", slot(opens))
     in_time = (F.col("latest") >= opens) | (F.col("next_earliest") <= opens + width)
     return (
-        skew_join(tasks.withColumn("slot", slot(opens)), materialize(extremes), [*_REVIEW, "slot"], "left")
+        skew_join(slotted, materialize(extremes), [*_REVIEW, "slot"], "left")
         .where(~F.coalesce(in_time, F.lit(False)))
         .select(tasks.columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import measured, skew_join
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 _PRESELECTION_SLICES = 1024
 

@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.association import npmi, round_score
-from textlens.functions.sentiment import (
-    is_sarcastic,
-    is_star_rating,
-    known_label,
-    sentiment_label,
-)
+from textlens.functions.sentiment import is_sarcastic, is_star_rating, known_label, sentiment_label
 from textlens.operators.annotation import opinion_words, score_sentiment, with_verdict
 from textlens.operators.answers import distinct_answers
 from textlens.operators.counting import PAIR
 from textlens.operators.ranking import top_n
 from textlens.operators.text import adjacent_pairs, sentence_words
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 
 def sarcasm_counts() -> list[Column]:
@@ -32,7 +27,8 @@ def rating_sentiment_matrix(results: DataFrame) -> DataFrame:
     rating, sentiment = F.col("rating"), F.col("sentiment")
     cells = (
         distinct_answers(results, "rating", "sentiment")
-        .groupBy(F.coalesce(rating, F.lit(0)).alias("rating"), known_label(sentiment).alias("sentiment"))
+        .fillna(0, ["rating"])
+        .groupBy(rating, known_label(sentiment).alias("sentiment"))
         .agg(F.count("*").alias("reviews"))
     )
     share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("rating"))

@@ -10,14 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.association import log_likelihood_ratio, npmi, pmi, round_score
-from textlens.operators.counting import (
-    DECADE,
-    decade_totals,
-    first_word_counts,
-    second_word_counts,
-)
+from textlens.operators.counting import DECADE, decade_totals, first_word_counts, second_word_counts
 from textlens.operators.joins import measured, skew_join
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 COUNTS = ("c12", "c1", "c2", "n")
 

@@ -13,7 +13,7 @@ from textlens.operators.joins import measured, skew_join
 from textlens.operators.ranking import top_n
 from textlens.operators.scoring import attach_npmi_sums, npmi_sums, relative_npmi, score_pairs
 from textlens.operators.stop_words import remove_stop_bigrams
-from textlens.sources.scratch import materialize
+from textlens.scratch import materialize
 
 # How many distinct scores of a decade are reported, each with all of its ties.
 TOP_SCORES = 99
@@ -66,7 +66,7 @@ def is_strong(npmi: Column, min_npmi: float = STRONG_NPMI) -> Column:
 
 
 def sort_collocations(collocations: DataFrame) -> DataFrame:
-    """Report order within a corpus: the latest decade first, then the highest score, then the words."""
+    """Report order for each corpus: the latest decade first, the highest score, then the words."""
     return collocations.orderBy("corpus", F.desc("decade"), F.desc("npmi"), *PAIR)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import measured, skew_join
+from textlens.scratch import materialize
 from textlens.settings import ROWS_PER_KEY
-from textlens.sources.scratch import materialize
 
 _WORD = ["corpus", "word"]
 _PARTNER = ["corpus", "partner"]
@@ -57,7 +57,7 @@ def similar_words(scored: DataFrame, min_cosine: float = 0.3, min_partners: int
 
 
 def _unit_profiles(scored: DataFrame, min_partners: int) -> DataFrame:
-    """Profile entries scaled to unit length, with the profile's ``size`` and the partner's ``tier``.
+    """Profile entries at unit length, with the profile's ``size`` and the partner's ``tier``.
 
     Tiers order the partners from rare to frequent in a bounded number of steps. A partner that
     follows only one word counts towards its length, but can match nothing and is left out.

@@ -30,7 +30,8 @@ def tokenize(sentence_rows: DataFrame) -> DataFrame:
 
 def sentence_words(reviews: DataFrame) -> DataFrame:
     """Replace ``review_text`` by one row per sentence, with its lower-cased ``words``."""
-    return split_sentences(reviews).withColumn("words", lower_tokens(F.col("sentence"))).drop("sentence")
+    words = lower_tokens(F.col("sentence"))
+    return split_sentences(reviews).withColumn("words", words).drop("sentence")
 
 
 def adjacent_pairs(df: DataFrame, words: Column) -> DataFrame:

@@ -1,13 +1,15 @@
 """Batch jobs around the work queues: dispatching reviews, keeping verdicts, retrying lost tasks."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.filesystem import Location
 from textlens.functions.sentiment import is_sarcastic
 from textlens.operators.intake import explode_reviews, review_counts, validate_reviews
 from textlens.operators.progress import lost_tasks
-from textlens.sources.filesystem import Location
-from textlens.sources.scratch import materialize, scratch_scope
+from textlens.scratch import materialize, scratch_scope
 from textlens.sources.stored import ParquetTable
 from textlens.sources.tables import SCHEMAS
 from textlens.sources.versioned import VersionedTable
@@ -57,14 +59,14 @@ class VerdictStore:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         """``buckets`` must stay the same for the life of the table."""
         bucket = F.pmod(F.hash("link"), F.lit(buckets))
-        self.table = VersionedTable(spark, f"{folder}/verdicts", self.SCHEMA, [bucket])
+        self.table = VersionedTable(spark, f"{folder}/verdicts", self.SCHEMA, [bucket], remember=1)
 
-    def load(self, results: DataFrame, name: str) -> None:
-        """Merge in answers, skipping those without a link. A load's ``name`` is applied once."""
+    def load(self, results: DataFrame) -> None:
+        """Merge in answers, skipping those without a link. Loading any again changes nothing."""
         flag = is_sarcastic(F.col("rating"), F.col("sentiment"))
         answers = results.where(F.col("link") != "").withColumn("is_sarcastic", flag)
         newest = answers.groupBy("link").agg(*self._latest())
-        self.table.upsert(newest, name, ["link"], self._latest())
+        self.table.upsert(newest, f"load {uuid4()}", ["link"], self._latest())
 
     def read(self) -> DataFrame:
         return self.table.read()

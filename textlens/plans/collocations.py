@@ -15,9 +15,9 @@ from textlens.operators.selection import (
     store_scores,
     with_shares,
 )
+from textlens.scratch import materialize
 from textlens.sources.collocation_files import SCORE_LINES, SUM_LINES, write_collocations
 from textlens.sources.ngram_files import read_corpora
-from textlens.sources.scratch import materialize
 from textlens.sources.stop_lists import built_in_stop_words
 
 REPORTED = ("corpus", "decade", "w1", "w2", "npmi", "rel_npmi", "score_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textlens.operators.counting import DECADE, PAIR
 from textlens.operators.scoring import score_marginals, with_marginals
 from textlens.operators.selection import Thresholds, select_collocations, store_scores, with_shares
-from textlens.sources.scratch import scratch_scope
+from textlens.scratch import scratch_scope
 from textlens.sources.versioned import VersionedTable
 
 _PAIR = "corpus string, decade int, w1 string, w2 string, c12 bigint"

@@ -1,19 +1,19 @@
 """The review job: from submitted files to a summary and an HTML report for each."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textlens.models.sentiment import label_reviews
-from textlens.operators.annotation import TASK, annotate, extract_entities, with_summary
+from textlens.filesystem import Location
+from textlens.models.annotator import Annotator
+from textlens.operators.annotation import with_summary
 from textlens.operators.intake import explode_reviews, review_counts, validate_reviews
 from textlens.operators.pages import SUMMARY_FIELDS
+from textlens.operators.partitioning import on_every_core
 from textlens.operators.sarcasm import sarcasm_counts
-from textlens.sources.filesystem import Location
+from textlens.scratch import materialize, scratch_scope
 from textlens.sources.report_files import (
     summary_location,
     write_html_reports,
@@ -21,7 +21,6 @@ from textlens.sources.report_files import (
     write_review_summary,
 )
 from textlens.sources.review_files import read_review_files
-from textlens.sources.scratch import materialize, scratch_scope
 from textlens.sources.stored import empty_table
 
 LEDGER_SCHEMA = (
@@ -32,20 +31,6 @@ LEDGER_SCHEMA = (
 _REVIEW_KEY = ("line_id", "review_pos")
 
 
-@dataclass(frozen=True)
-class Annotator:
-    """How reviews are judged: by a lexicon or a trained sentiment model, and by a gazetteer."""
-
-    scorer: DataFrame | PipelineModel
-    gazetteer: DataFrame
-
-    def __call__(self, reviews: DataFrame, key: Sequence[str] = TASK) -> DataFrame:
-        """Replace the text of each readable review by its ``sentiment`` and ``entities``."""
-        if isinstance(self.scorer, PipelineModel):
-            return extract_entities(label_reviews(reviews, self.scorer), self.gazetteer, key)
-        return annotate(reviews, self.scorer, self.gazetteer, key)
-
-
 def run_review_job(
     spark: SparkSession, inputs: Sequence[str], output: str, annotator: Annotator
 ) -> None:
@@ -59,12 +44,17 @@ def publish_reports(lines: DataFrame, output: str, annotator: Annotator) -> None
 
     A file enters the ledger last, so one that is listed there has all its outputs.
     """
-    exploded = materialize(explode_reviews(lines.withColumn("line_id", F.monotonically_increasing_id())))
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    exploded = materialize(explode_reviews(on_every_core(numbered, "line_id")))
     valid, rejects = validate_reviews(exploded)
     reviews = valid.select("file_id", *_REVIEW_KEY, "link", "rating", "review_text")
     summaries = materialize(
         with_summary(annotator(reviews, _REVIEW_KEY)).select(
-            "file_id", *_REVIEW_KEY, *SUMMARY_FIELDS, "is_sarcastic", F.size("entities").alias("names")
+            "file_id",
+            *_REVIEW_KEY,
+            *SUMMARY_FIELDS,
+            "is_sarcastic",
+            F.size("entities").alias("names"),
         )
     )
     entries = materialize(_ledger_entries(exploded, summaries, output))

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.filesystem import Location
 from textlens.operators.counting import count_lines
 from textlens.operators.scoring import (
     attach_npmi_sums,
@@ -16,6 +17,7 @@ from textlens.operators.scoring import (
     with_marginals,
 )
 from textlens.operators.selection import TOP_SCORES, Thresholds, select_collocations
+from textlens.scratch import materialize, scratch_scope
 from textlens.sources.collocation_files import (
     COUNTS,
     MARGINALS,
@@ -25,9 +27,7 @@ from textlens.sources.collocation_files import (
     read_collocations,
     write_collocations,
 )
-from textlens.sources.filesystem import Location
 from textlens.sources.ngram_files import read_corpora
-from textlens.sources.scratch import materialize, scratch_scope
 
 STAGES = ("count", "attach", "score", "sum", "select")
 

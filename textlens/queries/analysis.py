@@ -10,14 +10,15 @@ from textlens.operators import annotation
 from textlens.operators.text import split_sentences, tokenize
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
-from textlens.sources.scratch import new_folder
+from textlens.scratch import new_folder
 from textlens.streaming.replay import Feed, replay
 from textlens.streaming.reviews import WorkerService
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each review into its sentences."""
-    return split_sentences(Inputs(spark, data_dir).texts("review_tasks", "task_id", "review_text"))
+    tasks = Inputs(spark, data_dir).texts("review_tasks")
+    return split_sentences(tasks.select("task_id", "review_text"))
 
 
 REVIEW_SENTENCES_SQL = sql.sentences()
@@ -34,7 +35,7 @@ REVIEW_TOKENS_SQL = f"SELECT task_id, sent_pos, tok_pos, token FROM ({sql.tokens
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each review by the weights of the words in its first sentence."""
     inputs = Inputs(spark, data_dir)
-    texts = inputs.texts("review_tasks", "task_id", "review_text")
+    texts = inputs.texts("review_tasks").select("task_id", "review_text")
     openings = texts.withColumn("first_sentence", first_sentence(F.col("review_text")))
     return annotation.score_sentiment(openings, inputs.lexicon())
 
@@ -57,7 +58,7 @@ REVIEW_ENTITIES_SQL = sql.entities()
 def analyze_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each review its sentiment, colour, entity list and sarcasm flag."""
     inputs, review = Inputs(spark, data_dir), ("task_id", "file_id", "link", "rating")
-    tasks = inputs.texts("review_tasks", *review, "review_text")
+    tasks = inputs.texts("review_tasks").select(*review, "review_text")
     analysed = annotation.analyze_reviews(tasks, inputs.lexicon(), inputs.gazetteer())
     return analysed.select(*review, "sentiment", "color", "entity_list", "is_sarcastic")
 
@@ -68,7 +69,9 @@ FROM ({sql.analysed()})
 """
 
 
-def stream_review_worker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_worker(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the task queue through the worker; returns one answer per readable task."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "worker-service")
     feed = Feed.of_messages(inputs.table("review_tasks"))

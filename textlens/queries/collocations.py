@@ -13,17 +13,23 @@ from textlens.operators.selection import (
     all_passing_pairs,
     best_frequent_pairs,
     collocations_from_counts,
+    extract_collocations,
     store_scores,
     sweep_thresholds,
 )
 from textlens.operators.stop_words import remove_stop_bigrams
-from textlens.plans.collocations import run_collocation_job, save_scores, select_from_saved_scores
+from textlens.plans.collocations import (
+    REPORTED,
+    run_collocation_job,
+    save_scores,
+    select_from_saved_scores,
+)
 from textlens.plans.incremental import CollocationStore
 from textlens.plans.staged import StagedCollocationJob
 from textlens.queries import sql
 from textlens.queries.shared import PUBLISHED, Inputs
+from textlens.scratch import materialize, new_folder, temporary_path
 from textlens.sources.ngram_files import write_corpora
-from textlens.sources.scratch import materialize, new_folder
 from textlens.streaming.collocations import CollocationService
 from textlens.streaming.replay import Feed, replay
 
@@ -31,21 +37,22 @@ from textlens.streaming.replay import Feed, replay
 def decade_collocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole collocation job: from SequenceFiles of raw lines to a sorted text report."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "collocations")
-    files = write_corpora(inputs.table("ngram_lines"), new_folder(spark, "records"), "sequencefile")
+    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "sequencefile")
     return run_collocation_job(spark, files, output, PUBLISHED, stop_words=inputs.stop_words())
 
 
 DECADE_COLLOCATIONS_SQL = f"""
-SELECT corpus, decade, w1, w2, npmi, rel_npmi, score_rank FROM ({sql.selected(sql.DELIVERED_COUNTS)})
+SELECT corpus, decade, w1, w2, npmi, rel_npmi, score_rank
+FROM ({sql.selected(sql.DELIVERED_COUNTS)})
 """
 
 
 def collocations_staged_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The same job in stored stages, stopped after scoring and resumed; returns the report's lines."""
+    """The same job in stored stages, stopped after scoring and resumed; returns the report."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stages")
-    files = write_corpora(inputs.table("ngram_lines"), new_folder(spark, "records"), "text")
+    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "text")
     job = StagedCollocationJob(spark, files, output, PUBLISHED, inputs.stop_words())
     job.run(until="score")
     job.run()
@@ -53,7 +60,8 @@ def collocations_staged_restart(
 
 
 REPORT_LINES_SQL = f"""
-SELECT corpus, row_number() OVER (PARTITION BY corpus ORDER BY decade DESC, npmi DESC, w1, w2) AS line_no,
+SELECT corpus,
+    row_number() OVER (PARTITION BY corpus ORDER BY decade DESC, npmi DESC, w1, w2) AS line_no,
     decade, npmi, w1 || ' ' || w2 AS pair
 FROM ({DECADE_COLLOCATIONS_SQL})
 """
@@ -74,7 +82,9 @@ FROM ({sql.selected(sql.ARCHIVE_COUNTS, 0.8, 0.005)})
 """
 
 
-def collocations_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def collocations_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Update the published lists with the latest delivery, and show which pairs came or went."""
     inputs = Inputs(spark, data_dir)
     store = CollocationStore(spark, output or new_folder(spark, "published"), PUBLISHED)
@@ -92,7 +102,7 @@ FROM ({sql.DELIVERED_PAIRS}) WHERE delivery_no < (SELECT max(delivery_no) FROM n
 """
 LIST_CHANGES_SQL = f"""
 SELECT corpus, decade, w1, w2, o.npmi AS old_npmi, n.npmi AS new_npmi,
-    CASE WHEN o.npmi IS NULL THEN 'added' WHEN n.npmi IS NULL THEN 'dropped' ELSE 'kept' END AS status
+    if(o.npmi IS NULL, 'added', if(n.npmi IS NULL, 'dropped', 'kept')) AS status
 FROM ({sql.selected(sql.counted(_EARLIER_PAIRS))}) AS o
 FULL JOIN ({DECADE_COLLOCATIONS_SQL}) AS n USING (corpus, decade, w1, w2)
 """
@@ -111,6 +121,17 @@ SELECT corpus, decade, w1, w2, c12, npmi, score_rank FROM ({sql.selected(sql.DEL
 """
 
 
+def archive_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's collocations straight from the loaded archive, with no files in between."""
+    inputs = Inputs(spark, data_dir)
+    return extract_collocations(inputs.archive(), inputs.stop_words(), PUBLISHED).select(*REPORTED)
+
+
+ARCHIVE_COLLOCATIONS_SQL = f"""
+SELECT corpus, decade, w1, w2, npmi, rel_npmi, score_rank FROM ({sql.selected(sql.ARCHIVE_COUNTS)})
+"""
+
+
 def collocations_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair that meets the absolute or the relative threshold, whatever its rank."""
     shares = Inputs(spark, data_dir).archive_shares()
@@ -120,13 +141,13 @@ def collocations_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLLOCATIONS_UNCAPPED_SQL = f"""
 SELECT corpus, decade, w1, w2, c12, npmi, rel_npmi,
-    CASE WHEN rel_npmi < 0.001 THEN 'absolute' WHEN npmi < 0.7 THEN 'relative' ELSE 'both' END AS passed_by
+    if(rel_npmi < 0.001, 'absolute', if(npmi < 0.7, 'relative', 'both')) AS passed_by
 FROM ({sql.ranked(sql.ARCHIVE_COUNTS)}) WHERE npmi < 1 AND (npmi >= 0.7 OR rel_npmi >= 0.001)
 """
 
 
 def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each decade's 100 best pairs among those seen 20 times, as rare pairs crowd a plain ranking."""
+    """Each decade's 100 best pairs among those seen 20 times; rare pairs crowd a plain ranking."""
     return best_frequent_pairs(Inputs(spark, data_dir).archive_scores(), min_count=20, places=100)
 
 
@@ -155,7 +176,8 @@ ANTI JOIN stop_words AS s2 ON s2.corpus = a.corpus AND lower(s2.word) = lower(a.
 GROUP BY ALL
 """
 COLLOCATIONS_CASE_FOLDED_SQL = f"""
-SELECT corpus, decade, w1, w2, c12, spellings, npmi, score_rank FROM ({sql.selected(_FOLDED_COUNTS)})
+SELECT corpus, decade, w1, w2, c12, spellings, npmi, score_rank
+FROM ({sql.selected(_FOLDED_COUNTS)})
 """
 
 

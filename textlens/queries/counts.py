@@ -8,6 +8,7 @@ from textlens.operators.ngrams import rejected_ngrams, valid_ngrams
 from textlens.plans.incremental import CountStore
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
+from textlens.scratch import new_folder, temporary_path
 from textlens.sources.collocation_files import (
     COUNT_LINES,
     FREQUENCIES,
@@ -16,7 +17,6 @@ from textlens.sources.collocation_files import (
     TOTAL_LINES,
 )
 from textlens.sources.ngram_files import read_corpora, write_corpora
-from textlens.sources.scratch import new_folder
 
 
 def ngram_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ FROM ({sql.JUDGED_LINES}) WHERE reason IS NOT NULL
 def frequency_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From files of raw lines to stored totals of pairs, first words, second words and decades."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "frequencies")
-    files = write_corpora(inputs.table("ngram_lines"), new_folder(spark, "records"), "text")
+    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "text")
     pairs = counting.count_lines(read_corpora(spark, files, "text"), inputs.stop_words())
     totals = FREQUENCIES.store(counting.frequency_table(pairs), output)
     TOTAL_LINES.write(totals.where(F.col("count_level") == "decade"), output)

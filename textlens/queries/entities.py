@@ -56,8 +56,9 @@ def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reviews that mention each entity feel, and how many of them are sarcastic."""
     inputs = Inputs(spark, data_dir)
-    tasks = inputs.texts("review_tasks", "task_id", "rating", "review_text")
-    return entities.entity_sentiment_profile(analyze_reviews(tasks, inputs.lexicon(), inputs.gazetteer()))
+    tasks = inputs.texts("review_tasks").select("task_id", "rating", "review_text")
+    analysed = analyze_reviews(tasks, inputs.lexicon(), inputs.gazetteer())
+    return entities.entity_sentiment_profile(analysed)
 
 
 ENTITY_SENTIMENT_SQL = f"""

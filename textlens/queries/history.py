@@ -59,7 +59,8 @@ WITH steps AS (
     FROM ({sql.STRONG_PAIRS})
 ),
 runs AS (
-    SELECT *, max(if(gap = 10, NULL, decade)) OVER (PARTITION BY corpus, w1, w2 ORDER BY decade) AS began
+    SELECT *,
+        max(if(gap = 10, NULL, decade)) OVER (PARTITION BY corpus, w1, w2 ORDER BY decade) AS began
     FROM steps
 )
 SELECT corpus, w1, w2, min(decade) AS first_decade, max(decade) AS last_decade,
@@ -75,9 +76,12 @@ def decade_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECADE_SIMILARITY_SQL = f"""
-WITH decades AS (SELECT corpus, decade, list([w1, w2]) AS pairs FROM ({sql.STRONG_PAIRS}) GROUP BY ALL)
+WITH decades AS (
+    SELECT corpus, decade, list([w1, w2]) AS pairs FROM ({sql.STRONG_PAIRS}) GROUP BY ALL
+)
 SELECT corpus, a.decade AS decade_a, b.decade AS decade_b,
-    len(a.pairs) AS pairs_a, len(b.pairs) AS pairs_b, len(list_intersect(a.pairs, b.pairs)) AS shared,
+    len(a.pairs) AS pairs_a, len(b.pairs) AS pairs_b,
+    len(list_intersect(a.pairs, b.pairs)) AS shared,
     shared / (pairs_a + pairs_b - shared) AS jaccard
 FROM decades AS a JOIN decades AS b USING (corpus) WHERE a.decade < b.decade
 """
@@ -89,7 +93,9 @@ def word_context_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_CONTEXT_SHIFT_SQL = f"""
-WITH entries AS (SELECT corpus, w1 AS word, decade, w2, npmi FROM ({sql.ARCHIVE_SCORES}) WHERE npmi > 0),
+WITH entries AS (
+    SELECT corpus, w1 AS word, decade, w2, npmi FROM ({sql.ARCHIVE_SCORES}) WHERE npmi > 0
+),
 aligned AS (
     SELECT corpus, word, decade, a.npmi AS weight, b.npmi AS old_weight
     FROM entries AS a

@@ -10,9 +10,9 @@ from textlens.plans.collector import REJECTED_REVIEWS, REVIEWS, run_intake
 from textlens.plans.reviews import run_review_job
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
+from textlens.scratch import new_folder, temporary_path
 from textlens.sources.report_files import read_review_summary
 from textlens.sources.review_files import write_review_files
-from textlens.sources.scratch import new_folder
 from textlens.streaming.replay import Feed, replay
 from textlens.streaming.reviews import IntakeService, ReportService
 
@@ -62,7 +62,7 @@ GROUP BY ROLLUP (file_id)
 def review_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole review job: from JSON Lines files to reports; returns the written summaries."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "reports")
-    files = new_folder(spark, "review-files")
+    files = temporary_path(spark)
     write_review_files(inputs.table("review_lines"), files)
     run_review_job(spark, [files], output, inputs.annotator())
     return read_review_summary(spark, output, id_type="bigint")
@@ -73,7 +73,9 @@ SELECT file_id, link, color, entity_list, sarcasm FROM ({sql.analysed(sql.VALID_
 """
 
 
-def stream_review_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the files through the report service; returns its ledger of published files."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "report-service")
     feed = Feed.of_review_files(inputs.table("review_lines"))
@@ -92,7 +94,7 @@ WHERE file_id IS NOT NULL GROUP BY file_id
 def stream_intake_until_terminate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the submissions: dispatch files up to the request to terminate, and refuse the rest."""
+    """Replay the submissions: dispatch files up to the request to terminate, refuse the rest."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake-service")
     feed = Feed.of_messages(inputs.table("submissions"))
     service = partial(IntakeService, spark, feed.inbox, output, inputs.texts("review_lines"))

@@ -10,19 +10,22 @@ from textlens.models.classifier import save_and_reload
 from textlens.operators.annotation import with_verdict
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
-from textlens.sources.scratch import materialize, new_folder
+from textlens.scratch import materialize, new_folder
 from textlens.sources.stored import ParquetTable
 
 CONFUSION = ParquetTable("confusion", "sentiment string, predicted string, sentences bigint")
 ACCURACY = ParquetTable("accuracy", "accuracy double")
-TAGGING_QUALITY = ParquetTable("tagging_quality", "entity_type string, precision double, recall double")
+TAGGING_QUALITY = ParquetTable(
+    "tagging_quality", "entity_type string, precision double, recall double"
+)
 
 
 def sentiment_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a five-label sentiment model, and judge it on the held-out sentences."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "sentiment")
-    predicted = sentiment.predict_sentiment(_saved_sentiment_model(inputs, output), inputs.labelled("test"))
-    predictions = materialize(predicted.select("sentence_id", "sentiment", "predicted", "confidence"))
+    model = _saved_sentiment_model(inputs, output)
+    judged = sentiment.predict_sentiment(model, inputs.labelled("test"))
+    predictions = materialize(judged.select("sentence_id", "sentiment", "predicted", "confidence"))
     confusion = CONFUSION.store(sentiment.confusion_counts(predictions), output)
     ACCURACY.write(sentiment.accuracy(confusion), output)
     return predictions
@@ -40,14 +43,24 @@ def sarcasm_with_sentiment_model(
 
 
 def entity_tagger_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save a tagger that also finds unlisted names, and judge it on held-out sentences."""
+    """Train and save a tagger that also finds unlisted names; judge it on held-out sentences."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "tagger")
-    model = save_and_reload(tagger.train_tagger(inputs.labelled("train")), f"{output}/tagger_model")
+    model = _saved_tagger(inputs, output)
     predictions = materialize(tagger.predict_tags(model, inputs.labelled("test")))
     TAGGING_QUALITY.write(tagger.tagging_quality(predictions), output)
     return predictions.drop("tag")
 
 
+def entities_with_tagger_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tag the entities in every review with a trained tagger in place of the gazetteer."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "tagger")
+    found = tagger.find_entities(inputs.texts("review_tasks"), _saved_tagger(inputs, output))
+    rows = found.select("task_id", F.posexplode("entities").alias("entity_pos", "entity"))
+    return rows.select("task_id", "entity_pos", "entity.word", "entity.entity_type")
+
+
 def sarcasm_text_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn sarcasm from the text of the earlier rated reviews, and predict it for all others."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "sarcasm")
@@ -84,3 +97,7 @@ FROM words LEFT JOIN sentiment_lexicon USING (word) WHERE in_positive + in_negat
 def _saved_sentiment_model(inputs: Inputs, output: str) -> PipelineModel:
     model = sentiment.train_sentiment_model(inputs.labelled("train"))
     return save_and_reload(model, f"{output}/sentiment_model")
+
+
+def _saved_tagger(inputs: Inputs, output: str) -> PipelineModel:
+    return save_and_reload(tagger.train_tagger(inputs.labelled("train")), f"{output}/tagger_model")

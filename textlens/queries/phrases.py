@@ -47,7 +47,8 @@ def review_collocations_by_rating(spark: SparkSession, data_dir: str) -> DataFra
     """The set phrases of each star rating: its 50 best pairs among those seen three times."""
     inputs = Inputs(spark, data_dir)
     rated = inputs.texts("review_tasks").where(is_star_rating(F.col("rating")))
-    scored = score_pairs(review_pair_counts(rated, inputs.english_stop_words(), ["rating"]), ["rating"])
+    counts = review_pair_counts(rated, inputs.english_stop_words(), ["rating"])
+    scored = score_pairs(counts, ["rating"])
     return best_frequent_pairs(scored, min_count=3, places=50, by=["rating"])
 
 

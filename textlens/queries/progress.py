@@ -8,13 +8,13 @@ from textlens.operators import progress
 from textlens.plans.collector import requeue_lost_tasks
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
-from textlens.sources.scratch import new_folder
+from textlens.scratch import new_folder
 from textlens.streaming.answers import OverdueService, ProgressService
 from textlens.streaming.replay import Feed, replay
 
 
 def file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile answers with dispatched reviews, to see which files are done and which still wait."""
+    """Reconcile answers with dispatched reviews, to see which files are done and which wait."""
     inputs = Inputs(spark, data_dir)
     expected = progress.expected_counts(inputs.table("review_tasks"))
     return progress.file_progress(expected, inputs.table("review_results"))
@@ -30,7 +30,9 @@ GROUP BY file_id, expected
 """
 
 
-def stream_file_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_file_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the answers into a running count per file that marks files done."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "progress-service")
     feed = Feed.of_messages(inputs.table("review_results"))
@@ -79,7 +81,9 @@ QUALIFY coalesce(answers, 0)
 """
 
 
-def stream_overdue_tasks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_overdue_tasks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay tasks and answers together, and report the reviews not answered within an hour."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "overdue-service")
     tasks = Feed.of_messages(inputs.table("review_tasks"))

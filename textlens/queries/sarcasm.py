@@ -8,7 +8,7 @@ from textlens.operators import sarcasm
 from textlens.operators.intake import explode_reviews, validate_reviews
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
-from textlens.sources.scratch import new_folder
+from textlens.scratch import new_folder
 from textlens.streaming.answers import HourlyService
 from textlens.streaming.replay import Feed, replay
 
@@ -36,7 +36,8 @@ def client_sarcasm_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLIENT_SARCASM_SQL = f"""
-SELECT CASE grouping(client_id, file_id) WHEN 0 THEN 'file' WHEN 1 THEN 'client' ELSE 'all' END AS rollup_level,
+SELECT if(grouping(file_id) = 0, 'file', if(grouping(client_id) = 0, 'client', 'all'))
+        AS rollup_level,
     client_id, file_id, count(*) AS reviews, count(*) FILTER (is_sarcastic) AS sarcastic,
     sarcastic / nullif(reviews, 0) AS sarcasm_rate
 FROM ({sql.SUMMARIES})
@@ -60,7 +61,9 @@ FROM ({sql.sentiments(sql.VALID_REVIEWS)}) GROUP BY ALL
 """
 
 
-def stream_sarcasm_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sarcasm_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the answers into a table of volume, sentiment and sarcasm rate by hour."""
     output = output or new_folder(spark, "hourly-service")
     feed = Feed.of_messages(Inputs(spark, data_dir).table("review_results"))
@@ -98,7 +101,8 @@ cues AS (
     )
     WHERE sarcastic >= 3 AND sarcastic < n
 )
-SELECT (row_number() OVER (ORDER BY npmi DESC, w1, w2))::INT AS place, w1, w2, reviews, sarcastic, npmi
+SELECT (row_number() OVER (ORDER BY npmi DESC, w1, w2))::INT AS place,
+    w1, w2, reviews, sarcastic, npmi
 FROM cues QUALIFY place <= 100
 """
 
@@ -117,7 +121,7 @@ FROM ({sql.sentiments()}) WHERE is_sarcastic <> {sql.sarcasm_of("whole_sentiment
 
 
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the word-list sentiment with the outside annotator's, before one replaces the other."""
+    """Compare the word-list sentiment with the outside annotator's, before replacing either."""
     inputs = Inputs(spark, data_dir)
     tasks, results = inputs.texts("review_tasks"), inputs.table("review_results")
     return sarcasm.annotator_agreement(tasks, results, inputs.lexicon())

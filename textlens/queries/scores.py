@@ -16,8 +16,8 @@ from textlens.operators.scoring import (
 from textlens.operators.selection import rank_scores, store_scores, strong_pairs
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
+from textlens.scratch import materialize, new_folder
 from textlens.sources.collocation_files import MARGINALS, SCORES, SUM_LINES
-from textlens.sources.scratch import materialize, new_folder
 
 
 def bigram_marginals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.models.annotator import Annotator
 from textlens.operators.counting import bigram_counts
 from textlens.operators.ngrams import usable_ngrams
+from textlens.operators.partitioning import on_every_core
 from textlens.operators.scoring import score_pairs
 from textlens.operators.selection import Thresholds, store_scores, with_shares
 from textlens.operators.stop_words import remove_stop_bigrams
-from textlens.plans.reviews import Annotator
-from textlens.sources.tables import read_table, read_texts
+from textlens.sources.tables import read_table
 
 # The thresholds of the published collocation lists.
 PUBLISHED = Thresholds(min_npmi=0.9, min_rel=0.002)
@@ -25,9 +26,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
-    def texts(self, name: str, *columns: str) -> DataFrame:
-        """A table, or some of its columns, that is about to have its texts parsed."""
-        return read_texts(self._spark, self._data_dir, name).select(*columns or "*")
+    def texts(self, name: str) -> DataFrame:
+        """A table, with its id in the first column, that is about to have its texts parsed."""
+        table = self.table(name)
+        return on_every_core(table, table.columns[0])
 
     def stop_words(self) -> DataFrame:
         return self.table("stop_words")

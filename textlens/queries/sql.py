@@ -44,7 +44,7 @@ def scored(counts: str, by: str = DECADE) -> str:
 def ranked(counts: str, by: str = DECADE) -> str:
     return f"""
     SELECT *, dense_rank() OVER (PARTITION BY {by} ORDER BY npmi DESC) AS score_rank,
-        CASE WHEN round(score_sum, 9) > 0 AND npmi <> 0 THEN score / score_sum ELSE 0 END AS rel_npmi
+        if(round(score_sum, 9) > 0 AND npmi <> 0, score / score_sum, 0) AS rel_npmi
     FROM (SELECT *, sum(score) OVER (PARTITION BY {by}) AS score_sum FROM ({scored(counts, by)}))
     """
 
@@ -95,7 +95,8 @@ VERDICT = "CASE WHEN is_sarcastic THEN 'Sarcasm is detected' ELSE 'Sarcasm is no
 
 def sentences(reviews: str = "FROM review_tasks") -> str:
     return rf"""
-    SELECT task_id, (generate_subscripts(pieces, 1) - 1)::INT AS sent_pos, unnest(pieces) AS sentence
+    SELECT task_id, (generate_subscripts(pieces, 1) - 1)::INT AS sent_pos,
+        unnest(pieces) AS sentence
     FROM (
         SELECT task_id, [
             regexp_replace(piece, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')
@@ -115,7 +116,7 @@ def tokens(reviews: str = "FROM review_tasks") -> str:
     FROM (
         SELECT task_id, sent_pos, (generate_subscripts(words, 1) - 1)::INT AS tok_pos,
             unnest(words) AS token
-        FROM (SELECT task_id, sent_pos, {tokens_of("sentence")} AS words FROM ({sentences(reviews)}))
+        FROM (SELECT *, {tokens_of("sentence")} AS words FROM ({sentences(reviews)}))
     )
     """
 
@@ -139,7 +140,8 @@ def sentiments(reviews: str = "FROM review_tasks") -> str:
 def entities(reviews: str = "FROM review_tasks") -> str:
     return f"""
     SELECT task_id,
-        (row_number() OVER (PARTITION BY task_id ORDER BY sent_pos, tok_pos) - 1)::INT AS entity_pos,
+        (row_number() OVER (PARTITION BY task_id ORDER BY sent_pos, tok_pos) - 1)::INT
+            AS entity_pos,
         word, entity_type
     FROM ({tokens(reviews)}) JOIN gazetteer ON word = token
     WHERE entity_type IN ('PERSON', 'ORGANIZATION', 'LOCATION')
@@ -233,7 +235,8 @@ WITH pieces AS (
     SELECT result_id, file_id, link, generate_subscripts(tags, 1) AS tag_no, unnest(tags) AS tag
     FROM (SELECT *, string_split(entity_tags, chr(9)) AS tags FROM ({ANSWERS}))
 )
-SELECT result_id, (row_number() OVER (PARTITION BY result_id ORDER BY tag_no) - 1)::INT AS entity_pos,
+SELECT result_id,
+    (row_number() OVER (PARTITION BY result_id ORDER BY tag_no) - 1)::INT AS entity_pos,
     file_id, regexp_extract(tag, '(?s)^-(.+):', 1) AS word,
     regexp_extract(tag, '[A-Z]+$') AS entity_type, link
 FROM pieces WHERE regexp_full_match(tag, '(?s)-.+:(PERSON|ORGANIZATION|LOCATION)')

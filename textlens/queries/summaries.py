@@ -12,12 +12,12 @@ from textlens.operators.progress import expected_counts
 from textlens.plans.collector import VerdictStore
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
+from textlens.scratch import materialize, new_folder
 from textlens.sources.report_files import (
     read_review_summary,
     write_html_reports,
     write_review_summary,
 )
-from textlens.sources.scratch import materialize, new_folder
 from textlens.streaming.answers import PublishingService
 from textlens.streaming.replay import Feed, replay
 
@@ -42,7 +42,8 @@ FROM ({sql.SUMMARIES})
 def review_html_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each answer as a safely escaped HTML block in its sentiment's colour."""
     rows = summarize_answers(Inputs(spark, data_dir).table("review_results"))
-    return rows.select("result_id", "file_id", review_html(*map(F.col, SUMMARY_FIELDS)).alias("html"))
+    block = review_html(*map(F.col, SUMMARY_FIELDS))
+    return rows.select("result_id", "file_id", block.alias("html"))
 
 
 HTML_BLOCKS_SQL = f"""
@@ -79,7 +80,8 @@ FROM (
     SELECT *, ((row_no + 499) // 500)::INT AS page_no
     FROM (
         SELECT *,
-            row_number() OVER (PARTITION BY file_id ORDER BY link, color, entity_list, sarcasm) AS row_no
+            row_number() OVER (PARTITION BY file_id ORDER BY link, color, entity_list, sarcasm)
+                AS row_no
         FROM ({sql.SUMMARIES}) JOIN ({HTML_BLOCKS_SQL}) USING (result_id, file_id)
     )
 )
@@ -111,11 +113,10 @@ def review_verdicts_upsert(
     """Load the answers, in two halves by id, into a table of the latest verdict per link."""
     store = VerdictStore(spark, output or new_folder(spark, "verdicts"))
     results = Inputs(spark, data_dir).table("review_results")
-    first, last = results.agg(F.min("result_id"), F.max("result_id")).first()
-    if first is not None:
-        middle = (first + last) // 2
-        for low, high in ((first, middle), (middle + 1, last)):
-            store.load(results.where(F.col("result_id").between(low, high)), f"{low} to {high}")
+    first, last = results.agg(F.min("result_id"), F.max("result_id")).fillna(0).first()
+    in_first_half = F.col("result_id") <= (first + last) // 2
+    store.load(results.where(in_first_half))
+    store.load(results.where(~in_first_half))
     return store.read().drop("sent_at")
 
 

@@ -12,11 +12,11 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.sources.filesystem import OwnFolder
+from textlens.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -37,24 +37,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_folder(spark), purpose).path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return it as read back from shared storage.
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for intermediate data.
 
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
+    folder = OwnFolder(spark, shared_folder(spark), "intermediate")
+    folder.make_folder()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return f"{folder.path}/data"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now, and return it as read back from a ``temporary_path``."""
     if df in _materialized:
         return df
-    spark = df.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "intermediate")
-    scope = _scoped_tables.get()
-    try:
-        df.write.parquet(folder.path)
-    finally:
-        if scope is None:
-            folder.remove_at_exit()
-        else:
-            scope.append(folder)
-    stored = spark.read.schema(df.schema).parquet(folder.path)
+    path = temporary_path(df.sparkSession)
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _materialized.add(stored)
     return stored
 
@@ -70,12 +74,12 @@ def size_in_bytes(df: DataFrame) -> int:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside this block, or decorated function, when it ends."""
-    tables: list[OwnFolder] = []
-    token = _scoped_tables.set(tables)
+    """Remove the intermediate data made inside this block, or decorated function, when it ends."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
-        for table in tables:
-            table.remove()
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()

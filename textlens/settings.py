@@ -15,7 +15,7 @@ class Setting:
 
 
 # The largest table, in stored bytes, that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Setting("spark.textlens.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.textlens.broadcastBytes", 10 * 1024 * 1024)
 
 # The most rows of one key or group that a single task is given; more are split over several.
 ROWS_PER_KEY = Setting("spark.textlens.rowsPerKey", 200_000)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.filesystem import partition_folder
 from textlens.functions.markup import or_empty
 from textlens.functions.ngrams import piece
 from textlens.operators.counting import DECADE
 from textlens.operators.ranking import number_rows
 from textlens.operators.selection import sort_collocations
-from textlens.sources.filesystem import partition_folder
 from textlens.sources.stored import (
     ParquetTable,
     TextTable,

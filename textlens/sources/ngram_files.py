@@ -1,12 +1,12 @@
 """Files of raw n-gram records: plain text, or SequenceFiles of ``LongWritable`` and ``Text``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.sources.filesystem import partition_folder
+from textlens.filesystem import partition_folder
 from textlens.sources.queues import WATCH_OPTIONS
 from textlens.sources.stored import empty_table
 
@@ -34,8 +34,12 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(line.alias("raw_line"))
 
 
-def write_ngram_text(lines: DataFrame, path: str) -> None:
-    lines.select("raw_line").write.text(path)
+def write_ngram_text(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Write each ``raw_line`` as a line. One with a line feed would become two, and is an error."""
+    line = F.col("raw_line")
+    refusal = F.raise_error(F.concat(F.lit("an n-gram record holds a line feed: "), line))
+    checked = F.when(line.contains("\n"), refusal).otherwise(line)
+    lines.select(*folders, checked).write.partitionBy(*folders).text(path)
 
 
 def write_ngram_sequencefile(lines: DataFrame, path: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from textlens.sources.filesystem import Location, partition_folder
+from textlens.filesystem import Location, partition_folder
 from textlens.sources.stored import empty_table, replacing_writer
 from textlens.sources.tables import SCHEMAS
 

@@ -17,10 +17,8 @@ from textlens.functions.markup import (
     replace_each,
     summary_line,
 )
-from textlens.operators.joins import measured, skew_join
 from textlens.operators.pages import PAGE_SIZE, SUMMARY_FIELDS, html_reports
-from textlens.settings import ROWS_PER_KEY
-from textlens.sources.stored import writer_count
+from textlens.operators.partitioning import sorted_into_folders, writer_count
 
 
 def summary_location(folder: str, file_id: Column) -> Column:
@@ -30,22 +28,9 @@ def summary_location(folder: str, file_id: Column) -> Column:
 def write_review_summary(
     summaries: DataFrame, folder: str, order: Sequence[str], emptied: DataFrame | None = None
 ) -> None:
-    """Write each file's rows, from a stored table, as four-field CSV sorted by ``order``.
-
-    A summary is a single file, unless it is too long for one task. Then it is cut into ranges,
-    and the order runs through its files by name.
-    """
-    row_budget = ROWS_PER_KEY.of(summaries.sparkSession)
-    long_files = measured(summaries.groupBy("file_id").count().where(F.col("count") > row_budget))
-    cut_point = F.when(F.col("count").isNotNull(), F.struct(*order))
+    """Write each file's rows, from a stored table, as four-field CSV sorted by ``order``."""
     line = F.when(F.col("sarcasm").isNotNull(), summary_line(*map(F.col, SUMMARY_FIELDS)))
-    lines = (
-        skew_join(_with_placeholders(summaries, emptied), long_files, ["file_id"], "left")
-        .repartitionByRange(writer_count(summaries), "file_id", cut_point)
-        .sortWithinPartitions("file_id", *order)
-        .select("file_id", line)
-    )
-    _per_file_writer(lines).text(f"{folder}/summaries")
+    _write_lines(_with_placeholders(summaries, emptied), line, order, f"{folder}/summaries")
 
 
 def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string") -> DataFrame:
@@ -61,7 +46,7 @@ def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string
 def write_html_reports(
     summaries: DataFrame, folder: str, page_size: int = PAGE_SIZE, emptied: DataFrame | None = None
 ) -> DataFrame:
-    """Write each page of ``html_reports`` as a ``.htm`` file, in name order, and return the pages."""
+    """Write each page of ``html_reports`` as a ``.htm`` file, in name order; return the pages."""
     pages = html_reports(summaries, page_size, writer_count(summaries))
     numbered_lines = F.posexplode(_page_lines(F.col("html"))).alias("line_no", "line")
     lines = _with_placeholders(pages.select("file_id", "page_no", numbered_lines), emptied)
@@ -82,9 +67,9 @@ def write_html_reports(
 
 def write_quarantine(rejects: DataFrame, folder: str, emptied: DataFrame | None = None) -> None:
     """Write each file's rejects as JSON Lines of ``review_pos, reason, offending_text``."""
-    record = F.to_json(F.struct("review_pos", "reason", "offending_text")).alias("record")
-    lines = _with_placeholders(rejects.select("file_id", record), emptied)
-    _per_file_writer(lines).text(f"{folder}/quarantine")
+    record = F.to_json(F.struct("review_pos", "reason", "offending_text"))
+    line, order = F.when(F.col("reason").isNotNull(), record), ["line_id", "review_pos"]
+    _write_lines(_with_placeholders(rejects, emptied), line, order, f"{folder}/quarantine")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +95,11 @@ def _with_placeholders(rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
     return rows.unionByName(emptied.select("file_id"), allowMissingColumns=True)
 
 
+def _write_lines(rows: DataFrame, line: Column, order: Sequence[str], path: str) -> None:
+    lines = sorted_into_folders(rows, ["file_id"], order).select("file_id", line)
+    _per_file_writer(lines).text(path)
+
+
 def _per_file_writer(lines: DataFrame) -> DataFrameWriter:
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy("file_id")

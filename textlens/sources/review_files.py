@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.operators.partitioning import sorted_into_folders
 from textlens.sources.queues import WATCH_OPTIONS
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -33,7 +34,7 @@ def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ())
     folders = [*above, "file_id"]
     # JSON treats the two line-break characters alike, and only the line feed ends a record.
     one_line = F.replace(F.col("raw_line"), F.lit("\n"), F.lit("\r"))
-    ordered = lines.hint("rebalance", *folders).sortWithinPartitions(*folders, "line_id")
+    ordered = sorted_into_folders(lines, folders, ["line_id"])
     ordered.select(*folders, one_line).write.partitionBy(*folders).text(folder)
 
 

@@ -12,26 +12,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from textlens.filesystem import Location
 from textlens.functions.markup import replace_each
-from textlens.sources.filesystem import Location
-from textlens.sources.scratch import size_in_bytes
-
-_BYTES_PER_WRITER = 64 * 1024 * 1024
-
-# Opening a file costs more than filling a small one, so even little data gets several writers.
-_MIN_WRITERS = 8
 
 # What would end a field or a line of text, or be taken for a byte-order mark, and its escape.
 _ESCAPES = {"%": "%25", " ": "%20", "\t": "%09", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
 _UNESCAPES = {escape: character for character, escape in reversed(_ESCAPES.items())}
 
 
-def writer_count(stored: DataFrame) -> int:
-    """How many tasks should write out as much data as this stored table holds."""
-    most = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(_MIN_WRITERS, min(most, size_in_bytes(stored) // _BYTES_PER_WRITER))
-
-
 def replacing_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole earlier result, whatever the session's overwrite mode."""
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")

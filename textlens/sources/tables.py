@@ -2,10 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.sources.scratch import size_in_bytes
-
-_BYTES_PER_CORE = 128 * 1024 * 1024
-
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
     "bigram_years": "w1 string, w2 string, corpus string, pub_year int, occurrences bigint",
@@ -39,19 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose texts are about to be parsed, on every core.
-
-    Parsing costs far more than moving the text, so a table that has too few files and bytes to give
-    each core a split is first spread by its id, the first column. A large one is read as it lies.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(table) > cores * _BYTES_PER_CORE or len(table.inputFiles()) >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])
-
-
 def read_word_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a hand-kept list of tab-separated lines that start with a ``word``, without quoting.
 

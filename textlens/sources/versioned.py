@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textlens.sources.filesystem import Location, OwnFolder
-from textlens.sources.scratch import materialize, scratch_scope
-from textlens.sources.stored import empty_table, writer_count
+from textlens.filesystem import Location, OwnFolder
+from textlens.operators.partitioning import writer_count
+from textlens.scratch import materialize, scratch_scope
+from textlens.sources.stored import empty_table
 
 
 class VersionedTable:

@@ -15,16 +15,11 @@ from textlens.functions.times import hour_start
 from textlens.operators.annotation import with_verdict
 from textlens.operators.answers import summarize_answers
 from textlens.operators.joins import rows_with_ids, skew_join
-from textlens.operators.progress import (
-    CLOCK_TOLERANCE,
-    DEADLINE,
-    unanswered_in_time,
-    with_progress,
-)
+from textlens.operators.progress import CLOCK_TOLERANCE, DEADLINE, unanswered_in_time, with_progress
 from textlens.operators.sarcasm import sarcasm_counts, with_sarcasm_rate
+from textlens.scratch import materialize
 from textlens.sources.queues import BatchLog, stream_table
 from textlens.sources.report_files import summary_location, write_review_summary
-from textlens.sources.scratch import materialize
 from textlens.sources.versioned import VersionedTable
 from textlens.streaming.service import Service, change_name, file_range
 
@@ -66,7 +61,9 @@ class ProgressService(_CountingService):
             self._progress.replace(expected.withColumn("processed", F.lit(0)), "expected counts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("file_id").agg(F.lit(0).alias("expected"), F.count("*").alias("processed"))
+        counts = batch.groupBy("file_id").agg(
+            F.lit(0).alias("expected"), F.count("*").alias("processed")
+        )
         _add_totals(self._progress, counts, "file_id", batch_id)
 
     def progress(self) -> DataFrame:
@@ -82,7 +79,8 @@ class HourlyService(_CountingService):
         super().__init__(spark, inbox, folder)
         self._hours = self.table(
             "hours",
-            "hour_start timestamp, reviews bigint, negative bigint, positive bigint, sarcastic bigint",
+            "hour_start timestamp, reviews bigint, negative bigint, positive bigint, "
+            "sarcastic bigint",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +133,8 @@ class PublishingService(Service):
         (since,) = due.agg(F.min("first_batch")).first()
         if since is not None:
             recent = self._rows.read().where(F.col("batch") >= since).drop("batch")
-            self._publish(materialize(rows_with_ids(recent, due, "file_id").distinct()), due, batch_id)
+            rows = materialize(rows_with_ids(recent, due, "file_id").distinct())
+            self._publish(rows, due, batch_id)
 
     def notices(self) -> DataFrame:
         """One completion notice per finished file."""
@@ -151,7 +150,8 @@ class PublishingService(Service):
             .withColumn("expected", F.lit(0))
         )
         merge = [*_each(F.sum, "expected", "received"), *_each(F.min, "first_batch")]
-        tally = self._tally.read(self._tally.upsert(arrived, change_name(batch_id), ["file_id"], merge))
+        touched = self._tally.upsert(arrived, change_name(batch_id), ["file_id"], merge)
+        tally = self._tally.read(touched)
         full = tally.where(F.col("expected").between(1, F.col("received")))
         return materialize(full.join(arrived, "file_id", "semi"))
 
@@ -181,12 +181,14 @@ class OverdueService(Service):
         self._task_inbox = task_inbox
         self._answer_inbox = answer_inbox
         self._answers = BatchLog(spark, f"{folder}/answers", self.ANSWER_SCHEMA)
-        self._open = self.table("overdue", f"task_id bigint, {self.ANSWER_SCHEMA}", F.to_date("sent_at"))
+        schema = f"task_id bigint, {self.ANSWER_SCHEMA}"
+        self._open = self.table("overdue", schema, F.to_date("sent_at"))
 
     def stream(self) -> DataFrame:
         """Both queues as one stream, in which an answer has no ``task_id``."""
         message = ["file_id", "link", "sent_at"]
-        tasks = stream_table(self.spark, self._task_inbox, "review_tasks").select("task_id", *message)
+        queued = stream_table(self.spark, self._task_inbox, "review_tasks")
+        tasks = queued.select("task_id", *message)
         answers = stream_table(self.spark, self._answer_inbox, "review_results").select(message)
         return tasks.unionByName(answers, allowMissingColumns=True).where(F.col("link") != "")
 
@@ -196,7 +198,8 @@ class OverdueService(Service):
         new_tasks = batch.where(F.col("task_id").isNotNull())
 
         # Stored tasks can only be settled by new answers; new tasks also by stored ones near them.
-        opens, closes = new_tasks.agg(F.min(sent_at - CLOCK_TOLERANCE), F.max(sent_at + DEADLINE)).first()
+        span = new_tasks.agg(F.min(sent_at - CLOCK_TOLERANCE), F.max(sent_at + DEADLINE))
+        opens, closes = span.first()
         near_new_tasks = sent_at.between(_moment(opens), _moment(closes))
         answers = self._answers.read().where((F.col("batch") == batch_id) | near_new_tasks)
         reach = F.array(sent_at - DEADLINE, sent_at, sent_at + CLOCK_TOLERANCE)

@@ -6,9 +6,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.sources.filesystem import Location
+from textlens.filesystem import Location
+from textlens.scratch import temporary_path
+from textlens.sources.ngram_files import write_ngram_text
 from textlens.sources.review_files import write_review_files
-from textlens.sources.scratch import new_folder
 from textlens.streaming.service import Service
 
 AnyService = TypeVar("AnyService", bound=Service)
@@ -18,7 +19,7 @@ class Feed:
     """Numbered arrivals that wait beside an inbox, and are moved into it one at a time."""
 
     def __init__(self, spark: SparkSession):
-        folder = new_folder(spark, "feed")
+        folder = temporary_path(spark)
         self.inbox = f"{folder}/inbox"
         self._waiting = f"{folder}/waiting"
         self._spark = spark
@@ -37,15 +38,15 @@ class Feed:
     def of_review_files(cls, lines: DataFrame, arrivals: int = 2) -> "Feed":
         """Whole review files, in the order of their ids."""
         feed = cls(lines.sparkSession)
-        write_review_files(cut_evenly(lines, "file_id", arrivals, "arrival"), feed._waiting, ["arrival"])
+        numbered = cut_evenly(lines, "file_id", arrivals, "arrival")
+        write_review_files(numbered, feed._waiting, ["arrival"])
         return feed
 
     @classmethod
     def of_deliveries(cls, lines: DataFrame) -> "Feed":
         """Text files of n-gram records, one delivery after another."""
         feed = cls(lines.sparkSession)
-        folders = ["delivery_no", "corpus"]
-        lines.select(*folders, "raw_line").write.partitionBy(*folders).text(feed._waiting)
+        write_ngram_text(lines, feed._waiting, ["delivery_no", "corpus"])
         return feed
 
     def deliver_next(self) -> bool:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from textlens.functions.entities import entity_tags
 from textlens.functions.times import microseconds
+from textlens.models.annotator import Annotator
 from textlens.operators.intake import explode_reviews, validate_reviews
 from textlens.operators.joins import measured, rows_with_ids, skew_join
 from textlens.operators.text import unreadable
 from textlens.plans.collector import REVIEWS
-from textlens.plans.reviews import Annotator, publish_reports, read_ledger
+from textlens.plans.reviews import publish_reports, read_ledger
 from textlens.sources.queues import BatchLog, stream_table
 from textlens.sources.review_files import stream_review_files
 from textlens.sources.tables import SCHEMAS
@@ -54,7 +55,8 @@ class WorkerService(Service):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         answers = self._annotator(batch.drop("sent_at"))
-        self._answers.write(answers.withColumn("entity_tags", entity_tags(F.col("entities"))), batch_id)
+        packed = answers.withColumn("entity_tags", entity_tags(F.col("entities")))
+        self._answers.write(packed, batch_id)
         self._set_aside.write(unreadable(batch), batch_id)
 
     def answers(self) -> DataFrame:
@@ -72,7 +74,9 @@ class IntakeService(Service):
     late therefore withdraws the tasks of files that were sent after it.
     """
 
-    SUBMISSION_SCHEMA = "file_id bigint, client_id bigint, stop_after boolean, sent_at timestamp_ntz"
+    SUBMISSION_SCHEMA = (
+        "file_id bigint, client_id bigint, stop_after boolean, sent_at timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, review_lines: DataFrame):
         super().__init__(spark, folder)
@@ -92,25 +96,28 @@ class IntakeService(Service):
         old_end, end = _end_of_queue(earlier), _end_of_queue(known)
 
         admitted = known.where((F.col("batch") == batch_id) & _is_accepted(end))
-        reviews, _ = validate_reviews(explode_reviews(rows_with_ids(self._lines, admitted, "file_id")))
+        lines = rows_with_ids(self._lines, admitted, "file_id")
+        reviews, _ = validate_reviews(explode_reviews(lines))
         tasks = reviews.drop("product").withColumn("batch", F.lit(batch_id))
         revised = set()
         if end != old_end:
             withdrawn = measured(earlier.where(_is_accepted(old_end) & ~_is_accepted(end)))
             revised = self._tasks.parts_of(withdrawn)
             files = withdrawn.select("file_id")
-            tasks = tasks.unionByName(skew_join(self._tasks.read(revised), files, ["file_id"], "anti"))
+            remaining = skew_join(self._tasks.read(revised), files, ["file_id"], "anti")
+            tasks = tasks.unionByName(remaining)
         self._tasks.replace(tasks, change_name(batch_id), revised)
 
     def tasks(self) -> DataFrame:
         return self._tasks.read().drop("batch")
 
     def files(self) -> DataFrame:
-        """Each submitted file, whether it was ``accepted`` and how many tasks were ``dispatched``."""
+        """Each submitted file, whether it was ``accepted``, and its ``dispatched`` tasks."""
         known = self._submissions.read()
+        accepted = _is_accepted(_end_of_queue(known))
         dispatched = self.tasks().groupBy("file_id").agg(F.count("*").alias("dispatched"))
         return (
-            known.select("file_id", "client_id", _is_accepted(_end_of_queue(known)).alias("accepted"))
+            known.select("file_id", "client_id", accepted.alias("accepted"))
             .join(dispatched, "file_id", "left")
             .fillna(0, ["dispatched"])
         )
@@ -128,5 +135,5 @@ def _end_of_queue(submissions: DataFrame) -> Row | None:
 def _is_accepted(end: Row | None) -> Column:
     if end is None:
         return F.lit(True)
-    last = F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in end.asDict().items()))
+    last = F.struct(*(F.lit(end[name]).cast("bigint").alias(name) for name in ("sent", "file_id")))
     return _queue_position() <= last

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textlens.sources.scratch import scratch_scope
+from textlens.scratch import scratch_scope
 from textlens.sources.versioned import VersionedTable
 
 # Files that were handed in at about the same time have close ids, and so share a part of a table.
