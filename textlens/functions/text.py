@@ -43,8 +43,3 @@ def lower_tokens(text: Column) -> Column:
     The text is cut first, because the lower case of a Greek sigma depends on what surrounds it.
     """
     return F.transform(tokens(text), lambda token: F.lower(token))
-
-
-def preceding(words: Column) -> Column:
-    """For each position of ``words`` the word before it, or the empty string at the start."""
-    return F.slice(F.array_prepend(words, ""), 1, F.size(words))

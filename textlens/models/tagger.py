@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.entities import ENTITY_TYPES
-from textlens.functions.text import SENTENCE_GAP, preceding, tokens
+from textlens.functions.text import SENTENCE_GAP, tokens
 from textlens.models.classifier import TermClassifier
 from textlens.operators.annotation import TASK
 from textlens.operators.text import readable
@@ -85,24 +85,22 @@ def tagging_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _in_context(sentences: DataFrame, words: Column, *tracks: Column) -> DataFrame:
-    """A row per ``word``, with ``tok_pos``, its neighbours and its entry in each of ``tracks``."""
-    own = F.col("words")
-    following = F.slice(own, 2, F.size(own))
-    zipped = F.arrays_zip(
-        own.alias("word"), preceding(own).alias("previous"), following.alias("following"), *tracks
-    )
+def _in_context(sentences: DataFrame, words: Column) -> DataFrame:
+    """One row per non-null ``word`` of each sentence, with its ``tok_pos`` and its neighbours."""
+    steps = {"previous": -1, "following": 1}
     return (
         sentences.withColumn("words", words)
-        .select(*sentences.columns, F.posexplode(zipped).alias("tok_pos", "token"))
-        .select(*sentences.columns, "tok_pos", "token.*")
-        .fillna("", ["previous", "following"])
+        .select("*", F.posexplode_outer("words").alias("tok_pos", "word"))
+        .where(F.col("word").isNotNull())
+        .withColumns({name: F.get("words", F.col("tok_pos") + by) for name, by in steps.items()})
+        .fillna("", list(steps))
+        .drop("words")
     )
 
 
 def _labelled_words(sentences: DataFrame) -> DataFrame:
-    kind = F.col("entity_type")
+    kind = F.get("kinds", F.col("tok_pos"))
     tag = F.when(kind.isin(*ENTITY_TYPES), kind).when(kind.isNotNull(), NO_ENTITY).alias("tag")
-    types = F.col("tokens.entity_type").alias("entity_type")
-    words = _in_context(sentences, F.col("tokens.word"), types).where(F.col("word").isNotNull())
+    typed = sentences.withColumn("kinds", F.col("tokens.entity_type"))
+    words = _in_context(typed, F.col("tokens.word"))
     return words.select("sentence_id", "tok_pos", "word", "previous", "following", tag)

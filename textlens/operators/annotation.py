@@ -7,7 +7,7 @@ The lexicon (``word, weight``) and the gazetteer (``word, entity_type``) list ea
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.entities import ENTITY_TYPES, entity_list
@@ -18,9 +18,9 @@ from textlens.functions.sentiment import (
     sentiment_color,
     sentiment_label,
 )
-from textlens.functions.text import first_sentence, lower_tokens, preceding, tokens
+from textlens.functions.text import first_sentence, tokens
 from textlens.operators.joins import skew_join
-from textlens.operators.text import readable, sentence_words
+from textlens.operators.text import readable, sentence_windows
 
 TASK = ("task_id",)
 
@@ -36,24 +36,9 @@ def annotate(
     A lexicon gives ``score`` and ``sentiment``, from the first sentence alone. A gazetteer gives
     ``entities``, from the whole text, in order and with repeats. Other columns pass through.
     """
-    text = F.col("review_text")
     carried = reviews.drop("review_text").columns
-    tracks = []
-    if lexicon is not None:
-        tracks += _sentiment_tracks(F.col("_opening"))
-    if gazetteer is not None:
-        tracks.append(tokens(text).alias("word"))
-
-    # The review's own columns ride on its first row only, which exists even without any token.
-    is_first = F.coalesce("pos", F.lit(0)) == 0
-    rows = (
-        readable(reviews)
-        .withColumn("_opening", lower_tokens(first_sentence(text)))
-        .select(*key, F.struct(*carried).alias("review"), F.arrays_zip(*tracks).alias("tokens"))
-        .select(*key, "review", F.posexplode_outer("tokens").alias("pos", "token"))
-        .select(*key, F.when(is_first, F.col("review")).alias("review"), "pos", "token.*")
-    )
-    relevant, results = is_first, {}
+    rows = _token_rows(reviews, key, carried, whole_text=gazetteer is not None)
+    relevant, results = F.col("review").isNotNull(), {}
     if lexicon is not None:
         rows = _weigh(rows, lexicon, "left")
         relevant |= F.col("weight").isNotNull()
@@ -120,12 +105,37 @@ def entity_tokens(reviews: DataFrame, gazetteer: DataFrame, key: Sequence[str] =
 
 def opinion_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per listed word in any sentence, with ``sent_pos`` and its signed ``weight``."""
-    terms = F.inline(F.arrays_zip(*_sentiment_tracks(F.col("words"))))
-    return _weigh(sentence_words(reviews).select("*", terms).drop("words"), lexicon, "inner")
+    terms = sentence_windows(reviews).withColumnsRenamed({"w2": "term", "w1": "previous"})
+    return _weigh(terms.drop("w0"), lexicon, "inner")
 
 
-def _sentiment_tracks(words: Column) -> list[Column]:
-    return [words.alias("term"), preceding(words).alias("previous")]
+def _token_rows(
+    reviews: DataFrame, key: Sequence[str], carried: Sequence[str], whole_text: bool
+) -> DataFrame:
+    """One row per ``word``; in the first sentence also its ``term`` and the ``previous`` term.
+
+    The ``review`` itself rides on its first row only, which exists even if there is no token.
+    """
+    text, position = F.col("review_text"), F.col("pos")
+    opening = tokens(first_sentence(text))
+    return (
+        readable(reviews)
+        .select(
+            *key,
+            F.struct(*carried).alias("review"),
+            opening.alias("opening"),
+            (tokens(text) if whole_text else opening).alias("words"),
+        )
+        .select("*", F.posexplode_outer("words").alias("pos", "word"))
+        .select(
+            *key,
+            F.when(F.coalesce(position, F.lit(0)) == 0, F.col("review")).alias("review"),
+            "pos",
+            "word",
+            F.lower(F.get("opening", position)).alias("term"),
+            F.lower(F.get("opening", position - 1)).alias("previous"),
+        )
+    )
 
 
 def _weigh(terms: DataFrame, lexicon: DataFrame, how: str) -> DataFrame:

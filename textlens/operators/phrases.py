@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from textlens.functions.text import preceding, tokens
 from textlens.operators.counting import PAIR, bigram_counts
 from textlens.operators.joins import skew_join
 from textlens.operators.network import undirected_links
 from textlens.operators.scoring import score_pairs
 from textlens.operators.selection import Thresholds, collocations_from_counts
 from textlens.operators.stop_words import remove_stop_bigrams
-from textlens.operators.text import adjacent_pairs, sentence_words
+from textlens.operators.text import adjacent_pairs, sentence_windows, token_windows
 from textlens.scratch import materialize
 
 _SENTENCE = ("task_id", "sent_pos")
@@ -27,7 +26,7 @@ def collocations_by_language(
     """
     by = ["has_lang", "lang"]
     grouped = documents.withColumn("has_lang", F.col("lang").isNotNull()).fillna("", ["lang"])
-    pairs = adjacent_pairs(grouped, tokens(F.col("text")))
+    pairs = adjacent_pairs(token_windows(grouped, "text"))
     stopped = F.col("w1").isin(*stop_words) | F.col("w2").isin(*stop_words)
     chosen = collocations_from_counts(bigram_counts(pairs.where(~stopped), by), thresholds, by)
     return chosen.withColumn("lang", F.when(F.col("has_lang"), F.col("lang"))).drop("has_lang")
@@ -35,7 +34,7 @@ def collocations_by_language(
 
 def review_pair_counts(reviews: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count consecutive lower-cased tokens within the sentences of reviews."""
-    pairs = adjacent_pairs(sentence_words(reviews), F.col("words")).drop("words")
+    pairs = adjacent_pairs(sentence_windows(reviews))
     return bigram_counts(remove_stop_bigrams(pairs, stop_words), by)
 
 
@@ -44,14 +43,11 @@ def conjunction_links(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Such words tend to share their polarity (Hatzivassiloglou and McKeown, 1997).
     """
-    words = F.col("words")
-    triples = F.arrays_zip(
-        preceding(preceding(words)).alias("w1"), preceding(words).alias("middle"), words.alias("w2")
-    )
     pairs = (
-        sentence_words(reviews)
-        .select(*_SENTENCE, F.inline(triples), F.lit(1).alias("weight"))
-        .where((F.col("middle") == "and") & (F.col("w1") != ""))
+        sentence_windows(reviews)
+        .where((F.col("pos") > 1) & (F.col("w1") == "and"))
+        .groupBy(F.col("w0").alias("w1"), "w2")
+        .agg(F.count("*").alias("weight"))
     )
     return undirected_links(remove_stop_bigrams(pairs, stop_words))
 
@@ -67,9 +63,9 @@ def grow_phrases(
 
     Each pass can double the length of a phrase.
     """
-    words = sentence_words(tasks).select(*_SENTENCE, F.posexplode_outer("words").alias("pos", "w1"))
+    words = sentence_windows(tasks).select(*_SENTENCE, "pos", F.col("w2").alias("w1"))
     # Stop words never join anything; the gaps they leave in ``pos`` keep their neighbours apart.
-    units = skew_join(words.dropna(), stop_words.toDF("w1"), ["w1"], "anti")
+    units = skew_join(words, stop_words.toDF("w1"), ["w1"], "anti")
     units = units.withColumn("width", F.lit(1))
     for _ in range(passes):
         pairs = materialize(_with_next_unit(units))

@@ -9,7 +9,7 @@ from textlens.operators.annotation import opinion_words, score_sentiment, with_v
 from textlens.operators.answers import distinct_answers
 from textlens.operators.counting import PAIR
 from textlens.operators.ranking import top_n
-from textlens.operators.text import adjacent_pairs, sentence_words
+from textlens.operators.text import adjacent_pairs, sentence_windows
 from textlens.scratch import materialize
 
 
@@ -77,7 +77,7 @@ def cue_phrases(
     # Shuffled as whole texts, a task's pairs need no shuffle of their own to be made distinct.
     texts = tasks.select("task_id", "review_text").repartition("task_id").join(verdicts, "task_id")
     counts = (
-        adjacent_pairs(sentence_words(texts), F.col("words"))
+        adjacent_pairs(sentence_windows(texts))
         .select("task_id", "is_sarcastic", *PAIR)
         .distinct()
         .groupBy(*PAIR)

@@ -24,14 +24,14 @@ def attach_first_counts(
     bigrams: DataFrame, firsts: DataFrame, by: Sequence[str] = DECADE
 ) -> DataFrame:
     """Give each pair the ``c1`` of its first word."""
-    return skew_join(bigrams, measured(firsts), [*by, "w1"], key_rows="pairs")
+    return _attach_word_counts(bigrams, firsts, [*by, "w1"], "c1")
 
 
 def attach_second_counts(
     bigrams: DataFrame, seconds: DataFrame, by: Sequence[str] = DECADE
 ) -> DataFrame:
     """Give each pair the ``c2`` of its second word."""
-    return skew_join(bigrams, measured(seconds), [*by, "w2"], key_rows="pairs")
+    return _attach_word_counts(bigrams, seconds, [*by, "w2"], "c2")
 
 
 def attach_decade_totals(
@@ -101,3 +101,12 @@ def with_significance(scored: DataFrame, critical_value: float = CRITICAL_G2) ->
     return scored.withColumn("g2", log_likelihood_ratio(*map(F.col, COUNTS))).withColumn(
         "significant", F.col("g2") >= critical_value
     )
+
+
+def _attach_word_counts(
+    bigrams: DataFrame, words: DataFrame, key: Sequence[str], count: str
+) -> DataFrame:
+    # Most words are in a single pair, whose count is theirs too, and can stay out of the join.
+    shared = measured(words.where(F.col("pairs") > 1))
+    joined = skew_join(bigrams, shared, key, "left", key_rows="pairs")
+    return joined.withColumn(count, F.coalesce(count, "c12"))

@@ -40,7 +40,7 @@ def similar_words(scored: DataFrame, min_cosine: float = 0.3, min_partners: int
     # Each entry of the shorter profile is looked up in the longer, which is never gathered.
     entries = profiles.select(*_WORD, "partner", "weight")
     others = entries.withColumnsRenamed({"word": "other", "weight": "other_weight"})
-    probes = skew_join(candidates, entries, _WORD)
+    probes = skew_join(entries, candidates, _WORD)
     return (
         skew_join(probes, others, ["corpus", "other", "partner"])
         .groupBy(

@@ -1,9 +1,9 @@
 """Running text as rows of sentences, tokens and adjacent words. Other columns pass through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.text import is_readable, lower_tokens, preceding, sentences, tokens
+from textlens.functions.text import is_readable, sentences, tokens
 
 
 def readable(reviews: DataFrame) -> DataFrame:
@@ -28,14 +28,28 @@ def tokenize(sentence_rows: DataFrame) -> DataFrame:
     return sentence_rows.select("*", pieces).drop("sentence")
 
 
-def sentence_words(reviews: DataFrame) -> DataFrame:
-    """Replace ``review_text`` by one row per sentence, with its lower-cased ``words``."""
-    words = lower_tokens(F.col("sentence"))
-    return split_sentences(reviews).withColumn("words", words).drop("sentence")
+def token_windows(df: DataFrame, text: str) -> DataFrame:
+    """Replace a text column by one row per token ``w2``, with its ``pos`` and the two before it.
 
+    ``w1`` directly precedes the token and ``w0`` precedes that; they are null at the start.
+    """
+    words, position = F.col("_words"), F.col("pos")
+    # For an inner explode, Spark would tokenize a second time to skip the empty arrays early.
+    return (
+        df.withColumn("_words", tokens(F.col(text)))
+        .select("*", F.posexplode_outer(words).alias("pos", "w2"))
+        .where(position.isNotNull())
+        .withColumns({"w1": F.get(words, position - 1), "w0": F.get(words, position - 2)})
+        .drop(text, "_words")
+    )
 
-def adjacent_pairs(df: DataFrame, words: Column) -> DataFrame:
-    """One row of ``w1, w2`` and ``occurrences`` 1 for every two neighbours in an array of words."""
-    pairs = F.arrays_zip(preceding(F.col("_words")).alias("w1"), F.col("_words").alias("w2"))
-    rows = df.withColumn("_words", words).select(*df.columns, F.inline(pairs))
-    return rows.where(F.col("w1") != "").withColumn("occurrences", F.lit(1))
+
+def sentence_windows(reviews: DataFrame) -> DataFrame:
+    """The ``token_windows`` of each sentence of ``review_text``, in lower case."""
+    windows = token_windows(split_sentences(reviews), "sentence")
+    return windows.withColumns({word: F.lower(word) for word in ("w0", "w1", "w2")})
+
+
+def adjacent_pairs(windows: DataFrame) -> DataFrame:
+    """The windows that hold a pair ``w1, w2``, each with ``occurrences`` 1."""
+    return windows.where(F.col("pos") > 0).drop("w0").withColumn("occurrences", F.lit(1))

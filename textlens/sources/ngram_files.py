@@ -62,7 +62,6 @@ def write_ngram_sequencefile(lines: DataFrame, path: str) -> None:
 
 
 READERS = {"sequencefile": read_ngram_sequencefile, "text": read_ngram_text}
-WRITERS = {"sequencefile": write_ngram_sequencefile, "text": write_ngram_text}
 
 
 def read_corpora(spark: SparkSession, inputs: Mapping[str, str], file_format: str) -> DataFrame:
@@ -76,8 +75,11 @@ def read_corpora(spark: SparkSession, inputs: Mapping[str, str], file_format: st
 def write_corpora(lines: DataFrame, folder: str, file_format: str) -> dict[str, str]:
     """Export a table of records to one folder per corpus; returns what ``read_corpora`` takes."""
     inputs = {name: partition_folder(folder, "corpus", name) for name in corpus_names(lines)}
-    for name, path in inputs.items():
-        WRITERS[file_format](lines.where(F.col("corpus") == name), path)
+    if file_format == "text":
+        write_ngram_text(lines, folder, ["corpus"])
+    else:
+        for name, path in inputs.items():
+            write_ngram_sequencefile(lines.where(F.col("corpus") == name), path)
     return inputs
 
 

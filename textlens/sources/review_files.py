@@ -41,7 +41,7 @@ def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ())
 def _with_file_id(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     given = F.regexp_extract(path, r"/file_id=([\w.-]+)/[^/]+\z", 1)
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"[^\w.-]", "_")
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"%[0-9A-F]{2}|[^\w.-]", "_")
     derived = F.concat_ws("-", F.left(name, F.lit(100)), F.lower(F.hex(F.xxhash64(path))))
     file_id = F.when(given != "", given).otherwise(derived)
     return text.select(file_id.alias("file_id"), F.col("value").alias("raw_line"))

@@ -62,7 +62,7 @@ class VersionedTable:
         return {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def replace(self, rows: DataFrame, change: str, parts: Collection[str] | None = None) -> None:
-        """Put ``rows`` in place of ``parts``, or of all; a part that gets no rows becomes empty."""
+        """Replace the parts that ``rows`` belong to, and empty the rest of ``parts`` (or all)."""
         if not self.has_applied(change):
             self._commit(self._with_part(rows).hint("rebalance", "part"), change, parts)
 
