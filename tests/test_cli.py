@@ -44,6 +44,20 @@ def test_review_commands(spark, tmp_path, command):
     assert first == "https://example.com/1,darkred,[Bob],Sarcasm is detected" and len(others) == 2
 
 
+def test_review_outputs_can_be_named(spark, tmp_path):
+    files = [write_lines(tmp_path / f"{n}.jsonl", [line]) for n, line in enumerate(CLEAN_FILE[:2])]
+    lexicon = ["--lexicon", write_lines(tmp_path / "lexicon.tsv", [])]
+    gazetteer = ["--gazetteer", write_lines(tmp_path / "names.tsv", [])]
+    command = ["reviews", *files, *lexicon, *gazetteer, "--output", str(tmp_path), "--names"]
+    with pytest.raises(SystemExit):
+        main([*command, "same", "same"])
+    with pytest.raises(ValueError, match="must match"):
+        main([*command, "../up", "down"])
+    main([*command, "pots", "pans"])
+    sizes = [len(lines_of(tmp_path / f"summaries/file_id={name}")) for name in ("pots", "pans")]
+    assert sizes == [2, 1]
+
+
 def test_a_ready_made_query_by_name(spark, data_root, tmp_path):
     assert {"decade_collocations", "review_reports"} <= available_queries().keys()
     main(["query", "ngram_rejects", "--data", f"{data_root}/sf0.001", "--output", str(tmp_path)])

@@ -26,7 +26,11 @@ from textlens.streaming.reviews import ReportService
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its arguments are checked before Spark starts."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    names = getattr(args, "names", None)
+    if names and not len(args.files) == len(names) == len(set(names)):
+        parser.error("--names takes a different name for each file")
     with scratch_scope():
         args.run(SparkSession.getActiveSession() or build_session(), args)
 
@@ -63,7 +67,8 @@ def _reselect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a summary and an HTML report for each JSON Lines file of reviews."""
-    run_review_job(spark, args.files, args.output, _annotator(spark, args))
+    inputs = dict(zip(args.names, args.files)) if args.names else args.files
+    run_review_job(spark, inputs, args.output, _annotator(spark, args))
 
 
 def _watch_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         tagger.add_argument("--gazetteer", help="lines of word<TAB>entity type")
         tagger.add_argument("--tagger-model", help="folder of a saved entity tagger")
     reviews.add_argument("files", nargs="+", help="JSON Lines files, or folders of them")
+    reviews.add_argument("--names", nargs="+", help="a name for the outputs of each file")
     watch.add_argument("inbox", help="folder into which review files are moved")
     watch.add_argument("--every", help="keep running at an interval such as '1 minute'")
 

@@ -16,10 +16,14 @@ _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_folder(parent: str, column: str, value: object) -> str:
-    """The folder in which Spark keeps the rows of ``parent`` whose ``column`` is ``value``."""
+def partition_name(column: str, value: object) -> str:
+    """The name of the folder in which Spark keeps the rows whose ``column`` is ``value``."""
     escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return f"{parent}/{column}={escaped or _EMPTY_PARTITION_VALUE}"
+    return f"{column}={escaped or _EMPTY_PARTITION_VALUE}"
+
+
+def partition_folder(parent: str, column: str, value: object) -> str:
+    return f"{parent}/{partition_name(column, value)}"
 
 
 class Location:

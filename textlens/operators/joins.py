@@ -50,11 +50,14 @@ class HotKeys:
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
         return cls(rows.groupBy(*on).count(), on, "count")
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt of its key. A retried task gives it the same one."""
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one salt of its key, by a hash of the columns ``by`` or else of all.
+
+        Unlike a random salt, it is the same when a lost task is run again.
+        """
         if self._slices is None:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.col("_slices"))
+        salt = F.pmod(F.hash(*(by or rows.columns)), F.col("_slices"))
         return self._with_slices(rows).select(*rows.columns, salt.alias("_salt"))
 
     def replicate(self, table: DataFrame) -> DataFrame:

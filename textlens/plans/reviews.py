@@ -1,6 +1,6 @@
 """The review job: from submitted files to a summary and an HTML report for each."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,15 @@ _REVIEW_KEY = ("line_id", "review_pos")
 
 
 def run_review_job(
-    spark: SparkSession, inputs: Sequence[str], output: str, annotator: Annotator
+    spark: SparkSession,
+    inputs: Sequence[str] | Mapping[str, str],
+    output: str,
+    annotator: Annotator,
 ) -> None:
-    """Publish the reports of the given JSON Lines files, or folders of them, under ``output``."""
+    """Publish the reports of the given JSON Lines files, or folders of them, under ``output``.
+
+    If ``inputs`` maps names to files, the outputs of each go to folders ``file_id=<name>``.
+    """
     publish_reports(read_review_files(spark, inputs), output, annotator)
 
 

@@ -40,7 +40,10 @@ SCORES = ParquetTable(
 COUNT_LINES = TextTable("count_lines", f"{_PAIR}, c12 bigint", DECADE, key_separator="\t")
 TOTAL_LINES = TextTable("total_lines", f"{_DECADE}, total bigint", ("corpus",))
 SCORE_LINES = TextTable(
-    "score_lines", "corpus string, w1 string, w2 string, decade int, score double", ("corpus",)
+    "score_lines",
+    "corpus string, w1 string, w2 string, decade int, score double",
+    ("corpus",),
+    rebalance=False,
 )
 SUM_LINES = TextTable("sum_lines", f"{_DECADE}, score_sum double", ("corpus",))
 

@@ -74,9 +74,10 @@ def read_corpora(spark: SparkSession, inputs: Mapping[str, str], file_format: st
 
 def write_corpora(lines: DataFrame, folder: str, file_format: str) -> dict[str, str]:
     """Export a table of records to one folder per corpus; returns what ``read_corpora`` takes."""
-    inputs = {name: partition_folder(folder, "corpus", name) for name in corpus_names(lines)}
+    records = f"{folder}/records"
+    inputs = {name: partition_folder(records, "corpus", name) for name in corpus_names(lines)}
     if file_format == "text":
-        write_ngram_text(lines, folder, ["corpus"])
+        write_ngram_text(lines, records, ["corpus"])
     else:
         for name, path in inputs.items():
             write_ngram_sequencefile(lines.where(F.col("corpus") == name), path)

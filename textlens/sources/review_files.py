@@ -4,7 +4,9 @@ Every line is tagged with a ``file_id``. A file in a folder named ``file_id=<id>
 other file is known by its name and a hash of its path, so that namesakes never mix.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,23 @@ from pyspark.sql import functions as F
 from textlens.operators.partitioning import sorted_into_folders
 from textlens.sources.queues import WATCH_OPTIONS
 
+_ID = "[A-Za-z0-9_.-]+"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_review_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_id, raw_line`` for the given files, and for all files below the given folders."""
-    return _with_file_id(spark.read.options(**_TEXT_OPTIONS).text(list(dict.fromkeys(paths))))
+def read_review_files(spark: SparkSession, paths: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """``file_id, raw_line`` for the given files, and for all files below the given folders.
+
+    A mapping from ids to paths gives the files ids of the caller's choice.
+    """
+    if not isinstance(paths, Mapping):
+        return _with_file_id(spark.read.options(**_TEXT_OPTIONS).text(list(dict.fromkeys(paths))))
+    named = []
+    for file_id, path in paths.items():
+        if not re.fullmatch(_ID, file_id):
+            raise ValueError(f"a file id must match {_ID}, which {file_id!r} does not")
+        named.append(read_review_files(spark, [path]).withColumn("file_id", F.lit(file_id)))
+    return reduce(DataFrame.union, named)
 
 
 def stream_review_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -40,7 +53,7 @@ def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ())
 
 def _with_file_id(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    given = F.regexp_extract(path, r"/file_id=([\w.-]+)/[^/]+\z", 1)
+    given = F.regexp_extract(path, rf"/file_id=({_ID})/[^/]+\z", 1)
     name = F.regexp_replace(F.col("_metadata.file_name"), r"%[0-9A-F]{2}|[^\w.-]", "_")
     derived = F.concat_ws("-", F.left(name, F.lit(100)), F.lower(F.hex(F.xxhash64(path))))
     file_id = F.when(given != "", given).otherwise(derived)

@@ -43,17 +43,23 @@ def read_partitioned_lines(spark: SparkSession, path: str, partitions: Sequence[
 
 @dataclass(frozen=True)
 class StoredTable(ABC):
+    """``rebalance`` shuffles a partitioned table into files of even size, however uneven the parts.
+
+    A large table with only a few parts can do without.
+    """
+
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
 
     def write(self, df: DataFrame, folder: str) -> None:
-        """Store the table's columns of ``df``, in files of even size however uneven the parts."""
+        """Store the table's columns of ``df``."""
         rows = df.to(StructType.fromDDL(self.schema))
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         self._save(rows, self.path(folder))
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textlens.filesystem import Location, OwnFolder
+from textlens.filesystem import Location, OwnFolder, partition_name
+from textlens.operators.joins import HotKeys
 from textlens.operators.partitioning import writer_count
 from textlens.scratch import materialize, scratch_scope
 from textlens.sources.stored import empty_table
@@ -37,13 +38,13 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._remember = remember
-        self._part = F.regexp_replace(F.concat_ws("-", F.lit("p"), *part_by), r"[^\w-]", "_")
+        self._part = F.concat_ws("-", *part_by) if part_by else F.lit("all")
         self._own_folders: list[OwnFolder] = []
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
         paths = [
-            f"{self._path}/{folder}/part={part}"
+            f"{self._path}/{folder}/{part}"
             for part, folder in self._manifest()["parts"].items()
             if parts is None or part in parts
         ]
@@ -59,7 +60,8 @@ class VersionedTable:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The names of the parts to which ``rows`` belong."""
-        return {part for (part,) in rows.select(self._part).distinct().collect()}
+        labels = rows.select(self._part).distinct().collect()
+        return {partition_name("part", label) for (label,) in labels}
 
     def replace(self, rows: DataFrame, change: str, parts: Collection[str] | None = None) -> None:
         """Replace the parts that ``rows`` belong to, and empty the rest of ``parts`` (or all)."""
@@ -79,10 +81,12 @@ class VersionedTable:
             return set(applied[change])
         rows = materialize(rows)
         parts = self.parts_of(rows)
-        both = self.read(parts).unionByName(rows)
+        both = self._with_part(self.read(parts).unionByName(rows))
         # One shuffle brings equal keys together, keeps a part's rows adjacent and splits big parts.
-        ranges = self._with_part(both).repartitionByRange(writer_count(both), "part", *key)
-        self._commit(ranges.groupBy("part", *key).agg(*merge), change, parts)
+        big_parts = HotKeys.of(both, ["part"])
+        pieces = big_parts.scatter(both, key).repartition(writer_count(both), *big_parts.join_keys)
+        merged = pieces.groupBy(*big_parts.join_keys, *key).agg(*merge)
+        self._commit(merged.select(both.columns), change, parts)
         return parts
 
     def obsolete_folders(self) -> list[str]:
@@ -108,7 +112,7 @@ class VersionedTable:
 
         replaced = set(before["parts"] if replaced is None else replaced)
         parts = {part: name for part, name in before["parts"].items() if part not in replaced}
-        parts |= {child.removeprefix("part="): folder.name for child in folder.children()}
+        parts |= dict.fromkeys(folder.children(), folder.name)
         changes = [*before["changes"].items(), (change, sorted(replaced))]
         version = before["version"] + 1
         Location(self._spark, f"{self._path}/_versions/{version:012d}.json").create_json(

@@ -1,5 +1,7 @@
 """The services that take in review files and analyse reviews."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +38,22 @@ class ReportService(Service):
 
 
 class WorkerService(Service):
-    """Answers every queued task with its sentiment and packed entity tags."""
+    """Answers every queued task with its sentiment and packed entity tags.
+
+    Its ``outbox`` can be the inbox of the services that track progress and publish summaries.
+    """
 
     ANSWER_SCHEMA = (
         "task_id bigint, file_id bigint, link string, rating int, sentiment string, "
-        "entity_tags string"
+        "entity_tags string, result_id bigint"
     )
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, annotator: Annotator):
         super().__init__(spark, folder)
         self._inbox = inbox
         self._annotator = annotator
-        self._answers = BatchLog(spark, f"{folder}/answers", self.ANSWER_SCHEMA)
+        self.outbox = f"{folder}/answers"
+        self._answers = BatchLog(spark, self.outbox, self.ANSWER_SCHEMA)
         self._set_aside = BatchLog(spark, f"{folder}/unreadable", SCHEMAS["review_tasks"])
 
     def stream(self) -> DataFrame:
@@ -56,11 +62,11 @@ class WorkerService(Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         answers = self._annotator(batch.drop("sent_at"))
         packed = answers.withColumn("entity_tags", entity_tags(F.col("entities")))
-        self._answers.write(packed, batch_id)
+        self._answers.write(packed.withColumn("result_id", F.col("task_id")), batch_id)
         self._set_aside.write(unreadable(batch), batch_id)
 
     def answers(self) -> DataFrame:
-        return self._answers.read().drop("batch")
+        return self._answers.read().drop("batch", "result_id")
 
     def set_aside(self) -> DataFrame:
         """The tasks that had no text to judge."""
@@ -108,6 +114,13 @@ class IntakeService(Service):
             tasks = tasks.unionByName(remaining)
         self._tasks.replace(tasks, change_name(batch_id), revised)
 
+    def serve(self, poll_seconds: float = 20) -> None:
+        """Keep taking submissions; return once a request to terminate has been served."""
+        self.drain()
+        while _end_of_queue(self._submissions.read()) is None:
+            time.sleep(poll_seconds)
+            self.drain()
+
     def tasks(self) -> DataFrame:
         return self._tasks.read().drop("batch")
 
