@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.awkward import ARCHIVE_ONLY_WORDS, WORDS
@@ -56,11 +57,13 @@ def test_an_empty_text_table_reads_back_with_its_columns(frame, tmp_path):
     assert stored.isEmpty() and stored.dtypes == empty.dtypes
 
 
-def test_writing_a_table_again_leaves_no_stale_part(spark, frame, tmp_path):
+def test_a_table_is_replaced_whole_and_only_on_request(spark, frame, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for decade in (1980, 1990):
             counts = frame([("eng", decade, "a", "b", 4)], COUNT_LINES.schema)
-            COUNT_LINES.write(counts, str(tmp_path))
+            COUNT_LINES.write(counts, str(tmp_path), replace=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        COUNT_LINES.write(counts.limit(0), str(tmp_path))
     assert lines_of(tmp_path) == ["a\tb\t4"]
     assert lines_of(tmp_path / "count_lines/corpus=eng/decade=1990") == ["a\tb\t4"]
 
@@ -86,7 +89,7 @@ def test_a_versioned_table_removes_only_its_own_superseded_folders(spark, frame,
     snapshot = later.read()
     add(later, "four")
 
-    assert rows_of(later.read()) == [("a", 4)]
+    assert rows_of(later.read()) == rows_of(earlier.read()) == [("a", 4)]
     assert rows_of(snapshot) == [("a", 3)]
     assert len(list(tmp_path.glob("data-*"))) == 3
     assert set(later.obsolete_folders()) == {str(inherited), str(folder_of(snapshot).parent)}

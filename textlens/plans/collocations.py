@@ -55,8 +55,8 @@ def run_collocation_job(
 
 def save_scores(scored: DataFrame, folder: str) -> None:
     """Save every pair's score and every decade's sum of them as text, at full precision."""
-    SCORE_LINES.write(scored, folder)
-    SUM_LINES.write(npmi_sums(scored), folder)
+    SCORE_LINES.write(scored, folder, replace=True)
+    SUM_LINES.write(npmi_sums(scored), folder, replace=True)
 
 
 def select_from_saved_scores(

@@ -28,6 +28,7 @@ from textlens.sources.collocation_files import (
     write_collocations,
 )
 from textlens.sources.ngram_files import read_corpora
+from textlens.sources.stored import StoredTable
 
 STAGES = ("count", "attach", "score", "sum", "select")
 
@@ -90,19 +91,24 @@ class StagedCollocationJob:
 
     def _count(self) -> None:
         lines = read_corpora(self.spark, self.inputs, self.file_format)
-        COUNTS.write(count_lines(lines, self.stop_words), self.output)
+        self._write(COUNTS, count_lines(lines, self.stop_words))
 
     def _attach(self) -> None:
-        MARGINALS.write(with_marginals(COUNTS.read(self.spark, self.output)), self.output)
+        self._write(MARGINALS, with_marginals(self._read(COUNTS)))
 
     def _score(self) -> None:
-        SCORES.write(score_marginals(MARGINALS.read(self.spark, self.output)), self.output)
+        self._write(SCORES, score_marginals(self._read(MARGINALS)))
 
     def _sum(self) -> None:
-        SUM_LINES.write(npmi_sums(SCORES.read(self.spark, self.output)), self.output)
+        self._write(SUM_LINES, npmi_sums(self._read(SCORES)))
 
     def _select(self) -> None:
-        scored, sums = (table.read(self.spark, self.output) for table in (SCORES, SUM_LINES))
-        shares = relative_npmi(attach_npmi_sums(scored, sums))
+        shares = relative_npmi(attach_npmi_sums(self._read(SCORES), self._read(SUM_LINES)))
         chosen = select_collocations(shares, self.thresholds, top_scores=self.top_scores)
         write_collocations(materialize(chosen), self.output)
+
+    def _read(self, table: StoredTable) -> DataFrame:
+        return table.read(self.spark, self.output)
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> None:
+        table.write(rows, self.output, replace=True)

@@ -68,6 +68,7 @@ def size_in_bytes(df: DataFrame) -> int:
 
     For a stored table it is the size of the files. It does not shrink with the rows that a filter
     or an aggregation removes, and it multiplies through a join, so it errs on the large side.
+    Only exploded rows escape it, so materialize those before asking.
     """
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -1,12 +1,13 @@
 """Result tables with a declared schema, as Parquet or as ``key<TAB>value`` text.
 
 A table has a folder of its own, under its name, inside the output folder of a job. Writing it
-again replaces that table and leaves everything else in the output folder alone.
+again is an error unless the job asks to replace it, and touches nothing else in the output folder.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class StoredTable(ABC):
     A large table with only a few parts can do without.
     """
 
+    file_format: ClassVar[str]
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
@@ -56,12 +58,14 @@ class StoredTable(ABC):
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
 
-    def write(self, df: DataFrame, folder: str) -> None:
+    def write(self, df: DataFrame, folder: str, replace: bool = False) -> None:
         """Store the table's columns of ``df``."""
         rows = df.to(StructType.fromDDL(self.schema))
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        self._save(rows, self.path(folder))
+        records = self._records(rows)
+        writer = replacing_writer(records) if replace else records.write
+        writer.partitionBy(*self.partition_by).save(self.path(folder), self.file_format)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         rows = self._load(spark, self.path(folder)).select(StructType.fromDDL(self.schema).names)
@@ -74,15 +78,17 @@ class StoredTable(ABC):
         return self.read(df.sparkSession, folder)
 
     @abstractmethod
-    def _save(self, rows: DataFrame, path: str) -> None: ...
+    def _records(self, rows: DataFrame) -> DataFrame: ...
 
     @abstractmethod
     def _load(self, spark: SparkSession, path: str) -> DataFrame: ...
 
 
 class ParquetTable(StoredTable):
-    def _save(self, rows: DataFrame, path: str) -> None:
-        replacing_writer(rows).partitionBy(*self.partition_by).parquet(path)
+    file_format = "parquet"
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _load(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
@@ -95,13 +101,13 @@ class TextTable(StoredTable):
     Separators inside a word are percent-escaped rather than quoted, so files stay splittable.
     """
 
+    file_format = "text"
     key_separator: str = " "
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _records(self, rows: DataFrame) -> DataFrame:
         *key, value = map(_encode, self._line_fields())
         line = F.concat(F.concat_ws(self.key_separator, *key), F.lit("\t"), value)
-        lines = rows.select(*self.partition_by, line)
-        replacing_writer(lines).partitionBy(*self.partition_by).text(path)
+        return rows.select(*self.partition_by, line)
 
     def _load(self, spark: SparkSession, path: str) -> DataFrame:
         declared = StructType.fromDDL(self.schema)

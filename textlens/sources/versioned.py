@@ -20,7 +20,7 @@ from textlens.sources.stored import empty_table
 
 
 class VersionedTable:
-    """``part_by`` splits the rows into the parts that are rewritten as a unit.
+    """``part_by`` splits the rows into a bounded number of parts, each rewritten as a unit.
 
     ``remember`` limits how many change names are kept. A stream, which can only ever repeat its
     latest batch, needs just one.
@@ -39,6 +39,7 @@ class VersionedTable:
         self._schema = schema
         self._remember = remember
         self._part = F.concat_ws("-", *part_by) if part_by else F.lit("all")
+        self._version = 0
         self._own_folders: list[OwnFolder] = []
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def is_new(self) -> bool:
-        return self._manifest()["version"] == 0
+        return not self._manifest()["changes"]
 
     def has_applied(self, change: str) -> bool:
         return change in self._manifest()["changes"]
@@ -99,10 +100,20 @@ class VersionedTable:
         return rows.to(StructType.fromDDL(self._schema)).withColumn("part", self._part)
 
     def _manifest(self) -> dict:
-        names = Location(self._spark, f"{self._path}/_versions").children()
-        if not names:
-            return {"version": 0, "parts": {}, "changes": {}}
-        return Location(self._spark, f"{self._path}/_versions/{names[-1]}").read_json()
+        # Versions have no gaps, so a galloping search finds the latest without listing them all.
+        step = 1
+        while step:
+            if self._manifest_file(self._version + step).exists():
+                self._version += step
+                step *= 2
+            else:
+                step //= 2
+        if not self._version:
+            return {"parts": {}, "changes": {}}
+        return self._manifest_file(self._version).read_json()
+
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._path}/_versions/{version}.json")
 
     def _commit(self, rows: DataFrame, change: str, replaced: Collection[str] | None) -> None:
         before = self._manifest()
@@ -114,10 +125,10 @@ class VersionedTable:
         parts = {part: name for part, name in before["parts"].items() if part not in replaced}
         parts |= dict.fromkeys(folder.children(), folder.name)
         changes = [*before["changes"].items(), (change, sorted(replaced))]
-        version = before["version"] + 1
-        Location(self._spark, f"{self._path}/_versions/{version:012d}.json").create_json(
-            {"version": version, "parts": parts, "changes": dict(changes[-(self._remember or 0) :])}
-        )
+        if self._remember:
+            changes = changes[-self._remember :]
+        manifest = {"parts": parts, "changes": dict(changes)}
+        self._manifest_file(self._version + 1).create_json(manifest)
         # Someone may still be reading the version before this one.
         self._remove_own_folders(keep={*parts.values(), *before["parts"].values()})
 

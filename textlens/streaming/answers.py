@@ -49,7 +49,7 @@ class _CountingService(Service):
 
 
 class ProgressService(_CountingService):
-    """Counts each file's answers against ``expected``, a table of ``file_id, expected``."""
+    """Counts each file's answers against a table of ``file_id, expected``, read at first start."""
 
     columns = ("file_id",)
 
@@ -182,7 +182,7 @@ class OverdueService(Service):
         self._answer_inbox = answer_inbox
         self._answers = BatchLog(spark, f"{folder}/answers", self.ANSWER_SCHEMA)
         schema = f"task_id bigint, {self.ANSWER_SCHEMA}"
-        self._open = self.table("overdue", schema, F.to_date("sent_at"))
+        self._open = self.table("overdue", schema, F.dayofyear("sent_at"))
 
     def stream(self) -> DataFrame:
         """Both queues as one stream, in which an answer has no ``task_id``."""

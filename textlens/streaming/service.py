@@ -10,7 +10,8 @@ from textlens.scratch import scratch_scope
 from textlens.sources.versioned import VersionedTable
 
 # Files that were handed in at about the same time have close ids, and so share a part of a table.
-_FILES_PER_PART = 1_000_000
+_FILES_PER_RANGE = 1_000_000
+_MAX_PARTS = 64
 
 
 class Service(ABC):
@@ -61,4 +62,4 @@ def change_name(batch_id: int) -> str:
 
 def file_range() -> Column:
     """The part of a table with one row per file to which a row belongs."""
-    return F.floor(F.col("file_id") / _FILES_PER_PART)
+    return F.pmod(F.floor(F.col("file_id") / _FILES_PER_RANGE), F.lit(_MAX_PARTS))
