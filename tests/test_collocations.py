@@ -1,12 +1,16 @@
 """Scoring and selection, on cases small enough to work out by hand."""
 
 import math
+from collections import Counter
+from itertools import permutations
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.examples import RECORDS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plain_scores, rows_of
 from textlens.operators.counting import count_lines, frequency_table
 from textlens.operators.ngrams import rejected_ngrams, valid_ngrams
 from textlens.operators.scoring import score_pairs
@@ -15,9 +19,12 @@ from textlens.operators.selection import (
     extract_collocations,
     rank_scores,
     sort_collocations,
+    sweep_thresholds,
     with_shares,
 )
 
+RANDOM_RECORD = st.tuples(st.sampled_from("abcd"), st.sampled_from("cdef"), st.integers(0, 1000))
+
 
 def test_scores_shares_and_ranks(records, stop_words, either_plan):
     ranked = rank_scores(with_shares(score_pairs(count_lines(records(RECORDS), stop_words))))
@@ -80,6 +87,35 @@ def test_scaling_all_counts_changes_no_score(records, stop_words):
     assert sorted(before) == sorted(after)
 
 
+@settings(max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(st.lists(RANDOM_RECORD, min_size=4, max_size=30), st.integers(1, 5))
+def test_any_counts_obey_the_laws_of_scores(records, stop_words, counted, partitions):
+    lines = records([f"{w1} {w2}\t1990\t{count}" for w1, w2, count in counted])
+    shares = with_shares(score_pairs(count_lines(lines.repartition(partitions), stop_words)))
+    rows = rows_of(shares, "w1", "w2", "npmi", "rel_npmi")
+
+    totals = Counter()
+    for w1, w2, count in counted:
+        totals[w1, w2] += count
+    expected = plain_scores(totals)
+    assert {row[:2]: row[2] for row in rows} == pytest.approx(expected, abs=2e-9)
+    assert all(-1 <= npmi <= 1 for _, _, npmi, _ in rows)
+    has_positive_sum = sum(expected.values()) > 1e-7
+    assert sum(row[3] for row in rows) == pytest.approx(1 if has_positive_sum else 0)
+
+
+def test_raising_a_threshold_never_adds_a_pair(records, stop_words):
+    steps = [-1, 0, 0.3, 0.42, 0.75, 1]
+    shares = with_shares(score_pairs(count_lines(records(RECORDS), stop_words)))
+    sweep = sweep_thresholds(shares, [Thresholds(a, b) for a in steps for b in steps], top_scores=3)
+    outcomes = sweep.collect()
+    for lax, strict in permutations(outcomes, 2):
+        is_raised = strict.min_npmi >= lax.min_npmi and strict.min_rel >= lax.min_rel
+        if lax.decade == strict.decade and is_raised:
+            assert strict.reported <= strict.passing <= lax.passing
+            assert strict.reported <= lax.reported
+
+
 def test_every_level_of_counts_adds_up_to_the_decade_total(records, stop_words):
     table = frequency_table(count_lines(records(RECORDS), stop_words))
     sums = rows_of(table.groupBy("decade", "count_level").sum("total"))

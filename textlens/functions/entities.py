@@ -10,6 +10,7 @@ ENTITY_TYPES = ("PERSON", "ORGANIZATION", "LOCATION")
 
 
 def keep_entity_types(entities: Column, types: Sequence[str] = ENTITY_TYPES) -> Column:
+    """The entities of the given types, still in order."""
     return F.filter(entities, lambda entity: entity["entity_type"].isin(*types))
 
 

@@ -43,6 +43,7 @@ def replace_each(text: Column, replacements: dict[str, str]) -> Column:
 
 
 def or_empty(text: Column) -> Column:
+    """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))
 
 

@@ -47,6 +47,7 @@ def is_positive(sentiment: Column) -> Column:
 
 
 def is_star_rating(rating: Column) -> Column:
+    """Whether a rating is one of 1 to 5."""
     return rating.between(1, 5)
 
 
@@ -64,4 +65,5 @@ def sentiment_color(sentiment: Column) -> Column:
 
 
 def sarcasm_label(flag: Column) -> Column:
+    """The verdict as a summary spells it out."""
     return F.when(flag, SARCASTIC).otherwise(SINCERE)

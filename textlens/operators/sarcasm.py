@@ -19,6 +19,7 @@ def sarcasm_counts() -> list[Column]:
 
 
 def with_sarcasm_rate(counts: DataFrame) -> DataFrame:
+    """Add ``sarcasm_rate`` to the columns of ``sarcasm_counts``."""
     return counts.withColumn("sarcasm_rate", F.try_divide("sarcastic", "reviews"))
 
 

@@ -48,6 +48,7 @@ class Thresholds:
 
 
 def filter_collocations(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Keep the pairs that meet either threshold; both bounds are inclusive."""
     return scored.where(thresholds.met())
 
 
@@ -57,6 +58,7 @@ def drop_perfect_pairs(scored: DataFrame) -> DataFrame:
 
 
 def strong_pairs(scored: DataFrame, min_npmi: float = STRONG_NPMI) -> DataFrame:
+    """Keep the pairs that score at least ``min_npmi`` without being perfect."""
     return scored.where(is_strong(F.col("npmi"), min_npmi))
 
 

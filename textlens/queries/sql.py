@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB statements that specify the queries. Each is a whole SELECT."""
+"""Building blocks of the DuckDB statements that specify the queries."""
 
 DECADE = "corpus, decade"
 STRONG = "npmi >= 0.5 AND npmi < 1"
@@ -9,6 +9,7 @@ ENGLISH_STOP_WORDS = "SELECT word FROM stop_words WHERE corpus = 'eng'"
 
 
 def without_stop_pairs(rows: str) -> str:
+    """The rows with neither word on their corpus's stop list."""
     return f"""
     SELECT * FROM ({rows}) AS p
     WHERE NOT EXISTS (SELECT 1 FROM stop_words AS s WHERE s.corpus = p.corpus AND s.word = p.w1)
@@ -17,10 +18,12 @@ def without_stop_pairs(rows: str) -> str:
 
 
 def counted(rows: str, by: str = DECADE) -> str:
+    """``c12`` of each pair and group."""
     return f"SELECT {by}, w1, w2, sum(occurrences)::BIGINT AS c12 FROM ({rows}) GROUP BY ALL"
 
 
 def marginals(counts: str, by: str = DECADE) -> str:
+    """Pair counts with ``c1``, ``c2`` and ``n``."""
     return f"""
     SELECT *,
         (sum(c12) OVER (PARTITION BY {by}, w1))::BIGINT AS c1,
@@ -31,6 +34,7 @@ def marginals(counts: str, by: str = DECADE) -> str:
 
 
 def scored(counts: str, by: str = DECADE) -> str:
+    """``marginals`` with ``score``, ``pmi`` and ``npmi``."""
     return f"""
     SELECT *, round(information, 9) AS pmi, round(score, 9) AS npmi
     FROM (
@@ -42,6 +46,7 @@ def scored(counts: str, by: str = DECADE) -> str:
 
 
 def ranked(counts: str, by: str = DECADE) -> str:
+    """``scored`` with ``score_rank`` and ``rel_npmi``."""
     return f"""
     SELECT *, dense_rank() OVER (PARTITION BY {by} ORDER BY npmi DESC) AS score_rank,
         if(round(score_sum, 9) > 0 AND npmi <> 0, score / score_sum, 0) AS rel_npmi
@@ -50,6 +55,7 @@ def ranked(counts: str, by: str = DECADE) -> str:
 
 
 def selected(counts: str, min_npmi: float = 0.9, min_rel: float = 0.002, by: str = DECADE) -> str:
+    """The collocations among ``ranked``."""
     return f"""
     SELECT * REPLACE (score_rank::INT AS score_rank) FROM ({ranked(counts, by)})
     WHERE score_rank <= 99 AND npmi < 1 AND (npmi >= {min_npmi} OR rel_npmi >= {min_rel})
@@ -57,6 +63,7 @@ def selected(counts: str, min_npmi: float = 0.9, min_rel: float = 0.002, by: str
 
 
 def first_places(rows: str, by: str, order: str, places: int) -> str:
+    """Each group's first rows, with their ``place``."""
     return f"""
     SELECT *, (row_number() OVER (PARTITION BY {by} ORDER BY {order}))::INT AS place
     FROM ({rows}) QUALIFY place <= {places}
@@ -64,10 +71,12 @@ def first_places(rows: str, by: str, order: str, places: int) -> str:
 
 
 def tokens_of(text: str) -> str:
+    """An expression for the list of tokens in a text."""
     return rf"regexp_extract_all({text}, '[\p{{L}}\p{{M}}]+')"
 
 
 def label_of(score: str) -> str:
+    """An expression for the sentiment label of a score."""
     return f"""
     CASE WHEN {score} <= -3 THEN 'Very negative' WHEN {score} < 0 THEN 'Negative'
         WHEN {score} = 0 THEN 'Neutral' WHEN {score} < 3 THEN 'Positive' ELSE 'Very positive' END
@@ -75,11 +84,13 @@ def label_of(score: str) -> str:
 
 
 def label_or_other(label: str) -> str:
+    """An expression that maps unknown labels to ``other``."""
     known = f"{label} IN {NEGATIVE} OR {label} IN {POSITIVE} OR {label} = 'Neutral'"
     return f"CASE WHEN {known} THEN {label} ELSE 'other' END"
 
 
 def sarcasm_of(label: str) -> str:
+    """An expression for the verdict on ``rating`` and a label."""
     return f"""
     coalesce(rating IN (4, 5) AND {label} IN {NEGATIVE}
         OR rating IN (1, 2) AND {label} IN {POSITIVE}, false)
@@ -94,6 +105,7 @@ VERDICT = "CASE WHEN is_sarcastic THEN 'Sarcasm is detected' ELSE 'Sarcasm is no
 
 
 def sentences(reviews: str = "FROM review_tasks") -> str:
+    """One row per sentence of each review."""
     return rf"""
     SELECT task_id, (generate_subscripts(pieces, 1) - 1)::INT AS sent_pos,
         unnest(pieces) AS sentence
@@ -122,6 +134,7 @@ def tokens(reviews: str = "FROM review_tasks") -> str:
 
 
 def sentiments(reviews: str = "FROM review_tasks") -> str:
+    """Readable reviews with their scores, ``sentiment`` and ``is_sarcastic``."""
     return f"""
     SELECT r.*, coalesce(opening, 0)::BIGINT AS score, coalesce(whole, 0)::BIGINT AS whole_score,
         {label_of("score")} AS sentiment, {sarcasm_of("sentiment")} AS is_sarcastic
@@ -138,6 +151,7 @@ def sentiments(reviews: str = "FROM review_tasks") -> str:
 
 
 def entities(reviews: str = "FROM review_tasks") -> str:
+    """One row per entity token of each review."""
     return f"""
     SELECT task_id,
         (row_number() OVER (PARTITION BY task_id ORDER BY sent_pos, tok_pos) - 1)::INT
@@ -149,6 +163,7 @@ def entities(reviews: str = "FROM review_tasks") -> str:
 
 
 def analysed(reviews: str = "FROM review_tasks") -> str:
+    """``sentiments`` with the fields of a summary and the number of ``mentions``."""
     return f"""
     SELECT s.*, {COLOR} AS color, {VERDICT} AS sarcasm,
         '[' || coalesce(listed, '') || ']' AS entity_list, coalesce(mentions, 0) AS mentions

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """An integer in the session's configuration, with its default."""
+
     key: str
     default: int
 

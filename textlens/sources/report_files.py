@@ -22,6 +22,7 @@ from textlens.operators.partitioning import sorted_into_folders, writer_count
 
 
 def summary_location(folder: str, file_id: Column) -> Column:
+    """The folder that holds a file's summary."""
     return F.concat(F.lit(f"{folder}/summaries/file_id="), file_id)
 
 
@@ -73,6 +74,7 @@ def write_quarantine(rejects: DataFrame, folder: str, emptied: DataFrame | None
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the rejects of all files, each with its ``file_id``."""
     schema = "review_pos int, reason string, offending_text string, file_id string"
     return spark.read.schema(schema).json(f"{folder}/quarantine")
 

@@ -85,6 +85,8 @@ class StoredTable(ABC):
 
 
 class ParquetTable(StoredTable):
+    """Typed columns, for later jobs to read."""
+
     file_format = "parquet"
 
     def _records(self, rows: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ class Service(ABC):
 
 
 def change_name(batch_id: int) -> str:
+    """The name under which a table records that it has taken a batch."""
     return f"batch {batch_id}"
 
 
