@@ -198,3 +198,12 @@ def test_the_similarity_filter_misses_no_match(frame, large_data_plans, min_cosi
             expected.append(("eng", one, other, len(shared), cosine))
     assert expected
     assert_same_rows(rows_of(similar_words(frame(rows, PAIRS), min_cosine)), expected)
+
+
+def test_the_similarity_filter_keeps_matches_exactly_on_the_threshold(frame):
+    partners = {"a": "hot a1 a2 a3", "b": "hot b1 b2 b3", "twin": "hot a1 a2 a3"}
+    rows = [("eng", 1990, word, p, 0.5) for word in partners for p in partners[word].split()]
+    twins = [("eng", "a", "twin", 4, 1.0)]
+    just_alike = [("eng", "a", "b", 1, 0.25), ("eng", "b", "twin", 1, 0.25)]
+    assert_same_rows(rows_of(similar_words(frame(rows, PAIRS), 0.25)), twins + just_alike)
+    assert_same_rows(rows_of(similar_words(frame(rows, PAIRS), 1.0)), twins)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import product
 
 from tests.awkward import LINKS, START
 from tests.examples import CLEAN_FILE, DIRTY_FILE, product_line
@@ -165,6 +166,7 @@ def test_a_file_enters_the_ledger_only_with_all_its_outputs(spark, annotator, tm
 
 def test_summaries_keep_any_link_and_short_lines_are_skipped(spark, frame, tmp_path):
     links = [link or "" for link in LINKS] + ['"', '\\"', '"\n"', "\r", "a,", ' "a" ', "\0", "null"]
+    links += ["".join(signs) for n in range(1, 6) for signs in product('a ,"\\\r\n', repeat=n)]
     rows = [("1", link, "red", '[a, "b"]', "Sarcasm is detected") for link in links]
     write_review_summary(frame(rows, SUMMARY), str(tmp_path), ["link"])
     write_lines(tmp_path / "summaries/file_id=2/part-0", ["only,three,fields", "", "a,b,c,d"])

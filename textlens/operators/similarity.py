@@ -20,6 +20,10 @@ from textlens.settings import ROWS_PER_KEY
 _WORD = ["corpus", "word"]
 _PARTNER = ["corpus", "partner"]
 
+# Partners of about the same frequency form a step, within which a hash orders them into tiers.
+_STEPS_PER_DOUBLING = 4
+_TIERS_PER_STEP = 16
+
 # Reaches are joined in this many bands, so that most pairs whose product is too low never form.
 _REACH_BANDS = 6
 
@@ -72,7 +76,8 @@ def _unit_profiles(scored: DataFrame, min_partners: int) -> DataFrame:
         F.count("*").alias("size"),
         F.count("*").alias("count"),
     )
-    tier = F.floor(4 * F.log2("count")) * 16 + F.pmod(F.hash("partner"), F.lit(16))
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2("count"))
+    tier = step * _TIERS_PER_STEP + F.pmod(F.hash("partner"), F.lit(_TIERS_PER_STEP))
     partners = entries.groupBy(*_PARTNER).count().where(F.col("count") > 1).withColumn("tier", tier)
     for table, key in ((words.where(F.col("size") >= min_partners), _WORD), (partners, _PARTNER)):
         entries = skew_join(entries, measured(table), key, key_rows="count")
@@ -107,7 +112,8 @@ def _candidates(profiles: DataFrame, bound: float) -> DataFrame:
         F.struct("size", "word").alias("longer"),
         F.col("reach").alias("other_reach"),
     )
-    compatible = F.sequence(F.lit(0), _REACH_BANDS - F.col("band"))
+    # Bands are rounded-down logarithms, so those of a match add up to less than their number.
+    compatible = F.sequence(F.lit(0), _REACH_BANDS - 1 - F.col("band"))
     probes = skew_join(postings.withColumn("band", F.explode(compatible)), lists, slot).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
