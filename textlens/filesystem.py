@@ -35,6 +35,10 @@ class Location:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -64,11 +68,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that a reader sees either all of it or no file at all."""
         draft = Location(self._spark, f"{self._handle.getParent().toString()}/_{uuid4().hex}")
         stream = self._fs.create(draft._handle, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self.path)

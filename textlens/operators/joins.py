@@ -1,64 +1,125 @@
 """Joins that hold up when one key has a large share of the rows.
 
-A table is broadcast only after a check of its size. Beyond that size it is joined by shuffle,
-with the rows of the heaviest keys salted over as many tasks as they need.
+A table is broadcast only after its rows and their uncompressed bytes have been counted. Beyond the
+limit it is joined by shuffle, with the rows of every heavy key salted over as many tasks as they
+need.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textlens.scratch import materialize, size_in_bytes
+from textlens.scratch import is_materialized, materialize, size_in_bytes
 from textlens.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
-# A key that is not among this many heaviest holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# A task's share is at least this part of all heavy rows, which bounds the list of salted keys.
+_SMALLEST_SHARE = 1 / 100_000
 
+_FIELD_BYTES = 8
+
+
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """The room that a value takes in an uncompressed row."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(
+            value, F.lit(0).cast("long"), lambda n, item: n + _bytes_of(item, kind.elementType)
+        )
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_of(F.map_entries(value), T.ArrayType(entry))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _FIELD_BYTES
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` may be broadcast."""
-    return size_in_bytes(df) <= BROADCAST_BYTES.of(df.sparkSession)
+
+def _size_aggregates(df: DataFrame) -> list[Column]:
+    fields = (_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in df.schema)
+    total = F.sum(sum(fields, F.lit(_FIELD_BYTES)))
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(total, F.lit(0)).alias("bytes")]
+
+
+def size_of(df: DataFrame) -> Size:
+    """The counted size of a table. It costs a job, unless the table came from ``measured``."""
+    if df not in _sizes:
+        _sizes[df] = Size(*df.agg(*_size_aggregates(df)).first())
+    return _sizes[df]
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """Store a computed table unless it is known to be small, so that a join sees its true size."""
-    return df if is_small(df) else materialize(df)
+    """Materialize a table, and count its size while it is written."""
+    if is_materialized(df):
+        return df
+    observation = Observation()
+    table = materialize(df.observe(observation, *_size_aggregates(df)))
+    if observation.get:
+        _sizes[table] = Size(**observation.get)
+    return table
+
+
+def renamed(table: DataFrame, **new_names: str) -> DataFrame:
+    """Rename columns of a table without forgetting its size."""
+    result = table.withColumnsRenamed(new_names)
+    if table in _sizes:
+        _sizes[result] = _sizes[table]
+    return result
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` may be broadcast. A table whose files are already too large is not counted."""
+    limit = BROADCAST_BYTES.of(df.sparkSession)
+    return (df in _sizes or size_in_bytes(df) <= limit) and size_of(df).bytes <= limit
 
 
 class HotKeys:
-    """The salting of a join's heaviest keys, worked out once for any number of joins.
+    """The salting of a join's heavy keys, worked out once for any number of joins.
 
     ``keys`` has a row per key, whose column ``key_rows`` tells how many rows have that key.
     """
 
     def __init__(self, keys: DataFrame, on: Sequence[str], key_rows: str):
-        spark = keys.sparkSession
-        slices = F.ceil(F.col(key_rows) / ROWS_PER_KEY.of(spark)).cast("int")
-        heaviest = (
-            keys.select(*on, slices.alias("_slices"))
-            .where(F.col("_slices") > 1)
-            .orderBy(F.desc("_slices"))
-            .limit(MAX_HOT_KEYS)
-            .toArrow()
-        )
-        self._on = list(on)
-        self._slices = F.broadcast(spark.createDataFrame(heaviest)) if len(heaviest) else None
-        self.join_keys = self._on if self._slices is None else [*on, "_salt"]
+        budget = ROWS_PER_KEY.of(keys.sparkSession)
+        heavy = measured(keys.select(*on, key_rows).where(F.col(key_rows) > budget))
+        self._on = self.join_keys = list(on)
+        self._slices = None
+        if size_of(heavy).rows:
+            (total,) = heavy.agg(F.sum(key_rows)).first()
+            budget = max(budget, math.ceil(total * _SMALLEST_SHARE))
+            slices = F.ceil(F.col(key_rows) / budget).cast("int").alias("_slices")
+            self._slices = F.broadcast(heavy.where(F.col(key_rows) > budget).select(*on, slices))
+            self.join_keys = [*on, "_salt"]
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
         return cls(rows.groupBy(*on).count(), on, "count")
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Give each row one salt of its key, by a hash of the columns ``by`` or else of all.
+        """Give each row one salt of its key, by a hash of the columns ``by``.
 
+        Without ``by`` the hash covers the row and its partition, so that equal rows part as well.
         Unlike a random salt, it is the same when a lost task is run again.
         """
         if self._slices is None:
             return rows
-        salt = F.pmod(F.hash(*(by or rows.columns)), F.col("_slices"))
-        return self._with_slices(rows).select(*rows.columns, salt.alias("_salt"))
+        draw = F.hash(*(by or [*rows.columns, F.spark_partition_id()]))
+        salt = F.pmod(F.col("_draw"), F.col("_slices")).alias("_salt")
+        return self._with_slices(rows.withColumn("_draw", draw)).select(*rows.columns, salt)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -92,7 +153,7 @@ def skew_join(
     values = table.drop(key_rows) if key_rows else table
     # A sort compares a prefix of its first key before anything else, so the finest goes first.
     keys = list(reversed(on))
-    if is_small(values):
+    if is_small(table):
         joined = rows.join(F.broadcast(values), keys, how)
     else:
         hot = HotKeys(table, keys, key_rows) if key_rows else HotKeys.of(rows, keys)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read more than once is written there as Parquet. Unlike a cached result it
-outlives any executor, is read column by column, and has a size that a join can check.
+outlives any executor and is read column by column.
 """
 
 import tempfile
@@ -13,22 +13,29 @@ from weakref import WeakSet
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.filesystem import OwnFolder
+from textlens.settings import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a local session falls back to a temporary one, which is removed when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="textlens-"))
+    fallback = OwnFolder(spark, tempfile.gettempdir(), "textlens")
+    context.setCheckpointDir(fallback.path)
+    fallback.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -52,12 +59,20 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{folder.path}/data"
 
 
+def is_materialized(df: DataFrame) -> bool:
+    return df in _materialized
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, and return it as read back from a ``temporary_path``."""
-    if df in _materialized:
+    """Compute ``df`` now, and return it as read back from a ``temporary_path``.
+
+    The shuffle files behind it are released at once, since nothing will be recomputed from them.
+    """
+    if is_materialized(df):
         return df
     path = temporary_path(df.sparkSession)
-    df.write.parquet(path)
+    with overridden(df.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _materialized.add(stored)
     return stored
@@ -66,9 +81,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def size_in_bytes(df: DataFrame) -> int:
     """The size statistic that Spark's planner goes by; no job is run.
 
-    For a stored table it is the size of the files. It does not shrink with the rows that a filter
-    or an aggregation removes, and it multiplies through a join, so it errs on the large side.
-    Only exploded rows escape it, so materialize those before asking.
+    It starts from the compressed size of the files, so it can be far too small. It may choose a
+    number of tasks or rule a broadcast out, but never allow one.
     """
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
