@@ -1,77 +1,20 @@
-"""Families of words that chains of collocations connect.
-
-A large graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every word
-joins whichever of its neighbours and itself has the lowest hash. Each pass removes a constant
-share of the words, however long the chains are. Once the links of each group fit the row budget
-of a task, the groups are finished side by side in memory.
-"""
+"""Families of words that chains of collocations connect."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.counting import DECADE, PAIR
+from textlens.operators.components import connected_components
+from textlens.operators.counting import DECADE
 from textlens.operators.joins import measured, skew_join
-from textlens.operators.network import both_directions
-from textlens.scratch import materialize
-from textlens.settings import ROWS_PER_KEY
 
 
 def word_families(pairs: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
     """Each linked ``word`` with its ``family``, named by its smallest word, and ``family_size``."""
-    links = pairs.where(F.col("w1") != F.col("w2")).select(*by, *PAIR)
-    members = _label_components(links, by, depth=0)
+    links = pairs.select(*by, F.col("w1").alias("a"), F.col("w2").alias("b"))
+    members = connected_components(links, by).withColumnRenamed("node", "word")
     families = members.groupBy(*by, "label").agg(
         F.min("word").alias("family"), F.count("*").alias("family_size"), F.count("*").alias("rows")
     )
     return skew_join(members, measured(families), [*by, "label"], key_rows="rows").drop("label")
-
-
-def _label_components(links: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
-    """Give each linked ``word`` a ``label`` that exactly the words connected to it share."""
-    links = materialize(links)
-    (largest,) = links.groupBy(*by).count().agg(F.max("count")).first()
-    if (largest or 0) <= ROWS_PER_KEY.of(links.sparkSession):
-        return materialize(_label_in_memory(links, by))
-
-    def priority(word: str) -> Column:
-        return F.struct(F.xxhash64(word, F.lit(depth)).alias("hash"), F.col(word).alias("word"))
-
-    leader = F.min(F.least(priority("word"), priority("neighbour")))["word"]
-    leaders = materialize(
-        both_directions(links)
-        .groupBy(*by, "word")
-        .agg(leader.alias("leader"), F.count("*").alias("degree"))
-    )
-    for end in PAIR:
-        leader_of_end = leaders.withColumnRenamed("word", end)
-        led = skew_join(links, leader_of_end, [*by, end], key_rows="degree")
-        links = led.drop(end).withColumnRenamed("leader", end)
-    contracted = links.where(F.col("w1") != F.col("w2")).select(
-        *by, F.least(*PAIR).alias("w1"), F.greatest(*PAIR).alias("w2")
-    )
-    labels = _label_components(contracted.distinct(), by, depth + 1)
-    label_of_leader = labels.withColumnRenamed("word", "leader")
-    followers = skew_join(leaders, label_of_leader, [*by, "leader"], "left")
-    # A leader that has no links left has gathered its whole component.
-    return materialize(followers.select(*by, "word", F.coalesce("label", "leader").alias("label")))
-
-
-def _label_in_memory(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    def label_group(group: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*group["w1"].chunks, *group["w2"].chunks]).dictionary_encode()
-        left, right = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[left] != root[right]).any():
-            lower, higher = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root != root[root]).any():
-                root = root[root]
-        keys = {name: pa.repeat(group[name][0], len(root)) for name in by}
-        return pa.table({**keys, "word": ends.dictionary, "label": ends.dictionary.take(root)})
-
-    schema = links.select(*by, F.col("w1").alias("word"), F.col("w1").alias("label")).schema
-    return links.groupBy(*by).applyInArrow(label_group, schema)
