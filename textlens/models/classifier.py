@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from textlens.scratch import materialize, scratch_scope
 
-# The most frequent terms that get a weight. This bounds the model, which every task holds.
-_VOCABULARY_SIZE = 1 << 18
+_HASHED_TERMS = """
+SELECT *, transform(terms, term -> string(pmod(xxhash64(term), {buckets}))) AS buckets FROM __THIS__
+"""
 
 
 @dataclass(frozen=True)
@@ -22,33 +23,40 @@ class TermClassifier:
     It is SQL so that it is saved with the model, which can then be applied by any Spark program.
     ``penalty`` weighs the squared coefficients against the log loss of all examples together, so
     that it matters less as the examples grow in number.
+
+    Every term counts, however rare: it is hashed into one of ``hash_buckets``, and each bucket that
+    is used gets a weight. Their number bounds the model, which every task holds.
     """
 
     terms_sql: str
     labels: tuple
     penalty: float
     iterations: int = 30
+    hash_buckets: int = 1 << 20
 
     @scratch_scope()
     def fit(self, examples: DataFrame, label: Column) -> PipelineModel:
         """Train on the examples whose ``label`` is one of ``labels``."""
         describe = SQLTransformer(statement=self.terms_sql)
+        hash_terms = SQLTransformer(statement=_HASHED_TERMS.format(buckets=self.hash_buckets))
         # The metadata keeps every class in the model, also one that no example has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.labels)}}
         position = F.array_position(F.lit(list(self.labels)), label)
         index = (position - 1).alias("label", metadata=classes)
         known = examples.where(label.isin(*self.labels))
-        training = materialize(describe.transform(known).select("terms", index))
+        hashed = hash_terms.transform(describe.transform(known))
+        training = materialize(hashed.select("buckets", index))
         size = training.count()
         if not size:
             raise ValueError("there are no labelled examples to train on")
+        # There is room for all buckets. Numbering the used ones keeps a small model quick to fit.
         vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+            inputCol="buckets", outputCol="features", vocabSize=self.hash_buckets, binary=True
         ).fit(training)
         regression = LogisticRegression(
             regParam=self.penalty / size, maxIter=self.iterations, standardization=False
         ).fit(vectorizer.transform(training))
-        return PipelineModel([describe, vectorizer, regression])
+        return PipelineModel([describe, hash_terms, vectorizer, regression])
 
     def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label and the ``chances`` of all labels, in their order."""
