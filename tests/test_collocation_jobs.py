@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from tests.awkward import write_table
 from tests.examples import RECORDS
 from tests.support import assert_same_rows, crash_at, data_files, lines_of, rows_of, write_lines
 from textlens.filesystem import Location
@@ -12,6 +13,7 @@ from textlens.operators.selection import Thresholds
 from textlens.plans.collocations import run_collocation_job, select_from_saved_scores
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.plans.staged import STAGES, StagedCollocationJob
+from textlens.queries import collocations, counts
 from textlens.sources.ngram_files import read_corpora, write_corpora
 from textlens.sources.stop_lists import built_in_stop_words
 
@@ -24,19 +26,34 @@ def corpus(tmp_path):
     return write_lines(tmp_path / "input" / "records.txt", RECORDS + ["not a record"])
 
 
-@pytest.mark.parametrize("file_format", ["text", "sequencefile"])
+@pytest.mark.parametrize("file_format", ["escaped-text", "sequencefile"])
 def test_records_survive_a_trip_through_files(spark, frame, tmp_path, file_format):
     lines = ["a much longer line than the next\t1990\t4", "תל אביב\t1990\t4", "", ' "|,\\\r ']
-    keyed = list(zip((1, 2**40, -1, 0), lines))
+    lines = ["\ufeffmark first\t1990\t4", "a\nb c\t1990\t4", "%0A %25\t1990\t4", *lines]
+    keyed = list(zip((7, 8, 9, 1, 2**40, -1, 0), lines, strict=True))
     rows = [(key, name, line) for name in ("heb", "a/b*") for key, line in keyed]
     table = frame(rows, "record_id bigint, corpus string, raw_line string").coalesce(1)
     inputs = write_corpora(table, str(tmp_path), file_format)
     assert_same_rows(rows_of(read_corpora(spark, inputs, file_format)), [row[1:] for row in rows])
 
 
-def test_a_record_with_a_line_feed_is_not_exported_as_text(records, tmp_path):
-    with pytest.raises(Exception, match="holds a line feed"):
-        write_corpora(records(["a\nb c\t1990\t4"]), str(tmp_path), "text")
+def test_text_from_elsewhere_is_not_unescaped(spark, tmp_path):
+    path = write_lines(tmp_path / "records.txt", ["%0A %25\t1990\t4"])
+    assert rows_of(read_corpora(spark, {"eng": path}, "text"), "raw_line") == [("%0A %25\t1990\t4",)]
+
+
+def test_jobs_on_files_count_the_same_words_as_the_table(spark, tmp_path):
+    pairs = [("\ufeffxa", "b"), ("xa", "b"), ("x\na", "b")]
+    lines = [(n, "eng", 1, f"{w1} {w2}\t1990\t4") for n, (w1, w2) in enumerate(pairs)]
+    write_table(tmp_path, "ngram_lines", [*lines, (9, "eng", 1, "bad\nc d\tyear\t4")])
+    write_table(tmp_path, "stop_words", [])
+    collocations.stream_collocations(spark, str(tmp_path), f"{tmp_path}/service")
+    counted = [
+        counts.ngram_load(spark, str(tmp_path)),
+        counts.frequency_count(spark, str(tmp_path)).where("count_level = 'pair'"),
+        CountStore(spark, f"{tmp_path}/service").read(),
+    ]
+    assert [sorted(rows_of(table, "w1", "w2")) for table in counted] == [sorted(pairs)] * 3
 
 
 def test_sequence_files_have_long_keys_and_text_values(frame, tmp_path):

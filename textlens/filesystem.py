@@ -7,6 +7,7 @@ manifests and folder names.
 import json
 import re
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,14 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def partitions(self) -> dict[str, str]:
+        """The partition folders in this one, by the text of their value."""
+        values = {name: unquote(name.partition("=")[2]) for name in self.children()}
+        return {
+            "" if value == _EMPTY_PARTITION_VALUE else value: f"{self.path}/{name}"
+            for name, value in values.items()
+        }
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)
 
@@ -82,7 +91,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder under a new random name: the only kind of path that the library ever removes."""
+    """A folder under a new random name: the only kind of folder that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex}"

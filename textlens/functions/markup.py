@@ -47,9 +47,16 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def summary_line(link: Column, color: Column, entities: Column, verdict: Column) -> Column:
-    """One CSV record. Only fields that need quotes get them, and nothing is trimmed."""
-    return F.concat_ws(",", *map(_csv_field, (link, color, entities, verdict)))
+def summary_line(
+    link: Column, color: Column, entities: Column, verdict: Column, for_file: bool = False
+) -> Column:
+    """One CSV record. Only fields that need quotes get them, and nothing is trimmed.
+
+    ``for_file`` also quotes a leading U+FEFF, which a reader would take for a byte-order mark.
+    """
+    needs_quotes = '[,"\r\n]' + (r"|\A\uFEFF" if for_file else "")
+    fields = (link, color, entities, verdict)
+    return F.concat_ws(",", *(_csv_field(field, needs_quotes) for field in fields))
 
 
 def review_html(link: Column, color: Column, entities: Column, verdict: Column) -> Column:
@@ -68,6 +75,6 @@ def html_page(blocks: Column) -> Column:
     return F.concat(F.lit(PAGE_HEADER), F.array_join(blocks, ""), F.lit(PAGE_FOOTER))
 
 
-def _csv_field(value: Column) -> Column:
+def _csv_field(value: Column, needs_quotes: str) -> Column:
     quoted = F.concat(F.lit('"'), replace_each(value, {'"': '""'}), F.lit('"'))
-    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(or_empty(value))
+    return F.when(value.rlike(needs_quotes), quoted).otherwise(or_empty(value))

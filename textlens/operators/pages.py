@@ -12,13 +12,8 @@ SUMMARY_FIELDS = ("link", "color", "entity_list", "sarcasm")
 PAGE_SIZE = 500
 
 
-def html_reports(
-    summaries: DataFrame, page_size: int = PAGE_SIZE, partitions: int | None = None
-) -> DataFrame:
-    """Sort each file's rows and cut them into pages: ``file_id, page_no, reviews, html``.
-
-    The pages lie in order across the partitions of the result, ready to be written.
-    """
+def html_reports(summaries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Sort each file's rows and cut them into pages: ``file_id, page_no, reviews, html``."""
     page = ["file_id", "page_no"]
     rows = summaries.select("file_id", *SUMMARY_FIELDS)
     numbered = number_rows(rows, ["file_id"], SUMMARY_FIELDS)
@@ -26,7 +21,6 @@ def html_reports(
     blocks = F.sort_array(F.collect_list(F.struct("row_no", block)))["block"]
     return (
         numbered.withColumn("page_no", F.ceil(F.col("row_no") / page_size).cast("int"))
-        .repartitionByRange(*([partitions] if partitions else []), *page)
         .groupBy(*page)
         .agg(F.count("*").cast("int").alias("reviews"), html_page(blocks).alias("html"))
     )

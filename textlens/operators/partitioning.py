@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.joins import measured, skew_join
+from textlens.operators.joins import measured, size_of, skew_join
 from textlens.scratch import size_in_bytes
-from textlens.settings import ROWS_PER_KEY
+from textlens.settings import ROWS_PER_KEY, SHUFFLE_PARTITIONS
 
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
@@ -27,7 +27,7 @@ def on_every_core(texts: DataFrame, key: str) -> DataFrame:
 
 def writer_count(stored: DataFrame) -> int:
     """How many tasks should write out as much data as this stored table holds."""
-    most = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = SHUFFLE_PARTITIONS.of(stored.sparkSession)
     return max(_MIN_WRITERS, min(most, size_in_bytes(stored) // _BYTES_PER_TASK))
 
 
@@ -39,10 +39,10 @@ def sorted_into_folders(rows: DataFrame, folders: Sequence[str], order: Sequence
     """
     sizes = rows.groupBy(*folders).agg(F.count("*").alias("_rows"))
     large = measured(sizes.where(F.col("_rows") > ROWS_PER_KEY.of(rows.sparkSession)))
-    cut_point = F.when(F.col("_rows").isNotNull(), F.struct(*order))
-    return (
-        skew_join(rows, large, folders, "left")
-        .repartitionByRange(writer_count(rows), *folders, cut_point)
-        .sortWithinPartitions(*folders, *order)
-        .drop("_rows")
-    )
+    if size_of(large).rows:
+        cut_point = F.when(F.col("_rows").isNotNull(), F.struct(*order))
+        marked = skew_join(rows, large, folders, "left")
+        dealt = marked.repartitionByRange(writer_count(rows), *folders, cut_point).drop("_rows")
+    else:
+        dealt = rows.repartition(writer_count(rows), *folders)
+    return dealt.sortWithinPartitions(*folders, *order)

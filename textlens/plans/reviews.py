@@ -10,7 +10,7 @@ from textlens.filesystem import Location
 from textlens.models.annotator import Annotator
 from textlens.operators.annotation import with_summary
 from textlens.operators.intake import explode_reviews, review_counts, validate_reviews
-from textlens.operators.pages import SUMMARY_FIELDS
+from textlens.operators.pages import SUMMARY_FIELDS, html_reports
 from textlens.operators.partitioning import on_every_core
 from textlens.operators.sarcasm import sarcasm_counts
 from textlens.scratch import materialize, scratch_scope
@@ -48,7 +48,8 @@ def run_review_job(
 def publish_reports(lines: DataFrame, output: str, annotator: Annotator) -> None:
     """Analyse whole files, given as ``file_id, raw_line``, and publish or replace their outputs.
 
-    A file enters the ledger last, so one that is listed there has all its outputs.
+    A file enters the ledger last, so one that is listed there has all its outputs. The ledger is
+    only appended to, so the work does not grow with the number of files published before.
     """
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
     exploded = materialize(explode_reviews(on_every_core(numbered, "line_id")))
@@ -64,42 +65,32 @@ def publish_reports(lines: DataFrame, output: str, annotator: Annotator) -> None
         )
     )
     entries = materialize(_ledger_entries(exploded, summaries, output))
-    without_rejects = entries.where((F.col("rejects") == 0) & F.col("had_rejects"))
-    without_reviews = entries.where((F.col("reviews") == 0) & F.col("had_reviews"))
+    without_rejects = without_reviews = None
+    if Location(lines.sparkSession, f"{output}/quarantine").exists():
+        without_rejects = entries.where(F.col("rejects") == 0)
+        without_reviews = entries.where(F.col("reviews") == 0)
 
     write_quarantine(rejects, output, without_rejects)
     write_review_summary(summaries, output, ["link", *_REVIEW_KEY], without_reviews)
-    write_html_reports(summaries, output, emptied=without_reviews)
+    write_html_reports(materialize(html_reports(summaries)), output, without_reviews)
     stamped = entries.withColumn("published_at", F.current_timestamp())
     stamped.to(StructType.fromDDL(LEDGER_SCHEMA)).write.mode("append").parquet(f"{output}/ledger")
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """The latest entry of each published file: its counts and where its summary lies."""
-    return _latest(_ledger_log(spark, output))
+    if not Location(spark, f"{output}/ledger").exists():
+        return empty_table(spark, LEDGER_SCHEMA).drop("published_at")
+    log = spark.read.schema(LEDGER_SCHEMA).parquet(f"{output}/ledger")
+    entry = F.max_by(F.struct(log.drop("published_at").columns), "published_at")
+    return log.groupBy("file_id").agg(entry.alias("entry")).select("entry.*")
 
 
 def _ledger_entries(exploded: DataFrame, summaries: DataFrame, output: str) -> DataFrame:
-    """Each file's counts, and whether an earlier run left reviews or rejects of it."""
     files = review_counts(exploded).select("file_id", "rejects")
     published = summaries.groupBy("file_id").agg(
         *sarcasm_counts(),
         F.sum("names").alias("entity_mentions"),
         summary_location(output, F.col("file_id")).alias("location"),
     )
-    history = _ledger_log(exploded.sparkSession, output).join(files, "file_id", "semi")
-    earlier = _latest(history).select(
-        "file_id", *((F.col(kind) > 0).alias(f"had_{kind}") for kind in ("reviews", "rejects"))
-    )
-    return files.join(published, "file_id", "left").join(earlier, "file_id", "left").fillna(0)
-
-
-def _ledger_log(spark: SparkSession, output: str) -> DataFrame:
-    if not Location(spark, f"{output}/ledger").exists():
-        return empty_table(spark, LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{output}/ledger")
-
-
-def _latest(log: DataFrame) -> DataFrame:
-    entry = F.max_by(F.struct(log.drop("published_at").columns), "published_at")
-    return log.groupBy("file_id").agg(entry.alias("entry")).select("entry.*")
+    return files.join(published, "file_id", "left").fillna(0)

@@ -13,7 +13,6 @@ from weakref import WeakSet
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.filesystem import OwnFolder
-from textlens.settings import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,6 +58,19 @@ def temporary_path(spark: SparkSession) -> str:
     return f"{folder.path}/data"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whoever turns the setting on turns it off again, also where threads share the session."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def is_materialized(df: DataFrame) -> bool:
     return df in _materialized
 
@@ -71,7 +83,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if is_materialized(df):
         return df
     path = temporary_path(df.sparkSession)
-    with overridden(df.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+    with _releasing_shuffles(df.sparkSession):
         df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _materialized.add(stored)

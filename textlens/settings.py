@@ -1,7 +1,5 @@
 """Tuning settings, read from the Spark session. They change plans, never results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,20 +22,7 @@ BROADCAST_BYTES = Setting("spark.textlens.broadcastBytes", 16 * 1024 * 1024)
 # The most rows of one key or group that a single task is given; more are split over several.
 ROWS_PER_KEY = Setting("spark.textlens.rowsPerKey", 200_000)
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-
+# The most bytes of new files that a service takes in one micro-batch; a backlog takes several.
+BATCH_BYTES = Setting("spark.textlens.batchBytes", 64 * 1024**3)
 
-@contextmanager
-def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Give some of the session's settings other values for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

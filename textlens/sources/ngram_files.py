@@ -1,19 +1,32 @@
-"""Files of raw n-gram records: plain text, or SequenceFiles of ``LongWritable`` and ``Text``."""
+"""Files of raw n-gram records: text, or SequenceFiles of ``LongWritable`` and ``Text``.
+
+Plain text cannot hold every record: a line feed would end it, and a U+FEFF at the start of a file
+reads as a byte-order mark. The format ``escaped-text`` percent-escapes both, and is what the
+library writes. Text from elsewhere is read as it is.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.filesystem import partition_folder
-from textlens.sources.queues import WATCH_OPTIONS
-from textlens.sources.stored import empty_table
+from textlens.filesystem import Location, partition_folder
+from textlens.functions.markup import replace_each
+from textlens.sources.queues import watch_options
+from textlens.sources.stored import empty_table, split_by
+
+_ESCAPES = {"%": "%25", "\n": "%0A", "\ufeff": "%EF%BB%BF"}
+_UNESCAPES = {escape: character for character, escape in reversed(_ESCAPES.items())}
+
 
+def _raw_line(escaped: bool) -> Column:
+    return replace_each(F.col("value"), _UNESCAPES if escaped else {}).alias("raw_line")
 
-def read_ngram_text(spark: SparkSession, path: str) -> DataFrame:
+
+def read_ngram_text(spark: SparkSession, path: str, escaped: bool = False) -> DataFrame:
     """One ``raw_line`` per line. Only a line feed ends a line, and nothing is trimmed."""
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("raw_line"))
+    return spark.read.text(path, lineSep="\n").select(_raw_line(escaped))
 
 
 def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
@@ -34,16 +47,30 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(line.alias("raw_line"))
 
 
+def read_keyed_sequencefile(spark: SparkSession, path: str) -> DataFrame:
+    """``record_id`` and ``raw_line`` of each record, through Spark's typed reader in the JVM."""
+    api, context = spark._jvm.org.apache.spark, spark.sparkContext
+    key, value = api.sql.Encoders.LONG(), api.sql.Encoders.STRING()
+    records = context._jsc.sc().sequenceFile(
+        path,
+        context.defaultMinPartitions,
+        key.clsTag(),
+        value.clsTag(),
+        api.WritableConverter.longWritableConverterFn(),
+        api.WritableConverter.stringWritableConverterFn(),
+    )
+    typed = spark._jsparkSession.createDataset(records, api.sql.Encoders.tuple(key, value))
+    return DataFrame(typed.toDF(), spark).toDF("record_id", "raw_line")
+
+
 def write_ngram_text(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write each ``raw_line`` as a line. One with a line feed would become two, and is an error."""
-    line = F.col("raw_line")
-    refusal = F.raise_error(F.concat(F.lit("an n-gram record holds a line feed: "), line))
-    checked = F.when(line.contains("\n"), refusal).otherwise(line)
-    lines.select(*folders, checked).write.partitionBy(*folders).text(path)
+    """Write each ``raw_line`` as a line of ``escaped-text``."""
+    escaped = replace_each(F.col("raw_line"), _ESCAPES)
+    lines.select(*folders, escaped).write.partitionBy(*folders).text(path)
 
 
-def write_ngram_sequencefile(lines: DataFrame, path: str) -> None:
-    """Write ``record_id`` and ``raw_line`` as key and value.
+def write_ngram_sequencefile(lines: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write ``record_id`` and ``raw_line`` as key and value, if wanted in compressed blocks.
 
     The Python writer would give small ids 32-bit keys and large ones 64-bit keys, which one
     file cannot mix, so this goes through the typed JVM writer.
@@ -52,16 +79,21 @@ def write_ngram_sequencefile(lines: DataFrame, path: str) -> None:
     api = jvm.org.apache.spark
     key, value = api.sql.Encoders.LONG(), api.sql.Encoders.STRING()
     typed = getattr(lines.select("record_id", "raw_line")._jdf, "as")
+    codec = jvm.java.lang.Class.forName("org.apache.hadoop.io.compress.DefaultCodec")
     api.rdd.RDD.rddToSequenceFileRDDFunctions(
         typed(api.sql.Encoders.tuple(key, value)).rdd(),
         key.clsTag(),
         value.clsTag(),
         api.WritableFactory.longWritableFactory(),
         api.WritableFactory.stringWritableFactory(),
-    ).saveAsSequenceFile(path, jvm.scala.Option.empty())
+    ).saveAsSequenceFile(path, jvm.scala.Option.apply(codec if compressed else None))
 
 
-READERS = {"sequencefile": read_ngram_sequencefile, "text": read_ngram_text}
+READERS = {
+    "sequencefile": read_ngram_sequencefile,
+    "text": read_ngram_text,
+    "escaped-text": partial(read_ngram_text, escaped=True),
+}
 
 
 def read_corpora(spark: SparkSession, inputs: Mapping[str, str], file_format: str) -> DataFrame:
@@ -73,25 +105,36 @@ def read_corpora(spark: SparkSession, inputs: Mapping[str, str], file_format: st
 
 
 def write_corpora(lines: DataFrame, folder: str, file_format: str) -> dict[str, str]:
-    """Export a table of records to one folder per corpus; returns what ``read_corpora`` takes."""
+    """Export a table of records as ``escaped-text`` or ``sequencefile``, reading it only once.
+
+    Each corpus gets a folder. Returns what ``read_corpora`` takes.
+    """
     records = f"{folder}/records"
-    inputs = {name: partition_folder(records, "corpus", name) for name in corpus_names(lines)}
-    if file_format == "text":
+    if file_format == "escaped-text":
         write_ngram_text(lines, records, ["corpus"])
+    elif file_format == "sequencefile":
+        corpora = split_by(lines.select("corpus", "record_id", "raw_line"), "corpus")
+        for name, own in corpora.items():
+            write_ngram_sequencefile(own, partition_folder(records, "corpus", name))
     else:
-        for name, path in inputs.items():
-            write_ngram_sequencefile(lines.where(F.col("corpus") == name), path)
-    return inputs
+        raise ValueError(f"records cannot be exported as {file_format!r}")
+    return Location(lines.sparkSession, records).partitions()
 
 
-def corpus_names(df: DataFrame) -> list[str]:
-    """The languages that a table has rows for."""
-    return sorted(name for (name,) in df.select("corpus").distinct().collect())
+def write_deliveries(lines: DataFrame, folder: str) -> dict[tuple[str, int], str]:
+    """Export records as block-compressed SequenceFiles, a folder per corpus and ``delivery_no``."""
+    label = F.concat_ws("_", "corpus", "delivery_no").alias("delivery")
+    folders = {}
+    for name, own in split_by(lines.select(label, "record_id", "raw_line"), "delivery").items():
+        corpus, _, number = name.rpartition("_")
+        path = folders[corpus, int(number)] = partition_folder(folder, "delivery", name)
+        write_ngram_sequencefile(own, path, compressed=True)
+    return folders
 
 
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_deliveries(spark: SparkSession, inbox: str, escaped: bool = False) -> DataFrame:
     """Watch for text files of records in ``inbox/delivery_no=<number>/corpus=<language>/``."""
-    layout = "value string, delivery_no int, corpus string"
-    lines = spark.readStream.schema(layout).options(**WATCH_OPTIONS).text(inbox, lineSep="\n")
+    reader = spark.readStream.schema("value string, delivery_no int, corpus string")
+    lines = reader.options(**watch_options(spark)).text(inbox, lineSep="\n")
     # A folder name cannot tell an empty string from a null.
-    return lines.withColumnRenamed("value", "raw_line").fillna("", ["corpus"])
+    return lines.select(_raw_line(escaped), "delivery_no", "corpus").fillna("", ["corpus"])

@@ -1,37 +1,81 @@
 """Folders that act as queues: messages come in as Parquet files, and results go out by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.filesystem import Location, partition_folder
-from textlens.sources.stored import empty_table, replacing_writer
+from textlens.settings import BATCH_BYTES
+from textlens.sources.stored import empty_table, part_replacing_writer, replacing_writer
 from textlens.sources.tables import SCHEMAS
 
-# By default Spark silently skips a file that was written a week before the newest one it has seen.
-WATCH_OPTIONS = {"maxFileAge": "3650d"}
+# Spark silently skips a file that is this much older than the newest. No file is: 146 million years.
+_ANY_AGE = f"{1 << 62}ms"
 
 
-def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Watch for Parquet files with rows of one of the input tables, anywhere below ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS)
+def watch_options(spark: SparkSession) -> dict[str, str]:
+    """The options of a file stream that takes every file, in micro-batches of bounded size."""
+    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": str(BATCH_BYTES.of(spark))}
+
+
+def stream_rows(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """Watch for Parquet files anywhere below ``inbox``. A column that a file lacks is null."""
+    reader = spark.readStream.schema(schema).options(**watch_options(spark))
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-class BatchLog:
-    """An append-only table with a folder per micro-batch, so a repeated batch doubles nothing."""
+def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """``stream_rows`` of one of the input tables."""
+    return stream_rows(spark, inbox, SCHEMAS[table])
 
+
+class _Log:
     def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._schema = schema
+        Location(spark, path).make_folder()
+
+    def _read(self, schema: str, column: str, values: Iterable) -> DataFrame:
+        """The rows in the folders of the given values. No other folder is listed."""
+        folders = (partition_folder(self.path, column, value) for value in values)
+        present = [folder for folder in folders if Location(self._spark, folder).exists()]
+        if not present:
+            return empty_table(self._spark, schema)
+        rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        return rows.select(StructType.fromDDL(schema).names)
+
+
+class BatchLog(_Log):
+    """An append-only table with a folder per micro-batch, so a repeated batch doubles nothing."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = replacing_writer(rows.to(StructType.fromDDL(self._schema)))
-        writer.parquet(partition_folder(self._path, "batch", batch_id))
+        writer.parquet(partition_folder(self.path, "batch", batch_id))
 
-    def read(self) -> DataFrame:
-        """All rows, each with its ``batch``."""
-        schema = f"{self._schema}, batch bigint"
-        if not Location(self._spark, self._path).exists():
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._path)
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches or of the given ones, each with its ``batch``."""
+        wanted = Location(self._spark, self.path).partitions() if batches is None else batches
+        return self._read(f"{self._schema}, batch bigint", "batch", wanted)
+
+    def stream(self) -> DataFrame:
+        return stream_rows(self._spark, self.path, self._schema)
+
+
+class DailyLog(_Log):
+    """An append-only table with a folder per day of ``sent_at``, and in it one per micro-batch."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        folders = {"day": day_of(F.col("sent_at")), "batch": F.lit(batch_id)}
+        dated = rows.to(StructType.fromDDL(self._schema)).withColumns(folders)
+        part_replacing_writer(dated).partitionBy(*folders).parquet(self.path)
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        return self._read(self._schema, "day", days)
+
+
+def day_of(moment: Column) -> Column:
+    """The number of the day, counted from 1970."""
+    return F.unix_date(moment.cast("date"))

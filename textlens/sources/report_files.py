@@ -5,20 +5,19 @@ for and leaves all others alone. ``emptied`` lists further files whose folders a
 """
 
 from collections.abc import Sequence
+from posixpath import splitext
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.markup import (
-    PAGE_FOOTER,
-    PAGE_HEADER,
-    REVIEW_BLOCK,
-    or_empty,
-    replace_each,
-    summary_line,
-)
-from textlens.operators.pages import PAGE_SIZE, SUMMARY_FIELDS, html_reports
+from textlens.filesystem import partition_folder
+from textlens.functions.markup import or_empty, summary_line
+from textlens.operators.joins import measured, size_of
+from textlens.operators.pages import SUMMARY_FIELDS
 from textlens.operators.partitioning import sorted_into_folders, writer_count
+from textlens.sources.named_files import Placeholder, for_each_row, has_partition, write_whole
+from textlens.sources.stored import part_replacing_writer
 
 
 def summary_location(folder: str, file_id: Column) -> Column:
@@ -30,12 +29,15 @@ def write_review_summary(
     summaries: DataFrame, folder: str, order: Sequence[str], emptied: DataFrame | None = None
 ) -> None:
     """Write each file's rows, from a stored table, as four-field CSV sorted by ``order``."""
-    line = F.when(F.col("sarcasm").isNotNull(), summary_line(*map(F.col, SUMMARY_FIELDS)))
-    _write_lines(_with_placeholders(summaries, emptied), line, order, f"{folder}/summaries")
+    line = summary_line(*map(F.col, SUMMARY_FIELDS), for_file=True)
+    _write_lines(summaries, line, order, f"{folder}/summaries", emptied)
 
 
 def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string") -> DataFrame:
-    """Read all summaries as ``file_id`` and four fields, skipping lines that have fewer."""
+    """Read all summaries as ``file_id`` and four fields, skipping lines that have fewer.
+
+    A field may hold a line break, so no file can be split. A long summary is many files instead.
+    """
     fields = ", ".join(f"{name} string" for name in SUMMARY_FIELDS)
     rows = spark.read.schema(f"{fields}, file_id {id_type}").csv(
         f"{folder}/summaries", escape='"', multiLine=True, lineSep="\n"
@@ -44,33 +46,42 @@ def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string
     return complete.select("file_id", *(or_empty(F.col(f)).alias(f) for f in SUMMARY_FIELDS))
 
 
-def write_html_reports(
-    summaries: DataFrame, folder: str, page_size: int = PAGE_SIZE, emptied: DataFrame | None = None
-) -> DataFrame:
-    """Write each page of ``html_reports`` as a ``.htm`` file, in name order; return the pages."""
-    pages = html_reports(summaries, page_size, writer_count(summaries))
-    numbered_lines = F.posexplode(_page_lines(F.col("html"))).alias("line_no", "line")
-    lines = _with_placeholders(pages.select("file_id", "page_no", numbered_lines), emptied)
-    ordered = lines.sortWithinPartitions("file_id", "page_no", "line_no").select("file_id", "line")
-    full_page = PAGE_HEADER + REVIEW_BLOCK * page_size + PAGE_FOOTER
-    # Only the CSV writer can give its files an extension that a browser opens. With a separator
-    # that no page contains, it writes each line as it is.
-    _per_file_writer(ordered).options(
-        extension="htm",
-        maxRecordsPerFile=len(full_page.splitlines()),
-        sep="<<",
-        escapeQuotes=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(f"{folder}/html")
-    return pages
+def write_html_reports(pages: DataFrame, folder: str, emptied: DataFrame | None = None) -> None:
+    """Write the stored rows of ``html_reports``, byte for byte, as ``page-<number>.html``."""
+    path, placeholder = f"{folder}/html", Placeholder()
+
+    def write(files: FileSystem, root: str, file_id: object, page_no: int, html: str) -> None:
+        own_folder = partition_folder(root, "file_id", file_id)
+        if page_no == 1:
+            placeholder.remove_from(files, own_folder)
+        write_whole(files, f"{own_folder}/page-{page_no:06d}.html", html)
+
+    reported = pages.where(F.col("page_no") == 1).select("file_id", F.lit(placeholder.line))
+    _replace_folders(reported.repartition(writer_count(pages), "file_id"), path)
+    for_each_row(pages.select("file_id", "page_no", "html"), path, write)
+    _empty_folders(emptied, path)
+
+
+def write_named_reports(pages: DataFrame, folder: str) -> None:
+    """Write pages to their ``report_path`` within ``folder``, each as it is.
+
+    The first page is that very file. The others lie beside it, as ``<stem>.page-<number>.<type>``.
+    """
+
+    def write(files: FileSystem, root: str, report_path: str, page_no: int, html: str) -> None:
+        if not {"", ".."}.isdisjoint(report_path.split("/")):
+            raise ValueError(f"{report_path!r} is no path within the output folder")
+        stem, extension = splitext(report_path)
+        name = report_path if page_no == 1 else f"{stem}.page-{page_no:06d}{extension}"
+        write_whole(files, f"{root}/{name}", html)
+
+    for_each_row(pages.select("report_path", "page_no", "html"), folder, write)
 
 
 def write_quarantine(rejects: DataFrame, folder: str, emptied: DataFrame | None = None) -> None:
     """Write each file's rejects as JSON Lines of ``review_pos, reason, offending_text``."""
     record = F.to_json(F.struct("review_pos", "reason", "offending_text"))
-    line, order = F.when(F.col("reason").isNotNull(), record), ["line_id", "review_pos"]
-    _write_lines(_with_placeholders(rejects, emptied), line, order, f"{folder}/quarantine")
+    _write_lines(rejects, record, ["line_id", "review_pos"], f"{folder}/quarantine", emptied)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,29 +90,28 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(f"{folder}/quarantine")
 
 
-def _page_lines(html: Column) -> Column:
-    """The lines of a page, equally many for every full page whatever its values hold.
-
-    A line of the body ends after a tag. Any other line break is within a value, and is written
-    as a numeric entity, which means the same to a browser.
-    """
-    body = F.substr(html, F.lit(len(PAGE_HEADER) + 1))
-    guarded = replace_each(body, {"\r": "&#13;", "\n": "&#10;", ">&#10;": ">\n"})
-    return F.split(F.concat(F.lit(PAGE_HEADER), guarded), "\n")
+def _write_lines(
+    rows: DataFrame, line: Column, order: Sequence[str], path: str, emptied: DataFrame | None
+) -> None:
+    _replace_folders(sorted_into_folders(rows, ["file_id"], order).select("file_id", line), path)
+    _empty_folders(emptied, path)
 
 
-def _with_placeholders(rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
-    """Add a row of nulls for each emptied file, as a folder is only replaced if it gets a row."""
-    if emptied is None:
-        return rows
-    return rows.unionByName(emptied.select("file_id"), allowMissingColumns=True)
+def _replace_folders(lines: DataFrame, path: str) -> None:
+    part_replacing_writer(lines).partitionBy("file_id").text(path)
 
 
-def _write_lines(rows: DataFrame, line: Column, order: Sequence[str], path: str) -> None:
-    lines = sorted_into_folders(rows, ["file_id"], order).select("file_id", line)
-    _per_file_writer(lines).text(path)
+def _empty_folders(emptied: DataFrame | None, path: str) -> None:
+    """Replace by nothing what an earlier run wrote for these files."""
+    if emptied is None:
+        return
+    stale = measured(emptied.select("file_id").where(has_partition(emptied, path, "file_id")))
+    if not size_of(stale).rows:
+        return
+    placeholder = Placeholder()
 
+    def clear(files: FileSystem, root: str, file_id: object) -> None:
+        placeholder.remove_from(files, partition_folder(root, "file_id", file_id))
 
-def _per_file_writer(lines: DataFrame) -> DataFrameWriter:
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy("file_id")
+    _replace_folders(stale.select("file_id", F.lit(placeholder.line)), path)
+    for_each_row(stale, path, clear)

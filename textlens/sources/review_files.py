@@ -7,12 +7,13 @@ other file is known by its name and a hash of its path, so that namesakes never
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.partitioning import sorted_into_folders
-from textlens.sources.queues import WATCH_OPTIONS
+from textlens.sources.queues import watch_options
 
 _ID = "[A-Za-z0-9_.-]+"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -34,8 +35,21 @@ def read_review_files(spark: SparkSession, paths: Sequence[str] | Mapping[str, s
 
 
 def stream_review_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """``file_id, raw_line`` for the files that are moved, whole, to anywhere below ``inbox``."""
-    return _with_file_id(spark.readStream.options(**_TEXT_OPTIONS, **WATCH_OPTIONS).text(inbox))
+    """``file_id, raw_line`` for the files that are moved, whole, to anywhere below ``inbox``.
+
+    The lines of a file that has a folder of its own also name that ``folder``.
+    """
+    text = spark.readStream.options(**_TEXT_OPTIONS, **watch_options(spark)).text(inbox)
+    folder = F.regexp_extract("_metadata.file_path", rf"\A(.*/file_id={_ID})/[^/]+\z", 1)
+    return _with_file_id(text, F.nullif(folder, F.lit("")).alias("folder"))
+
+
+def whole_files(batch: DataFrame) -> DataFrame:
+    """Complete a batch of ``stream_review_files``, which may end between two pieces of a file."""
+    named = batch.select("folder").dropna().distinct().collect()
+    folders = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(folder)) for (folder,) in named]
+    single = batch.where(F.col("folder").isNull()).drop("folder")
+    return single.union(read_review_files(batch.sparkSession, folders)) if folders else single
 
 
 def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ()) -> None:
@@ -45,16 +59,18 @@ def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ())
     The columns of ``above`` become folders above it.
     """
     folders = [*above, "file_id"]
-    # JSON treats the two line-break characters alike, and only the line feed ends a record.
-    one_line = F.replace(F.col("raw_line"), F.lit("\n"), F.lit("\r"))
+    # Two changes that mean nothing to JSON keep a record whole: a carriage return stands for a line
+    # feed, and a space goes before a leading U+FEFF, which would read as a byte-order mark.
+    unbroken = F.replace(F.col("raw_line"), F.lit("\n"), F.lit("\r"))
+    one_line = F.concat(F.when(F.col("raw_line").startswith("\ufeff"), " ").otherwise(""), unbroken)
     ordered = sorted_into_folders(lines, folders, ["line_id"])
     ordered.select(*folders, one_line).write.partitionBy(*folders).text(folder)
 
 
-def _with_file_id(text: DataFrame) -> DataFrame:
+def _with_file_id(text: DataFrame, *others: Column) -> DataFrame:
     path = F.col("_metadata.file_path")
     given = F.regexp_extract(path, rf"/file_id=({_ID})/[^/]+\z", 1)
     name = F.regexp_replace(F.col("_metadata.file_name"), r"%[0-9A-F]{2}|[^\w.-]", "_")
     derived = F.concat_ws("-", F.left(name, F.lit(100)), F.lower(F.hex(F.xxhash64(path))))
     file_id = F.when(given != "", given).otherwise(derived)
-    return text.select(file_id.alias("file_id"), F.col("value").alias("raw_line"))
+    return text.select(file_id.alias("file_id"), F.col("value").alias("raw_line"), *others)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from textlens.filesystem import Location
 from textlens.functions.markup import replace_each
+from textlens.scratch import temporary_path
 
 # What would end a field or a line of text, or be taken for a byte-order mark, and its escape.
 _ESCAPES = {"%": "%25", " ": "%20", "\t": "%09", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
@@ -26,12 +27,26 @@ def replacing_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def part_replacing_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces only the partition folders that it has rows for."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
     return spark.range(0).select(nulls).limit(0)
 
 
+def split_by(df: DataFrame, column: str) -> dict[str, DataFrame]:
+    """Split a table, in one pass, into stored tables by the text of a column with few values."""
+    spark, path = df.sparkSession, temporary_path(df.sparkSession)
+    df.write.partitionBy(column).parquet(path)
+    schema = df.drop(column).schema
+    folders = Location(spark, path).partitions()
+    return {value: spark.read.schema(schema).parquet(folder) for value, folder in folders.items()}
+
+
 def read_partitioned_lines(spark: SparkSession, path: str, partitions: Sequence[str]) -> DataFrame:
     """Read text as ``value`` and the partition columns, each given as ``"name type"``."""
     schema = ", ".join(["value string", *partitions])
@@ -60,12 +75,15 @@ class StoredTable(ABC):
 
     def write(self, df: DataFrame, folder: str, replace: bool = False) -> None:
         """Store the table's columns of ``df``."""
-        rows = df.to(StructType.fromDDL(self.schema))
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        records = self._records(rows)
-        writer = replacing_writer(records) if replace else records.write
-        writer.partitionBy(*self.partition_by).save(self.path(folder), self.file_format)
+        records = self._arranged(df)
+        self._save(replacing_writer(records) if replace else records.write, folder)
+
+    def write_parts(self, df: DataFrame, folder: str) -> None:
+        """Replace the partitions that ``df`` has rows for, and keep the others."""
+        self._save(part_replacing_writer(self._arranged(df)), folder)
+
+    def is_complete(self, spark: SparkSession, folder: str) -> bool:
+        return Location(spark, f"{self.path(folder)}/_SUCCESS").exists()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         rows = self._load(spark, self.path(folder)).select(StructType.fromDDL(self.schema).names)
@@ -77,6 +95,15 @@ class StoredTable(ABC):
         self.write(df, folder)
         return self.read(df.sparkSession, folder)
 
+    def _arranged(self, df: DataFrame) -> DataFrame:
+        rows = df.to(StructType.fromDDL(self.schema))
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return self._records(rows)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.partitionBy(*self.partition_by).save(self.path(folder), self.file_format)
+
     @abstractmethod
     def _records(self, rows: DataFrame) -> DataFrame: ...
 

@@ -23,14 +23,16 @@ class CollocationService(Service):
         folder: str,
         stop_words: DataFrame,
         thresholds: Thresholds,
+        escaped: bool = False,
     ):
         super().__init__(spark, folder)
         self.store = CollocationStore(spark, folder, thresholds, remember=1)
         self._inbox = inbox
+        self._escaped = escaped
         self._stop_words = stop_words
 
     def stream(self) -> DataFrame:
-        return stream_deliveries(self.spark, self._inbox)
+        return stream_deliveries(self.spark, self._inbox, self._escaped)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store.refresh(count_lines(batch, self._stop_words), change_name(batch_id))
