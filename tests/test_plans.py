@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest import mock
 
 from pyspark.sql import functions as F
 
+from textlens.operators import annotation
+from textlens.operators.annotation import analyze_reviews
 from textlens.queries import analysis, collocations, counts, intake, sarcasm, scores
 from textlens.queries.shared import Inputs
 
@@ -17,12 +20,28 @@ def shuffles_after_the_scan(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE_REQUIREMENTS", plan)
 
 
-def test_review_analysis_reads_and_tokenizes_once_in_the_jvm(spark, sample_dir, capsys):
-    plan = plan_of(analysis.analyze_reviews(spark, sample_dir), capsys)
-    assert len(re.findall(r"FileScan parquet \[task_id", plan)) == 1
+def test_review_analysis_reads_and_tokenizes_once_without_a_shuffle(spark, sample_dir, capsys):
+    inputs = Inputs(spark, sample_dir)
+    analysed = analyze_reviews(inputs.table("review_tasks"), inputs.lexicon(), inputs.gazetteer())
+    plan = plan_of(analysed.drop("sent_at"), capsys)
+    assert len(re.findall(r"FileScan parquet", plan)) == 1
     assert plan.count("regexp_extract_all(review_text") == 1
-    assert len(shuffles_after_the_scan(plan)) <= 1
-    assert "Python" not in plan and "sent_at" not in plan
+    assert not re.search(r"Python|Exchange|SortAggregate|sent_at", plan)
+
+
+def test_a_small_input_is_only_spread_over_the_cores_first(spark, sample_dir, capsys):
+    plan = plan_of(analysis.analyze_reviews(spark, sample_dir), capsys)
+    assert plan.count("Exchange") == plan.count("regexp_extract_all(review_text") == 1
+
+
+def test_only_likely_tokens_meet_a_large_word_list(spark, sample_dir, large_data_plans, capsys):
+    inputs = Inputs(spark, sample_dir)
+    with mock.patch.object(annotation, "skew_join", wraps=annotation.skew_join) as join:
+        analysed = analyze_reviews(inputs.table("review_tasks"), inputs.lexicon(), inputs.gazetteer())
+    assert not re.search(r"regexp_extract_all|SortAggregate", plan_of(analysed, capsys))
+    assert join.call_count == 2
+    for tokens, words, _ in (call.args for call in join.call_args_list):
+        assert tokens.count() < 2 * tokens.join(words, "word").count()
 
 
 def test_each_line_of_json_is_parsed_once(spark, sample_dir, capsys):

@@ -1,13 +1,15 @@
-"""Sentiment from a weighted word list and entities from a gazetteer, by joining tokens to both.
+"""Sentiment from a weighted word list and entities from a gazetteer.
 
-Reviews need ``review_text`` and the columns of ``key``, which must tell them apart. A review's
-tokens stay side by side in one task, so they fold back into a single row before the only shuffle.
-The lexicon (``word, weight``) and the gazetteer (``word, entity_type``) list each word once.
+Reviews need ``review_text`` and the columns of ``key``, which must tell them apart. The lexicon
+(``word, weight``) and the gazetteer (``word, entity_type``) list each word once. A list of modest
+size is looked up within the review's row, and nothing is shuffled. For a larger one the reviews
+are stored with just those tokens that may be listed, and only these are joined to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.entities import ENTITY_TYPES, entity_list
@@ -18,9 +20,11 @@ from textlens.functions.sentiment import (
     sentiment_color,
     sentiment_label,
 )
-from textlens.functions.text import first_sentence, tokens
+from textlens.functions.text import first_sentence, lower_tokens, tokens
 from textlens.operators.joins import skew_join
 from textlens.operators.text import readable, sentence_windows
+from textlens.operators.word_lists import in_row_filter, in_row_lookup
+from textlens.scratch import materialize
 
 TASK = ("task_id",)
 
@@ -36,25 +40,28 @@ def annotate(
     A lexicon gives ``score`` and ``sentiment``, from the first sentence alone. A gazetteer gives
     ``entities``, from the whole text, in order and with repeats. Other columns pass through.
     """
-    carried = reviews.drop("review_text").columns
-    rows = _token_rows(reviews, key, carried, whole_text=gazetteer is not None)
-    relevant, results = F.col("review").isNotNull(), {}
+    text, searches, results = F.col("review_text"), {}, {}
     if lexicon is not None:
-        rows = _weigh(rows, lexicon, "left")
-        relevant |= F.col("weight").isNotNull()
-        score = F.coalesce(F.sum("weight"), F.lit(0))
-        results |= {"score": score, "sentiment": sentiment_label(score)}
+        weights = lexicon.select("word", F.col("weight").alias("value"))
+        searches["_opinions"] = _Search(weights, lower_tokens(first_sentence(text)))
+        score = F.aggregate("_opinions", F.lit(0).cast("bigint"), _add_opinion)
+        results |= {"score": score, "sentiment": sentiment_label(F.col("score"))}
     if gazetteer is not None:
-        rows = tag_entities(rows, gazetteer, "left")
-        tagged = F.col("entity_type").isNotNull()
-        relevant |= tagged
-        found = F.collect_list(F.when(tagged, F.struct("pos", "word", "entity_type")))
-        results["entities"] = F.sort_array(found)
-
-    aggregates = {"review": F.first("review", ignorenulls=True), **results}
-    folded = rows.where(relevant).groupBy(*key).agg(*(c.alias(n) for n, c in aggregates.items()))
-    own = [name if name in key else F.col("review")[name].alias(name) for name in carried]
-    return folded.select(*own, *results)
+        types = F.lit(list(ENTITY_TYPES))
+        names = gazetteer.select("word", F.array_position(types, F.col("entity_type")).alias("value"))
+        searches["_names"] = _Search(names.where(F.col("value") > 0), tokens(text))
+        results["entities"] = F.transform(
+            "_names",
+            lambda hit: F.struct(
+                hit["pos"].alias("pos"),
+                hit["word"].alias("word"),
+                F.element_at(types, hit["value"].cast("int")).alias("entity_type"),
+            ),
+        )
+    annotated = _with_hits(readable(reviews), searches, key)
+    for name, result in results.items():
+        annotated = annotated.withColumn(name, result)
+    return annotated.select(*reviews.drop("review_text").columns, *results)
 
 
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str] = TASK) -> DataFrame:
@@ -97,49 +104,73 @@ def tag_entities(words: DataFrame, gazetteer: DataFrame, how: str = "inner") ->
 
 def entity_tokens(reviews: DataFrame, gazetteer: DataFrame, key: Sequence[str] = TASK) -> DataFrame:
     """One row of ``entity_pos, word, entity_type`` per entity in a review's text."""
-    words = reviews.select(*key, F.posexplode(tokens(F.col("review_text"))).alias("pos", "word"))
-    position = F.row_number().over(Window.partitionBy(*key).orderBy("pos")) - 1
-    tagged = tag_entities(words, gazetteer)
-    return tagged.select(*key, position.alias("entity_pos"), "word", "entity_type")
+    found = extract_entities(reviews.select(*key, "review_text"), gazetteer, key)
+    # The outer form keeps the optimizer from finding the entities twice, once for a filter.
+    entities = found.select(*key, F.posexplode_outer("entities").alias("entity_pos", "entity"))
+    named = entities.where(F.col("entity_pos").isNotNull())
+    return named.select(*key, "entity_pos", "entity.word", "entity.entity_type")
 
 
 def opinion_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per listed word in any sentence, with ``sent_pos`` and its signed ``weight``."""
     terms = sentence_windows(reviews).withColumnsRenamed({"w2": "term", "w1": "previous"})
-    return _weigh(terms.drop("w0"), lexicon, "inner")
-
-
-def _token_rows(
-    reviews: DataFrame, key: Sequence[str], carried: Sequence[str], whole_text: bool
-) -> DataFrame:
-    """One row per ``word``; in the first sentence also its ``term`` and the ``previous`` term.
-
-    The ``review`` itself rides on its first row only, which exists even if there is no token.
-    """
-    text, position = F.col("review_text"), F.col("pos")
-    opening = tokens(first_sentence(text))
-    return (
-        readable(reviews)
-        .select(
-            *key,
-            F.struct(*carried).alias("review"),
-            opening.alias("opening"),
-            (tokens(text) if whole_text else opening).alias("words"),
-        )
-        .select("*", F.posexplode_outer("words").alias("pos", "word"))
-        .select(
-            *key,
-            F.when(F.coalesce(position, F.lit(0)) == 0, F.col("review")).alias("review"),
-            "pos",
-            "word",
-            F.lower(F.get("opening", position)).alias("term"),
-            F.lower(F.get("opening", position - 1)).alias("previous"),
-        )
-    )
-
-
-def _weigh(terms: DataFrame, lexicon: DataFrame, how: str) -> DataFrame:
-    """Join each ``term`` to its ``weight``, reversed if the ``previous`` word negates it."""
     weights = lexicon.select(F.col("word").alias("term"), F.col("weight").cast("bigint"))
-    sign = F.when(F.col("previous").isin(*NEGATIONS), -1).otherwise(1)
-    return skew_join(terms, weights, ["term"], how).withColumn("weight", sign * F.col("weight"))
+    listed = skew_join(terms.drop("w0"), weights, ["term"])
+    return listed.withColumn("weight", _sign(F.col("previous")) * F.col("weight"))
+
+
+def _sign(previous: Column) -> Column:
+    return F.when(previous.isin(*NEGATIONS), -1).otherwise(1)
+
+
+def _add_opinion(total: Column, hit: Column) -> Column:
+    return total + _sign(hit["previous"]) * hit["value"]
+
+
+class _Search(NamedTuple):
+    """A list of ``word`` and ``value``, and the tokens of a review to look for in it."""
+
+    words: DataFrame
+    tokens: Column
+
+    def hits(self, value_of: Callable[[Column], Column]) -> Column:
+        """``pos, word, previous, value`` for each token whose value is not null."""
+
+        def among(words: Column) -> Column:
+            places = F.transform(words, lambda word, at: F.when(value_of(word).isNotNull(), at))
+            return F.transform(
+                F.array_compact(places),
+                lambda at: F.struct(
+                    at.alias("pos"),
+                    words[at].alias("word"),
+                    F.get(words, at - 1).alias("previous"),
+                    value_of(words[at]).alias("value"),
+                ),
+            )
+
+        # As the argument of a lambda, the tokens are computed once and not for each use.
+        return F.transform(F.array(self.tokens), among)[0]
+
+    def candidates(self) -> Column:
+        may_be_listed = in_row_filter(self.words)
+        return self.hits(lambda token: F.when(may_be_listed(token), 0))
+
+
+def _with_hits(reviews: DataFrame, searches: dict[str, _Search], key: Sequence[str]) -> DataFrame:
+    """Replace the text by the hits of each search, in text order."""
+    lookups = {name: in_row_lookup(search.words) for name, search in searches.items()}
+    found = {
+        name: search.hits(lookups[name]) if lookups[name] else search.candidates()
+        for name, search in searches.items()
+    }
+    reviews = reviews.withColumns(found).drop("review_text")
+    if all(lookups.values()):
+        return reviews
+    reviews = stored = materialize(reviews)
+    for name in (name for name, lookup in lookups.items() if not lookup):
+        candidates = stored.select(*key, F.inline(name)).drop("value")
+        hits = F.sort_array(F.collect_list(F.struct("pos", "word", "previous", "value")))
+        listed = skew_join(candidates, searches[name].words.dropna(), ["word"])
+        joined = reviews.drop(name).join(listed.groupBy(*key).agg(hits.alias(name)), [*key], "left")
+        reviews = joined.withColumn(name, F.coalesce(name, F.array()))
+    return reviews
