@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, rows_of, settings
 from textlens.operators.joins import HotKeys, is_small, measured, rows_with_ids, skew_join
 from textlens.operators.ranking import number_rows, top_n
 from textlens.operators.selection import rank_scores
+from textlens.scratch import materialize, size_in_bytes
 from textlens.settings import BROADCAST_BYTES
 
 
@@ -43,6 +44,32 @@ def test_a_computed_table_is_small_only_once_it_is_measured(spark):
         assert not is_small(measured(numbers))
 
 
+def test_a_table_that_merely_compresses_well_is_not_broadcast(spark):
+    repetitive = materialize(spark.range(30_000_000).select(F.lit("same").alias("key")))
+    assert size_in_bytes(repetitive) < BROADCAST_BYTES.default
+    assert not is_small(repetitive)
+
+
+def test_a_wide_column_counts_with_its_true_width(spark):
+    narrow = {f"c{n}": F.lit(n) for n in range(30)}
+    wide = F.repeat(F.md5(F.col("id").cast("string")), 1000)
+    table = materialize(spark.range(1000).withColumns({**narrow, "wide": wide}))
+    assert is_small(table.select("id"))
+    for column in (F.col("wide"), F.array(F.struct("wide")), F.create_map("id", "wide")):
+        assert not is_small(table.select(column.alias("value")))
+
+
+def test_a_flood_of_equal_rows_is_split(spark, large_data_plans):
+    flood = spark.range(800, numPartitions=16).select(F.lit("hot").alias("key"))
+    hot = HotKeys.of(flood, ["key"])
+    assert max(rows_of(hot.scatter(flood).groupBy(hot.join_keys).count(), "count")) <= (150,)
+
+
+def test_every_heavy_key_is_salted_however_many_there_are(spark, large_data_plans):
+    keys = spark.range(12_000).withColumn("rows", F.lit(10))
+    assert HotKeys(keys, ["id"], "rows").replicate(keys).count() == 24_000
+
+
 def test_rows_with_ids(spark, frame):
     wanted = frame([(2,), (5,)], "id bigint")
     assert sorted(rows_of(rows_with_ids(spark.range(9), wanted, "id"))) == [(2,), (5,)]

@@ -42,12 +42,17 @@ def decade_totals(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
 
 
 def frequency_table(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
-    """The ``total`` of every pair, first word, second word and decade, from one pass."""
-    levels = [[*by, *PAIR], [*by, "w1"], [*by, "w2"], list(by)]
-    names = F.lit(["pair", "first", "second", "decade"])
-    return bigrams.groupingSets(levels, *by, *PAIR).agg(
-        F.get(names, F.grouping_id().cast("int")).alias("count_level"), F.sum("c12").alias("total")
+    """The ``total`` of every pair, first word, second word and decade.
+
+    The pairs are unique already, so only the three coarser levels are aggregated, in one pass.
+    """
+    levels = [[*by, "w1"], [*by, "w2"], list(by)]
+    names = F.lit(["first", "second", "decade"])
+    coarse = bigrams.groupingSets(levels, *by, *PAIR).agg(
+        F.element_at(names, F.grouping_id().cast("int")).alias("count_level"),
+        F.sum("c12").alias("total"),
     )
+    return coarse.union(bigrams.select(*by, *PAIR, F.lit("pair"), "c12"))
 
 
 def merge_spellings(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:

@@ -74,9 +74,9 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def renamed(table: DataFrame, **new_names: str) -> DataFrame:
-    """Rename columns of a table without forgetting its size."""
+    """Rename columns of a table that is about to be joined, so that it is counted only once."""
     result = table.withColumnsRenamed(new_names)
-    if table in _sizes:
+    if is_small(table) or table in _sizes:
         _sizes[result] = _sizes[table]
     return result
 
@@ -166,4 +166,4 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """A semi-join on an integer id, with the range of the wanted ids pushed down to the scan."""
     lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
     in_range = rows.where(F.col(column).between(lowest, highest))
-    return skew_join(in_range, wanted.select(column), [column], "semi")
+    return skew_join(in_range, wanted, [column], "semi")

@@ -8,6 +8,7 @@ from numbers import Real
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.association import round_score
 from textlens.operators.counting import DECADE, PAIR, bigram_counts
 from textlens.operators.joins import measured, skew_join
 from textlens.operators.ranking import top_n
@@ -73,8 +74,9 @@ def sort_collocations(collocations: DataFrame) -> DataFrame:
 
 
 def store_scores(scored: DataFrame) -> DataFrame:
-    """Store scored pairs for several passes, without the columns that only scoring needs."""
-    return materialize(scored.drop("c1", "c2", "n", "pmi"))
+    """Store scored pairs for several passes, without what only scoring needs or ``score`` implies."""
+    stored = materialize(scored.drop("c1", "c2", "n", "pmi", "npmi"))
+    return stored.withColumn("npmi", round_score(F.col("score")))
 
 
 def with_shares(scored: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:

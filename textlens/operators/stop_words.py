@@ -7,13 +7,13 @@ the pairs with the same value there. Words compare exactly, so ``The`` survives
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.joins import skew_join
+from textlens.operators.joins import renamed, skew_join
 
 
 def remove_stop_bigrams(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``w1`` or ``w2`` is on the list."""
     for position in ("w1", "w2"):
-        listed = stop_words.withColumnRenamed("word", position)
+        listed = renamed(stop_words, word=position)
         pairs = skew_join(pairs, listed, listed.columns, "anti")
     return pairs
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.association import round_score
-from textlens.operators.counting import count_lines
-from textlens.operators.scoring import attach_npmi_sums, npmi_sums, relative_npmi, score_pairs
+from textlens.operators.counting import DECADE, count_lines
+from textlens.operators.scoring import attach_npmi_sums, relative_npmi, score_pairs
 from textlens.operators.selection import (
     TOP_SCORES,
     Thresholds,
@@ -48,15 +48,16 @@ def run_collocation_job(
         save_scores(scored, output)
     chosen = select_collocations(with_shares(scored), thresholds, top_scores=top_scores)
     collocations = materialize(chosen.select(*REPORTED))
-    for language in inputs:
-        write_collocations(collocations, output, language)
+    write_collocations(collocations, output, inputs)
     return collocations
 
 
 def save_scores(scored: DataFrame, folder: str) -> None:
     """Save every pair's score and every decade's sum of them as text, at full precision."""
     SCORE_LINES.write(scored, folder, replace=True)
-    SUM_LINES.write(npmi_sums(scored), folder, replace=True)
+    saved = SCORE_LINES.read(scored.sparkSession, folder)
+    sums = saved.groupBy(*DECADE).agg(F.sum("score").alias("score_sum"))
+    SUM_LINES.write(sums, folder, replace=True)
 
 
 def select_from_saved_scores(

@@ -52,8 +52,10 @@ def collocations_staged_restart(
 ) -> DataFrame:
     """The same job in stored stages, stopped after scoring and resumed; returns the report."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stages")
-    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "text")
-    job = StagedCollocationJob(spark, files, output, PUBLISHED, inputs.stop_words())
+    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "escaped-text")
+    job = StagedCollocationJob(
+        spark, files, output, PUBLISHED, inputs.stop_words(), file_format="escaped-text"
+    )
     job.run(until="score")
     job.run()
     return job.report()
@@ -72,7 +74,7 @@ def collocations_from_saved_scores(
 ) -> DataFrame:
     """Save the archive's scores as text, and select from those files alone with new thresholds."""
     output = output or new_folder(spark, "saved-scores")
-    save_scores(store_scores(Inputs(spark, data_dir).archive_scores()), output)
+    save_scores(Inputs(spark, data_dir).archive_scores(), output)
     return select_from_saved_scores(spark, output, output, Thresholds(min_npmi=0.8, min_rel=0.005))
 
 
@@ -113,7 +115,7 @@ def stream_collocations(spark: SparkSession, data_dir: str, output: str | None =
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "collocation-service")
     feed = Feed.of_deliveries(inputs.table("ngram_lines"))
     service = partial(CollocationService, spark, feed.inbox, output, inputs.stop_words(), PUBLISHED)
-    return replay(service, feed).collocations()
+    return replay(partial(service, escaped=True), feed).collocations()
 
 
 CURRENT_COLLOCATIONS_SQL = f"""

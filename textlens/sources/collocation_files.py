@@ -1,6 +1,8 @@
 """What the collocation jobs store: their statistics and the final report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.filesystem import partition_folder
@@ -12,6 +14,7 @@ from textlens.operators.selection import sort_collocations
 from textlens.sources.stored import (
     ParquetTable,
     TextTable,
+    part_replacing_writer,
     read_partitioned_lines,
     replacing_writer,
 )
@@ -50,20 +53,26 @@ SUM_LINES = TextTable("sum_lines", f"{_DECADE}, score_sum double", ("corpus",))
 REPORT = "collocations"
 
 
-def write_collocations(collocations: DataFrame, folder: str, corpus: str | None = None) -> None:
+def write_collocations(
+    collocations: DataFrame, folder: str, corpora: Collection[str] | None = None
+) -> None:
     """Write ``decade npmi<TAB>w1 w2`` lines in report order, one folder per corpus.
 
     The order runs through a folder's files by name. All earlier reports are replaced, or only
-    that of ``corpus``, even by an empty one. Sorting reads the rows twice, so they are best stored.
+    those of ``corpora``, even by empty ones. Sorting reads the rows twice, so they are best stored.
     """
     line = F.concat_ws("\t", F.concat_ws(" ", "decade", "npmi"), F.concat_ws(" ", "w1", "w2"))
     lines = sort_collocations(collocations).select("corpus", line)
     reports = f"{folder}/{REPORT}"
-    if corpus is None:
+    if corpora is None:
         replacing_writer(lines).partitionBy("corpus").text(reports)
-    else:
-        own_lines = lines.where(F.col("corpus") == corpus).drop("corpus")
-        replacing_writer(own_lines).text(partition_folder(reports, "corpus", corpus))
+        return
+    written = Observation()
+    observed = lines.observe(written, F.collect_set("corpus").alias("corpora"))
+    part_replacing_writer(observed).partitionBy("corpus").text(reports)
+    for corpus in set(corpora) - set(written.get.get("corpora", ())):
+        nothing = lines.drop("corpus").limit(0)
+        replacing_writer(nothing).text(partition_folder(reports, "corpus", corpus))
 
 
 def read_collocations(spark: SparkSession, folder: str) -> DataFrame:
