@@ -1,5 +1,8 @@
+from collections import defaultdict
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,9 +13,10 @@ from tests.awkward import ARCHIVE_ONLY_WORDS, WORDS
 from tests.support import assert_same_rows, lines_of, rows_of, settings, write_lines
 from textlens.filesystem import partition_folder
 from textlens.scratch import materialize, scratch_scope, shared_folder
+from textlens.sources import versioned
 from textlens.sources.collocation_files import COUNT_LINES, SCORE_LINES
 from textlens.sources.tables import read_word_list
-from textlens.sources.versioned import VersionedTable
+from textlens.sources.versioned import TieredTable, VersionedTable
 
 TALLY = "k string, n bigint"
 
@@ -76,16 +80,19 @@ def test_word_lists_are_read_verbatim_and_checked(spark, tmp_path):
         read_word_list(spark, write_lines(tmp_path / "bad.tsv", ["a\t1", "a\t2"]), schema)
 
 
-def test_a_versioned_table_removes_only_its_own_superseded_folders(spark, frame, tmp_path):
+def test_a_versioned_table_removes_only_superseded_folders_of_its_run(spark, frame, tmp_path):
     def add(table, change):
         table.upsert(frame([("a", 1)], TALLY), change, ["k"], [F.sum("n").alias("n")])
 
-    earlier, later = (VersionedTable(spark, str(tmp_path), TALLY, ["k"]) for _ in range(2))
+    with mock.patch.object(versioned, "_own_folders", defaultdict(list)):
+        earlier = VersionedTable(spark, str(tmp_path), TALLY, ["k"])
+    restarted = partial(VersionedTable, spark, str(tmp_path), TALLY, ["k"])
+    later = restarted()
     assert earlier.is_new() and earlier.read().isEmpty()
     add(earlier, "one")
     [inherited] = tmp_path.glob("data-*")
     for change in ("two", "three"):
-        add(later, change)
+        add(restarted(), change)
     snapshot = later.read()
     add(later, "four")
 
@@ -93,3 +100,17 @@ def test_a_versioned_table_removes_only_its_own_superseded_folders(spark, frame,
     assert rows_of(snapshot) == [("a", 3)]
     assert len(list(tmp_path.glob("data-*"))) == 3
     assert set(later.obsolete_folders()) == {str(inherited), str(folder_of(snapshot).parent)}
+
+
+def test_small_additions_never_rewrite_a_large_tiered_table(spark, frame, tmp_path):
+    restarted = partial(TieredTable, spark, str(tmp_path), TALLY)
+    restarted().add(frame([("old", n) for n in range(1000)], TALLY), "history")
+    history = set(restarted().read().inputFiles())
+    for number in range(20):
+        for _ in range(2):
+            restarted().add(frame([("new", number)], TALLY), f"batch {number}")
+        files = set(restarted().read().inputFiles())
+        assert history < files and len(files - history) <= 4
+    assert restarted().read().count() == 1020
+    assert len(list(tmp_path.glob("data-*"))) <= 6
+    assert max(path.stat().st_size for path in tmp_path.glob("_versions/*.json")) < 500

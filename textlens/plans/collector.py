@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.filesystem import Location
@@ -12,7 +12,7 @@ from textlens.operators.progress import lost_tasks
 from textlens.scratch import materialize, scratch_scope
 from textlens.sources.stored import ParquetTable
 from textlens.sources.tables import SCHEMAS
-from textlens.sources.versioned import VersionedTable
+from textlens.sources.versioned import TieredTable
 
 _POSITION = "file_id bigint, line_id bigint, review_pos int"
 
@@ -56,22 +56,20 @@ class VerdictStore:
         "is_sarcastic boolean, sent_at timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        """``buckets`` must stay the same for the life of the table."""
-        bucket = F.pmod(F.hash("link"), F.lit(buckets))
-        self.table = VersionedTable(spark, f"{folder}/verdicts", self.SCHEMA, [bucket], remember=1)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = TieredTable(spark, f"{folder}/verdicts", self.SCHEMA, self._latest)
 
     def load(self, results: DataFrame) -> None:
         """Merge in answers, skipping those without a link. Loading any again changes nothing."""
         flag = is_sarcastic(F.col("rating"), F.col("sentiment"))
         answers = results.where(F.col("link") != "").withColumn("is_sarcastic", flag)
-        newest = answers.groupBy("link").agg(*self._latest())
-        self.table.upsert(newest, f"load {uuid4()}", ["link"], self._latest())
+        self._table.add(answers, f"load {uuid4()}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()
 
     @staticmethod
-    def _latest() -> list[Column]:
-        fields = ["sent_at", "result_id", "file_id", "rating", "sentiment", "is_sarcastic"]
-        return [F.max(F.struct(fields))[name].alias(name) for name in fields]
+    def _latest(answers: DataFrame) -> DataFrame:
+        fields = ["result_id", "file_id", "rating", "sentiment", "is_sarcastic"]
+        latest = answers.groupBy("link").agg(F.max(F.struct("sent_at", *fields)).alias("latest"))
+        return latest.select("link", *(f"latest.{name}" for name in (*fields, "sent_at")))

@@ -6,18 +6,31 @@ manifest that says which folder holds each part and which changes are in. Reader
 latest manifest, so they never see half a change. There must be one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.filesystem import Location, OwnFolder, partition_name
-from textlens.operators.joins import HotKeys
+from textlens.operators.joins import HotKeys, measured, size_of
 from textlens.operators.partitioning import writer_count
 from textlens.scratch import materialize, scratch_scope
 from textlens.sources.stored import empty_table
 
+# Files that were handed in at about the same time have close ids, and so share a part of a table.
+_FILES_PER_RANGE = 1_000_000
+_MAX_PARTS = 64
+
+# The data folders that this process wrote, by table, so that a restarted service retires them too.
+_own_folders: defaultdict[str, list[OwnFolder]] = defaultdict(list)
+
+
+def file_range() -> Column:
+    """The part, in a table that is split by files, to which a row belongs."""
+    return F.pmod(F.floor(F.col("file_id") / _FILES_PER_RANGE), F.lit(_MAX_PARTS))
+
 
 class VersionedTable:
     """``part_by`` splits the rows into a bounded number of parts, each rewritten as a unit.
@@ -40,7 +53,7 @@ class VersionedTable:
         self._remember = remember
         self._part = F.concat_ws("-", *part_by) if part_by else F.lit("all")
         self._version = 0
-        self._own_folders: list[OwnFolder] = []
+        self._own_folders = _own_folders[Location(spark, path).qualified()]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
@@ -53,6 +66,9 @@ class VersionedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def parts(self) -> set[str]:
+        return set(self._manifest()["parts"])
+
     def is_new(self) -> bool:
         return not self._manifest()["changes"]
 
@@ -136,4 +152,42 @@ class VersionedTable:
         for folder in self._own_folders:
             if folder.name not in keep:
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in keep]
+        self._own_folders[:] = [folder for folder in self._own_folders if folder.name in keep]
+
+
+class TieredTable:
+    """A table to which rows are only added, at a cost that follows their number and not its size.
+
+    New rows become a part of their own, unless there is one of about their size: then the two are
+    written as one. A row is thus rewritten only when the part around it doubles, and there are
+    never more parts than the number of rows has binary digits. ``combine`` may reduce the rows of
+    several parts, such as to the latest of each key; it is applied on merging and on reading.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table = VersionedTable(spark, path, f"{schema}, tier int", ["tier"], remember=1)
+        self._schema = StructType.fromDDL(schema)
+        self._combine = combine
+
+    @scratch_scope()
+    def add(self, rows: DataFrame, change: str) -> None:
+        """Add the rows, unless ``change`` is the name of the latest addition."""
+        if self._table.has_applied(change):
+            return
+        rows = measured(self._combine(rows.to(self._schema)))
+        total, others, absorbed = size_of(rows).rows, self._table.parts(), set()
+        while (part := partition_name("part", total.bit_length())) in others - absorbed:
+            absorbed.add(part)
+            total += self._table.read([part]).count()
+        if absorbed:
+            rows = self._combine(rows.unionByName(self._table.read(absorbed).drop("tier")))
+        self._table.replace(rows.withColumn("tier", F.lit(total.bit_length())), change, absorbed)
+
+    def read(self) -> DataFrame:
+        return self._combine(self._table.read().drop("tier"))
