@@ -23,11 +23,14 @@ def answer_entities(results: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def summarize_answers(results: DataFrame) -> DataFrame:
-    """One summary row per answer; a missing link reads as empty."""
-    answers = distinct_answers(results, "file_id", "link", "rating", "sentiment", "entity_tags")
+def summarize_answers(results: DataFrame, *others: str) -> DataFrame:
+    """One summary row per answer, with its number of ``names``; a missing link reads as empty."""
+    fields = ("file_id", "link", "rating", "sentiment", "entity_tags")
+    answers = distinct_answers(results, *fields, *others)
     entities = parse_entity_tags(F.col("entity_tags"))
     unpacked = {"link": or_empty(F.col("link")), "entities": entities}
     return with_summary(answers.withColumns(unpacked)).select(
-        "result_id", "file_id", "link", "color", "entity_list", "is_sarcastic", "sarcasm"
+        *("result_id", "file_id", "link", "color", "entity_list", "is_sarcastic", "sarcasm"),
+        F.size("entities").alias("names"),
+        *others,
     )

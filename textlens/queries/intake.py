@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.times import microseconds
 from textlens.operators import intake
 from textlens.plans.collector import REJECTED_REVIEWS, REVIEWS, run_intake
 from textlens.plans.reviews import run_review_job
@@ -13,6 +14,7 @@ from textlens.queries.shared import Inputs
 from textlens.scratch import new_folder, temporary_path
 from textlens.sources.report_files import read_review_summary
 from textlens.sources.review_files import write_review_files
+from textlens.streaming.chain import ReviewChain
 from textlens.streaming.replay import Feed, replay
 from textlens.streaming.reviews import IntakeService, ReportService
 
@@ -111,3 +113,54 @@ WITH queue AS (
 SELECT file_id, client_id, accepted, count(task_id) FILTER (accepted) AS dispatched
 FROM queue LEFT JOIN ({sql.VALID_REVIEWS}) USING (file_id) GROUP BY ALL
 """
+
+
+def stream_review_service(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replay the submissions through the whole chain of services; returns its ledger of files.
+
+    The chain is stopped once the first half is dispatched but not yet answered, and then restarted.
+    """
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "review-service")
+    submissions = inputs.table("submissions")
+    feed = Feed.of_messages(submissions, position=microseconds(F.col("sent_at")))
+    report_path = F.format_string("reports/%d.html", "file_id").alias("report_path")
+    chain = partial(
+        ReviewChain,
+        spark,
+        feed.inbox,
+        output,
+        annotator=inputs.annotator(),
+        report_paths=submissions.select("file_id", report_path).distinct(),
+        review_lines=inputs.texts("review_lines"),
+        review_tasks=inputs.table("review_tasks"),
+    )
+    feed.deliver_next()
+    chain().intake.drain()
+    feed.deliver_next()
+    restarted = chain()
+    restarted.drain()
+    return restarted.ledger()
+
+
+_ALL_TASKS = f"""
+SELECT 'line ' || task_id AS task_id, file_id, rating, review_text FROM ({sql.VALID_REVIEWS})
+UNION ALL SELECT 'task ' || task_id, file_id, rating, review_text FROM review_tasks
+"""
+SERVICE_LEDGER_SQL = f"""
+WITH counts AS (
+    SELECT f.file_id, client_id, accepted, count(t.task_id) AS expected,
+        count(a.task_id) AS summary_rows, count(*) FILTER (is_sarcastic) AS sarcastic,
+        coalesce(sum(mentions), 0)::BIGINT AS entity_mentions
+    FROM ({ACCEPTED_FILES_SQL}) AS f
+    LEFT JOIN ({_ALL_TASKS}) AS t ON accepted AND t.file_id = f.file_id
+    LEFT JOIN ({sql.analysed(_ALL_TASKS)}) AS a ON a.task_id = t.task_id
+    GROUP BY ALL
+)
+SELECT file_id, client_id,
+    if(accepted, if(summary_rows > 0, 'published', 'empty'), 'refused') AS status,
+    expected, expected - summary_rows AS set_aside, summary_rows, sarcastic, entity_mentions,
+    if(summary_rows > 0, 'reports/' || file_id || '.html', NULL) AS report_path
+FROM counts
+"""

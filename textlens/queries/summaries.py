@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.markup import review_html, summary_line
+from textlens.operators import pages
 from textlens.operators.answers import summarize_answers
 from textlens.operators.pages import SUMMARY_FIELDS
 from textlens.operators.progress import expected_counts
@@ -66,7 +67,9 @@ def html_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     """Read each file's stored summary back, and write it as HTML pages of 500 reviews."""
     output = output or new_folder(spark, "pages")
     result_summaries(spark, data_dir, output)
-    return write_html_reports(read_review_summary(spark, output, id_type="bigint"), output)
+    reports = materialize(pages.html_reports(read_review_summary(spark, output, id_type="bigint")))
+    write_html_reports(reports, output)
+    return reports
 
 
 HTML_REPORTS_SQL = f"""
@@ -96,7 +99,8 @@ def stream_publish_finished_files(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "publishing-service")
     feed = Feed.of_messages(inputs.table("review_results"))
     expected = expected_counts(inputs.table("review_tasks"))
-    return replay(partial(PublishingService, spark, feed.inbox, output, expected), feed).notices()
+    service = replay(partial(PublishingService, spark, feed.inbox, output, expected), feed)
+    return service.notices().select("file_id", "expected", "summary_rows", "sarcastic", "location")
 
 
 FINISHED_FILES_SQL = f"""

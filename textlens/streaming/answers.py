@@ -14,21 +14,27 @@ from textlens.functions.sentiment import is_negative, is_positive
 from textlens.functions.times import hour_start
 from textlens.operators.annotation import with_verdict
 from textlens.operators.answers import summarize_answers
-from textlens.operators.joins import rows_with_ids, skew_join
+from textlens.operators.joins import measured, rows_with_ids, skew_join
+from textlens.operators.pages import html_reports
 from textlens.operators.progress import CLOCK_TOLERANCE, DEADLINE, unanswered_in_time, with_progress
 from textlens.operators.sarcasm import sarcasm_counts, with_sarcasm_rate
 from textlens.scratch import materialize
-from textlens.sources.queues import BatchLog, stream_table
-from textlens.sources.report_files import summary_location, write_review_summary
-from textlens.sources.versioned import VersionedTable
-from textlens.streaming.service import Service, change_name, file_range
+from textlens.sources.queues import BatchLog, DailyLog, day_of, stream_rows, stream_table
+from textlens.sources.report_files import (
+    summary_location,
+    write_named_reports,
+    write_review_summary,
+)
+from textlens.sources.tables import SCHEMAS
+from textlens.sources.versioned import VersionedTable, file_range
+from textlens.streaming.service import Service, change_name
 
 
 class _CountingService(Service):
     """Adds up a stream of answers, in which each answer appears once, into a table of totals."""
 
     output_mode = "update"
-    columns: tuple[str, ...]
+    columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, folder)
@@ -39,32 +45,39 @@ class _CountingService(Service):
 
         Unlike ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
         """
+        is_new = F.min("seen_at") == F.max("seen_at")
         return (
             stream_table(self.spark, self._inbox, "review_results")
             .withColumn("seen_at", F.current_timestamp())
-            .groupBy("result_id", *self.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .groupBy("result_id", "file_id", *self.columns)
+            .agg(F.min("sent_at").alias("sent_at"), is_new.alias("is_new"))
             .where("is_new")
         )
 
 
 class ProgressService(_CountingService):
-    """Counts each file's answers against a table of ``file_id, expected``, read at first start."""
+    """Counts each file's answers against ``file_id, expected``.
 
-    columns = ("file_id",)
+    That is a table, which is read at the first start, or a stream of files as they are dispatched.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, expected: DataFrame):
         super().__init__(spark, inbox, folder)
         schema = "file_id bigint, expected bigint, processed bigint"
+        self._expected = expected
         self._progress = self.table("progress", schema, file_range())
-        if self._progress.is_new():
+        if not expected.isStreaming and self._progress.is_new():
             self._progress.replace(expected.withColumn("processed", F.lit(0)), "expected counts")
 
+    def stream(self) -> DataFrame:
+        return _with_announcements(super().stream(), self._expected)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("file_id").agg(
-            F.lit(0).alias("expected"), F.count("*").alias("processed")
+            *_each(F.max, "expected"), F.count("result_id").alias("processed")
         )
-        _add_totals(self._progress, counts, "file_id", batch_id)
+        merge = [*_each(F.max, "expected"), *_each(F.sum, "processed")]
+        _add_totals(self._progress, counts, "file_id", batch_id, merge)
 
     def progress(self) -> DataFrame:
         return with_progress(self._progress.read().where(F.col("expected") > 0))
@@ -73,7 +86,7 @@ class ProgressService(_CountingService):
 class HourlyService(_CountingService):
     """Keeps the volume, sentiment and sarcasm of the answers of each clock hour."""
 
-    columns = ("sent_at", "rating", "sentiment")
+    columns = ("rating", "sentiment")
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
@@ -93,7 +106,8 @@ class HourlyService(_CountingService):
                 *sarcasm_counts(),
             )
         )
-        _add_totals(self._hours, counts, "hour_start", batch_id)
+        merge = _each(F.sum, *counts.drop("hour_start").columns)
+        _add_totals(self._hours, counts, "hour_start", batch_id, merge)
 
     def hours(self) -> DataFrame:
         return with_sarcasm_rate(self._hours.read())
@@ -103,36 +117,53 @@ class PublishingService(Service):
     """Publishes a file's summary once it has its ``expected`` answers, and again for each further.
 
     A running tally that counts redeliveries too tells which files might be finished. Only their
-    answers are read back and counted exactly.
+    answers are read back and counted exactly. A task that a worker has ``set_aside`` counts towards
+    its file but is not part of the summary. ``expected`` is a table or a stream, as for progress.
+
+    The files in ``report_paths`` (``file_id, report_path``) also get an HTML report at that path
+    within ``folder``.
     """
 
     ROW_SCHEMA = (
         "result_id bigint, file_id bigint, link string, color string, entity_list string, "
-        "is_sarcastic boolean, sarcasm string"
+        "is_sarcastic boolean, sarcasm string, names int, set_aside boolean"
     )
     TALLY_SCHEMA = "file_id bigint, expected bigint, received bigint, first_batch bigint"
     NOTICE_SCHEMA = (
-        "file_id bigint, expected bigint, summary_rows bigint, sarcastic bigint, location string"
+        "file_id bigint, expected bigint, summary_rows bigint, sarcastic bigint, location string, "
+        "set_aside bigint, entity_mentions bigint, report_path string"
     )
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, expected: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        expected: DataFrame,
+        report_paths: DataFrame | None = None,
+    ):
         super().__init__(spark, folder)
         self._inbox = inbox
+        self._expected = expected
+        self._report_paths = report_paths
         self._rows = BatchLog(spark, f"{folder}/answers", self.ROW_SCHEMA)
         self._tally = self.table("tally", self.TALLY_SCHEMA, file_range())
         self._notices = self.table("notices", self.NOTICE_SCHEMA, file_range())
-        if self._tally.is_new():
+        if not expected.isStreaming and self._tally.is_new():
             self._tally.replace(expected, "expected counts")
 
     def stream(self) -> DataFrame:
-        return stream_table(self.spark, self._inbox, "review_results")
+        schema = f"{SCHEMAS['review_results']}, set_aside boolean"
+        handled = stream_rows(self.spark, self._inbox, schema).fillna(False, ["set_aside"])
+        return _with_announcements(handled, self._expected)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.write(summarize_answers(batch).sortWithinPartitions("file_id"), batch_id)
-        due = self._update_tally(batch_id)
+        arrived = summarize_answers(batch.where(F.col("result_id").isNotNull()), "set_aside")
+        self._rows.write(arrived.sortWithinPartitions("file_id"), batch_id)
+        due = self._update_tally(batch, batch_id)
         (since,) = due.agg(F.min("first_batch")).first()
         if since is not None:
-            recent = self._rows.read().where(F.col("batch") >= since).drop("batch")
+            recent = self._rows.read(range(since, batch_id + 1)).drop("batch")
             rows = materialize(rows_with_ids(recent, due, "file_id").distinct())
             self._publish(rows, due, batch_id)
 
@@ -140,32 +171,48 @@ class PublishingService(Service):
         """One completion notice per finished file."""
         return self._notices.read()
 
-    def _update_tally(self, batch_id: int) -> DataFrame:
+    def _update_tally(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Count in a batch, and return those of its files that may now be finished."""
-        arrived = (
-            self._rows.read()
-            .where(F.col("batch") == batch_id)
-            .groupBy("file_id")
-            .agg(F.count("*").alias("received"), F.min("batch").alias("first_batch"))
-            .withColumn("expected", F.lit(0))
+        received = F.count("result_id")
+        arrived = materialize(
+            batch.groupBy("file_id").agg(
+                *_each(F.max, "expected"),
+                received.alias("received"),
+                F.when(received > 0, F.lit(batch_id)).alias("first_batch"),
+            )
         )
-        merge = [*_each(F.sum, "expected", "received"), *_each(F.min, "first_batch")]
+        merge = [*_each(F.max, "expected"), *_each(F.sum, "received"), *_each(F.min, "first_batch")]
         touched = self._tally.upsert(arrived, change_name(batch_id), ["file_id"], merge)
         tally = self._tally.read(touched)
         full = tally.where(F.col("expected").between(1, F.col("received")))
-        return materialize(full.join(arrived, "file_id", "semi"))
+        return measured(full.join(arrived, "file_id", "semi"))
 
     def _publish(self, rows: DataFrame, due: DataFrame, batch_id: int) -> None:
-        finished = materialize(
+        has_rows = F.col("summary_rows") > 0
+        finished = (
             rows.groupBy("file_id")
-            .agg(*sarcasm_counts())
-            .withColumnRenamed("reviews", "summary_rows")
+            .agg(
+                F.count_if(~F.col("set_aside")).alias("summary_rows"),
+                F.count_if("is_sarcastic").alias("sarcastic"),
+                F.count_if("set_aside").alias("set_aside"),
+                F.sum("names").alias("entity_mentions"),
+            )
             .join(due.select("file_id", "expected"), "file_id")
-            .where(F.col("summary_rows") >= F.col("expected"))
-            .withColumn("location", summary_location(self.folder, F.col("file_id")))
+            .where(F.col("summary_rows") + F.col("set_aside") >= F.col("expected"))
+            .withColumn("location", F.when(has_rows, summary_location(self.folder, F.col("file_id"))))
         )
-        complete = skew_join(rows, finished.select("file_id"), ["file_id"], "semi")
+        report_path = F.lit(None).cast("string")
+        if self._report_paths is not None:
+            finished = finished.join(self._report_paths, "file_id", "left")
+            report_path = F.when(has_rows, F.col("report_path"))
+        finished = measured(finished.withColumn("report_path", report_path))
+
+        answers = rows.where(~F.col("set_aside"))
+        complete = skew_join(answers, finished, ["file_id"], "semi")
         write_review_summary(complete, self.folder, ["link", "result_id"])
+        if self._report_paths is not None:
+            paths = finished.select("file_id", "report_path").dropna()
+            write_named_reports(skew_join(html_reports(complete), paths, ["file_id"]), self.folder)
         # A file's counts only ever grow.
         merge = _each(F.max, *finished.drop("file_id").columns)
         self._notices.upsert(finished, change_name(batch_id), ["file_id"], merge)
@@ -180,7 +227,7 @@ class OverdueService(Service):
         super().__init__(spark, folder)
         self._task_inbox = task_inbox
         self._answer_inbox = answer_inbox
-        self._answers = BatchLog(spark, f"{folder}/answers", self.ANSWER_SCHEMA)
+        self._answers = DailyLog(spark, f"{folder}/answers", self.ANSWER_SCHEMA)
         schema = f"task_id bigint, {self.ANSWER_SCHEMA}"
         self._open = self.table("overdue", schema, F.dayofyear("sent_at"))
 
@@ -194,14 +241,14 @@ class OverdueService(Service):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sent_at = F.col("sent_at")
-        self._answers.write(batch.where(F.col("task_id").isNull()), batch_id)
+        new_answers = batch.where(F.col("task_id").isNull()).drop("task_id")
         new_tasks = batch.where(F.col("task_id").isNotNull())
+        self._answers.write(new_answers, batch_id)
 
         # Stored tasks can only be settled by new answers; new tasks also by stored ones near them.
-        span = new_tasks.agg(F.min(sent_at - CLOCK_TOLERANCE), F.max(sent_at + DEADLINE))
-        opens, closes = span.first()
-        near_new_tasks = sent_at.between(_moment(opens), _moment(closes))
-        answers = self._answers.read().where((F.col("batch") == batch_id) | near_new_tasks)
+        window_days = F.array(day_of(sent_at - CLOCK_TOLERANCE), day_of(sent_at + DEADLINE))
+        near_new_tasks = new_tasks.select(F.explode(window_days)).distinct().collect()
+        answers = self._answers.read(day for (day,) in near_new_tasks).unionByName(new_answers)
         reach = F.array(sent_at - DEADLINE, sent_at, sent_at + CLOCK_TOLERANCE)
         days = self._open.parts_of(batch.select(F.explode(reach).alias("sent_at")))
         waiting = self._open.read(days).unionByName(new_tasks)
@@ -213,10 +260,19 @@ class OverdueService(Service):
         return waiting if now is None else waiting.where(F.col("sent_at") + DEADLINE < _moment(now))
 
 
-def _add_totals(table: VersionedTable, counts: DataFrame, key: str, batch_id: int) -> None:
+def _with_announcements(answers: DataFrame, expected: DataFrame) -> DataFrame:
+    """Add the column ``expected``, and if those counts are a stream, their rows."""
+    answers = answers.withColumn("expected", F.lit(0).cast("bigint"))
+    if not expected.isStreaming:
+        return answers
+    return answers.unionByName(expected, allowMissingColumns=True)
+
+
+def _add_totals(
+    table: VersionedTable, counts: DataFrame, key: str, batch_id: int, merge: list[Column]
+) -> None:
     # The stream commits its state only if the batch is computed, even when it is a repeat.
-    counts = materialize(counts)
-    table.upsert(counts, change_name(batch_id), [key], _each(F.sum, *counts.drop(key).columns))
+    table.upsert(materialize(counts), change_name(batch_id), [key], merge)
 
 
 def _each(aggregate: Callable[[str], Column], *columns: str) -> list[Column]:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.filesystem import Location
@@ -26,10 +26,13 @@ class Feed:
         Location(spark, self.inbox).make_folder()
 
     @classmethod
-    def of_messages(cls, table: DataFrame, arrivals: int = 2) -> "Feed":
-        """The rows of a Parquet table in the order they are stored, which is how they came in."""
+    def of_messages(
+        cls, table: DataFrame, arrivals: int = 2, position: Column | None = None
+    ) -> "Feed":
+        """The rows of a Parquet table by an integer ``position``, or else as they are stored."""
         feed = cls(table.sparkSession)
-        rows = table.withColumn("position", F.col("_metadata.row_index"))
+        position = F.col("_metadata.row_index") if position is None else position
+        rows = table.withColumn("position", position)
         rows = cut_evenly(rows, "position", arrivals, "arrival").drop("position")
         rows.write.partitionBy("arrival").parquet(feed._waiting)
         return feed
@@ -44,7 +47,7 @@ class Feed:
 
     @classmethod
     def of_deliveries(cls, lines: DataFrame) -> "Feed":
-        """Text files of n-gram records, one delivery after another."""
+        """Escaped text files of n-gram records, one delivery after another."""
         feed = cls(lines.sparkSession)
         write_ngram_text(lines, feed._waiting, ["delivery_no", "corpus"])
         return feed

@@ -10,13 +10,16 @@ from textlens.functions.times import microseconds
 from textlens.models.annotator import Annotator
 from textlens.operators.intake import explode_reviews, validate_reviews
 from textlens.operators.joins import measured, rows_with_ids, skew_join
+from textlens.operators.progress import expected_counts
 from textlens.operators.text import unreadable
-from textlens.plans.collector import REVIEWS
+from textlens.plans.collector import EXPECTED, REJECTED_REVIEWS
 from textlens.plans.reviews import publish_reports, read_ledger
+from textlens.scratch import materialize
 from textlens.sources.queues import BatchLog, stream_table
-from textlens.sources.review_files import stream_review_files
+from textlens.sources.review_files import stream_review_files, whole_files
 from textlens.sources.tables import SCHEMAS
-from textlens.streaming.service import Service, change_name
+from textlens.sources.versioned import TieredTable
+from textlens.streaming.service import Service, batch_time, change_name
 
 
 class ReportService(Service):
@@ -31,7 +34,7 @@ class ReportService(Service):
         return stream_review_files(self.spark, self._inbox)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        publish_reports(batch, self.folder, self._annotator)
+        publish_reports(whole_files(batch), self.folder, self._annotator)
 
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.folder)
@@ -40,84 +43,118 @@ class ReportService(Service):
 class WorkerService(Service):
     """Answers every queued task with its sentiment and packed entity tags.
 
-    Its ``outbox`` can be the inbox of the services that track progress and publish summaries.
+    Its ``outbox`` of answers can be the inbox of the services that follow answers. Those that wait
+    for every task should watch ``handled`` instead, where a task without text counts as well.
     """
 
-    ANSWER_SCHEMA = (
-        "task_id bigint, file_id bigint, link string, rating int, sentiment string, "
-        "entity_tags string, result_id bigint"
-    )
+    ANSWER_SCHEMA = f"task_id bigint, {SCHEMAS['review_results']}"
+    SET_ASIDE_SCHEMA = f"{SCHEMAS['review_tasks']}, result_id bigint, set_aside boolean"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, annotator: Annotator):
         super().__init__(spark, folder)
         self._inbox = inbox
         self._annotator = annotator
-        self.outbox = f"{folder}/answers"
+        self.handled = f"{folder}/handled"
+        self.outbox = f"{self.handled}/answers"
         self._answers = BatchLog(spark, self.outbox, self.ANSWER_SCHEMA)
-        self._set_aside = BatchLog(spark, f"{folder}/unreadable", SCHEMAS["review_tasks"])
+        self._set_aside = BatchLog(spark, f"{self.handled}/unreadable", self.SET_ASIDE_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return stream_table(self.spark, self._inbox, "review_tasks")
+        """The tasks, each with the id and the time of its answer."""
+        tasks = stream_table(self.spark, self._inbox, "review_tasks")
+        return tasks.withColumns({"result_id": F.col("task_id"), "sent_at": batch_time()})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        answers = self._annotator(batch.drop("sent_at"))
-        packed = answers.withColumn("entity_tags", entity_tags(F.col("entities")))
-        self._answers.write(packed.withColumn("result_id", F.col("task_id")), batch_id)
-        self._set_aside.write(unreadable(batch), batch_id)
+        answers = self._annotator(batch).withColumn("entity_tags", entity_tags(F.col("entities")))
+        self._answers.write(answers, batch_id)
+        self._set_aside.write(unreadable(batch).withColumn("set_aside", F.lit(True)), batch_id)
 
     def answers(self) -> DataFrame:
-        return self._answers.read().drop("batch", "result_id")
+        return self._answers.read().drop("batch", "result_id", "sent_at")
 
     def set_aside(self) -> DataFrame:
         """The tasks that had no text to judge."""
-        return self._set_aside.read().drop("batch")
+        return self._set_aside.read().drop("batch", "result_id", "set_aside")
 
 
 class IntakeService(Service):
     """Turns submitted files into tasks, up to and including the first request to terminate.
 
-    The queue is ordered by ``sent_at`` and ``file_id``, not by arrival. A request that arrives
-    late therefore withdraws the tasks of files that were sent after it.
+    A file's content is its ``review_lines``, and any ``review_tasks`` that are single reviews
+    already. The tasks go to ``outbox``, for a worker to watch, and bad lines and reviews to a
+    quarantine.
+
+    The queue is ordered by ``sent_at`` and ``file_id``, not by arrival. A request that arrives late
+    therefore withdraws the files that were sent after it: their batches are dispatched anew without
+    them, and the remaining tasks come again under their old ids.
     """
 
     SUBMISSION_SCHEMA = (
-        "file_id bigint, client_id bigint, stop_after boolean, sent_at timestamp_ntz"
+        "file_id bigint, client_id bigint, stop_after boolean, sent_at timestamp_ntz, "
+        "taken_at timestamp_ntz, taken_in bigint"
     )
-
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, review_lines: DataFrame):
+    TASK_SCHEMA = f"{SCHEMAS['review_tasks']}, line_id bigint, review_pos int"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        review_lines: DataFrame,
+        review_tasks: DataFrame | None = None,
+    ):
         super().__init__(spark, folder)
         self._inbox = inbox
         self._lines = review_lines
-        self._submissions = BatchLog(spark, f"{folder}/submissions", self.SUBMISSION_SCHEMA)
-        self._tasks = self.table("tasks", f"{REVIEWS.schema}, batch bigint", "batch")
+        self._single_reviews = review_tasks
+        self.outbox = f"{folder}/tasks"
+        self._submissions = TieredTable(spark, f"{folder}/submissions", self.SUBMISSION_SCHEMA)
+        # Only a request that moves the end of the queue forward is entered here.
+        self._requests = BatchLog(spark, f"{folder}/terminate", self.SUBMISSION_SCHEMA)
+        self._tasks = BatchLog(spark, self.outbox, self.TASK_SCHEMA)
+        self.rejects = BatchLog(spark, f"{folder}/quarantine", REJECTED_REVIEWS.schema)
+        self.expected = BatchLog(spark, f"{folder}/expected", EXPECTED.schema)
 
     def stream(self) -> DataFrame:
-        return stream_table(self.spark, self._inbox, "submissions")
+        submissions = stream_table(self.spark, self._inbox, "submissions")
+        return submissions.withColumn("taken_at", batch_time())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._submissions.read().where(F.col("batch") < batch_id)
-        seen = rows_with_ids(earlier, batch, "file_id")
-        self._submissions.write(batch.distinct().join(seen, "file_id", "anti"), batch_id)
-        known = self._submissions.read()
-        old_end, end = _end_of_queue(earlier), _end_of_queue(known)
-
-        admitted = known.where((F.col("batch") == batch_id) & _is_accepted(end))
-        lines = rows_with_ids(self._lines, admitted, "file_id")
-        reviews, _ = validate_reviews(explode_reviews(lines))
-        tasks = reviews.drop("product").withColumn("batch", F.lit(batch_id))
-        revised = set()
-        if end != old_end:
-            withdrawn = measured(earlier.where(_is_accepted(old_end) & ~_is_accepted(end)))
-            revised = self._tasks.parts_of(withdrawn)
-            files = withdrawn.select("file_id")
-            remaining = skew_join(self._tasks.read(revised), files, ["file_id"], "anti")
-            tasks = tasks.unionByName(remaining)
-        self._tasks.replace(tasks, change_name(batch_id), revised)
+        earlier = self._submissions.read().where(F.col("taken_in") < batch_id)
+        arrived = measured(batch.distinct().withColumn("taken_in", F.lit(batch_id)))
+        new = measured(arrived.join(rows_with_ids(earlier, arrived, "file_id"), "file_id", "anti"))
+        end = old_end = _end_of_queue(self._requests.read().where(F.col("batch") < batch_id))
+        request = _end_of_queue(new)
+        if request and (old_end is None or request < old_end):
+            end = request
+            withdrawn = earlier.where(_is_accepted(old_end) & ~_is_accepted(end))
+            for (revised,) in withdrawn.select("taken_in").distinct().toLocalIterator():
+                files = earlier.where((F.col("taken_in") == revised) & _is_accepted(end))
+                self._dispatch(files, revised)
+            self._requests.write(new.where("stop_after"), batch_id)
+        self._dispatch(new.where(_is_accepted(end)), batch_id)
+        self._submissions.add(new, change_name(batch_id))
+
+    def _dispatch(self, files: DataFrame, batch_id: int) -> None:
+        files = measured(files.select("file_id", F.col("taken_at").alias("sent_at")))
+        lines = rows_with_ids(self._lines, files, "file_id")
+        reviews, rejects = validate_reviews(materialize(explode_reviews(lines).drop("product")))
+        tasks = reviews.withColumn("task_id", F.xxhash64("line_id", "review_pos"))
+        if self._single_reviews is not None:
+            single = rows_with_ids(self._single_reviews.drop("sent_at"), files, "file_id")
+            tasks = tasks.unionByName(single, allowMissingColumns=True)
+        self.rejects.write(rejects, batch_id)
+        self._tasks.write(skew_join(tasks, files, ["file_id"]), batch_id)
+        self.expected.write(expected_counts(self._tasks.read([batch_id])), batch_id)
+
+    def has_ended(self) -> bool:
+        """Whether a request to terminate has been taken."""
+        return _end_of_queue(self._requests.read()) is not None
 
     def serve(self, poll_seconds: float = 20) -> None:
         """Keep taking submissions; return once a request to terminate has been served."""
         self.drain()
-        while _end_of_queue(self._submissions.read()) is None:
+        while not self.has_ended():
             time.sleep(poll_seconds)
             self.drain()
 
@@ -126,11 +163,11 @@ class IntakeService(Service):
 
     def files(self) -> DataFrame:
         """Each submitted file, whether it was ``accepted``, and its ``dispatched`` tasks."""
-        known = self._submissions.read()
-        accepted = _is_accepted(_end_of_queue(known))
-        dispatched = self.tasks().groupBy("file_id").agg(F.count("*").alias("dispatched"))
+        accepted = _is_accepted(_end_of_queue(self._requests.read()))
+        dispatched = self.expected.read().select("file_id", F.col("expected").alias("dispatched"))
         return (
-            known.select("file_id", "client_id", accepted.alias("accepted"))
+            self._submissions.read()
+            .select("file_id", "client_id", accepted.alias("accepted"))
             .join(dispatched, "file_id", "left")
             .fillna(0, ["dispatched"])
         )

@@ -1,6 +1,7 @@
 """What the streaming services have in common."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from textlens.scratch import scratch_scope
 from textlens.sources.versioned import VersionedTable
 
-# Files that were handed in at about the same time have close ids, and so share a part of a table.
-_FILES_PER_RANGE = 1_000_000
-_MAX_PARTS = 64
-
 
 class Service(ABC):
     """A stream whose micro-batches update results stored under ``folder``.
@@ -56,11 +53,13 @@ class Service(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part_by, remember=1)
 
 
+def batch_time() -> Column:
+    """In a stream, the UTC time of the micro-batch, which is the same if the batch is repeated."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + (
+        F.unix_micros(F.current_timestamp()) * F.lit(timedelta(microseconds=1))
+    )
+
+
 def change_name(batch_id: int) -> str:
     """The name under which a table records that it has taken a batch."""
     return f"batch {batch_id}"
-
-
-def file_range() -> Column:
-    """The part of a table with one row per file to which a row belongs."""
-    return F.pmod(F.floor(F.col("file_id") / _FILES_PER_RANGE), F.lit(_MAX_PARTS))
