@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import counting, estimates, stop_words
 from textlens.operators.ngrams import rejected_ngrams, valid_ngrams
+from textlens.plans.corpus_import import CorpusImport
 from textlens.plans.incremental import CountStore
 from textlens.queries import sql
 from textlens.queries.shared import Inputs
@@ -16,7 +17,8 @@ from textlens.sources.collocation_files import (
     REJECTED_NGRAMS,
     TOTAL_LINES,
 )
-from textlens.sources.ngram_files import read_corpora, write_corpora
+from textlens.sources.ngram_files import read_corpora, write_corpora, write_deliveries
+from textlens.sources.stored import split_by
 
 
 def ngram_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,11 +42,36 @@ FROM ({sql.JUDGED_LINES}) WHERE reason IS NOT NULL
 """
 
 
+def compressed_corpus_import(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Ship the raw lines as compressed SequenceFiles and import them; returns the load report.
+
+    All deliveries are then offered a second time, which must load nothing.
+    """
+    shipped = write_deliveries(Inputs(spark, data_dir).table("ngram_lines"), temporary_path(spark))
+    corpus = CorpusImport(spark, output or new_folder(spark, "import"))
+    for _ in range(2):
+        corpus.load(shipped)
+    return corpus.report()
+
+
+LOAD_REPORT_SQL = f"""
+SELECT corpus, delivery_no, count(*) AS records, sum(strlen(raw_line))::BIGINT AS text_bytes,
+    count(w1) AS loaded, records - loaded AS rejected,
+    count(DISTINCT (w1, w2)) FILTER (w1 IS NOT NULL) AS pairs,
+    coalesce(sum(occurrences), 0)::DECIMAL(38, 0) AS occurrences,
+    min(pub_year) AS first_year, max(pub_year) AS last_year
+FROM ngram_lines LEFT JOIN ({sql.VALID_LINES}) USING (record_id, corpus, delivery_no)
+GROUP BY corpus, delivery_no
+"""
+
+
 def frequency_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From files of raw lines to stored totals of pairs, first words, second words and decades."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "frequencies")
-    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "text")
-    pairs = counting.count_lines(read_corpora(spark, files, "text"), inputs.stop_words())
+    files = write_corpora(inputs.table("ngram_lines"), temporary_path(spark), "escaped-text")
+    pairs = counting.count_lines(read_corpora(spark, files, "escaped-text"), inputs.stop_words())
     totals = FREQUENCIES.store(counting.frequency_table(pairs), output)
     TOTAL_LINES.write(totals.where(F.col("count_level") == "decade"), output)
     return totals
@@ -76,11 +103,11 @@ def bigram_counts_merge(spark: SparkSession, data_dir: str, output: str | None =
     inputs = Inputs(spark, data_dir)
     store = CountStore(spark, output or new_folder(spark, "merged-counts"))
     store.add(inputs.archive_counts(), "archive")
-    lines = inputs.table("ngram_lines")
-    deliveries = sorted(number for (number,) in lines.select("delivery_no").distinct().collect())
-    for number in deliveries + deliveries[-1:]:
-        delivery = lines.where(F.col("delivery_no") == number)
-        store.add_delivery(counting.count_lines(delivery, inputs.stop_words()), number)
+    deliveries = split_by(inputs.table("ngram_lines").drop("record_id"), "delivery_no")
+    numbers = sorted(deliveries, key=int)
+    for number in numbers + numbers[-1:]:
+        counts = counting.count_lines(deliveries[number], inputs.stop_words())
+        store.add_delivery(counts, int(number))
     return store.read()
 
 
