@@ -4,7 +4,9 @@ import json
 import random
 from itertools import product
 
-from tests.awkward import LINKS, START
+import pytest
+
+from tests.awkward import GAZETTEER, LEXICON, LINKS, START, write_table
 from tests.examples import CLEAN_FILE, DIRTY_FILE, product_line
 from tests.support import (
     assert_same_rows,
@@ -12,19 +14,23 @@ from tests.support import (
     data_files,
     lines_of,
     rows_of,
-    text_of,
     write_lines,
 )
 from textlens.filesystem import Location
 from textlens.operators.annotation import analyze_reviews, extract_entities
 from textlens.operators.intake import explode_reviews
+from textlens.operators.pages import html_reports
+from textlens.plans import backfill
 from textlens.plans import reviews as review_job
 from textlens.plans.collector import EXPECTED, VerdictStore, requeue_lost_tasks, run_intake
 from textlens.plans.reviews import read_ledger, run_review_job
+from textlens.queries import intake
+from textlens.scratch import materialize
 from textlens.sources.report_files import (
     read_quarantine,
     read_review_summary,
     write_html_reports,
+    write_named_reports,
     write_review_summary,
 )
 from textlens.sources.tables import SCHEMAS
@@ -127,8 +133,8 @@ def test_each_file_gets_its_summary_report_and_quarantine(spark, annotator, tmp_
         "https://example.com/2,darkgreen,[Acme],Sarcasm is detected",
         'https://example.com/3,red,"[Ann, Ann]",Sarcasm is not detected',
     ]
-    [page] = data_files(tmp_path / f"out/html/file_id={ledger['dirty'].file_id}")
-    assert page.suffix == ".htm"
+    [page] = (tmp_path / f"out/html/file_id={ledger['dirty'].file_id}").iterdir()
+    assert page.suffix == ".html"
     assert '<a href="https://example.com/4?a=1,2&amp;b=&lt;3&gt;">' in page.read_text()
     rejects = dict(rows_of(read_quarantine(spark, f"{tmp_path}/out"), "reason", "offending_text"))
     assert set(rejects) == {"missing_field", "blank_text", "missing_reviews", "malformed_json"}
@@ -154,7 +160,18 @@ def test_a_rerun_replaces_all_outputs_of_its_own_files_only(spark, annotator, tm
         assert (row.location is None) == (row.reviews == 0)
         assert summaries.get(row.file_id, 0) == row.reviews
         assert rejects.get(row.file_id, 0) == row.rejects
-        assert text_of(f"{output}/html/file_id={row.file_id}").count("<div") == row.reviews
+        pages = tmp_path.glob(f"out/html/file_id={row.file_id}/*")
+        assert sum(page.read_text().count("<div") for page in pages) == row.reviews
+        assert bool(list(tmp_path.glob(f"out/*/file_id={row.file_id}/*"))) == (row.reviews > 0)
+
+
+def test_a_leading_byte_order_mark_is_ordinary_text(spark, tmp_path):
+    marked_link, marked_line = product_line(("\ufeffb", 5, "Good.")), "\ufeff" + CLEAN_FILE[1]
+    write_table(tmp_path, "review_lines", [(1, 1, marked_link), (2, 2, marked_line)])
+    write_table(tmp_path, "sentiment_lexicon", LEXICON.items())
+    write_table(tmp_path, "gazetteer", GAZETTEER.items())
+    for query in (intake.review_intake, intake.review_reports):
+        assert rows_of(query(spark, str(tmp_path)), "file_id", "link") == [(1, "\ufeffb")]
 
 
 def test_a_file_enters_the_ledger_only_with_all_its_outputs(spark, annotator, tmp_path):
@@ -185,24 +202,44 @@ def test_a_long_summary_is_written_by_several_tasks_in_order(frame, tmp_path, la
 
 def test_each_page_is_one_document_and_a_rerun_leaves_no_stale_page(frame, tmp_path):
     def write(count):
-        rows = [("1", f'{n:02} "é", ', "red", "[]", "Sarcasm is detected") for n in range(count)]
-        pages = write_html_reports(frame(rows, SUMMARY), str(tmp_path), page_size=2)
+        rows = [("1", f'{n:02} "é", >\n#\r\n', "red", "[]", "Sarcasm is detected") for n in range(count)]
+        pages = materialize(html_reports(frame(rows, SUMMARY), page_size=2))
+        write_html_reports(pages, str(tmp_path))
         return rows_of(pages.orderBy("page_no"), "reviews", "html")
 
     for count in (41, 3):
         pages = write(count)
         assert [reviews for reviews, _ in pages] == [2] * (count // 2) + [1]
-        written = [path.read_text(encoding="utf-8") for path in data_files(tmp_path)]
-        assert written == [f"{html}\n" for _, html in pages]
-
-
-def test_line_breaks_in_links_do_not_shift_page_boundaries(frame, tmp_path):
-    rows = [("1", f'{n}>\n#\r\n"', "red", "[]", "Sarcasm is detected") for n in range(40)]
-    write_html_reports(frame(rows, SUMMARY), str(tmp_path), page_size=2)
-    pages = [path.read_text() for path in data_files(tmp_path)]
-    assert len(pages) == 20
-    assert all(page.startswith("<!DOCTYPE") and page.endswith("</html>\n") for page in pages)
-    assert "0&gt;&#10;#&#13;&#10;&quot;" in pages[0]
+        written = [path.read_bytes() for path in sorted(tmp_path.glob("html/file_id=1/*"))]
+        assert written == [html.encode() for _, html in pages]
+
+
+def test_a_named_report_is_its_first_page_and_stays_in_the_output_folder(frame, tmp_path):
+    schema = "report_path string, page_no int, html string"
+    write_named_reports(frame([("a/b.html", 1, "one"), ("a/b.html", 2, "two")], schema), str(tmp_path))
+    written = {path.name: path.read_text() for path in tmp_path.glob("a/*")}
+    assert written == {"b.html": "one", "b.page-000002.html": "two"}
+    with pytest.raises(Exception, match="no path within"):
+        write_named_reports(frame([("../c.html", 1, "")], schema), f"{tmp_path}/a")
+
+
+def test_a_backfill_republishes_changed_files_only_and_can_be_resumed(spark, frame, annotator, tmp_path):
+    rows = [(1, 1, "a", 5, "Dire, says Eve.", START), (2, 2, "b", 5, "Good.", START)]
+    tasks = frame(rows, SCHEMAS["review_tasks"])
+    lexicon = annotator.scorer.union(frame([("dire", -1)], SCHEMAS["sentiment_lexicon"]))
+    gazetteer = annotator.tagger.union(frame([("Eve", "PERSON")], SCHEMAS["gazetteer"]))
+    published = backfill.PublishedAnalysis(spark, str(tmp_path))
+    published.publish(tasks, annotator.scorer, annotator.tagger)
+    untouched = data_files(tmp_path / "summaries/file_id=2")
+
+    with crash_at(backfill, "write_review_summary"):
+        published.backfill(tasks, "grown", lexicon, gazetteer)
+    changes = published.backfill(tasks, "grown", lexicon, gazetteer)
+    assert rows_of(changes, "old_sentiment", "new_sentiment") == [("Neutral", "Negative")]
+    assert lines_of(tmp_path / "summaries/file_id=1") == ["a,red,[Eve],Sarcasm is detected"]
+    assert data_files(tmp_path / "summaries/file_id=2") == untouched
+    fresh = analyze_reviews(tasks, lexicon, gazetteer).select(published.read().columns)
+    assert_same_rows(rows_of(published.read()), rows_of(fresh))
 
 
 def test_intake_records_what_to_expect_from_each_file(spark, frame, tmp_path):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from textlens.functions.text import first_sentence
 from textlens.operators import annotation
 from textlens.operators.text import split_sentences, tokenize
-from textlens.queries import sql
+from textlens.plans.backfill import PublishedAnalysis, grown_lexicon
+from textlens.queries import entities, learning, sql
 from textlens.queries.shared import Inputs
 from textlens.scratch import new_folder
 from textlens.streaming.replay import Feed, replay
@@ -69,6 +70,40 @@ FROM ({sql.analysed()})
 """
 
 
+def review_reports_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Grow both word lists, bring the published analysis up to date, and list what changed."""
+    inputs = Inputs(spark, data_dir)
+    tasks = inputs.texts("review_tasks")
+    published = PublishedAnalysis(spark, output or new_folder(spark, "analysis"))
+    published.publish(tasks, inputs.lexicon(), inputs.gazetteer())
+    lexicon = grown_lexicon(inputs.lexicon(), learning.lexicon_from_labels(spark, data_dir))
+    new_names = entities.gazetteer_candidates(spark, data_dir).select("word", "entity_type")
+    changes = published.backfill(tasks, "grown", lexicon, inputs.gazetteer().union(new_names))
+    compared = ("sentiment", "entity_list", "is_sarcastic")
+    findings = (f"{age}_{name}" for name in compared for age in ("old", "new"))
+    return changes.select("task_id", "file_id", *findings)
+
+
+ANALYSIS_CHANGES_SQL = f"""
+WITH weights AS (
+    FROM sentiment_lexicon UNION ALL
+    SELECT word, sign(polarity) FROM ({learning.WORD_POLARITIES_SQL})
+    WHERE listed_weight IS NULL AND abs(polarity) >= 1.5
+),
+names AS (
+    FROM gazetteer UNION ALL SELECT word, entity_type FROM ({entities.GAZETTEER_CANDIDATES_SQL})
+)
+SELECT task_id, o.file_id, o.sentiment AS old_sentiment, n.sentiment AS new_sentiment,
+    o.entity_list AS old_entity_list, n.entity_list AS new_entity_list,
+    o.is_sarcastic AS old_is_sarcastic, n.is_sarcastic AS new_is_sarcastic
+FROM ({sql.analysed()}) AS o
+JOIN ({sql.analysed(lexicon="weights", gazetteer="names")}) AS n USING (task_id)
+WHERE o.sentiment <> n.sentiment OR o.entity_list <> n.entity_list
+"""
+
+
 def stream_review_worker(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

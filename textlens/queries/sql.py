@@ -133,7 +133,7 @@ def tokens(reviews: str = "FROM review_tasks") -> str:
     """
 
 
-def sentiments(reviews: str = "FROM review_tasks") -> str:
+def sentiments(reviews: str = "FROM review_tasks", lexicon: str = "sentiment_lexicon") -> str:
     """Readable reviews with their scores, ``sentiment`` and ``is_sarcastic``."""
     return f"""
     SELECT r.*, coalesce(opening, 0)::BIGINT AS score, coalesce(whole, 0)::BIGINT AS whole_score,
@@ -142,7 +142,7 @@ def sentiments(reviews: str = "FROM review_tasks") -> str:
         SELECT task_id, sum(signed) FILTER (sent_pos = 0) AS opening, sum(signed) AS whole
         FROM (
             SELECT *, if(previous IN ('not', 'no', 'never'), -weight, weight) AS signed
-            FROM ({tokens(reviews)}) JOIN sentiment_lexicon ON word = term
+            FROM ({tokens(reviews)}) JOIN {lexicon} ON word = term
         )
         GROUP BY task_id
     ) USING (task_id)
@@ -150,26 +150,30 @@ def sentiments(reviews: str = "FROM review_tasks") -> str:
     """
 
 
-def entities(reviews: str = "FROM review_tasks") -> str:
+def entities(reviews: str = "FROM review_tasks", gazetteer: str = "gazetteer") -> str:
     """One row per entity token of each review."""
     return f"""
     SELECT task_id,
         (row_number() OVER (PARTITION BY task_id ORDER BY sent_pos, tok_pos) - 1)::INT
             AS entity_pos,
         word, entity_type
-    FROM ({tokens(reviews)}) JOIN gazetteer ON word = token
+    FROM ({tokens(reviews)}) JOIN {gazetteer} ON word = token
     WHERE entity_type IN ('PERSON', 'ORGANIZATION', 'LOCATION')
     """
 
 
-def analysed(reviews: str = "FROM review_tasks") -> str:
+def analysed(
+    reviews: str = "FROM review_tasks",
+    lexicon: str = "sentiment_lexicon",
+    gazetteer: str = "gazetteer",
+) -> str:
     """``sentiments`` with the fields of a summary and the number of ``mentions``."""
     return f"""
     SELECT s.*, {COLOR} AS color, {VERDICT} AS sarcasm,
         '[' || coalesce(listed, '') || ']' AS entity_list, coalesce(mentions, 0) AS mentions
-    FROM ({sentiments(reviews)}) AS s LEFT JOIN (
+    FROM ({sentiments(reviews, lexicon)}) AS s LEFT JOIN (
         SELECT task_id, string_agg(word, ', ' ORDER BY entity_pos) AS listed, count(*) AS mentions
-        FROM ({entities(reviews)}) GROUP BY task_id
+        FROM ({entities(reviews, gazetteer)}) GROUP BY task_id
     ) USING (task_id)
     """
 
