@@ -70,6 +70,28 @@ FROM runs GROUP BY ALL
 """
 
 
+def collocation_usage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strong pair's yearly share of its corpus, as a smoothed series without gaps."""
+    return history.usage_curves(Inputs(spark, data_dir).archive_pairs())
+
+
+USAGE_CURVES_SQL = f"""
+WITH yearly AS (FROM ({sql.counted(sql.ARCHIVE_PAIRS, "corpus, pub_year")}) WHERE c12 > 0),
+totals AS (SELECT corpus, pub_year, sum(c12) AS total FROM yearly GROUP BY ALL),
+spans AS (
+    SELECT corpus, w1, w2, min(pub_year) AS first_year, max(pub_year) AS last_year
+    FROM yearly SEMI JOIN ({sql.STRONG_PAIRS}) USING (corpus, w1, w2) GROUP BY ALL
+)
+SELECT corpus, w1, w2, pub_year, coalesce(c12, 0) AS occurrences,
+    occurrences / total * 1e6 AS per_million,
+    avg(per_million) OVER (
+        PARTITION BY corpus, w1, w2 ORDER BY pub_year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING
+    ) AS smoothed
+FROM spans JOIN totals USING (corpus) LEFT JOIN yearly USING (corpus, w1, w2, pub_year)
+QUALIFY pub_year BETWEEN first_year AND last_year
+"""
+
+
 def decade_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many strong pairs any two decades share, which shows how fast usage turns over."""
     return history.decade_overlap(strong_pairs(Inputs(spark, data_dir).archive_scores()))
