@@ -13,7 +13,7 @@ from textlens.operators.entities import entity_cooccurrence
 from textlens.operators.families import word_families
 from textlens.operators.network import spread_polarity, undirected_links
 from textlens.operators.phrases import grow_phrases
-from textlens.operators.similarity import similar_words
+from textlens.operators.similarity import candidate_pairs, similar_words, unit_profiles
 from textlens.queries import entities, phrases, sql, words
 
 PAIRS = "corpus string, decade int, w1 string, w2 string, npmi double"
@@ -182,12 +182,34 @@ def test_cooccurrence_spans_the_tiles_of_long_reviews(frame):
 
 
 @pytest.mark.parametrize("min_cosine", [0.3, 0.8])
-def test_the_similarity_filter_misses_no_match(frame, large_data_plans, min_cosine):
+def test_similar_words_with_frequent_partners(frame, large_data_plans, min_cosine):
     dice = random.Random(5)
     profiles = {
         f"w{number:02}": {f"p{int(dice.paretovariate(0.5))}": dice.random() for _ in range(6)}
         for number in range(70)
     }
+    assert_finds_nearly_all_matches(frame, profiles, min_cosine)
+
+
+def test_similar_words_of_very_different_sizes(frame):
+    dice = random.Random(8)
+    sizes = [3, 5, 16, 50, 150, 600] * 30
+    profiles = {
+        f"w{number:03}": {f"p{p}": dice.uniform(0.1, 1) for p in dice.sample(range(2 * size), size)}
+        for number, size in enumerate(sizes)
+    }
+    assert_finds_nearly_all_matches(frame, profiles, 0.3)
+
+
+def test_few_of_the_words_that_share_a_partner_are_compared(frame):
+    dice = random.Random(9)
+    partners = [set(dice.sample(range(1000), 16)) for _ in range(2000)]
+    rows = [("eng", 1990, f"w{n}", f"p{p}", 0.5) for n, own in enumerate(partners) for p in own]
+    sharing = sum(not a.isdisjoint(b) for a, b in combinations(partners, 2))
+    assert candidate_pairs(unit_profiles(frame(rows, PAIRS), 3), 0.3).count() < sharing / 15
+
+
+def assert_finds_nearly_all_matches(frame, profiles, min_cosine):
     rows = [("eng", 1990, word, *entry) for word in profiles for entry in profiles[word].items()]
     expected = []
     for (one, a), (other, b) in combinations(profiles.items(), 2):
@@ -196,8 +218,19 @@ def test_the_similarity_filter_misses_no_match(frame, large_data_plans, min_cosi
         cosine = sum(a[partner] * b[partner] for partner in shared) / lengths
         if cosine >= min_cosine and min(len(a), len(b)) >= 3:
             expected.append(("eng", one, other, len(shared), cosine))
-    assert expected
-    assert_same_rows(rows_of(similar_words(frame(rows, PAIRS), min_cosine)), expected)
+    assert_nearly_all(rows_of(similar_words(frame(rows, PAIRS), min_cosine)), expected)
+
+
+def assert_nearly_all(found, matches):
+    """At least 95% of the matches, with their true values, and nothing else."""
+    keys = {row[:3] for row in found}
+    assert_same_rows(found, [row for row in matches if row[:3] in keys])
+    assert len(found) >= 0.95 * len(matches) > 0
+
+
+def test_similar_words_of_the_archive(spark, data_dir):
+    found = rows_of(words.approx_similar_words(spark, data_dir))
+    assert_nearly_all(found, sql_rows(data_dir, words.SIMILAR_WORDS_SQL))
 
 
 def test_the_similarity_filter_keeps_matches_exactly_on_the_threshold(frame):

@@ -1,52 +1,64 @@
 """Words that form collocations with the same partners.
 
-Comparing all words that share a partner is quadratic in the frequent partners. Prefix filtering
-(Bayardo, Ma and Srikant, 2007; with the norm bound of Anastasiu and Karypis, 2014) avoids that and
-misses nothing. Order partners from rare to frequent, and call a word's ``reach`` at a partner the
-length of its unit profile from there on. The cosine of two words is at most the product of their
-reaches at the rarest partner they share, so they need only meet where that product is high enough.
-A frequent partner thus brings together only words that consist mostly of such partners.
+Comparing all words that share a partner is quadratic, and most such words share nothing else. So
+words meet only on signatures, and each pair that meets is then compared exactly. Call the product
+of a partner's unit weights in two words its contribution; the cosine is the sum of these.
+
+- One partner is a signature of two words if it contributes nearly the whole threshold by itself.
+- Two partners are one with a chance in proportion to the product of their contributions. A match
+  has several such signatures in expectation, whatever the sizes of the two profiles.
+
+Partners are also ordered from rare to frequent, and a word's ``reach`` at a partner is the length
+of its unit profile from there on (Bayardo, Ma and Srikant, 2007). Words do not meet where the
+product of their reaches is far too low, so frequent partners bring few words together. All chances
+are hashes, so the result is the same in every run. No word or partner is left out of a comparison.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.joins import measured, skew_join
+from textlens.operators.joins import HotKeys, measured, skew_join
 from textlens.scratch import materialize
 from textlens.settings import ROWS_PER_KEY
 
 _WORD = ["corpus", "word"]
 _PARTNER = ["corpus", "partner"]
 
-# Partners of about the same frequency form a step, within which a hash orders them into tiers.
-_STEPS_PER_DOUBLING = 4
-_TIERS_PER_STEP = 16
+# A match right at the threshold has about this many signatures of two partners, and the entries
+# of a long profile are thinned out for signing such that it still has this many in common.
+_SIGNATURES_PER_MATCH, _ENTRIES_PER_MATCH = 5, 9
 
-# Reaches are joined in this many bands, so that most pairs whose product is too low never form.
-_REACH_BANDS = 6
+# The shares of the threshold that a lone partner must contribute, and two reaches must allow.
+_LONE_SHARE, _REACH_SHARE = 0.9, 2 / 3
 
-# Keeps floating-point error in the bound from losing a pair that lies exactly on the threshold.
-_SLACK = 1e-9
+# Postings are joined in bands, so that most pairs whose products are too low never form.
+_BANDS_PER_DOUBLING = 3
 
 
 def similar_words(scored: DataFrame, min_cosine: float = 0.3, min_partners: int = 3) -> DataFrame:
-    """All pairs of words whose profiles have at least ``min_cosine``, with their shared partners.
+    """Nearly all pairs of words whose profiles reach ``min_cosine``, and no others.
 
     A word's profile maps each word that follows it to their best positive score in any decade.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"min_cosine must be above 0 and at most 1, not {min_cosine}")
-    profiles = _unit_profiles(scored, min_partners)
-    candidates = materialize(_candidates(profiles, min_cosine * (1 - _SLACK)))
+    profiles = unit_profiles(scored, min_partners)
+    candidates = materialize(candidate_pairs(profiles, min_cosine))
 
-    # Each entry of the shorter profile is looked up in the longer, which is never gathered.
+    # Each entry of the shorter profile is looked up in the longer, which is never gathered. In both
+    # joins a word's load is the number of entries that its candidates bring.
     entries = profiles.select(*_WORD, "partner", "weight")
     others = entries.withColumnsRenamed({"word": "other", "weight": "other_weight"})
-    probes = skew_join(entries, candidates, _WORD)
+    shorter, longer = (
+        HotKeys(candidates.groupBy(*key).agg(F.sum("size").alias("load")), key, "load")
+        for key in (_WORD, ["corpus", "other"])
+    )
+    probes = shorter.scatter(candidates).join(shorter.replicate(entries), shorter.join_keys)
     return (
-        skew_join(probes, others, ["corpus", "other", "partner"])
+        longer.scatter(probes.select(*entries.columns, "other"))
+        .join(longer.replicate(others), ["partner", *longer.join_keys])
         .groupBy(
             "corpus",
             F.least("word", "other").alias("word_a"),
@@ -60,11 +72,10 @@ def similar_words(scored: DataFrame, min_cosine: float = 0.3, min_partners: int
     )
 
 
-def _unit_profiles(scored: DataFrame, min_partners: int) -> DataFrame:
-    """Profile entries at unit length, with the profile's ``size`` and the partner's ``tier``.
+def unit_profiles(scored: DataFrame, min_partners: int) -> DataFrame:
+    """Profile entries at unit length, with the profile's ``size`` and the partner's ``words``.
 
-    Tiers order the partners from rare to frequent in a bounded number of steps. A partner that
-    follows only one word counts towards its length, but can match nothing and is left out.
+    A partner that follows only one word counts towards its length, but can match nothing.
     """
     entries = materialize(
         scored.where(F.col("npmi") > 0)
@@ -76,51 +87,88 @@ def _unit_profiles(scored: DataFrame, min_partners: int) -> DataFrame:
         F.count("*").alias("size"),
         F.count("*").alias("count"),
     )
-    step = F.floor(_STEPS_PER_DOUBLING * F.log2("count"))
-    tier = step * _TIERS_PER_STEP + F.pmod(F.hash("partner"), F.lit(_TIERS_PER_STEP))
-    partners = entries.groupBy(*_PARTNER).count().where(F.col("count") > 1).withColumn("tier", tier)
+    partners = entries.groupBy(*_PARTNER).count().where(F.col("count") > 1)
+    partners = partners.withColumn("words", F.col("count"))
     for table, key in ((words.where(F.col("size") >= min_partners), _WORD), (partners, _PARTNER)):
         entries = skew_join(entries, measured(table), key, key_rows="count")
     unit_weight = F.col("weight") / F.col("length")
     return materialize(entries.withColumn("weight", unit_weight).drop("length"))
 
 
-def _candidates(profiles: DataFrame, bound: float) -> DataFrame:
-    """The pairs ``word, other`` that the reach bound cannot rule out; ``word`` is the shorter."""
-    from_most_frequent = Window.partitionBy(*_WORD).orderBy(F.desc("tier"))
-    reaches = (
-        profiles.groupBy(*_WORD, "tier")
-        .agg(F.sum(F.col("weight") ** 2).alias("mass"), F.count("*").alias("count"))
-        .withColumn("reach", F.sqrt(F.sum("mass").over(from_most_frequent)))
-        .where(F.col("reach") >= bound)
+def _draw(hashed: Column) -> Column:
+    """A number above 0 and up to 1."""
+    return (F.shiftrightunsigned(hashed, 11) + 1) / float(1 << 53)
+
+
+def _postings(profiles: DataFrame, min_cosine: float) -> DataFrame:
+    """Each word's signatures. Two words have one in common if its strengths multiply to 1 or more."""
+    partner_id, weight = F.xxhash64(*_PARTNER), F.col("weight")
+    # The squared weights add up to 1, so this keeps a bounded number of entries of any profile.
+    signs = weight**2 * _ENTRIES_PER_MATCH / min_cosine**2 >= _draw(partner_id)
+    entry = F.struct("words", partner_id.alias("id"), "weight")
+    listed = profiles.groupBy(*_WORD, "size").agg(
+        F.sum(weight**2).alias("mass"),
+        F.sort_array(F.collect_list(F.when(signs, entry))).alias("entries"),
     )
-    band = (_REACH_BANDS * F.log("reach") / math.log(bound)).cast("int")
-    postings = materialize(
-        skew_join(profiles, measured(reaches), [*_WORD, "tier"], key_rows="count").select(
-            *_PARTNER, band.alias("band"), "word", "size", "reach"
-        )
+    rarer = F.slice("entries", 1, F.col("at"))
+    remaining = F.aggregate(rarer, F.col("mass"), lambda mass, one: mass - one["weight"] ** 2)
+    itself_and_later = F.slice("entries", F.col("at") + 1, F.size("entries"))
+    pairs = (
+        listed.select("*", F.posexplode("entries").alias("at", "first"))
+        .withColumn("reach", F.sqrt(F.abs(remaining) / (_REACH_SHARE * min_cosine)))
+        .where(F.col("reach") ** 2 >= _REACH_SHARE * min_cosine)
+        .select(*_WORD, "size", "reach", "first", F.explode(itself_and_later).alias("second"))
+        .withColumn("signature", F.xxhash64("first.id", "second.id"))
     )
-
-    # A long list of one partner and band is cut into blocks, which meet their probes separately.
-    slot = [*_PARTNER, "band"]
+    is_lone = F.col("first.id") == F.col("second.id")
+    drawn = _draw(F.col("signature")) * min_cosine**2 / (2 * _SIGNATURES_PER_MATCH)
+    needed = F.when(is_lone, _LONE_SHARE * min_cosine).otherwise(drawn)
+    own = F.col("first.weight") * F.when(is_lone, 1).otherwise(F.col("second.weight"))
+    strength = (own / F.sqrt(needed)).alias("strength")
+    return pairs.where(own >= needed).select("signature", *_WORD, "size", "reach", strength)
+
+
+def candidate_pairs(profiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The pairs ``word, other`` that share a signature; ``word`` is the shorter, of ``size``."""
+    factors = ("strength", "reach")
+    band = F.hash(*(F.floor(_BANDS_PER_DOUBLING * F.log2(name)) for name in factors))
+    postings = materialize(_postings(profiles, min_cosine).withColumn("band", band))
+
+    # A long list of one signature and band is cut into blocks, which meet their probes separately.
+    slot = ["signature", "band"]
     block_size = math.isqrt(ROWS_PER_KEY.of(profiles.sparkSession))
-    blocks = F.ceil(F.col("count") / block_size).cast("int")
-    lists = measured(postings.groupBy(*slot).count().withColumn("blocks", blocks))
-    listed = skew_join(postings, lists, slot, key_rows="count").select(
+    lists = postings.groupBy(*slot).agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count("*") / block_size).cast("int").alias("blocks"),
+        *(F.max(name).alias(name) for name in factors),
+    )
+
+    def can_meet(other: Column) -> Column:
+        is_another_word = (other["band"] != F.col("band")) | (F.col("count") > 1)
+        return is_another_word & (F.least(*(other[name] * F.col(name) for name in factors)) >= 1)
+
+    meetings = measured(
+        lists.groupBy("signature")
+        .agg(F.collect_list(F.struct("band", "count", "blocks", *factors)).alias("lists"))
+        .select("*", F.inline("lists"))
+        .select(*slot, "count", "blocks", F.filter("lists", can_meet).alias("met"))
+        .where(F.size("met") > 0)
+    )
+    meeting = materialize(skew_join(postings, meetings, slot, key_rows="count"))
+    listed = meeting.select(
         *slot,
         F.pmod(F.hash("word"), "blocks").alias("block"),
         F.struct("size", "word").alias("longer"),
-        F.col("reach").alias("other_reach"),
+        F.struct(*factors).alias("its"),
     )
-    # Bands are rounded-down logarithms, so those of a match add up to less than their number.
-    compatible = F.sequence(F.lit(0), _REACH_BANDS - 1 - F.col("band"))
-    probes = skew_join(postings.withColumn("band", F.explode(compatible)), lists, slot).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    probes = meeting.withColumn("met", F.explode("met")).select(
+        *("signature", "met.band", *_WORD, "size", *factors),
+        F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)).alias("block"),
     )
     return (
         probes.join(listed.hint("merge"), [*slot, "block"])
         .where(F.struct("size", "word") < F.col("longer"))
-        .where(F.col("reach") * F.col("other_reach") >= bound)
-        .select(*_WORD, F.col("longer.word").alias("other"))
+        .where(F.least(*(F.col("its")[name] * F.col(name) for name in factors)) >= 1)
+        .select(*_WORD, "size", F.col("longer.word").alias("other"))
         .distinct()
     )
