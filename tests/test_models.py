@@ -6,11 +6,13 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, sql_rows
 from textlens.functions.entities import ENTITY_TYPES
 from textlens.functions.sentiment import LABELS
 from textlens.models.annotator import Annotator
+from textlens.models.classifier import TermClassifier
 from textlens.models.embeddings import learn_embeddings, meaning_shifts, related_words
 from textlens.models.sentiment import train_sentiment_model
 from textlens.queries import learning, sql, words
@@ -173,3 +175,36 @@ def test_every_associated_word_of_the_archive_gets_a_unit_vector(spark, sample_d
     embeddings = rows_of(words.word_embeddings(spark, sample_dir))
     assert sorted(row[:3] for row in embeddings) == sorted(sql_rows(sample_dir, associated))
     assert np.linalg.norm([row[4] for row in embeddings], axis=1) == pytest.approx(1, abs=1e-5)
+
+
+def test_embeddings_equal_the_exact_truncated_decomposition_from_any_start(frame):
+    dice = random.Random(4)
+    draws = ((dice.choice([1980, 1990]), *dice.choices(range(60), k=2)) for _ in range(900))
+    scores = {key: dice.uniform(0.1, 1) for key in draws}
+    profiles = {}
+    for (decade, first, second), score in scores.items():
+        profiles.setdefault((decade, f"w{first}"), np.zeros(120))[second] = score
+        profiles.setdefault((decade, f"w{second}"), np.zeros(120))[60 + first] = score
+    left, values, _ = np.linalg.svd(np.array(list(profiles.values())))
+    exact = left[:, :8] * values[:8]
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+
+    pairs = frame([("eng", d, f"w{a}", f"w{b}", s) for (d, a, b), s in scores.items()], PAIRS)
+    listed = []
+    for seed in (1, 2):
+        embeddings = materialize(learn_embeddings(pairs, dimensions=8, tolerance=1e-4, seed=seed))
+        vectors = {row[1:3]: row[4] for row in rows_of(embeddings)}
+        learned = np.array([vectors[key] for key in profiles])
+        assert np.abs(learned @ learned.T - exact @ exact.T).mean() < 0.01
+        listed.append(set(rows_of(meaning_shifts(embeddings), "word")))
+    assert len(listed[0] & listed[1]) >= 18
+
+
+def test_a_term_seen_once_among_very_many_still_moves_a_prediction(spark):
+    common = spark.range(600).selectExpr(
+        "transform(sequence(0, 999), n -> string(id % 300 * 1000 + n)) AS words", "id < 300 AS flag"
+    )
+    rare = spark.sql("VALUES (array('rare'), true), (array('scarce'), false)").toDF("words", "flag")
+    classifier = TermClassifier("SELECT *, words AS terms FROM __THIS__", (False, True), 0.1, 5)
+    model = classifier.fit(common.union(rare), F.col("flag"))
+    assert rows_of(classifier.predict(model, rare), "flag", "predicted") == [(True,) * 2, (False,) * 2]
