@@ -1,48 +1,23 @@
 """Running Python code in Spark tasks, on Arrow blocks of bounded size."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from textlens.filesystem import Location, OwnFolder
+from textlens.executors import supply_library
 from textlens.llm.arrays import offsets_of
 from textlens.llm.documents import unused_name
-from textlens.scratch import shared_folder
 
 # Working arrays take many times the room of their text, so a task sees about this much at a time.
 BLOCK_BYTES = 1 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks. One that came as a zip file is there already."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder = OwnFolder(spark, shared_folder(spark), "library")
-    target = Location(spark, f"{folder.path}/{folder.name}.zip")
-    target.create(content.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(target.qualified())
-    _supplied.add(spark.sparkContext)
-
 
 def blocks(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
     """Slice columns between rows, so that each slice has about ``BLOCK_BYTES`` of ``texts``."""

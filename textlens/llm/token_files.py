@@ -13,7 +13,6 @@ Spark and Arrow reach. Every attempt of a task writes under a new name, and only
 manifest lists belongs to the corpus; a lost executor leaves at worst an unlisted file.
 """
 
-import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -21,11 +20,11 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.executors import arrow_location
 from textlens.filesystem import Location
 from textlens.llm.arrays import offsets_of
 from textlens.llm.documents import text_bytes
@@ -42,13 +41,6 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _IDS_AT_ONCE = 1 << 18
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 class ShardWriter:
     """Appends documents to a shard. Only the two indexes are kept in memory."""
 
@@ -136,7 +128,7 @@ def write_token_files(
             return
         number = TaskContext.get().partitionId()
         name = f"{number:06d}-{uuid4().hex}.pfor"
-        files, file = _resolve(f"{shards}/{name}")
+        files, file = arrow_location(f"{shards}/{name}")
         with files.open_output_stream(file) as sink:
             writer = ShardWriter(sink, percentile)
             for texts, doc_ids in chain([first], blocks):
@@ -167,7 +159,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            files, file = _resolve(f"{shards}/{shard['file']}")
+            files, file = arrow_location(f"{shards}/{shard['file']}")
             with files.open_input_file(file) as source:
                 yield from _documents(ShardReader(source), shard["start"])
 
