@@ -104,7 +104,8 @@ class Fingerprinter:
 
         The probes depend only on the empty bin and are independent between bins. Where the first
         few fail, the filled bin of the lowest hash with the empty one is the first in a random
-        order of all bins, just as if the probing had gone on.
+        order of all bins, just as if the probing had gone on. A borrowed value is hashed with its
+        new bin; otherwise two values whose low bits agree by chance would do so in many bins.
         """
 
         def with_gap_before(one: Column, at: Column) -> Column:
@@ -118,8 +119,9 @@ class Fingerprinter:
                 least,
                 lambda one: F.xxhash64(own, self._bin(one)).bitwiseAND(-self.bins) + self._bin(one),
             )
-            donors = own, *probes, F.pmod(F.array_min(ranks), self.bins)
-            return F.coalesce(*(F.get(by_bin, donor.cast("int")) for donor in donors))
+            donors = *probes, F.pmod(F.array_min(ranks), self.bins)
+            borrowed = F.coalesce(*(F.get(by_bin, donor.cast("int")) for donor in donors))
+            return F.coalesce(F.get(by_bin, own), F.xxhash64(borrowed, own))
 
         return _let(
             F.flatten(F.transform(least, with_gap_before)),
