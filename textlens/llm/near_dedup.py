@@ -273,7 +273,8 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
 
     tile_key = "cluster", "low", "high"
     spread = tiles.repartition(SHUFFLE_PARTITIONS.of(tiles.sparkSession), *tile_key)
-    return spread.groupBy(*tile_key).applyInArrow(compare, _LINKS)
+    # Which links span a tile depends on the order of its rows, so they are stored, not recomputed.
+    return materialize(spread.groupBy(*tile_key).applyInArrow(compare, _LINKS))
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:

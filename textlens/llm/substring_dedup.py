@@ -133,8 +133,9 @@ def _passages_with_company(texts: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("tag", "start", "end")).alias("places"))
     )
     sources = texts.join(materialize(wanted).hint("shuffle_hash"), list(KEY))
+    # In a fixed order, so that a task that is run again lets the same passages stand for copies.
     return map_partitions(
-        sources.select("text", *KEY, "places"),
+        sources.select("text", *KEY, "places").sortWithinPartitions(*KEY),
         lambda batches: columns_of(_distinct_passages(batches), 5_000),
         _PASSAGES,
     )

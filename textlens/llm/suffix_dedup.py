@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.anchors import PASSAGES_PER_ANCHOR, Anchors, excerpts, window_starts
 from textlens.llm.arrays import flat_bytes
-from textlens.llm.documents import keyed_texts
+from textlens.llm.documents import KEY, keyed_texts
 from textlens.llm.spans import FOUND_SPANS, SPANS, with_spans_applied, without_spans
 from textlens.llm.string_runs import (
     Entry,
@@ -95,7 +95,9 @@ def remove_repeated_bytes(
     first, *later = (partial(_deal, tasks, ways**level) for level in reversed(range(levels)))
 
     sort = partial(_sort_runs, spark.sparkContext.broadcast(anchors), suffixes_per_task, first)
-    parcels = map_partitions(texts, lambda batches: columns_of(sort(batches), 16), _PARCELS)
+    # In a fixed order, so that a task that is run again sends exactly the same parcels.
+    ordered = texts.sortWithinPartitions(*KEY)
+    parcels = map_partitions(ordered, lambda batches: columns_of(sort(batches), 16), _PARCELS)
     for deal in later:
         arrived = parcels.repartitionById(tasks, "task")
         parcels = map_partitions(arrived, partial(_merge_and_deal, deal), _PARCELS)
