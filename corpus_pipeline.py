@@ -46,9 +46,9 @@ def _with_cuts(judged: DataFrame, was_cut: Column) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker of the training labels rejects; a tie with its bar stays."""
-    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    ranker = train_from_labels(docs.where(~is_held_out()), labels)
+    """Drop the documents that a ranker of the folder's labels rejects; a tie with its bar stays."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    ranker = train_from_labels(*(table.where(~is_held_out()) for table in tables))
     return score_quality(_wrapped(docs), ranker).where(F.col("predicted") == 1).select("row.*")
 
 
