@@ -28,7 +28,7 @@ _PARTNER = ["corpus", "partner"]
 
 # A match right at the threshold has about this many signatures of two partners, and the entries
 # of a long profile are thinned out for signing such that it still has this many in common.
-_SIGNATURES_PER_MATCH, _ENTRIES_PER_MATCH = 5, 9
+_SIGNATURES_PER_MATCH, _ENTRIES_PER_MATCH = 5, 36
 
 # The shares of the threshold that a lone partner must contribute, and two reaches must allow.
 _LONE_SHARE, _REACH_SHARE = 0.9, 2 / 3
