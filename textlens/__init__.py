@@ -1 +1 @@
-"""Collocation extraction and product-review analysis on Apache Spark."""
+"""Collocations, review analysis and training corpora on Apache Spark."""
