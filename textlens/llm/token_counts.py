@@ -5,6 +5,7 @@ string is run through the merges once, before the job. A pre-token among those t
 token counts 1 by a lookup; only the others are merged.
 """
 
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -40,8 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     proven = spark.sparkContext.broadcast(whole_tokens(load_tokenizer(definition.value)))
 
     def counts(texts: pa.Array) -> list[np.ndarray]:
-        per_chunk, offsets = _worker_memo(definition.value, proven.value).values(texts, pa.int64())
-        return [row_sums(per_chunk.to_numpy(), offsets)]
+        per_chunk, offsets = _worker_memo(definition.value, proven.value).values(texts)
+        return [row_sums(per_chunk.astype(np.int64), offsets)]
 
     return with_computed(docs, counts, "n_tokens long", text_bytes())
 
@@ -62,4 +63,4 @@ def _worker_memo(definition: str, proven: frozenset[str]) -> ChunkMemo:
         pieces = [(normalised, None)] if splitter is None else splitter.pre_tokenize_str(normalised)
         return sum([1 if piece in proven else len(merge(piece)) for piece, _ in pieces])
 
-    return ChunkMemo(tokenizer, lambda chunks: list(map(count, chunks)))
+    return ChunkMemo(tokenizer, lambda chunks: [struct.pack("I", count(one)) for one in chunks])

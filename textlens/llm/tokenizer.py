@@ -1,14 +1,14 @@
 """Applying a ``tokenizers`` file to blocks of texts, with each distinct chunk encoded once.
 
-A chunk runs up to the next space that follows a visible character. Word-based pre-tokenizers
-always split there, so the ids of a text are those of its chunks, one after another.
+A chunk ends where a space or line feed follows a visible character, or a full stop or comma follows
+an ASCII letter. Word-based pre-tokenizers always split there, so the ids of a text are those of its
+chunks, one after another.
 """
 
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import islice
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +17,26 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from textlens.llm.arrays import flat_bytes
+from textlens.llm.arrays import flat_bytes, mix, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker remembers: so many chunks, of so many bytes at most.
-_MEMO_ENTRIES, _MEMO_CHUNK_BYTES = 600_000, 32
+# What a worker remembers: a chunk in each of so many slots, and so many values for all of them.
+_SLOT_BITS, _MEMO_VALUES = 22, 1 << 24
+
+# A slot's key is its chunk, filled up with a byte that UTF-8 never uses. Longer ones are not kept.
+_KEY_BYTES = 24
+_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 
 # The characters beyond ASCII that a regular expression may take for white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029]
 _WIDE_SPACES += [0x202F, 0x205F, 0x3000]
 _SPACE_ENDINGS = [int.from_bytes(chr(point).encode()[-2:], "big") for point in _WIDE_SPACES]
 
-_PROBE = "It 's  one of the 12 345 , . Éa ́b ΟΔΟΣ Σ\t c \n\n d 漢 字 ".encode()
+_PROBE = "It 's  one of the 12 345 , . Éa \u0301b ΟΔΟΣ Σ\t c \n\n d 漢 字 a, b.c.\nd,\n\ne\n f ".encode()
+
+# A chunk that is put between others, so that one call of the tokenizer encodes many.
+_SEPARATOR = " \x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,10 +61,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets of the texts among them."""
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
-    endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(endings, _SPACE_ENDINGS)]] = True
+    is_cut[1:-1] = ((after == ord(".")) | (after == ord(","))) & ((before | 0x20) - ord("a") < 26)
+    spaces = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))) + 1
+    endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    is_cut[spaces] = ~np.isin(endings, _SPACE_ENDINGS)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -72,7 +81,9 @@ def splits_at_spaces(tokenizer: Tokenizer) -> bool:
         return tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(t.rstrip or " " in t.content for t in added):
+    pieces, _ = split_chunks(pa.array([token.content.encode() for token in added], pa.binary()))
+    is_cut = len(pieces) > len(added) or any(token.rstrip for token in added)
+    if tokenizer.pre_tokenizer is None or is_cut:
         return False
     chunks = split_chunks(pa.array([_PROBE]))[0].to_pylist()
     splits_words = len(tokenizer.pre_tokenizer.pre_tokenize_str("one of the")) >= 3
@@ -80,32 +91,65 @@ def splits_at_spaces(tokenizer: Tokenizer) -> bool:
 
 
 class ChunkMemo:
-    """Gives each chunk of a text a value, computing it only for chunks not seen before.
+    """Gives each chunk of a text some 32-bit values, computing them only if it is not remembered.
 
-    When the memory is full its newer half is forgotten: frequent chunks are met early. For a
-    tokenizer that does not split at spaces, each whole text is one chunk.
+    A chunk has one slot, which its hash chooses, and takes it over from any other. When the values
+    fill their space, all is forgotten, so the memory is bounded at about 200 MB. For a tokenizer
+    that does not split at spaces, each whole text is one chunk.
     """
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], list]):
-        self._splits = splits_at_spaces(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], list[bytes]]):
+        self.splits = splits_at_spaces(tokenizer)
         self._compute = compute
-        self._known: dict[bytes, object] = {}
-
-    def values(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The value of every chunk, and the offsets of the texts among them."""
-        chunks, offsets = split_chunks(texts) if self._splits else (texts, np.arange(len(texts) + 1))
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        new = [at for at, value in enumerate(values) if value is None]
-        if len(self._known) + len(new) > _MEMO_ENTRIES:
-            self._known = dict(islice(self._known.items(), _MEMO_ENTRIES // 2))
-        computed = self._compute([distinct[at].decode(errors="replace") for at in new])
-        for at, value in zip(new, computed, strict=True):
-            values[at] = value
-            if len(distinct[at]) <= _MEMO_CHUNK_BYTES:
-                self._known[distinct[at]] = value
-        return pa.array(values, kind).take(coded.indices), offsets
+        # A slot is a key and one more word, which holds where its values start and their number.
+        self._slots = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8 + 1), np.uint64)
+        self._values = np.empty(_MEMO_VALUES, np.uint32)
+        self._used = 1
+
+    def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The values of all chunks, one after another, and the offsets of the texts among them."""
+        chunks, rows = split_chunks(texts) if self.splits else (texts, np.arange(len(texts) + 1))
+        keys, fits = _keys(chunks)
+        slot = reduce(lambda hashed, word: mix(hashed + word), keys.T, 0) >> 64 - _SLOT_BITS
+        *known_keys, place = self._slots.take(slot.view(np.int64), axis=0).T
+        is_known = reduce(np.logical_and, map(np.equal, known_keys, keys.T), fits & (place > 0))
+        place = place.astype(np.int64)
+
+        missed = np.flatnonzero(~is_known)
+        new = chunks.take(missed).dictionary_encode()
+        distinct = new.dictionary.to_numpy(zero_copy_only=False)
+        computed = self._compute([chunk.decode(errors="replace") for chunk in distinct])
+        place[missed] = self._store(computed)[new.indices.to_numpy()]
+        kept = missed[fits[missed]]
+        self._slots[slot[kept]] = np.column_stack([keys[kept], place[kept].view(np.uint64)])
+
+        counts = place & 0xFFFFFFFF
+        values = self._values.take(ranges(place >> 32, counts))
+        if self._used > _MEMO_VALUES:
+            self._slots.fill(0)
+            self._values, self._used = np.empty(_MEMO_VALUES, np.uint32), 1
+        return values, offsets_of(counts)[rows]
+
+    def _store(self, computed: list[bytes]) -> np.ndarray:
+        """Append the values of some chunks, and return the word that says where each lies."""
+        data, offsets = flat_bytes(pa.array(computed, pa.large_binary()))
+        offsets = offsets // self._values.itemsize + self._used
+        if offsets[-1] > len(self._values):
+            self._values = np.resize(self._values, offsets[-1])
+        self._values[self._used : offsets[-1]] = data.view(np.uint32)
+        self._used = offsets[-1]
+        return offsets[:-1] << 32 | np.diff(offsets)
+
+
+def _keys(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each chunk as 64-bit words, and whether it tells the chunk from all others."""
+    data, offsets = flat_bytes(chunks)
+    padded = np.pad(data, (0, _KEY_BYTES))
+    from_each_byte = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=1)
+    words = from_each_byte[offsets[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+    lengths = np.diff(offsets)
+    fits = (lengths <= _KEY_BYTES) & (padded[offsets[1:] - 1] != 0xFF)
+    return words | _FILLERS.take(lengths, axis=0, mode="clip"), fits
 
 
 class Encoder:
@@ -114,23 +158,31 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._memo = ChunkMemo(self._tokenizer, self._encode_chunks)
+        self._separator_ids = self._encode(_SEPARATOR) if self._memo.splits else b""
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and the offsets of the texts."""
-        encoded, chunk_offsets = self._memo.values(texts, pa.large_binary())
-        data, byte_offsets = flat_bytes(encoded)
-        offsets = byte_offsets[chunk_offsets] // ID_TYPE.itemsize
-        ids = np.insert(data.view(np.uint32), offsets[1:], end_id)
+        ids, offsets = self._memo.values(texts)
+        ids = np.insert(ids, offsets[1:], end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
-    def _encode_chunks(self, chunks: list[str], at_once: int = 512) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(chunks), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(
-                chunks[start : start + at_once], add_special_tokens=False
-            )
-        ]
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_chunks(self, chunks: list[str], at_once: int = 128) -> list[bytes]:
+        """A call costs more than a word does, so chunks that could follow any word share calls."""
+        if not self._separator_ids:
+            return list(map(self._encode, chunks))
+        words = [c for c in chunks if c[0] in " \n" and c[-1] != " " and c[-1].isprintable()]
+        encoded: dict[str, bytes] = {}
+        for start in range(0, len(words), at_once):
+            some = words[start : start + at_once]
+            parts = self._encode(_SEPARATOR.join(some)).split(self._separator_ids)
+            # There are more parts only if a word's own ids look like those of the separator.
+            if len(parts) == len(some):
+                encoded.update(zip(some, parts))
+        return [encoded.get(chunk) or self._encode(chunk) for chunk in chunks]
 
 
 @lru_cache(maxsize=1)
