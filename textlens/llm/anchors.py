@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.arrays import gram_hashes, mix, ranges
+from textlens.llm.arrays import gram_hashes, mix, offsets_of, ranges
 from textlens.llm.tasks import blocks_of, map_partitions
 from textlens.operators.joins import measured, size_of
 
@@ -60,6 +60,12 @@ class Anchors:
         is_common[_slots(grams[counts > 1])] = True
         return cls(width, gram, is_common)
 
+    def common_windows(self, symbols: np.ndarray) -> np.ndarray:
+        """Where the windows start that have only common grams."""
+        rare = offsets_of(~self.is_common[_slots(gram_hashes(symbols, self.gram))])
+        n_grams = self.width - self.gram + 1
+        return np.flatnonzero(rare[n_grams:] == rare[:-n_grams])
+
     def passages(self, symbols: np.ndarray, starts_window: np.ndarray) -> Iterator[Passages]:
         """The passages that hold the windows whose first symbols are marked."""
         for first in range(0, len(symbols) - self.width + 1, _WINDOWS_AT_ONCE):
@@ -147,8 +153,9 @@ def excerpts(sample: DataFrame) -> list[bytes]:
     chosen = (
         sample.sample(share, seed=2)
         .withColumn("drawn", drawn)
-        .select(F.substring("text", start, F.lit(EXCERPT_BYTES)).alias("text"), F.rand(3).alias("r"))
-        .orderBy("r")
+        .select(F.substring("text", start, F.lit(EXCERPT_BYTES)).alias("text"))
+        .withColumn("lot", F.rand(3))
+        .orderBy("lot")
         .limit(EXCERPTS)
     )
     return chosen.toArrow()["text"].to_pylist()

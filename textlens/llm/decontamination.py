@@ -6,12 +6,12 @@ an item ends. No text is shuffled, unless the benchmark is too large for one aut
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from textlens.llm.arrays import merged_spans
 from textlens.llm.automaton import SuffixAutomaton
 from textlens.llm.documents import KEY, attach, keyed_texts, text_bytes, unused_name
-from textlens.llm.spans import SPANS, Span, span_lists, without_words
-from textlens.llm.tasks import columns_of, map_partitions, rows_of, with_computed
+from textlens.llm.spans import SPANS, Span, without_words
+from textlens.llm.tasks import columns_of, map_partitions, rows_of, values_of, with_computed
 from textlens.scratch import materialize
 
 # Words consist of ASCII letters and digits and of anything beyond ASCII.
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
-_NORMALISED = b"".join(
-    byte.lower() if _WORD.match(byte) else b" " for byte in (bytes([n]) for n in range(256))
-)
+_NORMALISED = bytes(n if n > 0x7F or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
+_IS_WORD_BYTE = np.frombuffer(_NORMALISED, np.uint8) != ord(" ")
 
 Item = tuple[str | None, list[bytes]]
 
@@ -158,26 +156,23 @@ def _stored_hits(docs: DataFrame, index: Broadcast[BenchmarkIndex]) -> DataFrame
                 yield *key, spans, sorted(items)
 
     schema = f"key_id long, key_text long, spans {SPANS}, items array<string>"
-    found = map_partitions(keyed_texts(docs), lambda batches: columns_of(hits(batches), 1000), schema)
+    found = map_partitions(keyed_texts(docs), lambda part: columns_of(hits(part), 1000), schema)
     return materialize(found)
 
 
 def _judge(
-    index: Broadcast[BenchmarkIndex],
-    max_coverage: Fraction,
-    texts: pa.Array,
-    earlier_spans: pa.Array | None = None,
-    earlier_items: pa.Array | None = None,
+    index: Broadcast[BenchmarkIndex], max_coverage: Fraction, *columns: pa.Array
 ) -> Iterable:
-    def judge(text: bytes, more_spans: Iterable[Span] = (), more_items: list | None = None) -> tuple:
+    """The findings for a block of texts, which the hits of earlier automata may accompany."""
+
+    def judge(text: bytes, more_spans: Iterable[Span] = (), more_items: Iterable = ()) -> tuple:
         words = normalised_words(text)
         spans, items = index.value.hits(words)
         runs = merged_spans([*spans, *more_spans])
         n_hit = sum(end - start for start, end in runs)
         contaminated = n_hit >= max(1, math.ceil(max_coverage * len(words)))
-        item_ids = sorted(items.union(more_items or ()))
-        return len(words), n_hit, runs, without_words(text, _WORD, runs), item_ids, contaminated
+        item_ids = sorted(items.union(more_items))
+        kept = without_words(text, _IS_WORD_BYTE, runs)
+        return len(words), n_hit, runs, kept, item_ids, contaminated
 
-    if earlier_spans is None:
-        return zip(*map(judge, texts.to_pylist()))
-    return zip(*map(judge, texts.to_pylist(), span_lists(earlier_spans), earlier_items.to_pylist()))
+    return zip(*map(judge, *map(values_of, columns)))

@@ -23,11 +23,8 @@ from textlens.scratch import materialize
 
 ID_BYTES = ID_TYPE.itemsize
 
-_SEQUENCES = (
-    "ids binary, "
-    "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>, "
-    "sequence_id long, is_leftover boolean"
-)
+_PIECE = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>"
+_SEQUENCES = f"ids binary, pieces array<{_PIECE}>, sequence_id long, is_leftover boolean"
 
 # A sequence id: its task's number, whether that task merged leftovers, and a serial number.
 _TASK_SHIFT, _MERGED = 33, 1 << 32
@@ -167,9 +164,10 @@ def pack_documents(
     return packed.where(~F.col("is_leftover")).union(merged).select("sequence_id", "ids", "pieces")
 
 
-def _pieces(ids: bytes, listed: list[dict]) -> Iterator[Piece]:
-    for doc_id, start, length, doc_tokens, offset in map(dict.values, listed):
-        yield Piece(doc_id, start, doc_tokens, ids[offset * ID_BYTES : (offset + length) * ID_BYTES])
+def _pieces(ids: bytes, listed: list[tuple]) -> Iterator[Piece]:
+    for doc_id, start, length, doc_tokens, offset in listed:
+        own_ids = ids[offset * ID_BYTES : (offset + length) * ID_BYTES]
+        yield Piece(doc_id, start, doc_tokens, own_ids)
 
 
 def _rows(windows: Iterable[tuple[Window, bool]], first_serial: int) -> Iterator:
@@ -182,4 +180,5 @@ def _rows(windows: Iterable[tuple[Window, bool]], first_serial: int) -> Iterator
             offset += piece.length
         return b"".join(piece.ids for piece in window.pieces), listed, sequence_id, is_leftover
 
-    return columns_of((row(number, *window) for number, window in enumerate(windows, first_id)), 256)
+    rows = (row(number, *window) for number, window in enumerate(windows, first_id))
+    return columns_of(rows, 256)

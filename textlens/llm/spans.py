@@ -1,15 +1,15 @@
 """Cutting spans of bytes or words out of texts. A span is half-open and counts from 0."""
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.arrays import merged_spans
 from textlens.llm.documents import KEY, attach, text_bytes, unused_name
-from textlens.llm.tasks import with_computed
+from textlens.llm.tasks import values_of, with_computed
 
 Span = tuple[int, int]
 
@@ -17,22 +17,18 @@ SPANS = "array<struct<start: int, end: int>>"
 FOUND_SPANS = "key_id long, key_text long, start int, end int"
 
 
-def span_lists(spans: pa.Array) -> list[list[Span]]:
-    """The spans of each row of a column of the type ``SPANS``; none for a null."""
-    return [[(span["start"], span["end"]) for span in row or ()] for row in spans.to_pylist()]
-
-
 def without_spans(text: bytes, runs: Sequence[Span]) -> bytes:
     """The bytes outside of ``runs``, which are in order and do not overlap."""
     cuts = [0, *(edge for run in runs for edge in run), len(text)]
     return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
 
-def without_words(text: bytes, word: re.Pattern[bytes], runs: Sequence[Span]) -> str:
+def without_words(text: bytes, is_word_byte: np.ndarray, runs: Sequence[Span]) -> str:
     """The text without runs of words, each of which takes the separators after it along."""
     if runs:
-        starts = [*(found.start() for found in word.finditer(text)), len(text)]
-        text = without_spans(text, [(starts[first], starts[end]) for first, end in runs])
+        in_word = np.r_[False, is_word_byte.take(np.frombuffer(text, np.uint8))]
+        starts = np.r_[np.flatnonzero(in_word[1:] > in_word[:-1]), len(text)]
+        text = without_spans(text, starts[np.array(runs)].tolist())
     return text.decode(errors="replace")
 
 
@@ -45,7 +41,7 @@ def with_spans_applied(
     per_document = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias(spans))
 
     def compute(texts: pa.Array, lists: pa.Array) -> Iterable:
-        return zip(*map(apply, texts.to_pylist(), map(merged_spans, span_lists(lists))))
+        return zip(*map(apply, texts.to_pylist(), map(merged_spans, values_of(lists))))
 
     attached = attach(docs, per_document)
     return with_computed(attached, compute, schema, text_bytes(), F.col(spans)).drop(spans)

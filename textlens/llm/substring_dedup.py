@@ -3,8 +3,9 @@
 The corpus is its own reference. Streaming every document through an automaton of every part of it
 would be quadratic, so the reference is sharded such that a window needs only two automata:
 
-1. The first shard, a bounded sample, is broadcast, and every document streams through it where it
-   lies. That settles whatever many documents share, before any shuffle could pile it up.
+1. The first shard, a bounded sample, is broadcast, and each document that has the grams for a match
+   streams through it where it lies. That settles whatever many documents share, before any shuffle
+   could pile it up.
 2. The other windows are sharded by their anchors (see ``anchors``). A passage whose anchor occurs
    nowhere else can match nothing and stays behind. Each further shard is built in the one task
    that holds all passages that can match it, and these are streamed through it there.
@@ -13,7 +14,6 @@ Hashes only choose the shard. Every match is one of the words themselves.
 """
 
 import math
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.anchors import PASSAGES_PER_ANCHOR, Anchors, excerpts, window_starts
-from textlens.llm.arrays import word_hashes
+from textlens.llm.arrays import merged_spans, word_hashes
 from textlens.llm.automaton import SuffixAutomaton
 from textlens.llm.documents import KEY, keyed_texts
 from textlens.llm.spans import FOUND_SPANS, SPANS, Span, with_spans_applied, without_words
@@ -32,8 +32,7 @@ from textlens.llm.tasks import blocks_of, columns_of, map_partitions, rows_of
 from textlens.operators.joins import measured, skew_join
 from textlens.scratch import materialize
 
-# The words that ``bytes.split`` gives.
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 # A passage's words, whether it stands for several equal ones, its anchor's hash and its place.
 # A copy that another passage stands for has neither words nor hash.
@@ -69,11 +68,11 @@ def remove_repeated_words(
     # An excerpt may begin and end inside a word.
     known = [excerpt.split()[1:-1] for excerpt in excerpts(sample)]
     first_shard = context.broadcast(SuffixAutomaton(known))
-    anchors = Anchors.avoiding(word_hashes(known)[0], min_words, gram=math.ceil(min_words / 5))
-    anchors = anchors.splitting_crowds(
+    ranking = Anchors.avoiding(word_hashes(known)[0], min_words, gram=math.ceil(min_words / 5))
+    anchors = ranking.splitting_crowds(
         sample,
         sample_share,
-        lambda block: _stream_block(first_shard.value, min_words, block)[:2],
+        lambda block: _stream_block(first_shard.value, ranking, block)[:2],
         passages_per_anchor,
     )
 
@@ -90,19 +89,25 @@ def remove_repeated_words(
     return with_spans_applied(
         docs,
         settled.union(materialize(matched)),
-        lambda text, runs: (len(text.split()), runs, without_words(text, _WORD, runs)),
+        lambda text, runs: (len(text.split()), runs, without_words(text, _IS_WORD_BYTE, runs)),
         f"n_words long, removed {SPANS}, kept_text string",
     )
 
 
 def _stream_block(
-    shard: SuffixAutomaton, width: int, texts: pa.Array
+    shard: SuffixAutomaton, anchors: Anchors, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[Span]]]:
     """A block's word hashes, the windows that ``shard`` leaves open, the offsets, and its spans."""
     rows = [text.split() for text in texts.to_pylist()]
     symbols, offsets = word_hashes(rows)
+    width = anchors.width
     is_open = window_starts(offsets, width)
-    spans = [shard.repeated_spans(words, width) for words in rows]
+    # The grams that repeat in the shard are the common ones, and a match consists of such grams.
+    could_match = np.diff(np.searchsorted(anchors.common_windows(symbols), offsets)) > 0
+    spans = [
+        shard.repeated_spans(words, width) if could else []
+        for words, could in zip(rows, could_match)
+    ]
     for offset, found in zip(offsets.tolist(), spans):
         for start, end in found:
             is_open[offset + start : offset + end - width + 1] = False
@@ -114,7 +119,7 @@ def _stream_documents(
 ) -> Iterator[tuple]:
     """The spans that repeat in the broadcast shard, without a tag, and the remaining passages."""
     for texts, *key in blocks_of(batches):
-        symbols, is_open, offsets, spans = _stream_block(shard.value, anchors.value.width, texts)
+        symbols, is_open, offsets, spans = _stream_block(shard.value, anchors.value, texts)
         if settled := [(row, *span) for row, found in enumerate(spans) for span in found]:
             row, start, end = np.array(settled).T
             yield *(part.take(row) for part in key), start, end, [None] * len(row)
@@ -145,14 +150,15 @@ def _distinct_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Cut out the passages of a partition, sending the words of equal ones only once."""
     waiting: dict[bytes, list] = {}
     for text, *key, places in rows_of(batches):
-        all_words = text.split()
-        for tag, start, end in map(dict.values, places):
+        all_words, copies = text.split(), []
+        for tag, start, end in places:
             words = b" ".join(all_words[start:end])
             if words in waiting:
                 waiting[words][1] = True
-                yield b"", False, None, *key, start, end
+                copies.append((start, end))
             else:
                 waiting[words] = [words, False, tag, *key, start, end]
+        yield from ((b"", False, None, *key, *span) for span in merged_spans(copies))
         if len(waiting) >= _PASSAGES_AT_ONCE:
             yield from waiting.values()
             waiting = {}

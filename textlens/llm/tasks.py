@@ -33,10 +33,26 @@ def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         yield from blocks(*batch.columns)
 
 
+def values_of(column: pa.Array) -> list:
+    """The Python values of a column, far quicker than ``to_pylist``.
+
+    A struct becomes a tuple, and a null list an empty one.
+    """
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(values_of, column.flatten())))
+    if pa.types.is_list(column.type):
+        items = values_of(column.flatten())
+        offsets = offsets_of(column.value_lengths().fill_null(0).to_numpy()).tolist()
+        return [items[first:end] for first, end in zip(offsets, offsets[1:])]
+    if column.null_count:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a partition whose first column is binary, as tuples."""
+    """The rows of a partition whose first column is binary, as tuples of ``values_of``."""
     for block in blocks_of(batches):
-        yield from zip(*(column.to_pylist() for column in block))
+        yield from zip(*map(values_of, block))
 
 
 def columns_of(rows: Iterable[tuple], rows_per_batch: int) -> Iterator[Sequence]:
