@@ -37,7 +37,7 @@ def awkward_documents() -> list[tuple[int | None, str | None]]:
         "One",
         "two words",
         "1234 5678 !?",
-        "﻿mark \x00 nul   no-break   wide \u0085 next 🙂 漢字 é ΟΔΟΣ İ",
+        "\ufeffmark \x00 nul \u00a0 no-break \u2003 wide \u0085 next 🙂 漢字 e\u0301 ΟΔΟΣ İ",
         "it's  <|endoftext|> they'll   <|endoftext|><|startoftext|>x \n\n y ",
         base,
         base,
@@ -74,7 +74,9 @@ def same_rows(actual, expected) -> bool:
 
 def covered_by_repeats(sequences, width: int) -> list[list[bool]]:
     """For each symbol, whether it lies in a window that occurs twice."""
-    counts = Counter(row[at : at + width] for row in sequences for at in range(len(row) - width + 1))
+    counts = Counter(
+        row[at : at + width] for row in sequences for at in range(len(row) - width + 1)
+    )
     flags = []
     for row in sequences:
         flags.append([False] * len(row))

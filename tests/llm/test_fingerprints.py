@@ -34,7 +34,8 @@ def test_densification_keeps_short_texts_unbiased(frame, n_words):
 
 
 def test_unrelated_texts_are_close_to_zero(frame):
-    found = errors(frame, [(prose(n, 300), prose(-n, 1) * n) for n in range(1, 60)], Fingerprinter())
+    pairs = [(prose(n, 300), prose(f"other {n}", 5 * n)) for n in range(1, 60)]
+    found = errors(frame, pairs, Fingerprinter())
     assert 0 <= found.min() and found.mean() < 0.02
 
 

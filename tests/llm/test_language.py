@@ -79,7 +79,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(training, max_nodes):
 
 
 def test_exactly_the_texts_without_a_letter_are_undetermined(model, awkward):
-    for text, predicted, score in rows_of(identify_language(awkward, model), "text", "lang_pred", "score"):
+    judged = identify_language(awkward, model)
+    for text, predicted, score in rows_of(judged, "text", "lang_pred", "score"):
         if any(map(str.isalpha, text or "")):
             assert predicted in model.trees and 0.5 <= score <= 1
         else:

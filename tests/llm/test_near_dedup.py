@@ -77,7 +77,8 @@ def test_a_shared_passage_alone_causes_no_comparison_of_pairs(documents):
 
 def test_dropping_keeps_one_row_of_each_group(awkward, awkward_rows):
     kept = rows_of(drop_near_duplicates(awkward))
-    groups = [[awkward_rows[at] for at in group] for group in similar_groups(awkward_rows, 5, "0.8")]
+    positions = similar_groups(awkward_rows, 5, "0.8")
+    groups = [[awkward_rows[at] for at in group] for group in positions]
     firsts = [min(group, key=lambda row: (row[0] is None, row[0])) for group in groups]
     assert same_rows(kept, firsts)
 

@@ -51,7 +51,11 @@ def test_every_id_of_awkward_rows_lies_in_one_piece(awkward, awkward_rows):
     rows, placed = rows_of(sequences), Counter()
     assert len({sequence_id for sequence_id, *_ in rows}) == len(rows)
     for _, data, pieces in rows:
-        places = [(p["doc_id"], p["doc_tokens"], p["start"] + n) for p in pieces for n in range(p["length"])]
+        places = [
+            (piece["doc_id"], piece["doc_tokens"], piece["start"] + n)
+            for piece in pieces
+            for n in range(piece["length"])
+        ]
         assert len(places) <= 256
         assert [p["offset"] for p in pieces] == [0, *np.cumsum([p["length"] for p in pieces])[:-1]]
         placed.update(zip(places, np.frombuffer(data, "<u4").tolist(), strict=True))

@@ -30,7 +30,7 @@ def assert_equals_brute_force(docs, rows, width, **tuning):
 @given(st.lists(letters, max_size=4), letters)
 def test_matching_statistics_are_the_longest_known_suffixes(sequences, text):
     def longest(end):
-        return max(n for n in range(end + 1) if any(text[end - n : end] in s for s in ["", *sequences]))
+        return max(n for n in range(end + 1) if text[end - n : end] in "|".join(sequences))
 
     expected = [(end, longest(end)) for end in range(len(text) + 1) if longest(end)]
     assert [match[:2] for match in SuffixAutomaton(sequences).matches(text, 1)] == expected

@@ -43,8 +43,9 @@ def test_merging_sorts_and_knows_each_common_prefix(key_sets):
 
 def test_merging_reads_a_long_shared_prefix_only_to_fill_the_tree():
     prefix = b"x" * 100
-    runs = [list(sorted_run({prefix + bytes([n, run]): b"" for n in range(50)})) for run in range(8)]
-    with mock.patch.object(string_runs, "common_prefix", wraps=string_runs.common_prefix) as compare:
+    runs = [list(sorted_run({prefix + bytes([n, m]): b"" for n in range(50)})) for m in range(8)]
+    compare = mock.Mock(wraps=string_runs.common_prefix)
+    with mock.patch.object(string_runs, "common_prefix", compare):
         assert len(list(merge_runs(map(iter, runs)))) == 400
     assert sum(call.args[2] < len(prefix) for call in compare.call_args_list) == len(runs) - 1
 
@@ -82,7 +83,7 @@ def test_a_match_needs_all_bytes_and_stays_within_texts(documents):
 
 def test_a_line_in_every_text_is_no_hot_anchor():
     line = prose("line", 12)
-    texts = pa.array([f"{prose(n, 60)} {line} {prose(f'tail {n}', 60)}".encode() for n in range(300)])
+    texts = pa.array([f"{prose(n, 60)} {line} {prose(n + 500, 60)}".encode() for n in range(300)])
     symbols, offsets = flat_bytes(texts)
     anchors = Anchors.avoiding(symbols[: offsets[60]], width=200, gram=25)
     found = list(anchors.passages(symbols, window_starts(offsets, 200)))

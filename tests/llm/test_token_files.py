@@ -43,7 +43,8 @@ def test_a_shard_is_read_from_any_id_on():
     writer.finish()
     shard = sink.getvalue()
     reader = ShardReader(pa.BufferReader(shard))
-    assert (reader.doc_ids.to_pylist(), reader.offsets.tolist()) == ([4, None, 9], [0, 1, 300, 1000])
+    assert reader.doc_ids.to_pylist() == [4, None, 9]
+    assert reader.offsets.tolist() == [0, 1, 300, 1000]
     for start, end in [(0, 1000), (127, 129), (128, 256), (999, 1000), (256, 256)]:
         assert reader.ids(start, end).tolist() == ids[start:end].tolist()
     # The shard is cut short on purpose.
@@ -51,7 +52,7 @@ def test_a_shard_is_read_from_any_id_on():
         ShardReader(pa.BufferReader(shard[:-3]))
 
 
-def test_awkward_rows_round_trip_in_order_over_several_shards(spark, awkward, awkward_rows, tmp_path):
+def test_awkward_rows_round_trip_over_several_shards(spark, awkward, awkward_rows, tmp_path):
     folder = tmp_path / "with space"
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(awkward, str(folder), tokenizer_file(WORD_TOKENIZER), end_id=2)

@@ -13,7 +13,7 @@ from textlens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from textlens.llm.token_counts import count_tokens, whole_tokens
 from textlens.llm.tokenizer import Encoder, splits_at_spaces, tokenizer_file
 
-FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\xa0 　᠎​́aAΣİé1²'.🙂", "'s", "the"]
+FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\xa0\u2003\u3000\u180e\u200b\u0301aAΣİé1²'.🙂", "'s", "the"]
 texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.characters(codec="utf-8"))
 
 

@@ -68,11 +68,9 @@ class Fingerprinter:
             return F.bit_count(any_bit.bitwiseAND(lowest_bits))
 
         def differences(pair: Column) -> Column:
-            return F.aggregate(
-                _indexes(self.bins * self.bits // _WORD_BITS),
-                F.lit(0),
-                lambda n, at: n + _let(word(pair[0], at).bitwiseXOR(word(pair[1], at)), unequal_bins),
-            )
+            places = _indexes(self.bins * self.bits // _WORD_BITS)
+            xored = F.transform(places, lambda at: word(pair[0], at).bitwiseXOR(word(pair[1], at)))
+            return F.aggregate(xored, F.lit(0), lambda n, bits: n + unequal_bins(bits))
 
         unequal_share = _let(F.array(left, right), differences) / self.bins
         estimate = 1 - unequal_share / (1 - 2.0**-self.bits)

@@ -156,7 +156,9 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
     """Tables of ``node`` and ``label`` that, applied in turn, give each component one label."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("pivot"), F.count("*").alias("size")
+    )
     shared = measured(buckets.where(F.col("size") > 1))
     followers = materialize(
         skew_join(members, shared, ["bucket"], key_rows="size").where("node != pivot")
@@ -223,10 +225,12 @@ def _able_to_link(members: DataFrame, node_texts: DataFrame, similarity: Similar
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for texts, labels in blocks_of(batches):
             sets = shingle_hashes(texts, similarity.shingle_words)
-            yield labels.to_numpy().repeat(list(map(len, sets))), np.concatenate(sets).view(np.int64)
+            sizes = [len(hashes) for hashes in sets]
+            yield labels.to_numpy().repeat(sizes), np.concatenate(sets).view(np.int64)
 
     texts = _with_texts(members.select("node", "label").distinct(), node_texts)
-    held = map_partitions(texts.select("text", "label"), shingles, "label long, hash long").distinct()
+    hashes = map_partitions(texts.select("text", "label"), shingles, "label long, hash long")
+    held = hashes.distinct()
     holders = held.groupBy("hash").agg(F.min("label").alias("label"), F.count("*").alias("labels"))
     private = holders.where(F.col("labels") == 1).select("label", F.lit(-1).alias("n"))
     shared = held.select("label", F.lit(1).alias("n")).union(private).groupBy("label").sum("n")
@@ -263,7 +267,8 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
     placed = skew_join(members, measured(layouts), ["cluster"], key_rows="size")
     tiles = (
         _with_texts(placed, node_texts)
-        .select("cluster", "label", "text", block.alias("block"), F.explode(partners).alias("other"))
+        .select("cluster", "label", "text", block.alias("block"), partners.alias("other"))
+        .withColumn("other", F.explode("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
@@ -280,10 +285,10 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Compare a tile's lower block with its higher one, merging labels as links are found."""
     numbers: dict[tuple, int] = {}
-    sets = [
-        np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
-        for shingles in (shingle_set(text.as_py(), similarity.shingle_words) for text in tile["text"])
-    ]
+    sets = []
+    for text in tile["text"]:
+        shingles = shingle_set(text.as_py(), similarity.shingle_words)
+        sets.append(np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles]))
     labels, block = tile["label"].to_numpy().copy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     if not len(right):

@@ -79,7 +79,8 @@ class QualityRanker:
     bar: float = 0.0
 
     def strength(self, features: Column) -> Column:
-        terms = F.zip_with(features, F.lit(list(self.weights)), lambda value, weight: value * weight)
+        weights = F.lit(list(self.weights))
+        terms = F.zip_with(features, weights, lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
@@ -107,7 +108,7 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1e-5) -> QualityRa
 
 
 def _drawn(rows: DataFrame, total: int, most: int) -> np.ndarray:
-    """Up to ``most`` of the ``features`` of ``total`` rows, in an order that their content fixes."""
+    """Up to ``most`` of the ``features`` of ``total`` rows, drawn by a hash of their content."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53)) / (1 << 53)
     likely = rows.where(draw < 2 * most / total)
     features = likely.orderBy(draw).limit(most).select("features").toArrow()["features"]

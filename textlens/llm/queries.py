@@ -166,7 +166,9 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
-widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0),
+widths AS (
+    SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0
+),
 runs AS (
     SELECT row, is_item, id, width, place, width = least(len(words), 13) AS is_window,
            array_to_string(words[place : place + width - 1], ' ') AS run
@@ -191,7 +193,7 @@ FROM texts LEFT JOIN totals USING (row) WHERE NOT is_item
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document consists of 13-word windows of the benchmark, and of which items."""
+    """How much of each document lies in 13-word windows of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontaminate(docs, benchmark, window=13, max_coverage=0.05).select(
         "doc_id",

@@ -33,7 +33,8 @@ from textlens.llm.tasks import blocks_of, map_partitions
 from textlens.llm.tokenizer import ID_TYPE, broadcast_tokenizer, worker_encoder
 from textlens.scratch import materialize
 
-MANIFEST = "shard int, file string, n_docs long, n_tokens long, n_bytes long, start long"
+_SHARD = "shard int, file string, n_docs long, n_tokens long, n_bytes long"
+MANIFEST = f"{_SHARD}, start long"
 
 _MAGIC = b"TLPFOR01"
 _FOOTER = struct.Struct("<qq8s")
@@ -139,7 +140,7 @@ def write_token_files(
     texts = docs.select(text_bytes().alias("text"), F.col("doc_id").cast("long"))
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = materialize(map_partitions(ordered, write_shard, MANIFEST.removesuffix(", start long")))
+    written = materialize(map_partitions(ordered, write_shard, _SHARD))
     # The window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     written.withColumn("start", start).write.parquet(f"{path}/manifest")

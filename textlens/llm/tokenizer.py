@@ -33,7 +33,8 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x20
 _WIDE_SPACES += [0x202F, 0x205F, 0x3000]
 _SPACE_ENDINGS = [int.from_bytes(chr(point).encode()[-2:], "big") for point in _WIDE_SPACES]
 
-_PROBE = "It 's  one of the 12 345 , . Éa \u0301b ΟΔΟΣ Σ\t c \n\n d 漢 字 a, b.c.\nd,\n\ne\n f ".encode()
+# A text with every kind of cut, on which a tokenizer must prove that it splits there.
+_PROBE = "It 's  one of the 12 3 , . É \u0301b ΟΣ Σ\t c \n\n 漢 字 a, b.c.\nd,\n\ne\n f ".encode()
 
 # A chunk that is put between others, so that one call of the tokenizer encodes many.
 _SEPARATOR = " \x01"
