@@ -41,18 +41,24 @@ def decade_totals(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
     return _add_up(bigrams, by, "n")
 
 
-def frequency_table(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
-    """The ``total`` of every pair, first word, second word and decade.
-
-    The pairs are unique already, so only the three coarser levels are aggregated, in one pass.
-    """
+def coarse_totals(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
+    """The three tables above from one pass, as ``total`` and ``pairs`` by ``count_level``."""
     levels = [[*by, "w1"], [*by, "w2"], list(by)]
     names = F.lit(["first", "second", "decade"])
-    coarse = bigrams.groupingSets(levels, *by, *PAIR).agg(
+    return bigrams.groupingSets(levels, *by, *PAIR).agg(
         F.element_at(names, F.grouping_id().cast("int")).alias("count_level"),
         F.sum("c12").alias("total"),
+        F.count("*").alias("pairs"),
     )
-    return coarse.union(bigrams.select(*by, *PAIR, F.lit("pair"), "c12"))
+
+
+def frequency_table(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
+    """The ``total`` of every pair, first word, second word and decade.
+
+    The pairs are unique already, so only the three coarser levels are aggregated.
+    """
+    pairs = bigrams.select(*by, *PAIR, F.lit("pair"), "c12")
+    return coarse_totals(bigrams, by).drop("pairs").union(pairs)
 
 
 def merge_spellings(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:

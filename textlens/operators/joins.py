@@ -8,7 +8,7 @@ need.
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Size(NamedTuple):
 
 
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_small_parts: WeakSet[DataFrame] = WeakSet()
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -64,7 +65,7 @@ def size_of(df: DataFrame) -> Size:
 
 def measured(df: DataFrame) -> DataFrame:
     """Materialize a table, and count its size while it is written."""
-    if is_materialized(df):
+    if is_materialized(df) or df in _small_parts:
         return df
     observation = Observation()
     table = materialize(df.observe(observation, *_size_aggregates(df)))
@@ -81,8 +82,18 @@ def renamed(table: DataFrame, **new_names: str) -> DataFrame:
     return result
 
 
+def part_of(table: DataFrame, rows: Column, *columns: str, **new_names: str) -> DataFrame:
+    """Some rows and columns of a stored table. If that is small, they are not counted again."""
+    part = table.where(rows).select(*columns, *new_names).withColumnsRenamed(new_names)
+    if is_small(table):
+        _small_parts.add(part)
+    return part
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` may be broadcast. A table whose files are already too large is not counted."""
+    if df in _small_parts:
+        return True
     limit = BROADCAST_BYTES.of(df.sparkSession)
     return (df in _sizes or size_in_bytes(df) <= limit) and size_of(df).bytes <= limit
 

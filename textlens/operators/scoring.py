@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.association import log_likelihood_ratio, npmi, pmi, round_score
-from textlens.operators.counting import DECADE, decade_totals, first_word_counts, second_word_counts
-from textlens.operators.joins import measured, skew_join
+from textlens.operators.counting import DECADE, coarse_totals
+from textlens.operators.joins import measured, part_of, skew_join
 from textlens.scratch import materialize
 
 COUNTS = ("c12", "c1", "c2", "n")
@@ -42,10 +42,14 @@ def attach_decade_totals(
 
 
 def with_marginals(bigrams: DataFrame, by: Sequence[str] = DECADE) -> DataFrame:
-    """Add ``c1``, ``c2`` and ``n`` to pair counts, which are read four times and best stored."""
-    joined = attach_first_counts(bigrams, first_word_counts(bigrams, by), by)
-    joined = attach_second_counts(joined, second_word_counts(bigrams, by), by)
-    return attach_decade_totals(joined, decade_totals(bigrams, by), by)
+    """Add ``c1``, ``c2`` and ``n`` to pair counts, which are read twice and best stored."""
+    level = F.col("count_level")
+    totals = measured(coarse_totals(bigrams, by).where(_is_shared() | (level == "decade")))
+    firsts = part_of(totals, level == "first", *by, "w1", "pairs", total="c1")
+    seconds = part_of(totals, level == "second", *by, "w2", "pairs", total="c2")
+    decades = part_of(totals, level == "decade", *by, "pairs", total="n")
+    joined = attach_second_counts(attach_first_counts(bigrams, firsts, by), seconds, by)
+    return attach_decade_totals(joined, decades, by)
 
 
 def require_positive_counts(marginals: DataFrame) -> DataFrame:
@@ -103,10 +107,14 @@ def with_significance(scored: DataFrame, critical_value: float = CRITICAL_G2) ->
     )
 
 
+def _is_shared() -> Column:
+    """Most words are in a single pair, whose count is theirs too, and can stay out of the joins."""
+    return F.col("pairs") > 1
+
+
 def _attach_word_counts(
     bigrams: DataFrame, words: DataFrame, key: Sequence[str], count: str
 ) -> DataFrame:
-    # Most words are in a single pair, whose count is theirs too, and can stay out of the join.
-    shared = measured(words.where(F.col("pairs") > 1))
+    shared = measured(part_of(words, _is_shared(), *words.columns))
     joined = skew_join(bigrams, shared, key, "left", key_rows="pairs")
     return joined.withColumn(count, F.coalesce(count, "c12"))
