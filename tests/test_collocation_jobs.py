@@ -39,7 +39,7 @@ def test_records_survive_a_trip_through_files(spark, frame, tmp_path, file_forma
 
 def test_text_from_elsewhere_is_not_unescaped(spark, tmp_path):
     path = write_lines(tmp_path / "records.txt", ["%0A %25\t1990\t4"])
-    assert rows_of(read_corpora(spark, {"eng": path}, "text"), "raw_line") == [("%0A %25\t1990\t4",)]
+    assert rows_of(read_corpora(spark, {"eng": path}, "text")) == [("eng", "%0A %25\t1990\t4")]
 
 
 def test_jobs_on_files_count_the_same_words_as_the_table(spark, tmp_path):

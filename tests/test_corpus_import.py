@@ -11,7 +11,7 @@ from textlens.plans.corpus_import import CorpusImport
 from textlens.sources.ngram_files import read_ngram_sequencefile
 
 LARGEST = 2**63 - 1
-LINES = [f"﻿a b\t1990\t{LARGEST}", f"a b\t2001\t{LARGEST}", "a b\t2002\t1", "two\nlines", ""]
+LINES = [f"\ufeffa b\t1990\t{LARGEST}", f"a b\t2001\t{LARGEST}", "a b\t2002\t1", "two\nlines", ""]
 REPORTED = (5, len("".join(LINES).encode()), 3, 2, 2, Decimal(2 * LARGEST + 1), 1990, 2002)
 
 

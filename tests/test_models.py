@@ -207,4 +207,4 @@ def test_a_term_seen_once_among_very_many_still_moves_a_prediction(spark):
     rare = spark.sql("VALUES (array('rare'), true), (array('scarce'), false)").toDF("words", "flag")
     classifier = TermClassifier("SELECT *, words AS terms FROM __THIS__", (False, True), 0.1, 5)
     model = classifier.fit(common.union(rare), F.col("flag"))
-    assert rows_of(classifier.predict(model, rare), "flag", "predicted") == [(True,) * 2, (False,) * 2]
+    assert rows_of(classifier.predict(model, rare), "predicted") == rows_of(rare, "flag")

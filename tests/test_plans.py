@@ -36,8 +36,9 @@ def test_a_small_input_is_only_spread_over_the_cores_first(spark, sample_dir, ca
 
 def test_only_likely_tokens_meet_a_large_word_list(spark, sample_dir, large_data_plans, capsys):
     inputs = Inputs(spark, sample_dir)
+    tasks = inputs.table("review_tasks")
     with mock.patch.object(annotation, "skew_join", wraps=annotation.skew_join) as join:
-        analysed = analyze_reviews(inputs.table("review_tasks"), inputs.lexicon(), inputs.gazetteer())
+        analysed = analyze_reviews(tasks, inputs.lexicon(), inputs.gazetteer())
     assert not re.search(r"regexp_extract_all|SortAggregate", plan_of(analysed, capsys))
     assert join.call_count == 2
     for tokens, words, _ in (call.args for call in join.call_args_list):

@@ -202,7 +202,8 @@ def test_a_long_summary_is_written_by_several_tasks_in_order(frame, tmp_path, la
 
 def test_each_page_is_one_document_and_a_rerun_leaves_no_stale_page(frame, tmp_path):
     def write(count):
-        rows = [("1", f'{n:02} "é", >\n#\r\n', "red", "[]", "Sarcasm is detected") for n in range(count)]
+        links = (f'{n:02} "é", >\n#\r\n' for n in range(count))
+        rows = [("1", link, "red", "[]", "Sarcasm is detected") for link in links]
         pages = materialize(html_reports(frame(rows, SUMMARY), page_size=2))
         write_html_reports(pages, str(tmp_path))
         return rows_of(pages.orderBy("page_no"), "reviews", "html")
@@ -216,14 +217,15 @@ def test_each_page_is_one_document_and_a_rerun_leaves_no_stale_page(frame, tmp_p
 
 def test_a_named_report_is_its_first_page_and_stays_in_the_output_folder(frame, tmp_path):
     schema = "report_path string, page_no int, html string"
-    write_named_reports(frame([("a/b.html", 1, "one"), ("a/b.html", 2, "two")], schema), str(tmp_path))
+    pages = frame([("a/b.html", 1, "one"), ("a/b.html", 2, "two")], schema)
+    write_named_reports(pages, str(tmp_path))
     written = {path.name: path.read_text() for path in tmp_path.glob("a/*")}
     assert written == {"b.html": "one", "b.page-000002.html": "two"}
     with pytest.raises(Exception, match="no path within"):
         write_named_reports(frame([("../c.html", 1, "")], schema), f"{tmp_path}/a")
 
 
-def test_a_backfill_republishes_changed_files_only_and_can_be_resumed(spark, frame, annotator, tmp_path):
+def test_a_resumed_backfill_republishes_changed_files_only(spark, frame, annotator, tmp_path):
     rows = [(1, 1, "a", 5, "Dire, says Eve.", START), (2, 2, "b", 5, "Good.", START)]
     tasks = frame(rows, SCHEMAS["review_tasks"])
     lexicon = annotator.scorer.union(frame([("dire", -1)], SCHEMAS["sentiment_lexicon"]))

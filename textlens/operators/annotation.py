@@ -48,7 +48,8 @@ def annotate(
         results |= {"score": score, "sentiment": sentiment_label(F.col("score"))}
     if gazetteer is not None:
         types = F.lit(list(ENTITY_TYPES))
-        names = gazetteer.select("word", F.array_position(types, F.col("entity_type")).alias("value"))
+        type_no = F.array_position(types, F.col("entity_type"))
+        names = gazetteer.select("word", type_no.alias("value"))
         searches["_names"] = _Search(names.where(F.col("value") > 0), tokens(text))
         results["entities"] = F.transform(
             "_names",

@@ -74,7 +74,7 @@ def sort_collocations(collocations: DataFrame) -> DataFrame:
 
 
 def store_scores(scored: DataFrame) -> DataFrame:
-    """Store scored pairs for several passes, without what only scoring needs or ``score`` implies."""
+    """Store scored pairs for several passes, without the columns that ``score`` replaces."""
     stored = materialize(scored.drop("c1", "c2", "n", "pmi", "npmi"))
     return stored.withColumn("npmi", round_score(F.col("score")))
 

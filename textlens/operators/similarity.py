@@ -101,7 +101,7 @@ def _draw(hashed: Column) -> Column:
 
 
 def _postings(profiles: DataFrame, min_cosine: float) -> DataFrame:
-    """Each word's signatures. Two words have one in common if its strengths multiply to 1 or more."""
+    """Each word's signatures. Two words share one if their strengths multiply to 1 or more."""
     partner_id, weight = F.xxhash64(*_PARTNER), F.col("weight")
     # The squared weights add up to 1, so this keeps a bounded number of entries of any profile.
     signs = weight**2 * _ENTRIES_PER_MATCH / min_cosine**2 >= _draw(partner_id)

@@ -31,8 +31,10 @@ _WORD_LISTS = [ParquetTable(name, SCHEMAS[name]) for name in ("sentiment_lexicon
 _CHANGES = ParquetTable("changes", _schema("old_", "new_"))
 
 
-def grown_lexicon(lexicon: DataFrame, polarities: DataFrame, min_polarity: float = 1.5) -> DataFrame:
-    """The lexicon, plus each unlisted word of ``learn_polarities`` that leans enough, at 1 or -1."""
+def grown_lexicon(
+    lexicon: DataFrame, polarities: DataFrame, min_polarity: float = 1.5
+) -> DataFrame:
+    """Add each unlisted word of ``learn_polarities`` that leans enough, with weight 1 or -1."""
     clear = polarities.where(F.col("listed_weight").isNull() & (F.abs("polarity") >= min_polarity))
     weight = F.signum("polarity").cast("int").alias("weight")
     return lexicon.unionByName(clear.select("word", weight))

@@ -14,7 +14,6 @@ from textlens.operators.selection import (
     best_frequent_pairs,
     collocations_from_counts,
     extract_collocations,
-    store_scores,
     sweep_thresholds,
 )
 from textlens.operators.stop_words import remove_stop_bigrams

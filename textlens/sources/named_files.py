@@ -56,9 +56,9 @@ def has_partition(rows: DataFrame, folder: str, column: str) -> Column:
 
 
 class Placeholder:
-    """A line that makes Spark replace a partition folder, which it does only if it has a row for it.
+    """A line that makes Spark replace a partition folder, which it does only given a row for it.
 
-    The line is random, so the files that hold it are known to be this run's own, and may be removed.
+    The line is random, so the files that hold it are this run's own and may be removed.
     """
 
     def __init__(self):

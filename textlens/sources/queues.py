@@ -11,7 +11,7 @@ from textlens.settings import BATCH_BYTES
 from textlens.sources.stored import empty_table, part_replacing_writer, replacing_writer
 from textlens.sources.tables import SCHEMAS
 
-# Spark silently skips a file that is this much older than the newest. No file is: 146 million years.
+# Spark silently skips a file that is this much older than the newest: 146 million years.
 _ANY_AGE = f"{1 << 62}ms"
 
 

@@ -189,6 +189,7 @@ class PublishingService(Service):
 
     def _publish(self, rows: DataFrame, due: DataFrame, batch_id: int) -> None:
         has_rows = F.col("summary_rows") > 0
+        location = summary_location(self.folder, F.col("file_id"))
         finished = (
             rows.groupBy("file_id")
             .agg(
@@ -199,7 +200,7 @@ class PublishingService(Service):
             )
             .join(due.select("file_id", "expected"), "file_id")
             .where(F.col("summary_rows") + F.col("set_aside") >= F.col("expected"))
-            .withColumn("location", F.when(has_rows, summary_location(self.folder, F.col("file_id"))))
+            .withColumn("location", F.when(has_rows, location))
         )
         report_path = F.lit(None).cast("string")
         if self._report_paths is not None:

@@ -19,7 +19,7 @@ class ReviewChain:
     """Six services under one ``folder``, each streaming what the ones before it have stored.
 
     ``inbox`` receives the submissions, whose content is in ``review_lines`` and ``review_tasks``.
-    ``report_paths`` (``file_id, report_path``) says where within ``folder`` each file's report goes.
+    ``report_paths`` (``file_id, report_path``) says where within ``folder`` each report goes.
     Every service has its own checkpoint, so the chain may be stopped anywhere and built anew.
     """
 
@@ -63,7 +63,7 @@ class ReviewChain:
             self.drain()
 
     def ledger(self) -> DataFrame:
-        """Each submitted file's counts, and its ``status``: refused, pending, empty or published."""
+        """Each submitted file's counts and ``status``: refused, pending, empty or published."""
         counts = ["set_aside", "summary_rows", "sarcastic", "entity_mentions"]
         files = self.intake.files().withColumnRenamed("dispatched", "expected")
         notices = self.publisher.notices().select("file_id", *counts, "report_path")
