@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from textlens.llm import language, queries
 from textlens.llm.language import identify_language, train_language_model
 
@@ -59,30 +59,59 @@ def model(training):
     return train_language_model(training, ORDER)
 
 
+@pytest.fixture(scope="module", params=[10**6, 300], ids=["whole", "sharded"])
+def shards(model, request):
+    found = list(model.shards(request.param))
+    assert (len(found) > 1) == (request.param == 300)
+    return found
+
+
+def code_lengths(shards, texts):
+    return sum(shard.code_lengths(pa.array(texts)) for shard in shards)
+
+
 @pytest.mark.parametrize("stretch", [1 << 21, 7, 2])
-def test_code_lengths_are_those_of_the_plain_algorithm(model, stretch):
+def test_code_lengths_are_those_of_the_plain_algorithm(shards, stretch):
     texts = [prose(3, 30).encode(), b"", b"abracadabra", "cab \x00 漢".encode(), b"a", b""]
     own = [[text.encode() for text, lang in TRAINING if lang == name] for name in ("xx", "yy")]
-    assert list(model.trees) == ["xx", "yy"]
+    assert all(list(shard.trees) == ["xx", "yy"] for shard in shards)
     with mock.patch.object(language, "_BYTES_AT_ONCE", stretch):
-        found = model.code_lengths(pa.array(texts))
+        found = code_lengths(shards, texts)
     assert np.allclose(found, [[plain_code_length(some, text) for some in own] for text in texts])
 
 
-@pytest.mark.parametrize("max_nodes", [10**6, 300])
-def test_the_chances_of_all_next_bytes_add_up_to_one(training, max_nodes):
-    model = train_language_model(training, ORDER, max_nodes)
-    assert sum(len(tree.grams) for tree in model.trees.values()) <= max_nodes
+def test_the_chances_of_all_next_bytes_add_up_to_one(shards):
     for prefix in (b"", b"kalo", b"abra", b"qq"):
-        bits = model.code_lengths(pa.array([prefix, *(prefix + bytes([n]) for n in range(256))]))
+        bits = code_lengths(shards, [prefix, *(prefix + bytes([n]) for n in range(256))])
         assert np.allclose(np.exp2(bits[0] - bits[1:]).sum(axis=0), 1)
 
 
+def test_shards_are_bounded_and_together_hold_every_gram(model):
+    held = [
+        {(name, gram) for name, tree in shard.trees.items() for gram in tree.grams.tolist()}
+        for shard in model.shards(300)
+    ]
+    trunks, everything = set.intersection(*held), set.union(*held)
+    assert everything == set(rows_of(model.counts, "lang", "gram"))
+    branch_sizes = Counter((gram >> 9) % (1 << 18) for _, gram in everything - trunks)
+    assert all(len(grams - trunks) <= 300 + max(branch_sizes.values()) for grams in held)
+
+
+def test_a_model_too_large_for_one_broadcast_gives_the_same_results(model, awkward):
+    columns = "doc_id", "lang_pred", "score", "bits_per_byte"
+    with mock.patch.object(language, "_stored_bits", wraps=language._stored_bits) as passes:
+        sharded = identify_language(awkward, model, shard_grams=model.counts.count() // 4)
+    assert passes.call_count >= 2
+    whole = identify_language(awkward, model)
+    assert sharded.columns == whole.columns
+    assert_same_rows(rows_of(sharded, *columns), rows_of(whole, *columns))
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(model, awkward):
     judged = identify_language(awkward, model)
     for text, predicted, score in rows_of(judged, "text", "lang_pred", "score"):
         if any(map(str.isalpha, text or "")):
-            assert predicted in model.trees and 0.5 <= score <= 1
+            assert predicted in ("xx", "yy") and 0.5 <= score <= 1
         else:
             assert (predicted, score) == ("und", 0)
 

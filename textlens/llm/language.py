@@ -8,24 +8,30 @@ language that codes it in the fewest bits is the prediction.
 
 A gram is a context with the byte that follows, as one integer: a leading 1, then nine bits per
 symbol, oldest first. The symbol 256 stands for the places before the start of a text.
+
+The contexts that end in the same two symbols form a branch, and the shorter ones the trunk. Coding
+a byte needs only its own branch and the trunk. Trees that are too large for one broadcast are
+therefore cut into shards of whole branches, whose code lengths add up. No gram is ever pruned.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.arrays import flat_bytes, offsets_of, row_sums
-from textlens.llm.documents import text_bytes
+from textlens.llm.documents import KEY, attach, keyed_texts, text_bytes, unused_name
 from textlens.llm.tasks import blocks_of, map_partitions, with_computed
-from textlens.operators.joins import measured, size_of
+from textlens.scratch import materialize
 
 UNDETERMINED = "und"
 
 _SYMBOL_BITS, _BYTE_VALUES = 9, 256
+_BRANCHES = 1 << 2 * _SYMBOL_BITS
 _BYTES_AT_ONCE = 1 << 21
 _GRAMS_AT_ONCE = 1 << 20
 
@@ -36,6 +42,12 @@ def _last_symbols(grams, count: int):
     return grams % marker + marker
 
 
+def _branch() -> Column:
+    """The number of the branch that holds each ``gram``; null in the trunk."""
+    context = F.shiftright("gram", _SYMBOL_BITS)
+    return F.when(context >= _BRANCHES, context % _BRANCHES)
+
+
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted key is among sorted ``keys``, and whether it is there at all."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -88,26 +100,59 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language, by its name in alphabetical order."""
+class ModelShard:
+    """The trunk and some ``branches`` of each language's tree, by name in alphabetical order."""
 
     order: int
+    branches: range
     trees: dict[str, ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits for each binary text (rows) in each language (columns)."""
+        """The bits for these branches' bytes, per binary text (rows) and language (columns)."""
         totals = np.zeros((len(texts), len(self.trees)))
         for grams, offsets in _grams(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
             distinct, gram_of_byte = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            ascending = np.argsort(distinct)
-            bits = np.empty(len(distinct))
+            branch = (distinct >> _SYMBOL_BITS) % _BRANCHES
+            own = np.flatnonzero((branch >= self.branches.start) & (branch < self.branches.stop))
+            ascending = own[np.argsort(distinct[own])]
+            bits = np.zeros(len(distinct))
             for column, tree in enumerate(self.trees.values()):
                 bits[ascending] = tree.code_lengths(distinct[ascending], self.order)
                 totals[:, column] += row_sums(bits.take(gram_of_byte), offsets)
         return totals
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored ``counts`` that ``count_grams`` made for this ``order``. Save them to keep it."""
+
+    order: int
+    counts: DataFrame
+
+    def shards(self, shard_grams: int) -> Iterator[ModelShard]:
+        """At least one shard, none with more than ``shard_grams`` grams, one branch and the trunks.
+
+        They reach the driver one at a time, after the sizes of the at most 257 * 257 branches.
+        """
+        sizes = self.counts.groupBy(_branch().alias("branch")).count().dropna().toArrow()
+        branch, size = (column.to_numpy() for column in sizes.sort_by("branch").columns)
+        firsts = np.flatnonzero(np.diff(offsets_of(size)[:-1] // shard_grams)) + 1
+        edges = [0, *branch[firsts].tolist(), _BRANCHES]
+        return map(self._shard, map(range, edges, edges[1:]))
+
+    def _shard(self, branches: range) -> ModelShard:
+        is_needed = _branch().isNull() | _branch().between(branches[0], branches[-1])
+        table = self.counts.where(is_needed).toArrow().sort_by("gram")
+        languages = table["lang"].combine_chunks().dictionary_encode()
+        trees = {}
+        for number, name in enumerate(languages.dictionary.to_pylist()):
+            own = table.filter(languages.indices.to_numpy() == number)
+            grams, counts = own["gram"].to_numpy(), own["n"].to_numpy()
+            trees[name] = ContextTree.from_counts(grams, counts, self.order)
+        return ModelShard(self.order, branches, dict(sorted(trees.items())))
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram that ends in each byte, a stretch at a time, with the texts' offsets within it."""
     data, offsets = flat_bytes(texts)
@@ -154,55 +199,52 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     return every_order.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train_language_model(
-    docs: DataFrame, order: int = 4, max_nodes: int = 4_000_000
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     """Learn a context tree for each ``lang`` from every byte of every ``text``.
 
-    The model is broadcast, so ``max_nodes`` bounds its grams, at 32 bytes each at most. Should the
-    corpus have more, the trees are grown only as deep as their grams stay above a common count.
-    Every byte is still coded then: it escapes to a shorter context.
-
     Rows with a null language, or a null or empty text, teach nothing; repeated rows count each
     time. With no other rows the model knows no language.
     """
     if not 0 <= order <= 5:
         raise ValueError(f"order must be from 0 to 5, not {order}")
-    counts = measured(count_grams(docs, order))
-    if size_of(counts).rows > max_nodes:
-        # A gram is never more frequent than its suffixes, so the pruned trees stay connected.
-        level = F.floor(F.log2("n") * 4)
-        sizes = sorted(counts.groupBy(level).count().collect(), reverse=True)
-        too_many = np.cumsum([size for _, size in sizes]) > max_nodes
-        is_single_byte = F.col("gram") < 1 << 2 * _SYMBOL_BITS
-        counts = counts.where((level > sizes[too_many.argmax()][0]) | is_single_byte)
-    table = counts.toArrow().sort_by("gram")
-    languages = table["lang"].combine_chunks().dictionary_encode()
-    trees = {}
-    for number, name in enumerate(languages.dictionary.to_pylist()):
-        own = table.filter(languages.indices.to_numpy() == number)
-        trees[name] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModel(order, dict(sorted(trees.items())))
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    return LanguageModel(order, materialize(count_grams(docs, order)))
+
+
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, shard_grams: int = 4_000_000
+) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and the ``bits_per_byte`` it takes.
 
     The prior of a language is its share of the training bytes, and a tie goes to the first name.
-    Only the text is read, whole at any length, and nothing is shuffled.
+    Only the text decides, read whole at any length.
+
+    ``shard_grams`` bounds a broadcast, at 32 bytes a gram at most. Up to that size nothing is
+    shuffled. A larger model gives the same results, at one pass over the documents per shard.
 
     A text that is null or has no letter is ``und`` with a score of 0 and null bits, as is every
     text if the model knows no language. Repeated rows get equal results, and ids may be null or
     repeated. An empty table gives an empty result. Other columns pass through unless named like an
     added one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(texts: pa.Array, has_letter: pa.Array) -> tuple:
-        trees = shared.value.trees
+    earlier = []
+    for shard in model.shards(shard_grams):
+        if shard.branches.stop < _BRANCHES:
+            earlier.append(_stored_bits(docs, shard))
+    last = docs.sparkSession.sparkContext.broadcast(shard)
+
+    working = [unused_name(docs, "bits")] if earlier else []
+    if earlier:
+        totals = F.array(*(F.sum(F.col("bits")[at]) for at in range(len(shard.trees))))
+        summed = reduce(DataFrame.union, earlier).groupBy(*KEY).agg(totals.alias(*working))
+        docs = attach(docs, summed)
+
+    def predict(texts: pa.Array, has_letter: pa.Array, more_bits: pa.Array | None = None) -> tuple:
+        trees = last.value.trees
         if not trees:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
-        bits = shared.value.code_lengths(texts)
+        bits = last.value.code_lengths(texts)
+        if more_bits is not None:
+            bits += more_bits.flatten().to_numpy().reshape(bits.shape)
         costs = bits - np.log2([tree.n_bytes for tree in trees.values()])
         best = costs.argmin(axis=1)
         posterior = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
@@ -213,4 +255,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     has_letter = text_bytes().cast("string").rlike(r"\p{L}")
     schema = "lang_pred string, score double, bits_per_byte double"
-    return with_computed(docs, predict, schema, text_bytes(), has_letter)
+    judged = with_computed(docs, predict, schema, text_bytes(), has_letter, *map(F.col, working))
+    return judged.drop(*working)
+
+
+def _stored_bits(docs: DataFrame, shard: ModelShard) -> DataFrame:
+    """Per document key, the ``bits`` that one shard spends in each language."""
+    shared = docs.sparkSession.sparkContext.broadcast(shard)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for texts, *key in blocks_of(batches):
+            yield *key, list(shared.value.code_lengths(texts))
+
+    schema = "key_id long, key_text long, bits array<double>"
+    stored = materialize(map_partitions(keyed_texts(docs), code, schema).dropDuplicates(list(KEY)))
+    shared.unpersist()
+    return stored
