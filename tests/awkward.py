@@ -40,7 +40,7 @@ LINKS = [
 ]
 SENTENCES = [
     *["Good and zesty.", "Not good!", "Never bad, never awful?", "SUPERB and plucky and spry."],
-    *["Awful and drab.", "Ann Lee met Bob in New York.", "Ann  Lee of Acme left on Monday."],
+    *["Awful and drab.", "Ann Lee met Bob in New York.", "Ann  Lee of Acme left Kim on Monday."],
     *["Red hot tea pot lid.", "Red hot tea pot.", "Ha ha ha ha ha.", "Dr. Zoë paid 3.5 |\nfor it"],
     *["...", "\xa0", "1234!", "It doesn't fit Bob Paris.", "Drab and zesty, spry and the."],
 ]
