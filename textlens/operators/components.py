@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import measured, renamed, size_of, skew_join
+from textlens.operators.partitioning import compacted
 
 ENDS = ("a", "b")
 
@@ -23,15 +24,15 @@ def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``links`` has the non-null ends ``a`` and ``b``, and a separate graph for each value of ``by``.
     The label is one of the component's nodes. Links from a node to itself are ignored.
     """
-    links = measured(_between_different_nodes(links, by))
+    links = compacted(_between_different_nodes(links, by))
     passes = []
     while size_of(links).rows:
-        leaders = measured(_leaders(links, by, order=len(passes) // 2))
+        leaders = compacted(_leaders(links, by, order=len(passes) // 2))
         passes.append(leaders)
         for end in ENDS:
             led = skew_join(links, renamed(leaders, node=end), [*by, end], key_rows="degree")
             links = led.drop(end).withColumnRenamed("leader", end)
-        links = measured(_between_different_nodes(links, by))
+        links = compacted(_between_different_nodes(links, by))
     if not passes:
         return links.withColumnsRenamed({"a": "node", "b": "label"})
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import measured, size_of, skew_join
-from textlens.scratch import size_in_bytes
+from textlens.scratch import scanned_bytes, size_in_bytes
 from textlens.settings import ROWS_PER_KEY, SHUFFLE_PARTITIONS
 
 _BYTES_PER_TASK = 64 * 1024 * 1024
@@ -14,6 +14,8 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 # Opening a file costs more than filling a small one, so even little data gets several writers.
 _MIN_WRITERS = 8
 
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def on_every_core(texts: DataFrame, key: str) -> DataFrame:
     """Spread texts that are about to be parsed, if they are too few to give each core its splits.
@@ -31,6 +33,20 @@ def writer_count(stored: DataFrame) -> int:
     return max(_MIN_WRITERS, min(most, size_in_bytes(stored) // _BYTES_PER_TASK))
 
 
+def compacted(shuffled: DataFrame) -> DataFrame:
+    """A ``measured`` table in no more files than the size of its inputs calls for.
+
+    Adaptive execution sees to that at no cost. Where it is off, each small table of an iteration
+    would become a file per shuffle partition, so the finished rows are dealt to fewer writers.
+    """
+    spark = shuffled.sparkSession
+    if any(spark.conf.get(setting).lower() == "false" for setting in _COALESCING):
+        writers = max(_MIN_WRITERS, scanned_bytes(shuffled) // _BYTES_PER_TASK)
+        if writers < SHUFFLE_PARTITIONS.of(spark):
+            shuffled = shuffled.repartition(writers)
+    return measured(shuffled)
+
+
 def sorted_into_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Arrange stored rows for a write that is partitioned by ``folders`` and sorted by ``order``.
 

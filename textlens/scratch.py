@@ -99,6 +99,12 @@ def size_in_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """The ``size_in_bytes`` of all tables that ``df`` reads, which joins do not multiply."""
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate data made inside this block, or decorated function, when it ends."""
