@@ -32,6 +32,7 @@ from textlens.llm.minmax import MinMaxBands, shingle_hashes, shingle_set
 from textlens.llm.tasks import blocks_of, columns_of, map_partitions, rows_of, with_computed
 from textlens.operators.components import connected_components
 from textlens.operators.joins import measured, renamed, size_of, skew_join
+from textlens.operators.partitioning import compacted
 from textlens.scratch import materialize
 from textlens.settings import SHUFFLE_PARTITIONS
 
@@ -84,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the one with the smallest id; a hash of the text decides between equal ids. Rows without
     words belong to no group, and all stay.
     """
-    firsts = materialize(_components(docs, similarity).where("is_first"))
+    firsts = compacted(_components(docs, similarity).where("is_first"))
     flag, place = unused_name(docs, "is_repeated"), unused_name(docs, "place")
     is_repeated = (F.col("rows") > 1) & (F.col("n_shingles") > 0)
     flagged = attach(docs, firsts.select(*KEY, is_repeated.alias(flag)))
@@ -101,7 +102,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs, F.col("doc_id").isNull().alias("no_id"))
     signed = materialize(_signed(texts, similarity))
     place = F.struct("no_id", *KEY)
-    nodes = measured(
+    nodes = compacted(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("digest")
         .agg(
@@ -118,7 +119,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = labelled.groupBy("label").agg(
         F.min("first").alias("first"), F.count("*").alias("nodes"), F.sum("rows").alias("size")
     )
-    groups = measured(groups.where(F.col("size") > 1).drop("size"))
+    groups = compacted(groups.where(F.col("size") > 1).drop("size"))
     grouped = skew_join(labelled.drop("first"), groups, ["label"], key_rows="nodes").drop("label")
     keys = signed.groupBy(*KEY, "no_id", "digest", "n_shingles").agg(F.count("*").alias("rows"))
     firsts = renamed(measured(grouped), rows="copies")
@@ -159,15 +160,15 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.count("*").alias("size")
     )
-    shared = measured(buckets.where(F.col("size") > 1))
+    shared = compacted(buckets.where(F.col("size") > 1))
     followers = materialize(
         skew_join(members, shared, ["bucket"], key_rows="size").where("node != pivot")
     )
-    pairs = materialize(followers.selectExpr("node AS a", "pivot AS b").distinct())
+    pairs = compacted(followers.selectExpr("node AS a", "pivot AS b").distinct())
     degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    wanted = measured(nodes.select("node", *KEY, "rows").join(degrees, "node"))
+    wanted = compacted(nodes.select("node", *KEY, "rows").join(degrees, "node"))
     fetched = skew_join(texts, wanted, KEY, key_rows="rows").select("node", "count", "text")
-    node_texts = measured(fetched.dropDuplicates(["node"]))
+    node_texts = compacted(fetched.dropDuplicates(["node"]))
 
     labels = connected_components(_confirmed(pairs, node_texts, similarity))
     yield labels
@@ -215,7 +216,7 @@ def _contested(members: DataFrame) -> DataFrame:
     cells = members.groupBy("cell").agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest"), F.count("*").alias("size")
     )
-    mixed = measured(cells.where("lowest != highest").drop("highest"))
+    mixed = compacted(cells.where("lowest != highest").drop("highest"))
     return measured(skew_join(members, mixed, ["cell"], key_rows="size"))
 
 
@@ -236,7 +237,7 @@ def _able_to_link(members: DataFrame, node_texts: DataFrame, similarity: Similar
     shared = held.select("label", F.lit(1).alias("n")).union(private).groupBy("label").sum("n")
     # One shingle of slack covers the rounding of the product.
     suffices = F.col("shared") + 1 >= F.col("n_shingles") * similarity.threshold
-    able = skew_join(members, measured(shared.toDF("label", "shared")), ["label"]).where(suffices)
+    able = skew_join(members, compacted(shared.toDF("label", "shared")), ["label"]).where(suffices)
     return able.drop("shared", "lowest")
 
 
@@ -250,7 +251,7 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     members = undecided.select("node", "label", weight).distinct()
     cluster_of_label = renamed(clusters, label="cluster", node="label")
-    members = materialize(skew_join(members, cluster_of_label, ["label"]))
+    members = compacted(skew_join(members, cluster_of_label, ["label"]))
     components = members.groupBy("cluster", "label").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("size")
     )
@@ -264,7 +265,7 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
     is_inside, draw = F.col("label") == F.col("largest"), F.xxhash64("node")
     block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    placed = skew_join(members, measured(layouts), ["cluster"], key_rows="size")
+    placed = skew_join(members, compacted(layouts), ["cluster"], key_rows="size")
     tiles = (
         _with_texts(placed, node_texts)
         .select("cluster", "label", "text", block.alias("block"), partners.alias("other"))
