@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpus import prose, same_rows, shingles, similar_groups, with_edits
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from textlens.llm import near_dedup, queries
 from textlens.llm.minmax import MinMaxBands, shingle_hashes
 from textlens.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
@@ -42,6 +42,20 @@ def test_awkward_rows_equal_brute_force(awkward, awkward_rows):
     assert same_rows(grouped(awkward, Similarity(0.85, 3)), brute_force(awkward_rows, 3, "0.85"))
 
 
+def test_groups_are_the_same_without_adaptive_coalescing(spark, documents, awkward_rows):
+    chain = [prose("chain", 200)]
+    for step in range(20):
+        chain.append(with_edits(chain[-1], step, 4))
+    rows = [*awkward_rows, *enumerate(chain, start=10_000)]
+    fixed_partitions = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "12",
+    }
+    with settings(spark, fixed_partitions):
+        found = grouped(documents(rows), Similarity(0.85, 3))
+    assert same_rows(found, brute_force(rows, 3, "0.85"))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(documents, large_data_plans):
     words = [f"w{n}" for n in range(40)]
     spans = [(0, 20), (0, 17), (20, 40), (20, 36)]
