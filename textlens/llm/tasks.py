@@ -1,7 +1,10 @@
 """Running Python code in Spark tasks, on Arrow blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import lru_cache
 from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,40 @@ from textlens.llm.documents import unused_name
 # Working arrays take many times the room of their text, so a task sees about this much at a time.
 BLOCK_BYTES = 1 << 20
 
+_step_caches: list[Callable] = []
+
+
+def kept_for_step(build: Callable) -> Callable:
+    """Let a Python worker keep the latest result of ``build`` until it turns to another step.
+
+    A step is one call of ``map_partitions`` or ``with_computed``. Spark reuses its workers, so
+    what they kept for good would add to the memory of every later step.
+    """
+    _step_caches.append(lru_cache(maxsize=1)(build))
+    return _step_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: str) -> None:
+    for cache in _step_caches:
+        cache.cache_clear()
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+@contextmanager
+def _working_on(step: str) -> Iterator[None]:
+    """Drop what other steps left in this worker, and give back what the block has freed."""
+    _turn_to(step)
+    try:
+        yield
+    finally:
+        _return_free_memory()
+
 
 def blocks(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
     """Slice columns between rows, so that each slice has about ``BLOCK_BYTES`` of ``texts``."""
@@ -73,9 +110,13 @@ def map_partitions(
     """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
     supply_library(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(
-        lambda batches: (_record_batch(columns, fields) for columns in compute(batches)), schema
-    )
+    step = uuid4().hex
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _working_on(step):
+            yield from (_record_batch(columns, fields) for columns in compute(batches))
+
+    return df.mapInArrow(computed, schema)
 
 
 def with_computed(
@@ -88,10 +129,12 @@ def with_computed(
     supply_library(df.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
+    step = uuid4().hex
 
     def computed(*columns: pa.Array) -> pa.Array:
-        results = (_record_batch(compute(*block), fields) for block in blocks(*columns))
-        return pa.concat_arrays([result.to_struct_array() for result in results])
+        with _working_on(step):
+            results = (_record_batch(compute(*block), fields) for block in blocks(*columns))
+            return pa.concat_arrays([result.to_struct_array() for result in results])
 
     # The mark only keeps the optimizer from copying the call into a later filter.
     function = F.arrow_udf(computed, result_type).asNondeterministic()

@@ -6,7 +6,6 @@ token counts 1 by a lookup; only the others are merged.
 """
 
 import struct
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from tokenizers import Tokenizer
 
 from textlens.llm.arrays import row_sums
 from textlens.llm.documents import text_bytes
-from textlens.llm.tasks import with_computed
+from textlens.llm.tasks import kept_for_step, with_computed
 from textlens.llm.tokenizer import ChunkMemo, broadcast_tokenizer, load_tokenizer
 
 
@@ -47,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_computed(docs, counts, "n_tokens long", text_bytes())
 
 
-@lru_cache(maxsize=1)
+@kept_for_step
 def _worker_memo(definition: str, proven: frozenset[str]) -> ChunkMemo:
     tokenizer = load_tokenizer(definition)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

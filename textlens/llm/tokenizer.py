@@ -8,7 +8,7 @@ chunks, one after another.
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache, reduce
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +18,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from textlens.llm.arrays import flat_bytes, mix, offsets_of, ranges
+from textlens.llm.tasks import kept_for_step
 
 ID_TYPE = np.dtype("<u4")
 
 # What a worker remembers: a chunk in each of so many slots, and so many values for all of them.
-_SLOT_BITS, _MEMO_VALUES = 22, 1 << 24
+_SLOT_BITS, _MEMO_VALUES = 20, 1 << 23
 
 # A slot's key is its chunk, filled up with a byte that UTF-8 never uses. Longer ones are not kept.
 _KEY_BYTES = 24
@@ -95,7 +96,7 @@ class ChunkMemo:
     """Gives each chunk of a text some 32-bit values, computing them only if it is not remembered.
 
     A chunk has one slot, which its hash chooses, and takes it over from any other. When the values
-    fill their space, all is forgotten, so the memory is bounded at about 200 MB. For a tokenizer
+    fill their space, all is forgotten, so the memory is bounded at about 64 MB. For a tokenizer
     that does not split at spaces, each whole text is one chunk.
     """
 
@@ -186,7 +187,7 @@ class Encoder:
         return [encoded.get(chunk) or self._encode(chunk) for chunk in chunks]
 
 
-@lru_cache(maxsize=1)
+@kept_for_step
 def worker_encoder(definition: str) -> Encoder:
-    """The encoder of this Python worker, whose memory of chunks serves all of its tasks."""
+    """The encoder of this Python worker, whose memory of chunks serves all its tasks of a step."""
     return Encoder(definition)
