@@ -6,6 +6,7 @@ from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -40,3 +41,12 @@ def arrow_location(qualified: str) -> tuple[FileSystem, str]:
         return LocalFileSystem(), path
     files, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}/")
     return files, root.rstrip("/") + path
+
+
+def arrow_reaches(qualified: str) -> bool:
+    """Whether Arrow has a file system for what ``Location.qualified`` gave."""
+    try:
+        arrow_location(qualified)
+    except (pa.ArrowException, OSError):
+        return False
+    return True

@@ -1,5 +1,6 @@
 """Choosing how rows are spread over tasks, for parsing them or for writing them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ def writer_count(stored: DataFrame) -> int:
     return max(_MIN_WRITERS, min(most, size_in_bytes(stored) // _BYTES_PER_TASK))
 
 
+def task_count(stored: DataFrame, rows: int) -> int:
+    """The ``writer_count``, or more if that would give a task too many of ``rows`` to hold."""
+    return max(writer_count(stored), math.ceil(rows / ROWS_PER_KEY.of(stored.sparkSession)))
+
+
 def compacted(shuffled: DataFrame) -> DataFrame:
     """A ``measured`` table in no more files than the size of its inputs calls for.
 

@@ -3,7 +3,8 @@
 The folder must be on a file system that Arrow reaches as well as Spark.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from posixpath import dirname
 from uuid import uuid4
 
@@ -13,46 +14,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.executors import arrow_location, supply_library
-from textlens.filesystem import Location, partition_folder
+from textlens.filesystem import Location, partition_name
 
 
-def for_each_row(rows: DataFrame, folder: str, act: Callable[..., None]) -> None:
-    """Call ``act(file system, folder, *row)`` for every row. A retried task calls it again."""
+def for_each_partition(rows: DataFrame, folder: str, act: Callable[..., None]) -> None:
+    """Call ``act(file system, folder, Arrow batches)`` in every task, again if it is retried."""
     supply_library(rows.sparkSession)
     qualified = Location(rows.sparkSession, folder).qualified()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        location = arrow_location(qualified)
-        for batch in batches:
-            for row in zip(*batch.columns):
-                act(*location, *(value.as_py() for value in row))
+        act(*arrow_location(qualified), batches)
         yield from ()
 
     rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
 
-def write_whole(files: FileSystem, path: str, content: str) -> None:
-    """Write a UTF-8 file such that a reader never sees part of it."""
+def for_each_row(rows: DataFrame, folder: str, act: Callable[..., None]) -> None:
+    """Call ``act(file system, folder, *row)`` for every row. A retried task calls it again."""
+
+    def run(files: FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> None:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                act(files, root, *(value.as_py() for value in row))
+
+    for_each_partition(rows, folder, run)
+
+
+@contextmanager
+def whole_file(files: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Open a file for writing such that a reader never sees part of it."""
     files.create_dir(dirname(path))
     draft = f"{dirname(path)}/_{uuid4().hex}"
     with files.open_output_stream(draft) as sink:
-        sink.write(content.encode())
+        yield sink
     files.move(draft, path)
 
 
-def has_partition(rows: DataFrame, folder: str, column: str) -> Column:
-    """Whether ``folder`` holds anything for a row's value of the partition ``column``."""
+def write_whole(files: FileSystem, path: str, content: str) -> None:
+    """Write a ``whole_file`` in UTF-8."""
+    with whole_file(files, path) as sink:
+        sink.write(content.encode())
+
+
+def folder_text(column: str) -> Column:
+    """A partition column as its folder is named, where a null and an empty string are one."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def folder_of(root: str, columns: Sequence[str], values: Sequence[str]) -> str:
+    """The partition folder for the ``folder_text`` of each column."""
+    return "/".join([root, *map(partition_name, columns, values)])
+
+
+def names_in_partition(rows: DataFrame, folder: str, columns: Sequence[str]) -> Column:
+    """The names of all that ``folder`` holds for a row's values of the partition ``columns``."""
+    location = Location(rows.sparkSession, folder)
+    if not location.exists():
+        return F.array().cast("array<string>")
     supply_library(rows.sparkSession)
-    qualified = Location(rows.sparkSession, folder).qualified()
+    qualified = location.qualified()
 
-    @F.arrow_udf("boolean")
-    def is_filled(values: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<string>")
+    def names(keys: pa.Array) -> pa.Array:
         files, root = arrow_location(qualified)
-        folders = (partition_folder(root, column, value) for value in values.to_pylist())
+        folders = (folder_of(root, columns, values) for values in keys.to_pylist())
         listings = (files.get_file_info(FileSelector(one, allow_not_found=True)) for one in folders)
-        return pa.array(map(bool, listings), pa.bool_())
+        found = [[entry.base_name for entry in listing] for listing in listings]
+        return pa.array(found, pa.list_(pa.string()))
 
-    return is_filled(column)
+    # The mark keeps the optimizer from listing a folder for every row ahead of an aggregation.
+    return names.asNondeterministic()(F.array(*map(folder_text, columns)))
 
 
 class Placeholder:

@@ -15,8 +15,9 @@ from textlens.filesystem import partition_folder
 from textlens.functions.markup import or_empty, summary_line
 from textlens.operators.joins import measured, size_of
 from textlens.operators.pages import SUMMARY_FIELDS
-from textlens.operators.partitioning import sorted_into_folders, writer_count
-from textlens.sources.named_files import Placeholder, for_each_row, has_partition, write_whole
+from textlens.operators.partitioning import writer_count
+from textlens.sources.line_folders import write_line_folders
+from textlens.sources.named_files import Placeholder, for_each_row, names_in_partition, write_whole
 from textlens.sources.stored import part_replacing_writer
 
 
@@ -93,7 +94,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def _write_lines(
     rows: DataFrame, line: Column, order: Sequence[str], path: str, emptied: DataFrame | None
 ) -> None:
-    _replace_folders(sorted_into_folders(rows, ["file_id"], order).select("file_id", line), path)
+    write_line_folders(rows, line, ["file_id"], order, path)
     _empty_folders(emptied, path)
 
 
@@ -105,7 +106,8 @@ def _empty_folders(emptied: DataFrame | None, path: str) -> None:
     """Replace by nothing what an earlier run wrote for these files."""
     if emptied is None:
         return
-    stale = measured(emptied.select("file_id").where(has_partition(emptied, path, "file_id")))
+    is_filled = F.size(names_in_partition(emptied, path, ["file_id"])) > 0
+    stale = measured(emptied.select("file_id").where(is_filled))
     if not size_of(stale).rows:
         return
     placeholder = Placeholder()
