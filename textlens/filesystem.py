@@ -6,6 +6,8 @@ manifests and folder names.
 
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -16,6 +18,8 @@ from pyspark.sql import SparkSession
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def partition_name(column: str, value: object) -> str:
     """The name of the folder in which Spark keeps the rows whose ``column`` is ``value``."""
@@ -102,3 +106,19 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._handle)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many folders in a few tasks per core, and not in a task for each.
+
+    A session that has chosen its own number keeps it.
+    """
+    is_unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_unset:
+        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)

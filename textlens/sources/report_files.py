@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.filesystem import partition_folder
+from textlens.filesystem import Location, partition_folder
 from textlens.functions.markup import or_empty, summary_line
 from textlens.operators.joins import measured, size_of
 from textlens.operators.pages import SUMMARY_FIELDS
@@ -20,6 +20,8 @@ from textlens.sources.line_folders import write_line_folders
 from textlens.sources.named_files import Placeholder, for_each_row, names_in_partition, write_whole
 from textlens.sources.stored import part_replacing_writer
 
+_PAGE_NAME = "page-%06d.html"
+
 
 def summary_location(folder: str, file_id: Column) -> Column:
     """The folder that holds a file's summary."""
@@ -49,16 +51,17 @@ def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string
 
 def write_html_reports(pages: DataFrame, folder: str, emptied: DataFrame | None = None) -> None:
     """Write the stored rows of ``html_reports``, byte for byte, as ``page-<number>.html``."""
-    path, placeholder = f"{folder}/html", Placeholder()
+    path = f"{folder}/html"
 
     def write(files: FileSystem, root: str, file_id: object, page_no: int, html: str) -> None:
         own_folder = partition_folder(root, "file_id", file_id)
-        if page_no == 1:
-            placeholder.remove_from(files, own_folder)
-        write_whole(files, f"{own_folder}/page-{page_no:06d}.html", html)
+        write_whole(files, f"{own_folder}/{_PAGE_NAME % page_no}", html)
 
-    reported = pages.where(F.col("page_no") == 1).select("file_id", F.lit(placeholder.line))
-    _replace_folders(reported.repartition(writer_count(pages), "file_id"), path)
+    # A page takes the place of its namesake, so only a folder that holds more must be emptied.
+    names = F.collect_list(F.format_string(_PAGE_NAME, "page_no")).alias("names")
+    surplus = F.array_except(names_in_partition(pages, path, ["file_id"]), "names")
+    _empty_folders(pages.groupBy("file_id").agg(names).where(F.size(surplus) > 0), path)
+    Location(pages.sparkSession, path).make_folder()
     for_each_row(pages.select("file_id", "page_no", "html"), path, write)
     _empty_folders(emptied, path)
 
@@ -98,13 +101,9 @@ def _write_lines(
     _empty_folders(emptied, path)
 
 
-def _replace_folders(lines: DataFrame, path: str) -> None:
-    part_replacing_writer(lines).partitionBy("file_id").text(path)
-
-
 def _empty_folders(emptied: DataFrame | None, path: str) -> None:
     """Replace by nothing what an earlier run wrote for these files."""
-    if emptied is None:
+    if emptied is None or not Location(emptied.sparkSession, path).exists():
         return
     is_filled = F.size(names_in_partition(emptied, path, ["file_id"])) > 0
     stale = measured(emptied.select("file_id").where(is_filled))
@@ -115,5 +114,7 @@ def _empty_folders(emptied: DataFrame | None, path: str) -> None:
     def clear(files: FileSystem, root: str, file_id: object) -> None:
         placeholder.remove_from(files, partition_folder(root, "file_id", file_id))
 
-    _replace_folders(stale.select("file_id", F.lit(placeholder.line)), path)
-    for_each_row(stale, path, clear)
+    dealt = stale.repartition(writer_count(stale), "file_id")
+    lines = dealt.select("file_id", F.lit(placeholder.line))
+    part_replacing_writer(lines).partitionBy("file_id").text(path)
+    for_each_row(dealt, path, clear)

@@ -12,7 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators.partitioning import sorted_into_folders
+from textlens.filesystem import Location, listing_in_bulk
+from textlens.sources.line_folders import write_line_folders
 from textlens.sources.queues import watch_options
 
 _ID = "[A-Za-z0-9_.-]+"
@@ -25,7 +26,9 @@ def read_review_files(spark: SparkSession, paths: Sequence[str] | Mapping[str, s
     A mapping from ids to paths gives the files ids of the caller's choice.
     """
     if not isinstance(paths, Mapping):
-        return _with_file_id(spark.read.options(**_TEXT_OPTIONS).text(list(dict.fromkeys(paths))))
+        with listing_in_bulk(spark):
+            text = spark.read.options(**_TEXT_OPTIONS).text(list(dict.fromkeys(paths)))
+        return _with_file_id(text)
     named = []
     for file_id, path in paths.items():
         if not re.fullmatch(_ID, file_id):
@@ -56,15 +59,15 @@ def write_review_files(lines: DataFrame, folder: str, above: Sequence[str] = ())
     """Export a table of lines as one JSON Lines file per ``file_id``, in ``line_id`` order.
 
     Only what is too large for one task is written in several pieces, within the file's folder.
-    The columns of ``above`` become folders above it.
+    The columns of ``above`` become folders above it. ``folder`` must not exist yet.
     """
-    folders = [*above, "file_id"]
+    if Location(lines.sparkSession, folder).exists():
+        raise FileExistsError(folder)
     # Two changes that mean nothing to JSON keep a record whole: a carriage return stands for a line
     # feed, and a space goes before a leading U+FEFF, which would read as a byte-order mark.
     unbroken = F.replace(F.col("raw_line"), F.lit("\n"), F.lit("\r"))
     one_line = F.concat(F.when(F.col("raw_line").startswith("\ufeff"), " ").otherwise(""), unbroken)
-    ordered = sorted_into_folders(lines, folders, ["line_id"])
-    ordered.select(*folders, one_line).write.partitionBy(*folders).text(folder)
+    write_line_folders(lines, one_line, [*above, "file_id"], ["line_id"], folder)
 
 
 def _with_file_id(text: DataFrame, *others: Column) -> DataFrame:

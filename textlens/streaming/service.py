@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textlens.filesystem import listing_in_bulk
 from textlens.scratch import scratch_scope
 from textlens.sources.versioned import VersionedTable
 
@@ -46,7 +47,8 @@ class Service(ABC):
 
     def drain(self) -> None:
         """Finish everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        with listing_in_bulk(self.spark):
+            self.start().awaitTermination()
 
     def table(self, name: str, schema: str, *part_by: Column | str) -> VersionedTable:
         """A table of this service, to be changed at most once by each batch."""
