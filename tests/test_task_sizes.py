@@ -6,6 +6,8 @@ import pytest
 
 from tests.examples import CLEAN_FILE
 from tests.support import rows_of, settings, write_lines
+from textlens.plans.incremental import CollocationStore, CountStore
+from textlens.settings import ROWS_PER_KEY
 from textlens.streaming.reviews import ReportService
 
 
@@ -38,3 +40,18 @@ def test_arriving_files_get_no_task_each(spark, annotator, tmp_path, stage_sizes
             service.drain()
     assert rows_of(service.ledger(), "reviews") == [(3,)] * files
     assert max(stage_sizes()) < files and not staged.called
+
+
+@pytest.fixture
+def many_counts(frame):
+    rows = [("eng", 1990, f"a{n // 2}", f"b{n}", 2) for n in range(370)]
+    return frame(rows, "corpus string, decade int, w1 string, w2 string, c12 bigint")
+
+
+def test_a_merge_takes_tasks_by_its_rows(spark, many_counts, tmp_path, stage_sizes):
+    store = CountStore(spark, str(tmp_path))
+    with settings(spark, {ROWS_PER_KEY.key: "20"}):
+        for delivery_no in (1, 2):
+            store.add_delivery(many_counts, delivery_no)
+    assert {19, 37} <= stage_sizes()
+    assert rows_of(store.read(), "c12", "last_delivery") == [(4, 2)] * 370
