@@ -4,10 +4,12 @@ from unittest import mock
 
 import pytest
 
+from tests.awkward import START, write_table
 from tests.examples import CLEAN_FILE
 from tests.support import rows_of, settings, write_lines
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.settings import ROWS_PER_KEY
+from textlens.streaming.answers import PublishingService
 from textlens.streaming.reviews import ReportService
 
 
@@ -55,3 +57,13 @@ def test_a_merge_takes_tasks_by_its_rows(spark, many_counts, tmp_path, stage_siz
             store.add_delivery(many_counts, delivery_no)
     assert {19, 37} <= stage_sizes()
     assert rows_of(store.read(), "c12", "last_delivery") == [(4, 2)] * 370
+
+
+def test_a_further_answer_replaces_a_summary_in_place(spark, frame, tmp_path):
+    expected = frame([(1, 1)], "file_id bigint, expected bigint")
+    for number in (1, 2):
+        answer = (number, 1, "a", 5, "Negative", None, START)
+        write_table(tmp_path / "in", "review_results", [answer], f"arrival-{number}")
+        PublishingService(spark, f"{tmp_path}/in", f"{tmp_path}/out", expected).drain()
+        [summary] = (tmp_path / "out/summaries/file_id=1").iterdir()
+        assert summary.read_text() == "a,red,[],Sarcasm is detected\n" * number
