@@ -7,6 +7,7 @@ import pytest
 from tests.awkward import START, write_table
 from tests.examples import CLEAN_FILE
 from tests.support import rows_of, settings, write_lines
+from textlens.operators.sarcasm import cue_phrases
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.settings import ROWS_PER_KEY
 from textlens.streaming.answers import PublishingService
@@ -67,3 +68,15 @@ def test_a_further_answer_replaces_a_summary_in_place(spark, frame, tmp_path):
         PublishingService(spark, f"{tmp_path}/in", f"{tmp_path}/out", expected).drain()
         [summary] = (tmp_path / "out/summaries/file_id=1").iterdir()
         assert summary.read_text() == "a,red,[],Sarcasm is detected\n" * number
+
+
+def test_cue_phrases_hold_no_table_of_every_reviews_pairs(frame, capsys):
+    texts = [(1, "Good box, GOOD box! Yes. 7")] * 3 + [(5, "Good box"), (5, "Yes"), (5, None)]
+    rows = [(number, *review) for number, review in enumerate(texts)]
+    tasks = frame(rows, "task_id long, rating int, review_text string")
+    cues = cue_phrases(tasks, frame([("good", 3)], "word string, weight int"))
+    cues.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert not [step for step in steps if "Aggregate(keys=[task_id" in step and "w1" in step]
+    counts = rows_of(cues.sort("place"), "w1", "w2", "reviews", "sarcastic")
+    assert counts == [("box", "good", 3, 3), ("good", "box", 4, 3)]

@@ -43,3 +43,14 @@ def lower_tokens(text: Column) -> Column:
     The text is cut first, because the lower case of a Greek sigma depends on what surrounds it.
     """
     return F.transform(tokens(text), lambda token: F.lower(token))
+
+
+def lower_pairs(sentence: Column) -> Column:
+    """Each two adjacent ``lower_tokens``, joined by a space, which no token holds."""
+
+    def pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        return F.transform(following, lambda word, at: F.concat_ws(" ", words[at], word))
+
+    # As the argument of a lambda, the tokens are computed once and not for each use.
+    return F.transform(F.array(lower_tokens(sentence)), pairs)[0]

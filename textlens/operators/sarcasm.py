@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from textlens.functions.association import npmi, round_score
 from textlens.functions.sentiment import is_sarcastic, is_star_rating, known_label, sentiment_label
+from textlens.functions.text import lower_pairs, sentences
 from textlens.operators.annotation import opinion_words, score_sentiment, with_verdict
 from textlens.operators.answers import distinct_answers
 from textlens.operators.counting import PAIR
+from textlens.operators.partitioning import task_count
 from textlens.operators.ranking import top_n
-from textlens.operators.text import adjacent_pairs, sentence_windows
+from textlens.operators.text import readable
 from textlens.scratch import materialize
 
 
@@ -75,15 +77,23 @@ def cue_phrases(
         .select("task_id", "is_sarcastic")
     )
     total, flagged = verdicts.agg(*sarcasm_counts()).first()
-    # Shuffled as whole texts, a task's pairs need no shuffle of their own to be made distinct.
-    texts = tasks.select("task_id", "review_text").repartition("task_id").join(verdicts, "task_id")
+    texts = (
+        readable(tasks)
+        .repartition(task_count(tasks, total), "task_id")
+        .groupBy("task_id")
+        .agg(F.collect_list("review_text").alias("texts"))
+        .join(verdicts.distinct(), "task_id")
+    )
+    # Made distinct within their task's row, the pairs of many tasks are never held together.
+    own_sentences = F.flatten(F.transform("texts", sentences))
+    own_pairs = F.array_distinct(F.flatten(F.transform(own_sentences, lower_pairs)))
+    words = F.split("pair", " ")
     counts = (
-        adjacent_pairs(sentence_windows(texts))
-        .select("task_id", "is_sarcastic", *PAIR)
-        .distinct()
-        .groupBy(*PAIR)
+        texts.select("is_sarcastic", F.explode(own_pairs).alias("pair"))
+        .groupBy("pair")
         .agg(*sarcasm_counts())
         .where((F.col("sarcastic") >= min_sarcastic) & (F.col("sarcastic") < total))
+        .withColumns({name: words[at] for at, name in enumerate(PAIR)})
     )
     score = npmi(F.col("sarcastic"), F.col("reviews"), F.lit(flagged), F.lit(total))
     best = top_n(counts.withColumn("npmi", round_score(score)), [], [F.desc("npmi"), *PAIR], places)
