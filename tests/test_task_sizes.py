@@ -8,6 +8,7 @@ from tests.awkward import START, write_table
 from tests.examples import CLEAN_FILE
 from tests.support import rows_of, settings, write_lines
 from textlens.operators.sarcasm import cue_phrases
+from textlens.operators.selection import Thresholds
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.settings import ROWS_PER_KEY
 from textlens.streaming.answers import PublishingService
@@ -80,3 +81,10 @@ def test_cue_phrases_hold_no_table_of_every_reviews_pairs(frame, capsys):
     assert not [step for step in steps if "Aggregate(keys=[task_id" in step and "w1" in step]
     counts = rows_of(cues.sort("place"), "w1", "w2", "reviews", "sarcastic")
     assert counts == [("box", "good", 3, 3), ("good", "box", 4, 3)]
+
+
+def test_a_refresh_takes_tasks_by_its_rows(spark, many_counts, tmp_path, stage_sizes):
+    store = CollocationStore(spark, str(tmp_path), Thresholds(0.5, 1.0))
+    with settings(spark, {ROWS_PER_KEY.key: "20"}):
+        store.refresh(many_counts, "first")
+    assert 19 in stage_sizes() and store.read().count() == 370
