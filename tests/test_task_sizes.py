@@ -12,6 +12,7 @@ from textlens.operators.selection import Thresholds
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.settings import ROWS_PER_KEY
 from textlens.streaming.answers import PublishingService
+from textlens.streaming.collocations import CollocationService
 from textlens.streaming.reviews import ReportService
 
 
@@ -88,3 +89,13 @@ def test_a_refresh_takes_tasks_by_its_rows(spark, many_counts, tmp_path, stage_s
     with settings(spark, {ROWS_PER_KEY.key: "20"}):
         store.refresh(many_counts, "first")
     assert 19 in stage_sizes() and store.read().count() == 370
+
+
+def test_an_arrival_of_records_takes_tasks_by_its_rows(spark, stop_words, tmp_path, stage_sizes):
+    lines = [f"a{n // 2} b{n}\t1990\t2" for n in range(370)]
+    write_lines(tmp_path / "in/delivery_no=1/corpus=eng/records.txt", lines)
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    service = CollocationService(spark, *folders, stop_words, Thresholds(0.5, 1.0))
+    with settings(spark, {ROWS_PER_KEY.key: "20"}):
+        service.drain()
+    assert 19 in stage_sizes() and service.collocations().count() == 370
