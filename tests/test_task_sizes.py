@@ -11,6 +11,7 @@ from textlens.operators.sarcasm import cue_phrases
 from textlens.operators.selection import Thresholds
 from textlens.plans.incremental import CollocationStore, CountStore
 from textlens.settings import ROWS_PER_KEY
+from textlens.sources.report_files import read_review_summary
 from textlens.streaming.answers import PublishingService
 from textlens.streaming.collocations import CollocationService
 from textlens.streaming.reviews import ReportService
@@ -99,3 +100,12 @@ def test_an_arrival_of_records_takes_tasks_by_its_rows(spark, stop_words, tmp_pa
     with settings(spark, {ROWS_PER_KEY.key: "20"}):
         service.drain()
     assert 19 in stage_sizes() and service.collocations().count() == 370
+
+
+def test_summaries_are_listed_without_a_task_each(spark, tmp_path, stage_sizes):
+    files = 10 * spark.sparkContext.defaultParallelism + 40
+    for number in range(files):
+        write_lines(tmp_path / f"summaries/file_id={number}/part-0", ["a,b,c,d"])
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}):
+        assert read_review_summary(spark, str(tmp_path)).count() == files
+    assert max(stage_sizes()) < files

@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.filesystem import Location, partition_folder
+from textlens.filesystem import Location, listing_in_bulk, partition_folder
 from textlens.functions.markup import or_empty, summary_line
 from textlens.operators.joins import measured, size_of
 from textlens.operators.pages import SUMMARY_FIELDS
@@ -42,9 +42,10 @@ def read_review_summary(spark: SparkSession, folder: str, id_type: str = "string
     A field may hold a line break, so no file can be split. A long summary is many files instead.
     """
     fields = ", ".join(f"{name} string" for name in SUMMARY_FIELDS)
-    rows = spark.read.schema(f"{fields}, file_id {id_type}").csv(
-        f"{folder}/summaries", escape='"', multiLine=True, lineSep="\n"
-    )
+    with listing_in_bulk(spark):
+        rows = spark.read.schema(f"{fields}, file_id {id_type}").csv(
+            f"{folder}/summaries", escape='"', multiLine=True, lineSep="\n"
+        )
     complete = rows.where(F.col(SUMMARY_FIELDS[-1]).isNotNull())
     return complete.select("file_id", *(or_empty(F.col(f)).alias(f) for f in SUMMARY_FIELDS))
 
@@ -91,7 +92,8 @@ def write_quarantine(rejects: DataFrame, folder: str, emptied: DataFrame | None
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Read the rejects of all files, each with its ``file_id``."""
     schema = "review_pos int, reason string, offending_text string, file_id string"
-    return spark.read.schema(schema).json(f"{folder}/quarantine")
+    with listing_in_bulk(spark):
+        return spark.read.schema(schema).json(f"{folder}/quarantine")
 
 
 def _write_lines(
