@@ -1,5 +1,6 @@
 """Running Python code in Spark tasks, on Arrow blocks of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
@@ -37,7 +38,10 @@ def kept_for_step(build: Callable) -> Callable:
 @lru_cache(maxsize=1)
 def _turn_to(step: str) -> None:
     for cache in _step_caches:
-        cache.cache_clear()
+        if cache.cache_info().currsize:
+            cache.cache_clear()
+            # An encoder and its memory of chunks refer to each other.
+            gc.collect()
     _return_free_memory()
 
 
