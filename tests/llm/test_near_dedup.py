@@ -89,6 +89,28 @@ def test_a_shared_passage_alone_causes_no_comparison_of_pairs(documents):
     assert all(doc_id == component for doc_id, _, component in found)
 
 
+def test_a_contested_member_is_kept_once_per_bucket(documents):
+    base = prose("base", 200)
+    rows = [(n, with_edits(base, n, 1 if n < 60 else 8)) for n in range(64)]
+    with mock.patch.object(near_dedup, "_able_to_link", wraps=near_dedup._able_to_link) as judged:
+        found = grouped(documents(rows), Similarity(0.85, 3))
+    members = judged.call_args.args[0]
+    most = max(count for _, count in members.groupBy("node").count().collect())
+    assert most <= MinMaxBands.for_threshold(0.85, 1e-6).bands
+    assert members.count() == members.select("node", "bucket").distinct().count()
+    assert same_rows(found, brute_force(rows, 3, "0.85"))
+
+
+def test_rivals_are_linked_by_label_and_only_across_adjacent_sizes(frame, either_plan):
+    crowd = [(node, 1, 7, 10) for node in range(100, 400)]
+    others = [(2, 2, 7, 11), (3, 3, 7, 11), (4, 4, 7, 13), (5, 5, 8, 10)]
+    members = frame(crowd + others, "node long, label long, bucket long, size_class long")
+    contested = near_dedup._contested(members)
+    assert same_rows(rows_of(contested), crowd + others[:2])
+    links = rows_of(near_dedup._rivals(contested).where("a != b"))
+    assert sorted(map(sorted, links)) == [[1, 2], [2, 3]]
+
+
 def test_dropping_keeps_one_row_of_each_group(awkward, awkward_rows):
     kept = rows_of(drop_near_duplicates(awkward))
     positions = similar_groups(awkward_rows, 5, "0.8")

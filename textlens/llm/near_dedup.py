@@ -37,6 +37,8 @@ from textlens.scratch import materialize
 from textlens.settings import SHUFFLE_PARTITIONS
 
 _LINKS = "a long, b long"
+_CLASS = ("size_class", "bucket")
+_CELL = ("cell", "bucket")
 
 # Within a tile's budget of shingles, even the shortest document counts as this many.
 _LEAST_WEIGHT = 256
@@ -173,7 +175,7 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
     labels = connected_components(_confirmed(pairs, node_texts, similarity))
     yield labels
     followers = _relabelled(followers.withColumn("label", F.col("node")), labels)
-    undecided = _contested(_cells(followers, similarity))
+    undecided = _contested(_by_size(followers, similarity))
     if size_of(undecided).rows:
         undecided = _contested(_able_to_link(undecided, node_texts, similarity))
     if size_of(undecided).rows:
@@ -204,20 +206,40 @@ def _confirmed(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity)
     return map_partitions(both, lambda batches: columns_of(confirm(batches), 10_000), _LINKS)
 
 
-def _cells(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split buckets into overlapping cells by size, so that sets which could link share a cell."""
+def _by_size(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each member a ``size_class``. Sets that could link are at most one class apart."""
     size_class = F.floor(F.log("n_shingles") / (1e-6 - math.log(similarity.threshold)))
-    cells = F.array(*(F.xxhash64("bucket", size_class + step) for step in (0, 1)))
-    return followers.select("node", "label", "n_shingles", F.explode(cells).alias("cell"))
+    return followers.select("node", "label", "n_shingles", "bucket", size_class.alias("size_class"))
+
+
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Repeat each row for both cells of its class. A cell is two adjacent classes of a bucket."""
+    return rows.withColumn("cell", F.explode(F.array("size_class", F.col("size_class") + 1)))
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of cells that hold several labels, each with the ``lowest`` of them."""
-    cells = members.groupBy("cell").agg(
+    """The members that share a cell with another label.
+
+    That is decided for whole classes, so the members are only filtered and never repeated.
+    """
+    classes = members.groupBy(*_CLASS).agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest"), F.count("*").alias("size")
     )
-    mixed = compacted(cells.where("lowest != highest").drop("highest"))
-    return measured(skew_join(members, mixed, ["cell"], key_rows="size"))
+    cell = Window.partitionBy(*_CELL)
+    is_mixed = F.min("lowest").over(cell) != F.max("highest").over(cell)
+    mixed = _in_cells(classes).withColumn("is_mixed", is_mixed).where("is_mixed")
+    contested = compacted(mixed.select(*_CLASS, "size").distinct())
+    return measured(skew_join(members, contested, _CLASS, "semi", key_rows="size"))
+
+
+def _rivals(members: DataFrame) -> DataFrame:
+    """Links that connect the labels of each cell, one for a label however many members it has."""
+    held = compacted(members.select(*_CLASS, "label").distinct())
+    classes = held.groupBy(*_CLASS).agg(F.min("label").alias("lowest"), F.count("*").alias("size"))
+    classes = compacted(classes)
+    within = skew_join(held, classes, _CLASS, key_rows="size").select("label", "lowest")
+    across = _in_cells(classes).groupBy(*_CELL).agg(F.min("lowest"), F.max("lowest")).drop(*_CELL)
+    return within.union(across).toDF("a", "b")
 
 
 def _able_to_link(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -238,7 +260,7 @@ def _able_to_link(members: DataFrame, node_texts: DataFrame, similarity: Similar
     # One shingle of slack covers the rounding of the product.
     suffices = F.col("shared") + 1 >= F.col("n_shingles") * similarity.threshold
     able = skew_join(members, compacted(shared.toDF("label", "shared")), ["label"]).where(suffices)
-    return able.drop("shared", "lowest")
+    return able.drop("shared")
 
 
 def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -247,7 +269,7 @@ def _tile_links(undecided: DataFrame, node_texts: DataFrame, similarity: Similar
     The members outside a cluster's largest component fill its first blocks, and those inside the
     others. A tile is two blocks of which at least one is outside.
     """
-    clusters = connected_components(undecided.selectExpr("label AS a", "lowest AS b"))
+    clusters = connected_components(_rivals(undecided))
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     members = undecided.select("node", "label", weight).distinct()
     cluster_of_label = renamed(clusters, label="cluster", node="label")
