@@ -1,7 +1,9 @@
 """Choosing how rows are spread over tasks, for parsing them or for writing them."""
 
+import json
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,23 @@ def task_count(stored: DataFrame, rows: int) -> int:
     return max(writer_count(stored), math.ceil(rows / ROWS_PER_KEY.of(stored.sparkSession)))
 
 
+def dealt_evenly(stored: DataFrame, part: str, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows to the ``_task`` that is added to them, the same for equal values of ``key``.
+
+    ``part`` has few values and no nulls. The parts are laid end to end and cut into equal shares,
+    where a hash would pile several on one task. A part that one task can hold stays whole.
+    """
+    sizes = sorted(stored.groupBy(part).count().collect())
+    total, most = sum(size for _, size in sizes), ROWS_PER_KEY.of(stored.sparkSession)
+    starts = accumulate((size for _, size in sizes), initial=0)
+    spans = {name: [at, size if size > most else 1] for (name, size), at in zip(sizes, starts)}
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<bigint>>")[F.col(part)]
+    place = span[0] + F.pmod(F.xxhash64(*key), span[1])
+    tasks = task_count(stored, total)
+    task = F.floor(place * tasks / max(total, 1)).cast("int")
+    return stored.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def compacted(shuffled: DataFrame) -> DataFrame:
     """A ``measured`` table in no more files than the size of its inputs calls for.
 

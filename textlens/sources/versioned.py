@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.filesystem import Location, OwnFolder, partition_name
-from textlens.operators.joins import HotKeys, measured, size_of
-from textlens.operators.partitioning import task_count
+from textlens.operators.joins import measured, size_of
+from textlens.operators.partitioning import dealt_evenly
 from textlens.scratch import materialize, scratch_scope
 from textlens.sources.stored import empty_table
 
@@ -99,12 +99,8 @@ class VersionedTable:
         rows = materialize(rows)
         parts = self.parts_of(rows)
         both = self._with_part(self.read(parts).unionByName(rows))
-        sizes = materialize(both.groupBy("part").count())
-        tasks = task_count(both, sizes.agg(F.sum("count")).first()[0] or 0)
         # One shuffle brings equal keys together, keeps a part's rows adjacent and splits big parts.
-        big_parts = HotKeys(sizes, ["part"], "count")
-        pieces = big_parts.scatter(both, key).repartition(tasks, *big_parts.join_keys)
-        merged = pieces.groupBy(*big_parts.join_keys, *key).agg(*merge)
+        merged = dealt_evenly(both, "part", key).groupBy("_task", "part", *key).agg(*merge)
         self._commit(merged.select(both.columns), change, parts)
         return parts
 
