@@ -1,13 +1,16 @@
 """Writing and reading a folder for each of many files. All reviews are made up."""
 
+from threading import Barrier
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import lines_of, settings
 from textlens.settings import ROWS_PER_KEY
 from textlens.sources import line_folders
 from textlens.sources.line_folders import write_line_folders
+from textlens.sources.named_files import overlapped
 
 
 def write(frame, folder, rows):
@@ -39,3 +42,23 @@ def test_spark_writes_where_arrow_cannot(frame, tmp_path):
     with mock.patch.object(line_folders, "arrow_reaches", return_value=False):
         write(frame, tmp_path, [("k", "b"), ("k", "a")])
     assert lines_of(tmp_path / "key=k") == ["a", "b"]
+
+
+def test_waits_for_the_storage_overlap_and_no_failure_is_lost():
+    together = Barrier(4, timeout=10)
+
+    def divide(number):
+        together.wait()
+        return 840 // number
+
+    assert overlapped(divide, zip(range(1, 21))) == [840 // n for n in range(1, 21)]
+    with pytest.raises(ZeroDivisionError):
+        overlapped(divide, zip([3, 2, 1, 0]))
+
+
+def test_existing_folders_are_listed_on_every_core(spark, frame, tmp_path):
+    with mock.patch.object(line_folders, "measured", wraps=line_folders.measured) as listing:
+        write(frame, tmp_path, [(str(key), "line") for key in range(100)])
+    (sizes,) = listing.call_args_list[0].args
+    assert sizes.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert lines_of(tmp_path) == ["line"] * 100

@@ -26,6 +26,7 @@ from textlens.sources.named_files import (
     folder_text,
     for_each_partition,
     names_in_partition,
+    overlapped,
     whole_file,
 )
 from textlens.sources.stored import part_replacing_writer
@@ -44,7 +45,11 @@ def write_line_folders(
     if arrow_reaches(root.qualified()):
         foreign = F.array_remove(names_in_partition(rows, path, folders), _FILE_NAME)
         is_simple = (F.col("count") <= ROWS_PER_KEY.of(spark)) & (F.size(foreign) == 0)
-    sizes = measured(rows.groupBy(*folders).count().withColumn("is_simple", is_simple))
+    cores, sizes = spark.sparkContext.defaultParallelism, rows.groupBy(*folders).count()
+    if root.exists():
+        # The counts take so few bytes that Spark would leave all the listing to one task.
+        sizes = sizes.repartition(cores)
+    sizes = measured(sizes.withColumn("is_simple", is_simple))
     count, lines = sizes.where("is_simple").agg(F.count("*"), F.sum("count")).first()
     root.make_folder()
 
@@ -55,13 +60,15 @@ def write_line_folders(
         rows = skew_join(rows, others, folders, "anti")
 
     def write(files: FileSystem, parent: str, batches: Iterator[pa.RecordBatch]) -> None:
-        for values, pieces in groupby(_runs_of_lines(batches), itemgetter(0)):
+        def put(values: list[str], pieces: list[bytes]) -> None:
             with whole_file(files, f"{folder_of(parent, folders, values)}/{_FILE_NAME}") as sink:
-                for _, text in pieces:
-                    sink.write(text)
+                sink.writelines(pieces)
+
+        runs = groupby(_runs_of_lines(batches), itemgetter(0))
+        overlapped(put, ((values, [text for _, text in run]) for values, run in runs))
 
     if count:
-        dealt = rows.repartition(task_count(rows, lines), *folders)
+        dealt = rows.repartition(max(cores, task_count(rows, lines)), *folders)
         content = F.coalesce(line, F.lit("")).cast("binary")
         ordered = dealt.sortWithinPartitions(*folders, *order)
         for_each_partition(ordered.select(*folders, content.alias("line")), path, write)

@@ -3,7 +3,9 @@
 The folder must be on a file system that Arrow reaches as well as Spark.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from posixpath import dirname
 from uuid import uuid4
@@ -16,6 +18,22 @@ from pyspark.sql import functions as F
 from textlens.executors import arrow_location, supply_library
 from textlens.filesystem import Location, partition_name
 
+_CALLS_AT_ONCE = 8
+
+
+def overlapped(act: Callable, calls: Iterable[Sequence]) -> list:
+    """The results of ``act(*arguments)``, in order, with a few calls under way at a time.
+
+    A small file costs little but waiting for the storage. Only those calls' arguments are held.
+    """
+    results, running = [], deque()
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as threads:
+        for arguments in calls:
+            if len(running) == _CALLS_AT_ONCE:
+                results.append(running.popleft().result())
+            running.append(threads.submit(act, *arguments))
+        return results + [call.result() for call in running]
+
 
 def for_each_partition(rows: DataFrame, folder: str, act: Callable[..., None]) -> None:
     """Call ``act(file system, folder, Arrow batches)`` in every task, again if it is retried."""
@@ -33,9 +51,8 @@ def for_each_row(rows: DataFrame, folder: str, act: Callable[..., None]) -> None
     """Call ``act(file system, folder, *row)`` for every row. A retried task calls it again."""
 
     def run(files: FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                act(files, root, *(value.as_py() for value in row))
+        records = (row for batch in batches for row in zip(*batch.columns))
+        overlapped(act, ((files, root, *(value.as_py() for value in row)) for row in records))
 
     for_each_partition(rows, folder, run)
 
@@ -77,10 +94,12 @@ def names_in_partition(rows: DataFrame, folder: str, columns: Sequence[str]) ->
     @F.arrow_udf("array<string>")
     def names(keys: pa.Array) -> pa.Array:
         files, root = arrow_location(qualified)
-        folders = (folder_of(root, columns, values) for values in keys.to_pylist())
-        listings = (files.get_file_info(FileSelector(one, allow_not_found=True)) for one in folders)
-        found = [[entry.base_name for entry in listing] for listing in listings]
-        return pa.array(found, pa.list_(pa.string()))
+
+        def listed(*values: str) -> list[str]:
+            content = FileSelector(folder_of(root, columns, values), allow_not_found=True)
+            return [entry.base_name for entry in files.get_file_info(content)]
+
+        return pa.array(overlapped(listed, keys.to_pylist()), pa.list_(pa.string()))
 
     # The mark keeps the optimizer from listing a folder for every row ahead of an aggregation.
     return names.asNondeterministic()(F.array(*map(folder_text, columns)))

@@ -164,8 +164,9 @@ class PublishingService(Service):
         (since,) = due.agg(F.min("first_batch")).first()
         if since is not None:
             recent = self._rows.read(range(since, batch_id + 1)).drop("batch")
-            rows = materialize(rows_with_ids(recent, due, "file_id").distinct())
-            self._publish(rows, due, batch_id)
+            rows = rows_with_ids(recent, due, "file_id")
+            # A batch is stored without its copies, so only several batches can repeat an answer.
+            self._publish(materialize(rows.distinct() if since < batch_id else rows), due, batch_id)
 
     def notices(self) -> DataFrame:
         """One completion notice per finished file."""
