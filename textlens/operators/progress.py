@@ -107,28 +107,44 @@ def unanswered_in_time(
 
     Time is cut into slots as long as the window, so a window opens in one slot and closes in the
     next. It holds an answer exactly if the first slot's latest is not too early or the next slot's
-    earliest is not too late. Each task meets one row, however often its link was sent.
+    earliest is not too late. Slots whose tasks are all answered are settled while grouping, so only
+    the others are joined. Each task meets one row at most, however often its link was sent.
     """
     width = (tolerance + deadline) // _MICROSECOND
 
     def slot(moment: Column) -> Column:
         return moment - F.pmod(moment, F.lit(width))
 
+    def in_time(first_opens: Column, last_opens: Column) -> Column:
+        met = (F.col("latest") >= last_opens) | (F.col("next_earliest") <= first_opens + width)
+        return F.coalesce(met, F.lit(False))
+
+    key = [*_REVIEW, "slot"]
     answered, own_slot = F.col("answered"), slot(F.col("answered"))
-    extremes = (
+    answers = (
         results.select(*_REVIEW, microseconds(F.col("sent_at")).alias("answered"))
+        .dropna()
         .withColumn("slot", F.explode(F.array(own_slot, own_slot - width)))
-        .groupBy(*_REVIEW, "slot")
+    )
+    opens = microseconds(F.col("sent_at")) - tolerance // _MICROSECOND
+    slotted = tasks.withColumn("slot", slot(opens))
+    doubtful = (
+        answers.unionByName(slotted.select(*key, opens.alias("opens")), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
             F.max(F.when(F.col("slot") == own_slot, answered)).alias("latest"),
             F.min(F.when(F.col("slot") != own_slot, answered)).alias("next_earliest"),
+            F.min("opens").alias("first_opens"),
+            F.max("opens").alias("last_opens"),
+            F.count_if(answered.isNull()).alias("_tasks"),
         )
+        .where((F.col("_tasks") > 0) & ~in_time(F.col("first_opens"), F.col("last_opens")))
+        .select(*key, "latest", "next_earliest", "_tasks", F.lit(True).alias("_doubtful"))
     )
-    opens = microseconds(F.col("sent_at")) - tolerance // _MICROSECOND
-    slotted = tasks.withColumn("slot", slot(opens))
-    in_time = (F.col("latest") >= opens) | (F.col("next_earliest") <= opens + width)
+    has_key = F.col("file_id").isNotNull() & F.col("link").isNotNull() & opens.isNotNull()
+    is_settled = has_key & F.col("_doubtful").isNull()
     return (
-        skew_join(slotted, materialize(extremes), [*_REVIEW, "slot"], "left")
-        .where(~F.coalesce(in_time, F.lit(False)))
+        skew_join(slotted, measured(doubtful), key, "left", key_rows="_tasks")
+        .where(~is_settled & ~in_time(opens, opens))
         .select(tasks.columns)
     )

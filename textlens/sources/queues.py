@@ -72,8 +72,10 @@ class DailyLog(_Log):
         dated = rows.to(StructType.fromDDL(self._schema)).withColumns(folders)
         part_replacing_writer(dated).partitionBy(*folders).parquet(self.path)
 
-    def read(self, days: Iterable[int]) -> DataFrame:
-        return self._read(self._schema, "day", days)
+    def read(self, days: Iterable[int], before: int | None = None) -> DataFrame:
+        """The rows of the given days, from all batches or from those ``before`` one."""
+        rows = self._read(f"{self._schema}, batch bigint", "day", days)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def day_of(moment: Column) -> Column:

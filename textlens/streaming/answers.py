@@ -250,7 +250,8 @@ class OverdueService(Service):
         # Stored tasks can only be settled by new answers; new tasks also by stored ones near them.
         window_days = F.array(day_of(sent_at - CLOCK_TOLERANCE), day_of(sent_at + DEADLINE))
         near_new_tasks = new_tasks.select(F.explode(window_days)).distinct().collect()
-        answers = self._answers.read(day for (day,) in near_new_tasks).unionByName(new_answers)
+        stored = self._answers.read((day for (day,) in near_new_tasks), before=batch_id)
+        answers = stored.unionByName(new_answers)
         reach = F.array(sent_at - DEADLINE, sent_at, sent_at + CLOCK_TOLERANCE)
         days = self._open.parts_of(batch.select(F.explode(reach).alias("sent_at")))
         waiting = self._open.read(days).unionByName(new_tasks)
