@@ -1,11 +1,16 @@
 """A merge gives each task an equal share of the stored and new counts. All words are made up."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, write_lines
+from textlens.operators.scoring import with_marginals
 from textlens.operators.selection import Thresholds
 from textlens.plans.incremental import CollocationStore
 from textlens.settings import ROWS_PER_KEY
+from textlens.streaming.collocations import CollocationService
 
 
 def rows_by_task(store):
@@ -23,3 +28,30 @@ def test_a_refresh_piles_no_shares_on_one_task(spark, frame, tmp_path):
     shares = rows_by_task(store)
     assert len(shares) == 20 and max(shares) < 200
     assert rows_of(store.counts.read(), "c12") == [(4,)] * 3000
+
+
+def test_an_arrival_piles_no_shares_on_one_task(spark, stop_words, tmp_path):
+    lines = [f"a{n // 2} b{n}\t1990\t2" for n in range(3000)]
+    write_lines(tmp_path / "in/delivery_no=1/corpus=eng/records.txt", lines)
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    service = CollocationService(spark, *folders, stop_words, Thresholds(0.5, 1.0))
+    with settings(spark, {ROWS_PER_KEY.key: "150"}):
+        service.drain()
+    shares = rows_by_task(service.store)
+    assert len(shares) == 20 and max(shares) < 200 and sum(shares) == 3000
+
+
+def test_stored_counts_are_scored_in_small_shares(spark, frame, tmp_path):
+    pairs = 500 * spark.sparkContext.defaultParallelism
+    rows = [("eng", 1990, f"a{n // 2}", f"b{n}", 2) for n in range(pairs)]
+    counts = frame(rows, "corpus string, decade int, w1 string, w2 string, c12 bigint")
+    shares = []
+
+    def watched(stored):
+        shares.extend(rows for _, rows in stored.groupBy(F.spark_partition_id()).count().collect())
+        return with_marginals(stored)
+
+    with settings(spark, {ROWS_PER_KEY.key: "100"}):
+        with mock.patch("textlens.plans.incremental.with_marginals", watched):
+            CollocationStore(spark, str(tmp_path), Thresholds(0.5, 1.0)).refresh(counts, "first")
+    assert sum(shares) == pairs and max(shares) < 300

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 # Opening a file costs more than filling a small one, so even little data gets several writers.
 _MIN_WRITERS = 8
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -41,6 +43,24 @@ def task_count(stored: DataFrame, rows: int) -> int:
     return max(writer_count(stored), math.ceil(rows / ROWS_PER_KEY.of(stored.sparkSession)))
 
 
+@contextmanager
+def scanned_in_shares(stored: DataFrame) -> Iterator[None]:
+    """Have Spark split its scans as the rows of this table call for, and not its compressed size.
+
+    A session that has chosen its own number keeps it.
+    """
+    spark = stored.sparkSession
+    is_unset = spark.conf.get(_SCAN_TASKS, None) is None
+    if is_unset:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_SCAN_TASKS, max(cores, task_count(stored, stored.count())))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SCAN_TASKS)
+
+
 def dealt_evenly(stored: DataFrame, part: str, key: Sequence[str]) -> DataFrame:
     """Shuffle rows to the ``_task`` that is added to them, the same for equal values of ``key``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.counting import DECADE, PAIR
+from textlens.operators.partitioning import scanned_in_shares
 from textlens.operators.scoring import score_marginals, with_marginals
 from textlens.operators.selection import Thresholds, select_collocations, store_scores, with_shares
 from textlens.scratch import scratch_scope
@@ -54,7 +55,8 @@ class CollocationStore:
             return
         touched = self.counts.add(bigrams, change)
         counts = self.counts.table.read(touched).drop("last_delivery")
-        scored = store_scores(score_marginals(with_marginals(counts)))
+        with scanned_in_shares(counts):
+            scored = store_scores(score_marginals(with_marginals(counts)))
         chosen = select_collocations(with_shares(scored), self._thresholds)
         self.table.replace(chosen, change, touched)
 
