document_collocations: size tasks by the amount of text

Symptom: Counting and scoring the word pairs of documents spilled to disk, since a task's share of the pairs grew with the corpus.
Evidence: On 0.10 GB, six tokenizing tasks held up to 369 MB of pair counts each, and 12 fixed partitions held 134 MB to count and 135 MB to join. A local run on 0.51 GB with shuffled word joins held 524 MB in a task and spilled 2,852 MB.
Fix: Deal the text to one task per 4 MB and give the job's shuffles as many partitions, without merging them or the stored pairs into tasks above 16 MB. Pairs still combine before the shuffle, and heavy words are still salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1380 -> 1245 s, shuffle 6.55 -> 10.27 GB, spill 1.83 -> 0.00 GB, read 4.64 -> 4.99 GB, longest task 62 -> 4 s, peak JVM execution memory of a task 885 -> 193 MB; at 6 GB of input CPU 6404 -> 5750 s, shuffle 31.93 -> 56.53 GB, spill 10.95 -> 0.00 GB, read 22.17 -> 23.95 GB, longest task 79 -> 3 s, peak JVM execution memory of a task 885 -> 235 MB; with hot keys, at 1 GB of input CPU 295 -> 361 s, shuffle 1.02 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import measured, size_of, skew_join
@@ -18,6 +18,15 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 # Opening a file costs more than filling a small one, so even little data gets several writers.
 _MIN_WRITERS = 8
 
+# Most word pairs of a text are distinct, and each becomes a row many times as long as its words.
+# A task that counts or sorts them is therefore given this much stored text, or this much of pairs.
+_TEXT_BYTES_PER_TASK = 4 * 1024 * 1024
+_PAIR_BYTES_PER_TASK = 16 * 1024 * 1024
+
+_TASK_BYTES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
@@ -32,6 +41,23 @@ def on_every_core(texts: DataFrame, key: str) -> DataFrame:
     return texts if is_large else texts.repartition(cores, key)
 
 
+@contextmanager
+def text_in_shares(texts: DataFrame) -> Iterator[DataFrame]:
+    """Deal texts to as many tasks as it takes to hold their word pairs in memory.
+
+    The shuffles that run within the block get as many partitions, and neither those nor scanned
+    files are merged into large tasks again. A session that cuts its work finer keeps doing so.
+    """
+    spark = texts.sparkSession
+    size, partitions = scanned_bytes(texts), SHUFFLE_PARTITIONS.of(spark)
+    is_known = size < _bytes_setting(spark, "spark.sql.defaultSizeInBytes")
+    shares = math.ceil(size / _TEXT_BYTES_PER_TASK) if is_known else partitions
+    limits = {key: min(_bytes_setting(spark, key), _PAIR_BYTES_PER_TASK) for key in _TASK_BYTES}
+    with _settings(spark, {**limits, SHUFFLE_PARTITIONS.key: max(partitions, shares)}):
+        # Smaller splits would not do, as a scan cannot cut a row group.
+        yield texts.repartition(max(spark.sparkContext.defaultParallelism, shares), *texts.columns)
+
+
 def writer_count(stored: DataFrame) -> int:
     """How many tasks should write out as much data as this stored table holds."""
     most = SHUFFLE_PARTITIONS.of(stored.sparkSession)
@@ -107,3 +133,22 @@ def sorted_into_folders(rows: DataFrame, folders: Sequence[str], order: Sequence
     else:
         dealt = rows.repartition(writer_count(rows), *folders)
     return dealt.sortWithinPartitions(*folders, *order)
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, int]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

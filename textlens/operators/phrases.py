@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlens.operators.counting import PAIR, bigram_counts
 from textlens.operators.joins import skew_join
 from textlens.operators.network import undirected_links
+from textlens.operators.partitioning import text_in_shares
 from textlens.operators.scoring import score_pairs
 from textlens.operators.selection import Thresholds, collocations_from_counts
 from textlens.operators.stop_words import remove_stop_bigrams
@@ -25,10 +26,11 @@ def collocations_by_language(
     Documents without a language form a group of their own.
     """
     by = ["has_lang", "lang"]
-    grouped = documents.withColumn("has_lang", F.col("lang").isNotNull()).fillna("", ["lang"])
-    pairs = adjacent_pairs(token_windows(grouped, "text"))
-    stopped = F.col("w1").isin(*stop_words) | F.col("w2").isin(*stop_words)
-    chosen = collocations_from_counts(bigram_counts(pairs.where(~stopped), by), thresholds, by)
+    with text_in_shares(documents) as documents:
+        grouped = documents.withColumn("has_lang", F.col("lang").isNotNull()).fillna("", ["lang"])
+        pairs = adjacent_pairs(token_windows(grouped, "text"))
+        stopped = F.col("w1").isin(*stop_words) | F.col("w2").isin(*stop_words)
+        chosen = collocations_from_counts(bigram_counts(pairs.where(~stopped), by), thresholds, by)
     return chosen.withColumn("lang", F.when(F.col("has_lang"), F.col("lang"))).drop("has_lang")
 
 
