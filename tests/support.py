@@ -47,6 +47,18 @@ def rows_of(df, *columns) -> list[tuple]:
     ]
 
 
+def rows_read(spark, action) -> int:
+    """How many rows Spark's tasks read from their sources while ``action`` is called."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual, expected, tolerance=2e-9):
     """Equal as multisets; floats may differ by the rounding of their last decimal."""
 

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
@@ -70,8 +70,8 @@ def task_count(stored: DataFrame, rows: int) -> int:
 
 
 @contextmanager
-def scanned_in_shares(stored: DataFrame) -> Iterator[None]:
-    """Have Spark split its scans as the rows of this table call for, and not its compressed size.
+def scanned_in_shares(stored: DataFrame, rows: int) -> Iterator[None]:
+    """Have Spark split its scans as this table's ``rows`` call for, and not its compressed size.
 
     A session that has chosen its own number keeps it.
     """
@@ -79,7 +79,7 @@ def scanned_in_shares(stored: DataFrame) -> Iterator[None]:
     is_unset = spark.conf.get(_SCAN_TASKS, None) is None
     if is_unset:
         cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_SCAN_TASKS, max(cores, task_count(stored, stored.count())))
+        spark.conf.set(_SCAN_TASKS, max(cores, task_count(stored, rows)))
     try:
         yield
     finally:
@@ -87,13 +87,16 @@ def scanned_in_shares(stored: DataFrame) -> Iterator[None]:
             spark.conf.unset(_SCAN_TASKS)
 
 
-def dealt_evenly(stored: DataFrame, part: str, key: Sequence[str]) -> DataFrame:
+def dealt_evenly(
+    stored: DataFrame, part: str, key: Sequence[str], part_rows: Mapping[str, int]
+) -> DataFrame:
     """Shuffle rows to the ``_task`` that is added to them, the same for equal values of ``key``.
 
-    ``part`` has few values and no nulls. The parts are laid end to end and cut into equal shares,
-    where a hash would pile several on one task. A part that one task can hold stays whole.
+    ``part`` has few values and no nulls, and ``part_rows`` tells how many rows have each. The parts
+    are laid end to end and cut into equal shares, where a hash would pile several on one task. A
+    part that one task can hold stays whole.
     """
-    sizes = sorted(stored.groupBy(part).count().collect())
+    sizes = sorted(part_rows.items())
     total, most = sum(size for _, size in sizes), ROWS_PER_KEY.of(stored.sparkSession)
     starts = accumulate((size for _, size in sizes), initial=0)
     spans = {name: [at, size if size > most else 1] for (name, size), at in zip(sizes, starts)}

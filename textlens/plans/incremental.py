@@ -55,7 +55,7 @@ class CollocationStore:
             return
         touched = self.counts.add(bigrams, change)
         counts = self.counts.table.read(touched).drop("last_delivery")
-        with scanned_in_shares(counts):
+        with scanned_in_shares(counts, sum(self.counts.table.row_counts(touched).values())):
             scored = store_scores(score_marginals(with_marginals(counts)))
         chosen = select_collocations(with_shares(scored), self._thresholds)
         self.table.replace(chosen, change, touched)

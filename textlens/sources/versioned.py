@@ -4,25 +4,33 @@ Plain Parquet cannot be updated in place: a job that stops halfway leaves a mix
 files. Here a change writes the parts that it touches to a new folder, and then one small
 manifest that says which folder holds each part and which changes are in. Readers follow the
 latest manifest, so they never see half a change. There must be one writer at a time.
+
+A merge also notes in the manifest how many rows it wrote to each part, so that the next job can be
+cut into tasks without reading the table first.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.filesystem import Location, OwnFolder, partition_name
 from textlens.operators.joins import measured, size_of
 from textlens.operators.partitioning import dealt_evenly
-from textlens.scratch import materialize, scratch_scope
+from textlens.scratch import is_materialized, materialize, scratch_scope
 from textlens.sources.stored import empty_table
 
 # Files that were handed in at about the same time have close ids, and so share a part of a table.
 _FILES_PER_RANGE = 1_000_000
 _MAX_PARTS = 64
 
+# Up to this many parts are counted while their rows are written; more take a pass of their own.
+_MAX_TALLIED_PARTS = 10_000
+
 # The data folders that this process wrote, by table, so that a restarted service retires them too.
 _own_folders: defaultdict[str, list[OwnFolder]] = defaultdict(list)
 
@@ -32,6 +40,33 @@ def file_range() -> Column:
     return F.pmod(F.floor(F.col("file_id") / _FILES_PER_RANGE), F.lit(_MAX_PARTS))
 
 
+class Part(NamedTuple):
+    """The value that a part's rows have in common, and their number."""
+
+    label: str
+    rows: int
+
+
+class _PartTally:
+    """Counts the ``rows`` of each part while they are written."""
+
+    def __init__(self, rows: DataFrame, part: Column):
+        # An observation cannot group, but this tally is exact while it has room for every value.
+        room = F.lit(_MAX_TALLIED_PARTS)
+        tally = F.call_function("approx_top_k", part, room, room)
+        exact = F.when(F.size(F.collect_set(part)) <= room, tally)
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, exact.alias("counts"))
+
+    def parts(self) -> dict[str, Part]:
+        """All the parts by name, or none if they could not be counted."""
+        return _by_name(self._observation.get.get("counts") or [])
+
+
+def _by_name(counts: Iterable[tuple[str, int]]) -> dict[str, Part]:
+    return {partition_name("part", label): Part(label, rows) for label, rows in counts}
+
+
 class VersionedTable:
     """``part_by`` splits the rows into a bounded number of parts, each rewritten as a unit.
 
@@ -53,6 +88,7 @@ class VersionedTable:
         self._remember = remember
         self._part = F.concat_ws("-", *part_by) if part_by else F.lit("all")
         self._version = 0
+        self._tallied: WeakKeyDictionary[DataFrame, dict[str, Part]] = WeakKeyDictionary()
         self._own_folders = _own_folders[Location(spark, path).qualified()]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -75,10 +111,17 @@ class VersionedTable:
     def has_applied(self, change: str) -> bool:
         return change in self._manifest()["changes"]
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The names of the parts to which ``rows`` belong."""
-        labels = rows.select(self._part).distinct().collect()
-        return {partition_name("part", label) for (label,) in labels}
+    def parts_of(self, rows: DataFrame) -> dict[str, Part]:
+        """The names of the parts to which ``rows`` belong, each with its share of them."""
+        return self._tallied.get(rows) or _by_name(rows.groupBy(self._part).count().collect())
+
+    def row_counts(self, parts: Collection[str]) -> dict[str, int]:
+        """The number of rows in each of the parts. Only those that no merge has noted are read."""
+        manifest = self._manifest()
+        counts = manifest.get("rows", {})
+        if unknown := (manifest["parts"].keys() - counts.keys()).intersection(parts):
+            counts |= {name: part.rows for name, part in self.parts_of(self.read(unknown)).items()}
+        return {name: counts.get(name, 0) for name in parts}
 
     def replace(self, rows: DataFrame, change: str, parts: Collection[str] | None = None) -> None:
         """Replace the parts that ``rows`` belong to, and empty the rest of ``parts`` (or all)."""
@@ -96,13 +139,16 @@ class VersionedTable:
         applied = self._manifest()["changes"]
         if change in applied:
             return set(applied[change])
-        rows = materialize(rows)
+        rows = self._staged(rows)
         parts = self.parts_of(rows)
+        stored = self.row_counts(parts)
+        sizes = {part.label: part.rows + stored[name] for name, part in parts.items()}
         both = self._with_part(self.read(parts).unionByName(rows))
         # One shuffle brings equal keys together, keeps a part's rows adjacent and splits big parts.
-        merged = dealt_evenly(both, "part", key).groupBy("_task", "part", *key).agg(*merge)
-        self._commit(merged.select(both.columns), change, parts)
-        return parts
+        merged = dealt_evenly(both, "part", key, sizes).groupBy("_task", "part", *key).agg(*merge)
+        written = _PartTally(merged.select(both.columns), F.col("part"))
+        self._commit(written.rows, change, parts, written)
+        return set(parts)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while it is idle."""
@@ -110,6 +156,15 @@ class VersionedTable:
         names = Location(self._spark, self._path).children()
         return [f"{self._path}/{name}" for name in names if name not in used]
 
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """Materialize new rows, such that ``parts_of`` need not read them again."""
+        if is_materialized(rows):
+            return rows
+        tally = _PartTally(rows, self._part)
+        stored = materialize(tally.rows)
+        self._tallied[stored] = tally.parts()
+        return stored
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self._schema)).withColumn("part", self._part)
 
@@ -129,7 +184,13 @@ class VersionedTable:
     def _manifest_file(self, version: int) -> Location:
         return Location(self._spark, f"{self._path}/_versions/{version}.json")
 
-    def _commit(self, rows: DataFrame, change: str, replaced: Collection[str] | None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        change: str,
+        replaced: Collection[str] | None,
+        tally: _PartTally | None = None,
+    ) -> None:
         before = self._manifest()
         folder = OwnFolder(self._spark, self._path, "data")
         self._own_folders.append(folder)
@@ -138,10 +199,14 @@ class VersionedTable:
         replaced = set(before["parts"] if replaced is None else replaced)
         parts = {part: name for part, name in before["parts"].items() if part not in replaced}
         parts |= dict.fromkeys(folder.children(), folder.name)
+        untouched = {part for part, name in parts.items() if name != folder.name}
+        counts = {part: n for part, n in before.get("rows", {}).items() if part in untouched}
+        if tally:
+            counts |= {name: part.rows for name, part in tally.parts().items()}
         changes = [*before["changes"].items(), (change, sorted(replaced))]
         if self._remember:
             changes = changes[-self._remember :]
-        manifest = {"parts": parts, "changes": dict(changes)}
+        manifest = {"parts": parts, "rows": counts, "changes": dict(changes)}
         self._manifest_file(self._version + 1).create_json(manifest)
         # Someone may still be reading the version before this one.
         self._remove_own_folders(keep={*parts.values(), *before["parts"].values()})
