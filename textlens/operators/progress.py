@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textlens.functions.markup import or_empty
 from textlens.functions.times import microseconds
 from textlens.operators.answers import distinct_answers
-from textlens.operators.joins import measured, skew_join
+from textlens.operators.joins import measured, size_of, skew_join
 from textlens.operators.ranking import number_rows
 from textlens.scratch import materialize
 
@@ -128,7 +128,7 @@ def unanswered_in_time(
     )
     opens = microseconds(F.col("sent_at")) - tolerance // _MICROSECOND
     slotted = tasks.withColumn("slot", slot(opens))
-    doubtful = (
+    doubtful = measured(
         answers.unionByName(slotted.select(*key, opens.alias("opens")), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
@@ -141,10 +141,13 @@ def unanswered_in_time(
         .where((F.col("_tasks") > 0) & ~in_time(F.col("first_opens"), F.col("last_opens")))
         .select(*key, "latest", "next_earliest", "_tasks", F.lit(True).alias("_doubtful"))
     )
+    # A task with a null in its key leaves a doubtful slot too, so without any, all are answered.
+    if not size_of(doubtful).rows:
+        return tasks.limit(0)
     has_key = F.col("file_id").isNotNull() & F.col("link").isNotNull() & opens.isNotNull()
     is_settled = has_key & F.col("_doubtful").isNull()
     return (
-        skew_join(slotted, measured(doubtful), key, "left", key_rows="_tasks")
+        skew_join(slotted, doubtful, key, "left", key_rows="_tasks")
         .where(~is_settled & ~in_time(opens, opens))
         .select(tasks.columns)
     )

@@ -77,6 +77,11 @@ class DailyLog(_Log):
         rows = self._read(f"{self._schema}, batch bigint", "day", days)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def read_batch(self, days: Iterable[int], batch_id: int) -> DataFrame:
+        """The rows that one batch added to the given days."""
+        rows = self._read(f"{self._schema}, batch bigint", "day", days)
+        return rows.where(F.col("batch") == batch_id).drop("batch")
+
 
 def day_of(moment: Column) -> Column:
     """The number of the day, counted from 1970."""

@@ -7,14 +7,14 @@ That rules out watermarks, so these services keep their results in tables that l
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.sentiment import is_negative, is_positive
 from textlens.functions.times import hour_start
 from textlens.operators.annotation import with_verdict
 from textlens.operators.answers import summarize_answers
-from textlens.operators.joins import measured, rows_with_ids, skew_join
+from textlens.operators.joins import measured, rows_with_ids, size_of, skew_join
 from textlens.operators.pages import html_reports
 from textlens.operators.progress import CLOCK_TOLERANCE, DEADLINE, unanswered_in_time, with_progress
 from textlens.operators.sarcasm import sarcasm_counts, with_sarcasm_rate
@@ -160,22 +160,25 @@ class PublishingService(Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = summarize_answers(batch.where(F.col("result_id").isNotNull()), "set_aside")
         self._rows.write(arrived.sortWithinPartitions("file_id"), batch_id)
-        due = self._update_tally(batch, batch_id)
+        due, all_due = self._update_tally(batch, batch_id)
         (since,) = due.agg(F.min("first_batch")).first()
         if since is not None:
-            recent = self._rows.read(range(since, batch_id + 1)).drop("batch")
-            rows = rows_with_ids(recent, due, "file_id")
-            # A batch is stored without its copies, so only several batches can repeat an answer.
-            self._publish(materialize(rows.distinct() if since < batch_id else rows), due, batch_id)
+            rows = self._rows.read(range(since, batch_id + 1)).drop("batch")
+            # A batch that begins and finishes all its files is already stored as it is needed.
+            if since < batch_id or not all_due:
+                rows = rows_with_ids(rows, due, "file_id")
+                # A batch is stored without its copies, so only several can repeat an answer.
+                rows = materialize(rows.distinct() if since < batch_id else rows)
+            self._publish(rows, due, batch_id)
 
     def notices(self) -> DataFrame:
         """One completion notice per finished file."""
         return self._notices.read()
 
-    def _update_tally(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Count in a batch, and return those of its files that may now be finished."""
+    def _update_tally(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+        """Count in a batch; return its files that may now be finished, and whether that is all."""
         received = F.count("result_id")
-        arrived = materialize(
+        arrived = measured(
             batch.groupBy("file_id").agg(
                 *_each(F.max, "expected"),
                 received.alias("received"),
@@ -186,7 +189,8 @@ class PublishingService(Service):
         touched = self._tally.upsert(arrived, change_name(batch_id), ["file_id"], merge)
         tally = self._tally.read(touched)
         full = tally.where(F.col("expected").between(1, F.col("received")))
-        return measured(full.join(arrived, "file_id", "semi"))
+        due = measured(full.join(arrived, "file_id", "semi"))
+        return due, size_of(due).rows == size_of(arrived).rows
 
     def _publish(self, rows: DataFrame, due: DataFrame, batch_id: int) -> None:
         has_rows = F.col("summary_rows") > 0
@@ -242,18 +246,13 @@ class OverdueService(Service):
         return tasks.unionByName(answers, allowMissingColumns=True).where(F.col("link") != "")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sent_at = F.col("sent_at")
-        new_answers = batch.where(F.col("task_id").isNull()).drop("task_id")
         new_tasks = batch.where(F.col("task_id").isNotNull())
-        self._answers.write(new_answers, batch_id)
+        near_new_tasks, reached = self._log_answers(batch, batch_id)
 
         # Stored tasks can only be settled by new answers; new tasks also by stored ones near them.
-        window_days = F.array(day_of(sent_at - CLOCK_TOLERANCE), day_of(sent_at + DEADLINE))
-        near_new_tasks = new_tasks.select(F.explode(window_days)).distinct().collect()
-        stored = self._answers.read((day for (day,) in near_new_tasks), before=batch_id)
-        answers = stored.unionByName(new_answers)
-        reach = F.array(sent_at - DEADLINE, sent_at, sent_at + CLOCK_TOLERANCE)
-        days = self._open.parts_of(batch.select(F.explode(reach).alias("sent_at")))
+        stored = self._answers.read(near_new_tasks, before=batch_id)
+        answers = stored.unionByName(self._answers.read_batch(reached, batch_id))
+        days = self._open.parts_of(_dates(self.spark, reached, "sent_at"))
         waiting = self._open.read(days).unionByName(new_tasks)
         self._open.replace(unanswered_in_time(waiting, answers), change_name(batch_id), days)
 
@@ -262,6 +261,21 @@ class OverdueService(Service):
         waiting = self._open.read()
         return waiting if now is None else waiting.where(F.col("sent_at") + DEADLINE < _moment(now))
 
+    def _log_answers(self, batch: DataFrame, batch_id: int) -> tuple[list[int], list[int]]:
+        """Store the answers, and return the days of the logged answers and open tasks concerned.
+
+        Any use of a batch reads both queues in full, so the days are noted in the same pass.
+        """
+        sent_at, is_task = F.col("sent_at"), F.col("task_id").isNotNull()
+        window = F.array(day_of(sent_at - CLOCK_TOLERANCE), day_of(sent_at + DEADLINE))
+        reach = F.array(*map(day_of, (sent_at - DEADLINE, sent_at, sent_at + CLOCK_TOLERANCE)))
+        days = Observation()
+        messages = batch.observe(
+            days, _union(F.when(is_task, window)).alias("answers"), _union(reach).alias("tasks")
+        )
+        self._answers.write(messages.where(~is_task).drop("task_id"), batch_id)
+        return days.get["answers"], days.get["tasks"]
+
 
 def _with_announcements(answers: DataFrame, expected: DataFrame) -> DataFrame:
     """Add the column ``expected``, and if those counts are a stream, their rows."""
@@ -282,5 +296,16 @@ def _each(aggregate: Callable[[str], Column], *columns: str) -> list[Column]:
     return [aggregate(name).alias(name) for name in columns]
 
 
+def _union(arrays: Column) -> Column:
+    """The distinct elements of all rows' arrays, null among them."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _dates(spark: SparkSession, days: list[int], name: str) -> DataFrame:
+    """A table of the dates that have these numbers by ``day_of``."""
+    numbers = spark.range(1, numPartitions=1).select(F.explode(F.lit(days).cast("array<int>")))
+    return numbers.select(F.date_from_unix_date("col").alias(name))
+
+
 def _moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
